@@ -23,6 +23,30 @@ def uniform(purpose: str, seed: int, columns: Sequence[str]) -> Column:
     return F.shiftrightunsigned(_digest(purpose, seed, columns), 11) / float(2**53)
 
 
-def uniform_below(bound: Column | int, purpose: str, seed: int, columns: Sequence[str]) -> Column:
+def uniform_below(bound: int, purpose: str, seed: int, columns: Sequence[str]) -> Column:
     """A whole number from 0 to ``bound`` - 1 for each value of ``columns``."""
     return F.pmod(_digest(purpose, seed, columns), F.lit(bound))
+
+
+def place_in_subset(
+    member: Column, k: int, size: Column, purpose: str, seed: int, columns: Sequence[str]
+) -> Column:
+    """Where ``member`` stands, from 1, among ``k`` distinct numbers drawn from 1 to ``size``.
+
+    It is null if ``member`` was not drawn. Every subset is equally likely, at a cost that depends
+    on ``k`` only (Bentley and Floyd 1987). If ``size`` is at most ``k``, all numbers are drawn.
+    """
+    undrawn = F.greatest(size - k, F.lit(0))
+    digest = _digest(purpose, seed, columns)
+    candidates = [1 + F.pmod(F.xxhash64(digest, F.lit(i)), undrawn + i) for i in range(1, k + 1)]
+
+    def add(drawn: Column, candidate: Column) -> Column:
+        fallback = undrawn + F.size(drawn) + 1
+        pick = F.when(F.array_contains(drawn, candidate), fallback).otherwise(candidate)
+        return F.concat(drawn, F.array(pick))
+
+    subset = F.aggregate(F.array(*candidates), F.array().cast("array<bigint>"), add)
+    # Most members are ruled out by this test, which spares them the slower array functions.
+    possible = (member > undrawn) | member.isin(*candidates)
+    place = F.array_position(subset, member)
+    return F.when(possible & (place > 0), place)

@@ -4,11 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from spindlecast.numerics.geometry import widest_axis
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix with one row per list."""
     values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
-    return values.reshape(len(vectors), -1 if len(vectors) else 0)
+    return values.reshape(len(vectors), -1)
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
@@ -17,7 +19,16 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def in_vector_order(block: pa.Table, tie_break: str) -> pa.Table:
-    """Sort by ``features``, so that a result never depends on the order a shuffle delivered."""
-    keys = [block[tie_break].to_numpy(), *to_matrix(block["features"]).T[::-1]]
+def in_vector_order(block: pa.Table) -> pa.Table:
+    """Sort SVM examples, widest axis first, so that no fit depends on the order of a shuffle."""
+    vectors = to_matrix(block["features"])
+    keys = [block["bound"].to_numpy(), *vectors.T[::-1], vectors[:, widest_axis(vectors)]]
     return block.take(np.lexsort(keys))
+
+
+def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a matrix, and for each original row its place among them."""
+    # Adding zero turns -0.0 into 0.0, so that equal rows are equal byte for byte.
+    as_bytes = (matrix + 0.0).view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
+    _, first, places = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return matrix[first], places

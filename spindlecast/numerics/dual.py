@@ -5,21 +5,24 @@ and negative for a healthy one. Its ``residual`` is its target of +1 or -1 minus
 the optimum, every coefficient strictly inside its range has the intercept as its residual.
 """
 
-from functools import cache
-from itertools import count
-
 import numpy as np
 
+from spindlecast.numerics.geometry import decay, squared_norms, widest_axis
+
 _TOLERANCE = 1e-3
 _PAIR_STEPS_PER_POLISH = 50
 _POLISH_SIZE = 128
 
+# A kernel value below exp(-this) is too small to change any residual.
+_NEGLIGIBLE = 50.0
+
 
 class DualBlock:
     """Improves a block's coefficients while the rest of its group stays as it is.
 
     Pair steps with second-order selection (Fan, Chen and Lin 2005) find out which coefficients
     are free. They crawl among nearly equal vectors, so Newton steps polish such neighbourhoods.
+    Kernel rows are shortest if the vectors come sorted along their widest axis.
 
     Without an ``intercept``, the sum of the coefficients is kept. With one, the block may change
     the sum by trading with the rest of its group, which one extra variable stands for. That
@@ -42,41 +45,33 @@ class DualBlock:
         self._coef = np.append(coef, 0.0)
         self._residual = np.append(residual, intercept or 0.0)
         self._diagonal = np.append(np.ones(len(bound)), stiffness)
-        columns = np.ascontiguousarray(vectors.T)
-
-        @cache
-        def kernel_row(i: int) -> np.ndarray:
-            row = np.zeros(len(bound) + 1)
-            if i == len(bound):
-                row[i] = stiffness
-            else:
-                offsets = columns - columns[:, i, None]
-                exponents = -gamma * np.einsum("ij,ij->j", offsets, offsets)
-                np.exp(exponents, out=row[:-1], where=exponents > -100)
-            return row
-
-        self._kernel_row = kernel_row
+        self._vectors, self._gamma = vectors, gamma
+        self._line = np.ascontiguousarray(vectors[:, widest_axis(vectors)])
+        self._rows = {len(bound): (slice(len(bound), None), np.array([stiffness]))}
 
     def solve(self) -> np.ndarray:
         """Run until no pair of coefficients can be improved, and return them all."""
         coef, residual, low, high = self._coef, self._residual, self._low, self._high
-        for steps in count(1):
-            rising = np.where(coef < high, residual, -np.inf)
-            i = int(rising.argmax())
-            gaps = np.where(coef > low, rising[i] - residual, -np.inf)
-            if not gaps.max() >= _TOLERANCE:
-                break
-            row = self._kernel_row(i)
-            curvatures = np.maximum(self._diagonal + self._diagonal[i] - 2 * row, 1e-12)
-            j = int((gaps * np.abs(gaps) / curvatures).argmax())
-            room_i, room_j = high[i] - coef[i], coef[j] - low[j]
-            step = min(gaps[j] / curvatures[j], room_i, room_j)
-            coef[i] = high[i] if step == room_i else coef[i] + step
-            coef[j] = low[j] if step == room_j else coef[j] - step
-            residual -= step * (row - self._kernel_row(j))
-            if steps % _PAIR_STEPS_PER_POLISH == 0:
-                self._polish(row)
-        return coef[:-1]
+        while True:
+            # Adding one of these to the residuals hides the coefficients that are at a limit.
+            at_top, at_bottom = np.where(coef < high, 0, -np.inf), np.where(coef > low, 0, np.inf)
+            for _ in range(_PAIR_STEPS_PER_POLISH):
+                i = int((residual + at_top).argmax())
+                gaps = (residual[i] + at_top[i]) - (residual + at_bottom)
+                if not gaps.max() >= _TOLERANCE:
+                    return coef[:-1]
+                band, kernel = self._kernel_row(i)
+                curvatures = self._diagonal + self._diagonal[i]
+                curvatures[band] = np.maximum(curvatures[band] - 2 * kernel, 1e-12)
+                j = int((gaps * np.abs(gaps) / curvatures).argmax())
+                step = min(gaps[j] / curvatures[j], high[i] - coef[i], coef[j] - low[j])
+                for k, move, limit in ((i, step, high[i]), (j, -step, low[j])):
+                    coef[k] = limit if move == limit - coef[k] else coef[k] + move
+                    band, kernel = self._kernel_row(k)
+                    residual[band] -= move * kernel
+                    at_top[k] = 0 if coef[k] < high[k] else -np.inf
+                    at_bottom[k] = 0 if coef[k] > low[k] else np.inf
+            self._polish(i)
 
     def intercept(self) -> float:
         """The common residual of the free coefficients, or the middle of the optimal range."""
@@ -87,19 +82,36 @@ class DualBlock:
 
     def compliance(self) -> np.ndarray:
         """Roughly how far each coefficient would fall if the intercept rose by one."""
-        free = np.flatnonzero(np.logical_and(*self._movable())[:-1])
-        compliance = np.zeros(len(self._coef) - 1)
-        compliance[free] = [1 / self._kernel_row(i)[free].sum() for i in free.tolist()]
+        free = np.logical_and(*self._movable())[:-1]
+        compliance = np.zeros(len(free))
+        for i in np.flatnonzero(free).tolist():
+            band, kernel = self._kernel_row(i)
+            compliance[i] = 1 / (kernel @ free[band])
         return compliance
 
     def _movable(self) -> tuple[np.ndarray, np.ndarray]:
         return self._coef < self._high - 1e-10, self._coef > self._low + 1e-10
 
-    def _polish(self, closeness: np.ndarray) -> None:
-        near = np.flatnonzero((np.logical_and(*self._movable()) & (closeness > 1e-20))[:-1])
-        near = near[np.argsort(-closeness[near], kind="stable")[:_POLISH_SIZE]]
+    def _kernel_row(self, i: int) -> tuple[slice, np.ndarray]:
+        """The stretch of vectors that vector ``i`` can reach, and its kernel values there."""
+        if i not in self._rows:
+            reach = np.sqrt(_NEGLIGIBLE / self._gamma)
+            near = np.flatnonzero(np.abs(self._line - self._line[i]) <= reach)
+            band = slice(near[0], near[-1] + 1)
+            exponents = self._gamma * squared_norms(self._vectors[band] - self._vectors[i])
+            self._rows[i] = band, decay(exponents, _NEGLIGIBLE)
+        return self._rows[i]
+
+    def _polish(self, centre: int) -> None:
+        """Solve exactly for the free coefficients nearest to ``centre``."""
+        band, closeness = self._kernel_row(centre)
+        near = np.flatnonzero(np.logical_and(*self._movable())[band] & (closeness > 0))
+        near = band.start + near[np.argsort(-closeness[near], kind="stable")[:_POLISH_SIZE]]
         if len(near) > 2:
-            rows = np.array([self._kernel_row(i) for i in near.tolist()])
+            rows = np.zeros((len(near), len(self._coef)))
+            for row, i in zip(rows, near.tolist(), strict=True):
+                band, kernel = self._kernel_row(i)
+                row[band] = kernel
             start, low, high = self._coef[near], self._low[near], self._high[near]
             self._coef[near] = _newton_walk(rows[:, near], self._residual[near], start, low, high)
             self._residual -= (self._coef[near] - start) @ rows

@@ -5,8 +5,11 @@ import numpy as np
 # exp(-x) is exactly zero in double precision for every x beyond this.
 UNDERFLOW = 746.0
 
-# Distance matrices are worked through in pieces of about this many entries, to stay in cache.
-_PIECE = 2**17
+# Distances are worked out about this many at a time, which keeps them in the processor's cache.
+_PIECE = 2**16
+
+# Support vectors, their coefficients, gamma, and the axis along which the vectors are sorted.
+Support = tuple[np.ndarray, np.ndarray, float, int]
 
 
 def z_order(points: np.ndarray, seed: int) -> np.ndarray:
@@ -22,6 +25,17 @@ def z_order(points: np.ndarray, seed: int) -> np.ndarray:
     return np.packbits(bits.transpose(0, 2, 1).reshape(count, 64 * width), axis=1)
 
 
+def widest_axis(points: np.ndarray) -> int:
+    """The axis along which the bulk of the points is spread most, ignoring outliers."""
+    ordered = np.sort(points, axis=0)
+    margin = len(points) // 5
+    return int((ordered[-1 - margin] - ordered[margin]).argmax())
+
+
+def squared_norms(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("...i,...i->...", rows, rows)
+
+
 def squared_distances(points: np.ndarray, others: np.ndarray, trusted: float = 1e6) -> np.ndarray:
     """The squared distance from every point to every one of ``others``.
 
@@ -30,57 +44,56 @@ def squared_distances(points: np.ndarray, others: np.ndarray, trusted: float = 1
     """
     origin = np.partition(points, len(points) // 2, axis=0)[len(points) // 2]
     offsets, other_offsets = points - origin, others - origin
-    norms = np.einsum("ij,ij->i", offsets, offsets)
-    distances = offsets @ (-2 * other_offsets.T)
+    norms = squared_norms(offsets)
+    distances = (-2 * offsets) @ other_offsets.T
     distances += norms[:, None]
-    distances += np.einsum("ij,ij->i", other_offsets, other_offsets)
+    distances += squared_norms(other_offsets)
     far = np.flatnonzero(norms > trusted)
-    if far.size:
-        differences = points[far, None, :] - others
-        distances[far] = np.einsum("ijk,ijk->ij", differences, differences)
-    return np.maximum(distances, 0, out=distances)
+    distances[far] = squared_norms(points[far, None, :] - others)
+    return distances
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For each point, the index of the centre nearest to it."""
-    step = max(_PIECE // len(centres), 64)
-    pieces = (points[start : start + step] for start in range(0, len(points), step))
+    pieces = _pieces(points, len(centres))
     return np.concatenate([squared_distances(piece, centres).argmin(axis=1) for piece in pieces])
 
 
-def _as_bytes(matrix: np.ndarray) -> np.ndarray:
-    """Each row as one opaque value, which sorts far faster than a row of numbers."""
-    matrix = np.ascontiguousarray(matrix)
-    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
+def sort_support(vectors: np.ndarray, coefs: np.ndarray, gamma: float) -> Support:
+    """Prepare support vectors for :func:`kernel_sums` by sorting them along one axis."""
+    axis = widest_axis(vectors)
+    order = np.argsort(vectors[:, axis], kind="stable")
+    return vectors[order], coefs[order], gamma, axis
 
 
-def kernel_sums(
-    points: np.ndarray, vectors: np.ndarray, coefs: np.ndarray, gamma: float
-) -> np.ndarray:
-    """For each point, the sum of ``coef * exp(-gamma * squared distance)`` over ``vectors``.
+def kernel_sums(points: np.ndarray, support: Support) -> np.ndarray:
+    """For each point, the sum of ``coef * exp(-gamma * squared distance)`` over the support.
 
-    Equal points are worked out once. Neighbours are taken together, and skip the vectors whose
-    terms would underflow.
+    A vector that is out of reach on the sorted axis alone would underflow to zero. A point that
+    has few others left, as is usual with raw counters, is measured against those few only.
     """
-    if not len(vectors):
-        return np.zeros(len(points))
+    vectors, coefs, gamma, axis = support
     reach = np.sqrt(UNDERFLOW / gamma)
-
-    def sums_at(piece: np.ndarray) -> np.ndarray:
-        inside = (vectors >= piece.min(axis=0) - reach) & (vectors <= piece.max(axis=0) + reach)
-        near = np.flatnonzero(inside.all(axis=1))
-        exponents = -gamma * squared_distances(piece, vectors[near], trusted=1e5 / gamma)
-        terms = np.exp(exponents, out=np.zeros_like(exponents), where=exponents > -UNDERFLOW)
-        return terms @ coefs[near]
-
-    step = max(_PIECE // len(vectors), 128)
-    if len(points) <= step:
-        return sums_at(points)
-    _, first, copy_of = np.unique(_as_bytes(points), return_index=True, return_inverse=True)
-    distinct = points[first]
-    along_curve = np.argsort(_as_bytes(z_order(distinct, seed=0)))
-    sums = np.empty(len(distinct))
-    for start in range(0, len(distinct), step):
-        rows = along_curve[start : start + step]
-        sums[rows] = sums_at(distinct[rows])
-    return sums[copy_of]
+    first = np.searchsorted(vectors[:, axis], points[:, axis] - reach)
+    counts = np.searchsorted(vectors[:, axis], points[:, axis] + reach, side="right") - first
+    sparse = counts * 8 < len(vectors)
+    sums = np.zeros(len(points))
+    for rows in _pieces(np.flatnonzero(~sparse), len(vectors)):
+        distances = squared_distances(points[rows], vectors, trusted=1e5 / gamma)
+        sums[rows] = decay(gamma * distances, UNDERFLOW) @ coefs
+    for rows in _pieces(np.flatnonzero(sparse & (counts > 0)), counts[sparse].max(initial=1)):
+        starts = np.cumsum(counts[rows]) - counts[rows]
+        near = np.arange(counts[rows].sum()) + np.repeat(first[rows] - starts, counts[rows])
+        distances = squared_norms(points[np.repeat(rows, counts[rows])] - vectors[near])
+        sums[rows] = np.add.reduceat(decay(gamma * distances, UNDERFLOW) * coefs[near], starts)
+    return sums
+
+
+def decay(exponents: np.ndarray, cutoff: float) -> np.ndarray:
+    """``exp(-exponents)``, and zero from ``cutoff`` on."""
+    return np.exp(-exponents, out=np.zeros_like(exponents), where=exponents < cutoff)
+
+
+def _pieces(rows: np.ndarray, distances_per_row: int) -> list[np.ndarray]:
+    step = max(_PIECE // distances_per_row, 64)
+    return [rows[start : start + step] for start in range(0, len(rows), step)]

@@ -16,7 +16,7 @@ from spindlecast.operators.drives import TEST, TRAIN_SHARE, drive_split, with_dr
 from spindlecast.operators.history import latest_records
 from spindlecast.operators.labels import keep_labelled
 from spindlecast.operators.ordering import number_rows
-from spindlecast.operators.sampling import draw_per_drive
+from spindlecast.operators.sampling import draw_number
 from spindlecast.schema import DRIVE, FAILED, HEALTHY, Features, feature_columns
 from spindlecast.workspace import materialize
 
@@ -45,12 +45,10 @@ def number_examples(
     order = ["reading_date", *feature_columns(features)]
     walked = number_rows(table, DRIVE, order, largest=["failure"])
     labelled = keep_labelled(walked.withColumnRenamed("largest_failure", "label"))
-    drawn = draw_per_drive(labelled, selection.healthy_rows, selection.seed)
+    drawn = draw_number(selection.healthy_rows, selection.seed)
     recency = F.col("key_rows") - F.col("seq") + 1
-    example_no = F.when(F.col("label") == HEALTHY, F.col("draw_no")).when(
-        recency <= selection.failed_rows, recency
-    )
-    return drawn.select(*table.columns, "label", example_no.cast("int").alias("example_no"))
+    example_no = F.when(F.col("label") == HEALTHY, drawn).when(recency <= selection.failed_rows, recency)
+    return labelled.select(*table.columns, "label", example_no.cast("int").alias("example_no"))
 
 
 def training_examples(

@@ -1,19 +1,36 @@
-"""A linear SVM on standardized features, fitted by Spark's own distributed solver."""
+"""A linear SVM on standardized features.
 
-from collections.abc import Sequence
+It is fitted by Newton's method on a hinge loss whose corner is smoothed less and less. Each step
+is one aggregation over the examples, and about fifteen reach the minimum. Spark's ``LinearSVC``
+minimizes the same objective, but takes hundreds of passes and can stall well above it.
+"""
+
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlecast.numerics.hinge import hinge_sums
+from spindlecast.operators.cells import spread
 from spindlecast.operators.scaling import moments, standard_score
 from spindlecast.schema import FAILED
+from spindlecast.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 # The objective is the mean hinge loss plus half of this times the sum of the squared weights.
 REGULARIZATION = 0.01
 
+_TOLERANCE = 1e-4
+_MAX_PASSES = 100
+
+# A pass tries all these step lengths at once, so that a line search costs no further pass.
+_STEPS = (1.0, 0.5, 0.25, 0.1, 0.02)
+
 
 @dataclass(frozen=True)
 class LinearClassifier:
@@ -25,14 +42,9 @@ class LinearClassifier:
     weights: Sequence[float]
     intercept: float
 
-    def _terms(self) -> list[tuple[str, float, float, float]]:
-        return list(zip(self.features, self.means, self.deviations, self.weights, strict=True))
-
     def decision(self) -> Column:
-        terms = (
-            weight * standard_score(F.col(name), mean, spread)
-            for name, mean, spread, weight in self._terms()
-        )
+        scores = map(standard_score, map(F.col, self.features), self.means, self.deviations)
+        terms = (score * weight for score, weight in zip(scores, self.weights, strict=True))
         return sum(terms, F.lit(self.intercept))
 
     def prediction(self) -> Column:
@@ -40,8 +52,12 @@ class LinearClassifier:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per feature, each with the shared intercept."""
-        schema = "feature string, mean double, stddev double, weight double, intercept double"
-        return spark.createDataFrame([(*term, self.intercept) for term in self._terms()], schema)
+        numbers = {"mean": self.means, "stddev": self.deviations, "weight": self.weights}
+        table = pa.table(
+            {"feature": pa.array(self.features, pa.string())}
+            | {name: pa.array(values, pa.float64()) for name, values in numbers.items()}
+        )
+        return spark.createDataFrame(table).withColumn("intercept", F.lit(self.intercept))
 
 
 def fit_linear_svm(
@@ -50,11 +66,12 @@ def fit_linear_svm(
     balanced: bool = False,
     regularization: float = REGULARIZATION,
 ) -> LinearClassifier:
-    """Fit on rows with a ``label`` and the ``features`` columns, which are read twice.
+    """Fit on rows with a ``label`` and the ``features`` columns.
 
     If ``balanced``, both classes weigh the same however rare one is. Without both classes there is
     nothing to learn: the classifier has no features and predicts the class it saw, else healthy.
     """
+    examples = materialize(spread(examples.select("label", *features)))
     is_failed = F.col("label") == FAILED
     failed, healthy, means, deviations = examples.agg(
         F.count_if(is_failed), F.count_if(~is_failed), *moments(features)
@@ -62,13 +79,77 @@ def fit_linear_svm(
     if not failed or not healthy:
         return LinearClassifier((), (), (), (), 1.0 if failed else -1.0)
 
-    scores = map(standard_score, map(F.col, features), means, deviations)
-    training = examples.select(
-        "label",
-        array_to_vector(F.array(*scores)).alias("features"),
-        F.when(is_failed, healthy / failed if balanced else 1.0).otherwise(1.0).alias("weight"),
-    )
-    solver = LinearSVC(regParam=regularization, standardization=False, weightCol="weight")
-    model = solver.fit(training)
-    weights = model.coefficients.toArray().tolist()
-    return LinearClassifier(features, means, deviations, weights, model.intercept)
+    class_shares = (0.5 / failed, 0.5 / healthy) if balanced else (1 / (failed + healthy),) * 2
+    scales = np.array([1 / deviation if deviation else 0.0 for deviation in deviations])
+
+    def design(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        labels, *values = (column.to_numpy() for column in batch.columns)
+        rows = np.column_stack([(np.column_stack(values) - means) * scales, np.ones(len(labels))])
+        targets = np.where(labels == FAILED, 1.0, -1.0)
+        return rows * targets[:, None], np.where(labels == FAILED, *class_shares)
+
+    penalty = np.append(np.full(len(features), regularization), 0.0)
+    *weights, intercept = _Objective(examples, design, penalty).minimize()
+    return LinearClassifier(features, means, deviations, weights, intercept)
+
+
+@dataclass(frozen=True)
+class _Probe:
+    """The smoothed objective at some weights, and the Newton step from there."""
+
+    weights: np.ndarray
+    width: float
+    value: float
+    gap: float
+    direction: np.ndarray
+    decrement: float
+
+
+@dataclass(frozen=True)
+class _Objective:
+    """``design`` turns a batch of ``examples`` into the rows and shares that the loss sums over."""
+
+    examples: DataFrame
+    design: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+    penalty: np.ndarray
+
+    def minimize(self) -> list[float]:
+        (best,) = self._probe([(np.zeros(len(self.penalty)), 1.0)])
+        reach = 1.0
+        for _ in range(_MAX_PASSES):
+            if best.decrement + best.gap < _TOLERANCE:
+                break
+            points = [best.weights + reach * step * best.direction for step in _STEPS]
+            probes = self._probe([(p, width) for p in points for width in (best.width, best.width / 4)])
+            same, sharper = min(zip(probes[::2], probes[1::2], strict=True), key=lambda p: p[0].value)
+            if same.value > best.value + 1e-12:
+                reach *= _STEPS[-1] / 2
+            else:
+                # Sharpen the corner once the smoothing costs more than is left to gain under it.
+                best, reach = sharper if same.decrement < same.gap else same, 1.0
+        else:
+            log.warning("stopped after %d passes, about %.4f above the minimum", _MAX_PASSES, best.decrement + best.gap)
+        return best.weights.tolist()
+
+    def _probe(self, trials: Sequence[tuple[np.ndarray, float]]) -> list[_Probe]:
+        """Evaluate all pairs of weights and smoothing width in one pass over the examples."""
+        design = self.design
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                signed, shares = design(batch)
+                sums = np.concatenate([hinge_sums(signed, shares, *trial) for trial in trials])
+                yield pa.record_batch({"slot": np.arange(len(sums)), "part": sums})
+
+        parts = self.examples.mapInArrow(partial_sums, "slot bigint, part double")
+        totals = parts.groupBy("slot").agg(F.sum("part").alias("total")).toArrow().sort_by("slot")
+        per_trial = totals["total"].to_numpy().reshape(len(trials), -1)
+        return [self._newton(*trial, sums) for trial, sums in zip(trials, per_trial, strict=True)]
+
+    def _newton(self, weights: np.ndarray, width: float, sums: np.ndarray) -> _Probe:
+        (loss, gap), gradient, hessian = np.split(sums, [2, 2 + len(weights)])
+        gradient = gradient + self.penalty * weights
+        hessian = hessian.reshape(len(weights), -1) + np.diag(self.penalty + 1e-9)
+        direction = -np.linalg.solve(hessian, gradient)
+        value = loss + self.penalty @ np.square(weights) / 2
+        return _Probe(weights, width, value, gap, direction, -gradient @ direction)

@@ -3,30 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlecast.functions.draws import SEED, uniform, uniform_below
+from spindlecast.functions.draws import SEED, place_in_subset, uniform
 from spindlecast.operators.copies import expand_copies
 from spindlecast.schema import DRIVE
 
 
-def draw_per_drive(numbered: DataFrame, k: int, seed: int = SEED) -> DataFrame:
-    """Mark ``k`` uniformly drawn rows of each drive, or all of a shorter history.
+def draw_number(k: int, seed: int = SEED) -> Column:
+    """Numbers ``k`` uniformly drawn rows of each drive from 1, and is null for the others.
 
-    Takes rows with ``seq`` and ``key_rows`` and adds ``draw_no``, from 1, which is null for the
-    rows left over. Floyd's algorithm (Bentley and Floyd 1987) picks the positions from the drive
-    and its length alone, so each row can tell whether it was drawn without a further sort.
+    Takes rows with ``seq`` and ``key_rows``. The drawn positions follow from the drive and its
+    length alone, so each row can tell whether it was drawn without a further sort.
     """
-    length = F.col("key_rows")
-    undrawn = length - F.least(length, F.lit(k))
-    picks: list[str] = []
-    for number in range(1, k + 1):
-        last = undrawn + number
-        candidate = 1 + uniform_below(last, f"pick {number}", seed, DRIVE)
-        if picks:
-            candidate = F.when(candidate.isin(*map(F.col, picks)), last).otherwise(candidate)
-        picks.append(f"pick_{number}")
-        numbered = numbered.withColumn(picks[-1], F.when(last <= length, candidate))
-    matches = [F.when(F.col(pick) == F.col("seq"), no) for no, pick in enumerate(picks, start=1)]
-    return numbered.withColumn("draw_no", F.coalesce(*matches, F.lit(None))).drop(*picks)
+    return place_in_subset(F.col("seq"), k, F.col("key_rows"), "rows of a drive", seed, DRIVE)
 
 
 def sample_fraction(weighted: DataFrame, fraction: Column | float, seed: int = SEED) -> DataFrame:

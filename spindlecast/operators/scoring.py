@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.functions.vectors import bounding_box
-from spindlecast.numerics.arrays import to_matrix
-from spindlecast.numerics.geometry import UNDERFLOW, kernel_sums
+from spindlecast.numerics.arrays import distinct_rows, to_matrix
+from spindlecast.numerics.geometry import UNDERFLOW, Support, kernel_sums, sort_support
 from spindlecast.operators.cells import group_key, pack_cells, pair_nearby
 from spindlecast.operators.joins import lookup
 from spindlecast.settings import BROADCAST_VECTORS, SVM_VECTORS_PER_TASK
@@ -47,9 +47,10 @@ def with_decision(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     return _decide_by_join(rows, blocks)
 
 
-def _unpack(support_vectors: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+def _support(support_vectors: pa.ListScalar, gamma: pa.DoubleScalar) -> Support:
     members = support_vectors.values
-    return to_matrix(members.field("features")), members.field("coef").to_numpy()
+    vectors, coefs = to_matrix(members.field("features")), members.field("coef").to_numpy()
+    return sort_support(vectors, coefs, gamma.as_py())
 
 
 def _decide_by_broadcast(rows: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -58,7 +59,8 @@ def _decide_by_broadcast(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     for group, gamma, intercept, support_vectors in zip(*table.columns, strict=True):
         key = tuple(group.as_py().values())
         intercepts[key] = intercept.as_py()
-        terms[key].append((*_unpack(support_vectors), gamma.as_py()))
+        if len(support_vectors):
+            terms[key].append(_support(support_vectors, gamma))
     shared = rows.sparkSession.sparkContext.broadcast((intercepts, terms))
 
     @F.arrow_udf("double")
@@ -71,9 +73,9 @@ def _decide_by_broadcast(rows: DataFrame, blocks: DataFrame) -> DataFrame:
         keys = zip(*(positions[name].to_pylist() for name in names), strict=True)
         for key, members in zip(keys, positions["position_list"], strict=True):
             if key in intercepts:
-                points = to_matrix(features.take(members.values))
-                sums = sum(kernel_sums(points, *block) for block in terms[key])
-                decisions[members.values.to_numpy()] = intercepts[key] + sums
+                points, places = distinct_rows(to_matrix(features.take(members.values)))
+                sums = sum((kernel_sums(points, term) for term in terms[key]), np.zeros(len(points)))
+                decisions[members.values.to_numpy()] = intercepts[key] + sums[places]
         return pa.array(decisions, mask=np.isnan(decisions))
 
     return rows.withColumn("decision", decide("group", "features"))
@@ -83,7 +85,7 @@ def _decide_by_join(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     @F.arrow_udf("array<double>")
     def block_sums(cells: pa.Array, members: pa.Array, gammas: pa.Array) -> pa.Array:
         sums = [
-            kernel_sums(to_matrix(cell.values), *_unpack(block), gamma.as_py())
+            kernel_sums(to_matrix(cell.values), _support(block, gamma))
             for cell, block, gamma in zip(cells, members, gammas, strict=True)
         ]
         return pa.array(sums, pa.list_(pa.float64()))

@@ -77,7 +77,7 @@ def fit_svm(
 
 
 def _fit_group(points: pa.Table) -> pa.Table:
-    points = in_vector_order(points, "bound")
+    points = in_vector_order(points)
     vectors, gamma = to_matrix(points["features"]), points["gamma"][0].as_py()
     bound, weight = points["bound"].to_numpy(), points["weight"].to_numpy()
     target, coef = np.sign(bound), np.zeros(len(bound))

@@ -139,7 +139,7 @@ def _take_step(proposed: DataFrame) -> DataFrame:
 
 
 def _solve_cell(cell: pa.Table) -> pa.Table:
-    cell = in_vector_order(cell, "bound")
+    cell = in_vector_order(cell)
     group = cell.select(["gamma", "intercept", "imbalance", "alone"]).slice(0, 1).to_pylist()[0]
     stiffness = _LONE_STIFFNESS if group["alone"] else 0.0
     coef = cell["coef"].to_numpy()
