@@ -5,14 +5,19 @@ and negative for a healthy one. Its ``residual`` is its target of +1 or -1 minus
 the optimum, every coefficient strictly inside its range has the intercept as its residual.
 """
 
+from collections import OrderedDict
+
 import numpy as np
 
-from spindlecast.numerics.geometry import decay, squared_norms, widest_axis
+from spindlecast.numerics.geometry import decay, squared_distances, squared_norms, widest_axis
 
 _TOLERANCE = 1e-3
 _PAIR_STEPS_PER_POLISH = 50
 _POLISH_SIZE = 128
 
+# The most kernel values that are kept for reuse: 256 MB.
+_CACHED_VALUES = 2**25
+
 # A kernel value below exp(-this) is too small to change any residual.
 _NEGLIGIBLE = 50.0
 
@@ -45,9 +50,10 @@ class DualBlock:
         self._coef = np.append(coef, 0.0)
         self._residual = np.append(residual, intercept or 0.0)
         self._diagonal = np.append(np.ones(len(bound)), stiffness)
-        self._vectors, self._gamma = vectors, gamma
-        self._line = np.ascontiguousarray(vectors[:, widest_axis(vectors)])
-        self._rows = {len(bound): (slice(len(bound), None), np.array([stiffness]))}
+        self._axes, self._gamma = np.ascontiguousarray(vectors.T), gamma
+        self._line = self._axes[widest_axis(vectors)]
+        self._rows: OrderedDict[int, tuple[slice, np.ndarray]] = OrderedDict()
+        self._cached_values = 0
 
     def solve(self) -> np.ndarray:
         """Run until no pair of coefficients can be improved, and return them all."""
@@ -94,12 +100,18 @@ class DualBlock:
 
     def _kernel_row(self, i: int) -> tuple[slice, np.ndarray]:
         """The stretch of vectors that vector ``i`` can reach, and its kernel values there."""
+        if i == len(self._line):
+            return slice(i, None), self._diagonal[i:]
         if i not in self._rows:
+            while self._cached_values > _CACHED_VALUES:
+                self._cached_values -= len(self._rows.popitem(last=False)[1][1])
             reach = np.sqrt(_NEGLIGIBLE / self._gamma)
             near = np.flatnonzero(np.abs(self._line - self._line[i]) <= reach)
             band = slice(near[0], near[-1] + 1)
-            exponents = self._gamma * squared_norms(self._vectors[band] - self._vectors[i])
+            exponents = self._gamma * squared_norms(self._axes[:, band].T - self._axes[:, i])
             self._rows[i] = band, decay(exponents, _NEGLIGIBLE)
+            self._cached_values += len(exponents)
+        self._rows.move_to_end(i)
         return self._rows[i]
 
     def _polish(self, centre: int) -> None:
@@ -108,13 +120,13 @@ class DualBlock:
         near = np.flatnonzero(np.logical_and(*self._movable())[band] & (closeness > 0))
         near = band.start + near[np.argsort(-closeness[near], kind="stable")[:_POLISH_SIZE]]
         if len(near) > 2:
-            rows = np.zeros((len(near), len(self._coef)))
-            for row, i in zip(rows, near.tolist(), strict=True):
-                band, kernel = self._kernel_row(i)
-                row[band] = kernel
+            vectors = self._axes[:, near].T
+            among = decay(self._gamma * squared_distances(vectors, vectors, np.inf), _NEGLIGIBLE)
             start, low, high = self._coef[near], self._low[near], self._high[near]
-            self._coef[near] = _newton_walk(rows[:, near], self._residual[near], start, low, high)
-            self._residual -= (self._coef[near] - start) @ rows
+            self._coef[near] = _newton_walk(among, self._residual[near], start, low, high)
+            for i, move in zip(near.tolist(), self._coef[near] - start, strict=True):
+                band, kernel = self._kernel_row(i)
+                self._residual[band] -= move * kernel
 
 
 def _newton_walk(

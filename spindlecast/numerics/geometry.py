@@ -78,9 +78,11 @@ def kernel_sums(points: np.ndarray, support: Support) -> np.ndarray:
     counts = np.searchsorted(vectors[:, axis], points[:, axis] + reach, side="right") - first
     sparse = counts * 8 < len(vectors)
     sums = np.zeros(len(points))
-    for rows in _pieces(np.flatnonzero(~sparse), len(vectors)):
-        distances = squared_distances(points[rows], vectors, trusted=1e5 / gamma)
-        sums[rows] = decay(gamma * distances, UNDERFLOW) @ coefs
+    in_order = np.argsort(first, kind="stable")
+    for rows in _pieces(in_order[~sparse[in_order]], len(vectors)):
+        band = slice(first[rows[0]], (first[rows] + counts[rows]).max())
+        distances = squared_distances(points[rows], vectors[band], trusted=1e5 / gamma)
+        sums[rows] = decay(gamma * distances, UNDERFLOW) @ coefs[band]
     for rows in _pieces(np.flatnonzero(sparse & (counts > 0)), counts[sparse].max(initial=1)):
         starts = np.cumsum(counts[rows]) - counts[rows]
         near = np.arange(counts[rows].sum()) + np.repeat(first[rows] - starts, counts[rows])
@@ -90,8 +92,10 @@ def kernel_sums(points: np.ndarray, support: Support) -> np.ndarray:
 
 
 def decay(exponents: np.ndarray, cutoff: float) -> np.ndarray:
-    """``exp(-exponents)``, and zero from ``cutoff`` on."""
-    return np.exp(-exponents, out=np.zeros_like(exponents), where=exponents < cutoff)
+    """``exp(-exponents)``, and zero from ``cutoff`` on without the slow path of an underflow."""
+    within = exponents < cutoff
+    values = np.where(within, -exponents, 0.0)
+    return np.multiply(np.exp(values, out=values), within, out=values)
 
 
 def _pieces(rows: np.ndarray, distances_per_row: int) -> list[np.ndarray]:

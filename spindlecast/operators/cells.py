@@ -8,7 +8,7 @@ covers a compact region, and cells that lie far apart never have to meet.
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.functions.vectors import bounding_box, squared_gap, squared_span
@@ -16,8 +16,13 @@ from spindlecast.numerics.arrays import to_matrix
 from spindlecast.numerics.geometry import z_order
 from spindlecast.operators.joins import lookup
 from spindlecast.operators.ordering import number_rows
+from spindlecast.operators.partitioning import spread
 from spindlecast.workspace import materialize
 
+# A group that must be cut is cut this much finer than necessary, since the work on a cell grows
+# with the square of its size.
+_FINER = 4
+
 # How many cells share a task when their boxes are compared with those of the blocks.
 _CELLS_PER_STRIPE = 64
 
@@ -32,18 +37,6 @@ def group_columns(by: Sequence[str]) -> list[Column]:
     return [F.col("group")[column].alias(column) for column in by]
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition for work that is heavy per byte, which Spark would merge into too few tasks."""
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *keys)
-
-
-def one_task_each(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group rows for a solver. The caller must have bounded the size of the groups."""
-    return spread(rows, *keys).groupBy(*keys)
-
-
 def split_by_size(points: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``capacity`` rows, and those of larger groups, if any."""
     large = points.groupBy("group").count().where(F.col("count") > capacity)
@@ -69,8 +62,9 @@ def assign_cells(points: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
         return pa.Array.from_buffers(kind, len(positions), buffers).cast(pa.binary())
 
     placed = materialize(points.withColumn("position", curve_position("features")))
-    cells = F.ceil(F.col("key_rows") / capacity)
-    cell = F.floor((F.col("seq") - 1) / F.ceil(F.col("key_rows") / cells))
+    size = F.col("key_rows")
+    cells = F.when(size <= capacity, 1).otherwise(F.ceil(size * _FINER / capacity))
+    cell = F.floor((F.col("seq") - 1) / F.ceil(size / cells))
     return number_rows(placed, ["group"], ["position"]).withColumn("cell", cell).drop("position")
 
 

@@ -1,31 +1,34 @@
 """Collapsing equal rows into a ``weight``, and spelling them out again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlecast.settings import ROWS_PER_KEY
+from spindlecast.operators.partitioning import spread
+
+_COPIES_IN_PLACE = 16
+_SHORTEST_RUN = 4096
+
+
+def row_weight(rows: DataFrame) -> Column:
+    """How many records each row stands for: its ``weight`` if there is such a column, else 1."""
+    return F.col("weight") if "weight" in rows.columns else F.lit(1).cast("bigint")
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
-    """One row per distinct row. ``weight`` counts its copies, or adds up their weights."""
+    """One row per distinct row, with the total ``weight`` of its copies."""
     columns = [column for column in rows.columns if column != "weight"]
-    weight = F.sum("weight") if "weight" in rows.columns else F.count("*")
-    return rows.groupBy(*columns).agg(weight.alias("weight"))
+    return rows.groupBy(*columns).agg(F.sum(row_weight(rows)).alias("weight"))
 
 
 def expand_copies(rows: DataFrame) -> DataFrame:
     """Repeat each row ``weight`` times and number its copies from 1 in ``copy_no``.
 
-    A very heavy row is first cut into runs, which are dealt out over the tasks.
+    A row with more than a few copies is first cut into runs, which are dealt out over the tasks.
     """
-    run = ROWS_PER_KEY.get(rows.sparkSession)
     weight, first = F.col("weight"), F.col("first_copy")
-    light = rows.where(weight.between(1, run)).withColumn("first_copy", F.lit(1).cast("bigint"))
-    heavy = (
-        rows.where(weight > run)
-        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), weight, F.lit(run))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "first_copy", "weight")
-    )
-    copies = F.sequence(first, F.least(weight, first + run - 1))
-    runs = light.unionByName(heavy)
-    return runs.withColumn("copy_no", F.explode(copies)).drop("weight", "first_copy")
+    run = F.greatest(F.ceil(F.sqrt(weight)), F.lit(_SHORTEST_RUN))
+    light = rows.where(weight.between(1, _COPIES_IN_PLACE)).withColumn("first_copy", F.lit(1))
+    heavy = rows.where(weight > _COPIES_IN_PLACE)
+    runs = spread(heavy.withColumn("first_copy", F.explode(F.sequence(F.lit(1), weight, run))))
+    copy_no = F.explode(F.sequence(first, F.least(weight, first + run - 1)))
+    return light.unionByName(runs).withColumn("copy_no", copy_no).drop("weight", "first_copy")

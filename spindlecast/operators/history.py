@@ -1,9 +1,10 @@
 """Each drive's readings as a time series: their order, and the changes from one to the next.
 
-These operators take dated rows without missing numbers. Rows are ordered by date and then by
-their feature values, so repeated dates have a fixed order too.
+These operators take rows without missing numbers. Rows are ordered by date and then by their
+feature values, so repeated dates have a fixed order too. ``keys`` tells one series from another.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,51 +12,53 @@ from pyspark.sql import functions as F
 
 from spindlecast.operators.joins import lookup
 from spindlecast.operators.ordering import first_rows, number_rows
+from spindlecast.operators.windows import shifted
 from spindlecast.schema import DELTA_PREFIX, DRIVE, Features, feature_columns
+from spindlecast.workspace import materialize
 
 # Nearly every drive has a reading in this many days before any of its others.
 _USUAL_GAP = 3
 
 
-def number_history(readings: DataFrame, features: Features) -> DataFrame:
+def number_history(readings: DataFrame, features: Features, keys: Sequence[str] = DRIVE) -> DataFrame:
     """Add ``seq``, the row's position in its drive's history, from 1."""
     order = ["reading_date", *feature_columns(features)]
-    return number_rows(readings, DRIVE, order).drop("key_rows")
+    return number_rows(readings, keys, order).drop("key_rows")
 
 
-def add_deltas(readings: DataFrame, features: Features) -> DataFrame:
-    """Add ``seq`` and ``del_<feature>``: the change since the drive's previous row, 0 in its first.
+def latest_records(
+    readings: DataFrame, features: Features, k: int, keys: Sequence[str] = DRIVE
+) -> DataFrame:
+    """Each drive's ``k`` newest rows, with ``recency`` from 1. Undated rows count as oldest."""
+    newest_first = [F.desc(column) for column in ("reading_date", *feature_columns(features))]
+    return first_rows(readings, keys, newest_first, k, rank="recency")
+
+
+def add_deltas(readings: DataFrame, features: Features, keys: Sequence[str] = DRIVE) -> DataFrame:
+    """Add ``seq`` and ``del_<feature>``, the change since the drive's previous row.
 
-    A change is not divided by the days that passed.
+    The first row's change is 0. A change is not divided by the days that passed.
     """
     columns = feature_columns(features)
-    walked = number_rows(readings, DRIVE, ["reading_date", *columns], previous=columns)
+    walked = number_rows(readings, keys, ["reading_date", *columns], previous=columns)
     deltas = [f"coalesce(`{c}` - `previous_{c}`, 0) AS `{DELTA_PREFIX}{c}`" for c in columns]
     return walked.selectExpr(*(f"`{column}`" for column in readings.columns), "seq", *deltas)
 
 
-def deltas_since(readings: DataFrame, features: Features, first: date) -> DataFrame:
+def deltas_since(
+    readings: DataFrame, features: Features, first: date | None, keys: Sequence[str] = DRIVE
+) -> DataFrame:
     """The rows dated ``first`` or later, with the changes that :func:`add_deltas` gives them.
 
-    Older history is scanned but not shuffled. If ``readings`` has a column ``since``, which is
-    ``first`` or later, each drive starts at its own date.
+    Older history is searched only for the few drives that were silent just before. If ``readings``
+    has a column ``since``, which is ``first`` or later, each drive starts at its own date.
     """
     if "since" not in readings.columns:
-        readings = readings.withColumn("since", F.lit(first))
+        readings = readings.withColumn("since", shifted(first, 0))
     day, since = F.col("reading_date"), F.col("since")
-    recent = readings.where(
-        (day >= F.date_sub(F.lit(first), _USUAL_GAP)) & (day >= F.date_sub(since, _USUAL_GAP))
-    )
-    lack_predecessor = (
-        recent.groupBy(*DRIVE).agg(F.every(day >= since).alias("lacks")).where("lacks").drop("lacks")
-    )
-    older = lookup(readings.where(day < since), lack_predecessor, DRIVE, "left_semi")
-    predecessors = latest_records(older, features, 1).drop("recency")
-    walked = add_deltas(recent.unionByName(predecessors), features)
+    recent = readings.where(day >= shifted(first, -_USUAL_GAP)).where(day >= since - _USUAL_GAP)
+    silent = recent.groupBy(*keys).agg(F.every(day >= since).alias("silent")).where("silent")
+    older = lookup(readings.where(day < since), silent.drop("silent"), keys, "left_semi")
+    predecessors = materialize(latest_records(older, features, 1, keys).drop("recency"))
+    walked = add_deltas(recent.unionByName(predecessors), features, keys)
     return walked.where(day >= since).drop("seq", "since")
-
-
-def latest_records(readings: DataFrame, features: Features, k: int) -> DataFrame:
-    """Each drive's ``k`` newest rows, with ``recency`` from 1. Undated rows count as oldest."""
-    newest_first = [F.desc(column) for column in ("reading_date", *feature_columns(features))]
-    return first_rows(readings, DRIVE, newest_first, k, rank="recency")

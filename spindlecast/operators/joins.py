@@ -40,22 +40,33 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(materialize(heaviest))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has at most one row per key.
+class LookupTable:
+    """A table with at most one row per key, written once so that its size is known.
 
-    The table is written first, so its size is known. A small one is broadcast and ``rows`` never
-    move. A large one is joined by shuffle, except that the rows of heavy keys stay where they are
-    and get their few table rows by broadcast.
+    A small table is broadcast, and the rows that look into it never move. A large one is joined by
+    shuffle, except that the rows of heavy keys stay put and get their few matches by broadcast.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    table = materialize(table, path)
-    if files.size_in_bytes(spark, path) <= BROADCAST_BYTES.get(spark):
-        return join_on(rows, F.broadcast(table), keys, how)
-    heavy = heavy_keys(rows, keys)
-    if heavy is None:
-        return join_on(rows, table, keys, how)
-    heavy_table = F.broadcast(join_on(table, heavy, keys, "left_semi"))
-    in_place = join_on(join_on(rows, heavy, keys, "left_semi"), heavy_table, keys, how)
-    shuffled = join_on(join_on(rows, heavy, keys, "left_anti"), table, keys, how)
-    return shuffled.unionByName(in_place)
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        spark = rows.sparkSession
+        path = scratch_path(spark)
+        self.rows, self.keys = materialize(rows, path), keys
+        self._small = files.size_in_bytes(spark, path) <= BROADCAST_BYTES.get(spark)
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join ``rows``, as the left side, to this table."""
+        table, keys = self.rows, self.keys
+        if self._small:
+            return join_on(rows, F.broadcast(table), keys, how)
+        heavy = heavy_keys(rows, keys)
+        if heavy is None:
+            return join_on(rows, table, keys, how)
+        heavy_table = F.broadcast(join_on(table, heavy, keys, "left_semi"))
+        in_place = join_on(join_on(rows, heavy, keys, "left_semi"), heavy_table, keys, how)
+        shuffled = join_on(join_on(rows, heavy, keys, "left_anti"), table, keys, how)
+        return shuffled.unionByName(in_place)
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a :class:`LookupTable` that is needed only once."""
+    return LookupTable(table, keys).join(rows, how)

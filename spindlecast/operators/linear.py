@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlecast.numerics.hinge import hinge_sums
-from spindlecast.operators.cells import spread
+from spindlecast.operators.partitioning import spread
 from spindlecast.operators.scaling import moments, standard_score
 from spindlecast.schema import FAILED
 from spindlecast.workspace import materialize

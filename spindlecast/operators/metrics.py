@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spindlecast.operators.copies import row_weight
 from spindlecast.schema import FAILED, HEALTHY
 
 COUNTS = ("tp", "positives", "fp", "negatives")
@@ -16,11 +17,6 @@ def sum_where(condition: Column, amount: Column | str) -> Column:
     return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
 
 
-def row_weight(rows: DataFrame) -> Column:
-    """How many records each row stands for."""
-    return F.col("weight") if "weight" in rows.columns else F.lit(1).cast("bigint")
-
-
 def tally(records: Column | str, alarms: Column | str) -> list[Column]:
     """The :data:`COUNTS` over labelled rows that each sum up some ``records`` and ``alarms``."""
     failed, healthy = F.col("label") == FAILED, F.col("label") == HEALTHY

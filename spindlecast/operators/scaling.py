@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from spindlecast.operators.joins import lookup
 
 
-def deviation_sql(value: str) -> str:
-    """SQL for the population deviation that is exactly 0 if all values are equal."""
-    return f"if(min({value}) = max({value}), 0e0, stddev_pop({value}))"
+def deviation(column: str) -> Column:
+    """The population deviation, which is exactly 0 if all values are equal."""
+    return F.when(F.min(column) == F.max(column), 0.0).otherwise(F.stddev_pop(column))
 
 
 def moments(columns: Sequence[str]) -> list[Column]:
     """The aggregates ``means`` and ``deviations``, as arrays in the order of ``columns``."""
     return [
         F.array(*map(F.avg, columns)).alias("means"),
-        F.array(*(F.expr(deviation_sql(f"`{column}`")) for column in columns)).alias("deviations"),
+        F.array(*map(deviation, columns)).alias("deviations"),
     ]
 
 

@@ -21,7 +21,7 @@ from spindlecast.numerics.geometry import UNDERFLOW, Support, kernel_sums, sort_
 from spindlecast.operators.cells import group_key, pack_cells, pair_nearby
 from spindlecast.operators.joins import lookup
 from spindlecast.settings import BROADCAST_VECTORS, SVM_VECTORS_PER_TASK
-from spindlecast.workspace import materialize
+from spindlecast.workspace import with_row_ids
 
 
 def score_svm(rows: DataFrame, classifiers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -53,6 +53,11 @@ def _support(support_vectors: pa.ListScalar, gamma: pa.DoubleScalar) -> Support:
     return sort_support(vectors, coefs, gamma.as_py())
 
 
+def _sum_terms(features: pa.Array, terms: Sequence[Support]) -> np.ndarray:
+    points, places = distinct_rows(to_matrix(features))
+    return sum((kernel_sums(points, term) for term in terms), np.zeros(len(points)))[places]
+
+
 def _decide_by_broadcast(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     table = blocks.select("group", "gamma", "intercept", "support_vectors").toArrow()
     intercepts, terms = {}, defaultdict(list)
@@ -73,9 +78,8 @@ def _decide_by_broadcast(rows: DataFrame, blocks: DataFrame) -> DataFrame:
         keys = zip(*(positions[name].to_pylist() for name in names), strict=True)
         for key, members in zip(keys, positions["position_list"], strict=True):
             if key in intercepts:
-                points, places = distinct_rows(to_matrix(features.take(members.values)))
-                sums = sum((kernel_sums(points, term) for term in terms[key]), np.zeros(len(points)))
-                decisions[members.values.to_numpy()] = intercepts[key] + sums[places]
+                sums = _sum_terms(features.take(members.values), terms[key])
+                decisions[members.values.to_numpy()] = intercepts[key] + sums
         return pa.array(decisions, mask=np.isnan(decisions))
 
     return rows.withColumn("decision", decide("group", "features"))
@@ -84,32 +88,28 @@ def _decide_by_broadcast(rows: DataFrame, blocks: DataFrame) -> DataFrame:
 def _decide_by_join(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     @F.arrow_udf("array<double>")
     def block_sums(cells: pa.Array, members: pa.Array, gammas: pa.Array) -> pa.Array:
-        sums = [
-            kernel_sums(to_matrix(cell.values), _support(block, gamma))
-            for cell, block, gamma in zip(cells, members, gammas, strict=True)
-        ]
+        pairs = zip(cells, members, gammas, strict=True)
+        sums = [_sum_terms(cell.values, [_support(block, gamma)]) for cell, block, gamma in pairs]
         return pa.array(sums, pa.list_(pa.float64()))
 
+    rows = with_row_ids(rows, "row_id")
     capacity = SVM_VECTORS_PER_TASK.get(rows.sparkSession)
-    cells = pack_cells(rows.select("group", "features").distinct(), capacity)
-    boxed = materialize(
-        blocks.where(F.size("support_vectors") > 0).select(
-            "group",
-            "gamma",
-            F.monotonically_increasing_id().alias("block"),
-            F.col("support_vectors").alias("members"),
-            bounding_box(F.col("support_vectors.features")).alias("box"),
-        )
-    )
-    pairs = pair_nearby(cells, boxed, F.col("gamma") * F.col("gap") < UNDERFLOW).select(
-        "group", "points.features", block_sums("points.features", "members", "gamma").alias("part")
+    cells = pack_cells(rows.select("group", "features", "row_id"), capacity)
+    boxed = blocks.where(F.size("support_vectors") > 0).select(
+        "group",
+        "gamma",
+        F.col("support_vectors").alias("members"),
+        bounding_box(F.col("support_vectors.features")).alias("box"),
     )
+    in_reach = F.col("gamma") * F.col("gap") < UNDERFLOW
     sums = (
-        pairs.select("group", F.inline(F.arrays_zip("features", "part")))
-        .groupBy("group", "features")
+        pair_nearby(cells, with_row_ids(boxed, "block"), in_reach)
+        .select("points.row_id", block_sums("points.features", "members", "gamma").alias("part"))
+        .select(F.inline(F.arrays_zip("row_id", "part")))
+        .groupBy("row_id")
         .agg(F.sum("part").alias("kernel_sum"))
     )
     intercepts = blocks.groupBy("group").agg(F.max("intercept").alias("decision"))
-    joined = lookup(lookup(rows, sums, ["group", "features"]), intercepts, ["group"])
+    joined = lookup(rows, intercepts, ["group"]).join(sums, "row_id", "left")
     decision = F.col("decision") + F.coalesce("kernel_sum", F.lit(0.0))
-    return joined.withColumn("decision", decision).drop("kernel_sum")
+    return joined.withColumn("decision", decision).drop("row_id", "kernel_sum")

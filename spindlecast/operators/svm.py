@@ -15,15 +15,11 @@ from pyspark.sql.types import StructType
 
 from spindlecast.numerics.arrays import in_vector_order, to_matrix, to_vectors
 from spindlecast.numerics.dual import DualBlock
-from spindlecast.operators.cells import (
-    assign_cells,
-    group_columns,
-    group_key,
-    one_task_each,
-    split_by_size,
-)
+from spindlecast.operators.cells import assign_cells, group_columns, group_key, split_by_size
+from spindlecast.operators.copies import row_weight
 from spindlecast.operators.joins import lookup
-from spindlecast.operators.metrics import row_weight, sum_where
+from spindlecast.operators.metrics import sum_where
+from spindlecast.operators.partitioning import one_task_each
 from spindlecast.operators.svm_blocks import solve_in_blocks
 from spindlecast.schema import FAILED
 from spindlecast.settings import SVM_VECTORS_PER_TASK

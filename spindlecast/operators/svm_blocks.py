@@ -16,10 +16,11 @@ from pyspark.sql.types import StructType
 
 from spindlecast.numerics.arrays import in_vector_order, to_matrix
 from spindlecast.numerics.dual import DualBlock
-from spindlecast.operators.cells import assign_cells, one_task_each, spread
-from spindlecast.operators.joins import lookup
+from spindlecast.operators.cells import assign_cells
+from spindlecast.operators.joins import LookupTable, lookup
+from spindlecast.operators.partitioning import one_task_each, spread
 from spindlecast.operators.scoring import with_decision
-from spindlecast.workspace import materialize
+from spindlecast.workspace import materialize, with_row_ids
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,8 @@ _PARKING_MARGIN = 0.02
 # A cell that holds all that moves in its group has nobody to trade with, so it trades stiffly.
 _LONE_STIFFNESS = 100.0
 
-_EXAMPLE = ["group", "features", "bound"]
+# What a cell's solver passes on about each example.
+_PASSED_ON = ["example_id", "group", "cell", "gamma", "features"]
 
 
 def solve_in_blocks(points: DataFrame, capacity: int) -> DataFrame:
@@ -40,7 +42,7 @@ def solve_in_blocks(points: DataFrame, capacity: int) -> DataFrame:
     target = F.signum("bound")
     # Starting in the middle of its targets, a group with one class is optimal at once.
     start = points.groupBy("group").agg(((F.min(target) + F.max(target)) / 2).alias("intercept"))
-    state = lookup(points, start, ["group"]).withColumns(
+    state = lookup(with_row_ids(points, "example_id"), start, ["group"]).withColumns(
         {
             "coef": F.lit(0.0),
             "residual": target,
@@ -52,12 +54,12 @@ def solve_in_blocks(points: DataFrame, capacity: int) -> DataFrame:
     finished = []
     for pass_no in range(_MAX_PASSES):
         errors = state.groupBy("group").agg(F.max(_error()).alias("error"))
-        unfinished = materialize(errors.where(F.col("error") > _TOLERANCE))
-        groups, error = unfinished.agg(F.count("*"), F.max("error")).first()
+        unfinished = LookupTable(errors.where(F.col("error") > _TOLERANCE), ["group"])
+        groups, error = unfinished.rows.agg(F.count("*"), F.max("error")).first()
         if not groups:
             break
         log.info("pass %d: %d large groups open, largest error %.4f", pass_no + 1, groups, error)
-        state = lookup(state, unfinished, ["group"])
+        state = unfinished.join(state)
         finished.append(state.where(F.col("error").isNull()).drop("error"))
         state = _improve(state.where(F.col("error").isNotNull()).drop("error"), capacity, pass_no)
     else:
@@ -92,7 +94,7 @@ def _improve(state: DataFrame, capacity: int, seed: int) -> DataFrame:
     cells = assign_cells(state.where(~parked), capacity, seed)
     cells = cells.withColumn("alone", F.col("key_rows") <= capacity)
     outcome = StructType.fromDDL("move double, compliance double, lone_intercept double")
-    schema = StructType([*cells.select(*_EXAMPLE, "cell", "gamma").schema, *outcome])
+    schema = StructType([*cells.select(*_PASSED_ON).schema, *outcome])
     moves = materialize(one_task_each(cells, "group", "cell").applyInArrow(_solve_cell, schema))
 
     # Read as a classifier, the moves tell how much they would change each example's kernel sum.
@@ -103,7 +105,8 @@ def _improve(state: DataFrame, capacity: int, seed: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(move)).alias("support_vectors"))
         .withColumn("intercept", F.lit(0.0))
     )
-    proposed = spread(state.join(moves.drop("cell", "gamma"), _EXAMPLE, "left"), "features")
+    outcomes = moves.select("example_id", *outcome.names)
+    proposed = spread(state, "example_id").join(outcomes, "example_id", "left")
     return _take_step(materialize(with_decision(proposed, blocks).fillna(0, ["move", "decision"])))
 
 
@@ -155,7 +158,7 @@ def _solve_cell(cell: pa.Table) -> pa.Table:
     move = block.solve() - coef
     intercept = pa.scalar(block.intercept() if group["alone"] else None, pa.float64())
     return (
-        cell.select([*_EXAMPLE, "cell", "gamma"])
+        cell.select(_PASSED_ON)
         .append_column("move", pa.array(move))
         .append_column("compliance", pa.array(block.compliance()))
         .append_column("lone_intercept", pa.repeat(intercept, len(cell)))

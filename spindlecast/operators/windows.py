@@ -14,23 +14,28 @@ from pyspark.sql import functions as F
 WEEK = 7
 
 
-def trailing_slice(readings: DataFrame, day: date | None, days: int = WEEK) -> DataFrame:
-    """The rows in the training window of one day."""
-    return readings.where(F.col("reading_date").between(_shift(day, -days), _shift(day, -1)))
+def shifted(day: date | None, days: int) -> Column:
+    """The constant date ``days`` after ``day``. Filters on it reach the scan."""
+    return F.date_add(F.lit(day).cast("date"), days)
 
 
-def forward_slice(readings: DataFrame, day: date | None, days: int = WEEK) -> DataFrame:
-    """The rows in the verification window of one day."""
-    return readings.where(F.col("reading_date").between(_shift(day, 0), _shift(day, days)))
+def trailing_slice(rows: DataFrame, days: int = WEEK) -> DataFrame:
+    """The rows that lie in the training window of their ``as_of``."""
+    return _dated_within(rows, -days, -1)
 
 
-def day_slice(readings: DataFrame, day: date | None) -> DataFrame:
-    """The rows of one day."""
-    return forward_slice(readings, day, 0)
+def forward_slice(rows: DataFrame, days: int = WEEK) -> DataFrame:
+    """The rows that lie in the verification window of their ``as_of``."""
+    return _dated_within(rows, 0, days)
 
 
-def _shift(day: date | None, days: int) -> Column:
-    return F.date_add(F.lit(day).cast("date"), days)
+def day_slice(rows: DataFrame) -> DataFrame:
+    """The rows that are dated on their ``as_of``."""
+    return _dated_within(rows, 0, 0)
+
+
+def _dated_within(rows: DataFrame, first: int, last: int) -> DataFrame:
+    return rows.where(F.col("reading_date").between(F.col("as_of") + first, F.col("as_of") + last))
 
 
 def observed_days(readings: DataFrame) -> list[date]:

@@ -1,7 +1,5 @@
 """Getting to know a fleet before training on it: failure rates, data quality and attributes."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from spindlecast.operators.joins import lookup
 from spindlecast.operators.labels import drive_days
 from spindlecast.operators.metrics import percentage, sum_where
 from spindlecast.operators.prepare import dated_feature_table, feature_table
-from spindlecast.operators.scaling import deviation_sql
+from spindlecast.operators.scaling import deviation
 from spindlecast.operators.windows import WEEK, observed_days, trailing_windows
 from spindlecast.schema import (
     DRIVE,
@@ -22,6 +20,8 @@ from spindlecast.schema import (
 )
 from spindlecast.workspace import materialize
 
+_QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
+
 # Quantile sketches are off by at most one position in this many.
 _QUANTILE_ACCURACY = 2000
 
@@ -88,42 +88,49 @@ def reading_quality(readings: DataFrame) -> DataFrame:
     )
 
 
-def _per_feature(
-    readings: DataFrame, columns: Sequence[str], statistics: Callable[[str], str]
-) -> DataFrame:
-    """One row per model, drive label and ``feature``, with the SQL aggregates that are asked for.
-
-    All features are aggregated side by side and turned into rows afterwards, so the readings are
-    not multiplied.
-    """
-    structs = [f"struct('{column}' AS feature, {statistics(f'`{column}`')})" for column in columns]
-    features = F.expr(f"array({', '.join(structs)})").alias("features")
-    wide = with_drive_label(readings).groupBy("model", "label").agg(features)
-    return wide.select("model", "label", F.inline("features"))
-
-
 def profile_attributes(readings: DataFrame, features: Features = SMART_COLUMNS) -> DataFrame:
-    """Range, mean and deviation of each attribute by model and label, and how often it is missing."""
-
-    def statistics(value: str) -> str:
-        return f"""
-            count({value}) AS filled, count(*) - count({value}) AS missing,
-            min({value}) AS min_value, max({value}) AS max_value,
-            avg({value}) AS mean, {deviation_sql(value)} AS stddev"""
-
-    return _per_feature(readings, feature_columns(features), statistics)
+    """Each attribute's range, mean, deviation and missing values, by model and drive label."""
+    columns = feature_columns(features)
+    values = F.posexplode(F.array(*columns)).alias("position", "value")
+    statistics = (
+        with_drive_label(readings)
+        .select("model", "label", values)
+        .groupBy("model", "label", "position")
+        .agg(
+            F.count("value").alias("filled"),
+            F.count_if(F.isnull("value")).alias("missing"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean"),
+            deviation("value").alias("stddev"),
+        )
+    )
+    named = statistics.withColumn("position", F.get(F.lit(list(columns)), "position"))
+    return named.withColumnRenamed("position", "feature")
 
 
 def attribute_quantiles(readings: DataFrame, features: Features = HOLDOUT_FEATURES) -> DataFrame:
-    """Estimated 1%, 50% and 99% quantiles of each attribute by model and label."""
-
-    def statistics(value: str) -> str:
-        sketch = f"percentile_approx({value}, array(0.01, 0.5, 0.99), {_QUANTILE_ACCURACY})"
-        return f"count({value}) AS filled, {sketch} AS quantiles"
+    """Estimated 1%, 50% and 99% quantiles of each attribute, by model and drive label.
 
-    estimates = {name: F.col("quantiles")[i] for i, name in enumerate(["p01", "p50", "p99"])}
-    rows = _per_feature(readings, feature_columns(features), statistics).where("filled > 0")
-    return rows.withColumns(estimates).drop("quantiles")
+    The attributes are sketched side by side, which keeps the groups few enough to need no sort.
+    """
+    sketches = [
+        F.struct(
+            F.lit(column).alias("feature"),
+            F.count(column).alias("filled"),
+            F.percentile_approx(column, list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("at"),
+        )
+        for column in feature_columns(features)
+    ]
+    return (
+        with_drive_label(readings)
+        .groupBy("model", "label")
+        .agg(F.array(*sketches).alias("sketches"))
+        .select("model", "label", F.inline("sketches"))
+        .where("filled > 0")
+        .withColumns({name: F.col("at")[i] for i, name in enumerate(_QUANTILES)})
+        .drop("at")
+    )
 
 
 def window_drive_counts(readings: DataFrame, days: int = WEEK) -> DataFrame:

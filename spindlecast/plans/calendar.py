@@ -15,6 +15,7 @@ from spindlecast.operators.windows import (
     WEEK,
     latest_day,
     observed_days,
+    shifted,
     spread_over_days,
     trailing_windows,
 )
@@ -72,7 +73,7 @@ def censored_labels(readings: DataFrame, horizon: int = WEEK) -> DataFrame:
     history = history.withColumn("last_seen", F.max("reading_date").over(Window.partitionBy(*DRIVE)))
     healthy = F.col("label") == HEALTHY
     horizon_end = F.date_add("reading_date", horizon)
-    past_end = horizon_end > F.lit(latest_day(readings)).cast("date")
+    past_end = horizon_end > shifted(latest_day(readings), 0)
     vanished = horizon_end > F.col("last_seen")
     return history.groupBy(F.col("reading_date").alias("as_of")).agg(
         sum_where(healthy, "readings").alias("negatives"),

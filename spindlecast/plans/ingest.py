@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from spindlecast.functions.csv_fields import fitting_types, narrowest_type
 from spindlecast.schema import READING_TYPES, ddl
 from spindlecast.sources.csv_folder import CsvLoad, load_csv_folder
-from spindlecast.sources.csv_lines import HEADER_NAMES, REASONS, parse_lines
+from spindlecast.sources.csv_lines import HEADER_NAMES, REASONS, CsvLines, parse_lines
 from spindlecast.sources.stored_table import StoredTable
-from spindlecast.workspace import materialize
 
 
 def ingested_table(spark: SparkSession, path: str) -> StoredTable:
@@ -28,18 +27,16 @@ def ingest_csv_folder(
     """Load a folder into a typed table, quarantine its broken lines, and return the table."""
     load = load_csv_folder(spark, folder)
     store_load(load, table_path, quarantine_path)
-    load.report_rejected()
     return ingested_table(spark, table_path).read()
 
 
-def audit_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def audit_files(csv: CsvLines) -> DataFrame:
     """For each file, how its header compares with the usual one and what is wrong with its lines.
 
     The usual header is the one that most files have. A ``reordered`` one would silently swap values
     in any reader that goes by position.
     """
-    headers = materialize(headers)
-    by_file = headers.groupBy("file_name").agg(
+    by_file = csv.headers.groupBy("file_name").agg(
         F.min("header_text").alias("header_text"), F.min_by("names", "header_text").alias("names")
     )
     usual = by_file.groupBy("header_text", "names").count().sort(F.desc("count"), "header_text").first()
@@ -51,7 +48,7 @@ def audit_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
     missing = F.size(F.array_except(F.lit(list(HEADER_NAMES)), "names"))
     line_counts = (
-        parse_lines(lines, headers)
+        parse_lines(csv.data)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("data_lines"),
@@ -63,19 +60,18 @@ def audit_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return audited.join(line_counts, "file_name", "left").fillna(0)
 
 
-def infer_schema(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def infer_schema(csv: CsvLines) -> DataFrame:
     """For each header name, the narrowest type that fits its values in all well-formed lines."""
-    headers = materialize(headers)
     well_formed = F.when(F.col("reason").isNull(), F.col("fields"))
     by_position = (
-        parse_lines(lines, headers)
+        parse_lines(csv.data)
         .select("source", F.posexplode(well_formed).alias("position", "value"))
         .where(F.col("value") != "")
         .groupBy("source", "position")
         .agg(F.count("*").alias("filled"), F.bit_and(fitting_types(F.col("value"))).alias("types"))
     )
     name = F.col("column_name")
-    columns = headers.select("*", F.posexplode("names").alias("position", "column_name")).where(
+    columns = csv.headers.select("*", F.posexplode("names").alias("position", "column_name")).where(
         (name != "") & (F.array_position("names", name) == F.col("position") + 1)
     )
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spindlecast.plans.ingest import audit_files, infer_schema, ingest_csv_folder
 from spindlecast.queries import sql
 from spindlecast.schema import READING_TYPES
-from spindlecast.sources.csv_archive import archive_headers, archive_lines, unpack_archive
+from spindlecast.sources.csv_archive import archived_csv, unpack_archive
 from spindlecast.sources.csv_lines import HEADER_NAMES
 from spindlecast.sources.tables import read_table
 from spindlecast.workspace import scratch_path
@@ -30,8 +30,7 @@ CSV_FOLDER_INGEST_SQL = f"""
 
 def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each CSV file's header drift, missing columns and broken lines."""
-    archive = read_table(spark, folder, "csv_lines")
-    return audit_files(archive_lines(archive), archive_headers(archive))
+    return audit_files(archived_csv(read_table(spark, folder, "csv_lines")))
 
 
 CSV_FILE_AUDIT_SQL = f"""
@@ -54,8 +53,7 @@ CSV_FILE_AUDIT_SQL = f"""
 
 def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """One schema for all the CSV files, showing which columns are empty or need 64 bits."""
-    archive = read_table(spark, folder, "csv_lines")
-    return infer_schema(archive_lines(archive), archive_headers(archive))
+    return infer_schema(archived_csv(read_table(spark, folder, "csv_lines")))
 
 
 CSV_SCHEMA_INFERENCE_SQL = rf"""

@@ -1,6 +1,6 @@
 """Column names, column types and the standard feature sets."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 # A drive is identified by both columns: serials recur under other hardware models.
 DRIVE = ("serial_number", "model")
@@ -9,10 +9,10 @@ DRIVE_DAY = (*DRIVE, "reading_date")
 HEALTHY = 0
 FAILED = 1
 
-Features = Iterable[int | str]
+Features = Sequence[int | str]
 
 
-def feature_columns(features: Features) -> tuple[str, ...]:
+def feature_columns(features: Iterable[int | str]) -> tuple[str, ...]:
     """Column names for features given by name or by S.M.A.R.T. attribute number.
 
     A number stands for the attribute's normalized column followed by its raw column.

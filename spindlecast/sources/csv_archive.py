@@ -3,20 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlecast.operators.joins import lookup
+from spindlecast.operators.joins import LookupTable
 from spindlecast.settings import ROWS_PER_KEY
-from spindlecast.sources.csv_lines import file_headers
-from spindlecast.workspace import materialize
+from spindlecast.sources.csv_lines import CsvLines, describe_headers
 
 
-def archive_lines(archive: DataFrame) -> DataFrame:
-    """The archived lines in the form that the parser takes."""
-    return archive.select(F.col("file_name").alias("source"), "line_no", "line_text")
+def _files(archive: DataFrame) -> DataFrame:
+    return archive.groupBy("file_name").agg(
+        F.min("line_no").alias("header_no"),
+        F.min_by("line_text", "line_no").alias("header_text"),
+        F.max("line_no").alias("last_no"),
+        F.count("*").alias("lines"),
+    )
 
 
-def archive_headers(archive: DataFrame) -> DataFrame:
-    """The headers of the archived files, each with its ``file_name``."""
-    return file_headers(archive_lines(archive)).withColumn("file_name", F.col("source"))
+def archived_csv(archive: DataFrame) -> CsvLines:
+    """The headers and data lines of the archived files. A file's lowest line is its header."""
+    headers = describe_headers(_files(archive).withColumn("source", F.col("file_name")))
+    table = LookupTable(headers, ["file_name"])
+    return CsvLines(table.rows, table.join(archive, "inner").where("line_no > header_no"))
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
@@ -24,26 +29,19 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
 
     A long file is cut into several parts, which all start with its header.
     """
-    rows_per_part = ROWS_PER_KEY.get(archive.sparkSession)
-    layouts = materialize(
-        archive.groupBy("file_name").agg(
-            F.min("line_no").alias("first"),
-            (F.max("line_no") + 1.0 - F.min("line_no")).alias("span"),
-            F.ceil(F.count("*") / rows_per_part).alias("parts"),
-            F.min_by("line_text", "line_no").alias("header"),
-        )
-    )
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    headers = layouts.select(
+    parts = F.ceil(F.col("lines") / ROWS_PER_KEY.get(archive.sparkSession))
+    files = LookupTable(_files(archive).withColumn("parts", parts), ["file_name"])
+    headers = files.rows.selectExpr(
         "file_name",
-        every_part.alias("part"),
-        F.col("first").alias("line_no"),
-        F.col("header").alias("line_text"),
+        "explode(sequence(0, parts - 1)) AS part",
+        "header_no AS line_no",
+        "header_text AS line_text",
     )
+    progress = "(double(line_no) - header_no) / (double(last_no) - header_no + 1)"
     data = (
-        lookup(archive, layouts.drop("header"), ["file_name"], "inner")
-        .where("line_no > first")
-        .withColumn("part", F.expr("least(floor((double(line_no) - first) / span * parts), parts - 1)"))
+        files.join(archive, "inner")
+        .where("line_no > header_no")
+        .withColumn("part", F.expr(f"least(floor({progress} * parts), parts - 1)"))
     )
     (
         headers.unionByName(data.select(*headers.columns))

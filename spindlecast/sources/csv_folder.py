@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from spindlecast.operators.copies import collapse_copies, expand_copies
+from spindlecast.operators.joins import LookupTable
 from spindlecast.schema import READING_TYPES
-from spindlecast.sources.csv_lines import file_headers, parse_lines
+from spindlecast.sources.csv_lines import CsvLines, describe_headers, parse_lines
 from spindlecast.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -25,11 +27,9 @@ class CsvLoad:
     readings: DataFrame
     rejected: DataFrame
 
-    def report_rejected(self) -> dict[str, int]:
-        """Log and return how many lines were set aside for each reason."""
-        counts = dict(sorted(self.rejected.groupBy("reason").count().collect()))
-        log.info("set aside %d lines that are not well formed: %s", sum(counts.values()), counts)
-        return counts
+    def count_rejected(self) -> dict[str, int]:
+        """How many lines were set aside for each reason."""
+        return dict(sorted(self.rejected.groupBy("reason").count().collect()))
 
 
 def folder_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -42,16 +42,20 @@ def folder_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give the result of :func:`folder_lines` a ``line_no`` that is lowest for a file's header."""
-    after_first_split = F.when(F.col("split_start") > 0, 2**62).otherwise(0)
-    line_no = F.monotonically_increasing_id() + after_first_split
-    return lines.select("source", line_no.alias("line_no"), "line_text")
+def split_off_headers(lines: DataFrame) -> CsvLines:
+    """Tell headers from data in the result of :func:`folder_lines`, or in one batch of it."""
+    # Row ids follow the order of a file's lines, but only within one scan: the next may split the
+    # files differently. So the header is found by id, and then taken out by its text.
+    starts = lines.where("split_start = 0").withColumn("row_id", F.monotonically_increasing_id())
+    first_lines = starts.groupBy("source").agg(F.min_by("line_text", "row_id").alias("header_text"))
+    named = first_lines.withColumn("file_name", _file_name(F.col("source")))
+    headers = LookupTable(describe_headers(named), ["source"])
 
-
-def folder_headers(numbered: DataFrame) -> DataFrame:
-    """The headers of a folder's files, each with its ``file_name``."""
-    return file_headers(numbered).withColumn("file_name", _file_name(F.col("source")))
+    joined = headers.join(lines.drop("split_start"), "inner")
+    like_header = F.col("line_text") == F.col("header_text")
+    repeats = collapse_copies(joined.where(like_header)).withColumn("weight", F.col("weight") - 1)
+    data = joined.where(~like_header).unionByName(expand_copies(repeats).drop("copy_no"))
+    return CsvLines(headers.rows, data)
 
 
 def _percent_decode(text: Column) -> Column:
@@ -65,9 +69,8 @@ def _file_name(uri: Column) -> Column:
 
 
 def load_lines(lines: DataFrame) -> CsvLoad:
-    """Parse the result of :func:`folder_lines`, or one batch of it, in a single pass."""
-    numbered = number_lines(lines)
-    parsed = parse_lines(numbered, folder_headers(numbered))
+    """Parse the result of :func:`folder_lines`, or one batch of it, once for both outputs."""
+    parsed = parse_lines(split_off_headers(lines).data)
     broken_text = "if(reason IS NULL, NULL, line_text) AS line_text"
     parsed = materialize(parsed.selectExpr("file_name", *READING_TYPES, "reason", broken_text))
     return CsvLoad(
@@ -77,5 +80,13 @@ def load_lines(lines: DataFrame) -> CsvLoad:
 
 
 def load_csv_folder(spark: SparkSession, folder: str) -> CsvLoad:
-    """Read all CSV files of a folder as one table of readings."""
-    return load_lines(folder_lines(spark.read, folder))
+    """Parse all CSV files of a folder, and log how many lines had to be set aside."""
+    load = load_lines(folder_lines(spark.read, folder))
+    counts = load.count_rejected()
+    log.info("set aside %d lines that are not well formed: %s", sum(counts.values()), counts)
+    return load
+
+
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The well-formed lines of a folder's CSV files, as one table of readings."""
+    return load_csv_folder(spark, folder).readings

@@ -1,14 +1,11 @@
-"""Parsing the lines of CSV files whose headers differ from file to file.
+"""Parsing the lines of CSV files whose headers differ from file to file."""
 
-Lines are rows of ``source``, ``line_no`` and ``line_text``. A source is a physical file, and its
-lowest-numbered line is its header.
-"""
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.functions.csv_fields import split_fields, strict_date
-from spindlecast.operators.joins import lookup
 from spindlecast.schema import READING_TYPES
 
 BAD_SHAPE = "bad_shape"
@@ -22,28 +19,39 @@ HEADER_NAMES = tuple("date" if column == "reading_date" else column for column i
 _NUMBERS = {column: kind for column, kind in READING_TYPES.items() if kind in ("int", "bigint")}
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per source, with ``header_no``, ``header_text`` and the header's ``names``."""
-    first = lines.groupBy("source").agg(
-        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header_text")
-    )
-    return first.withColumn("names", F.coalesce(split_fields(F.col("header_text")), F.array()))
+@dataclass(frozen=True)
+class CsvLines:
+    """The content of some CSV files. A ``source`` is one physical file.
+
+    ``headers`` has one row per source, as :func:`describe_headers` gives it. ``data`` has the
+    ``line_text`` of every other line, together with the columns of its header.
+    """
 
+    headers: DataFrame
+    data: DataFrame
 
-def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every data line with its ``fields``, the typed reading, and the columns of its header.
 
-    Fields go to columns by header name, of which the first counts. An empty field and an absent
-    column are null. ``reason`` is null for a well-formed line and else the first of
-    :data:`REASONS` that applies.
+def describe_headers(headers: DataFrame) -> DataFrame:
+    """Add the ``names`` in ``header_text``, and the ``positions`` of the readings' columns.
+
+    Of equal names the first counts, and an absent column has position -1.
     """
+    names = F.coalesce(split_fields(F.col("header_text")), F.array())
     positions = F.transform(F.lit(list(HEADER_NAMES)), lambda n: F.array_position("names", n) - 1)
-    layouts = headers.withColumn("positions", positions.cast("array<int>"))
-    data = lookup(lines, layouts, ["source"], "inner").where("line_no != header_no")
-    texts = data.withColumn("fields", split_fields(F.col("line_text"))).selectExpr(
-        "*",
-        *(f"nullif(get(fields, positions[{i}]), '') AS {c}_text" for i, c in enumerate(READING_TYPES)),
-    )
+    return headers.withColumn("names", names).withColumn("positions", positions.cast("array<int>"))
+
+
+def parse_lines(data: DataFrame) -> DataFrame:
+    """Add each data line's ``fields``, the typed columns of its reading, and a ``reason``.
+
+    An empty field and an absent column are null. The reason is null for a well-formed line, and
+    else the first of :data:`REASONS` that applies.
+    """
+    picks = [
+        f"nullif(get(fields, positions[{i}]), '') AS {column}_text"
+        for i, column in enumerate(READING_TYPES)
+    ]
+    texts = data.withColumn("fields", split_fields(F.col("line_text"))).selectExpr("*", *picks)
     typed = texts.withColumn("reading_date", strict_date(F.col("reading_date_text"))).selectExpr(
         "*",
         "serial_number_text AS serial_number",
@@ -59,5 +67,5 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(F.col("reading_date_text").isNotNull() & F.col("reading_date").isNull(), BAD_DATE)
         .when(F.expr(f"{uncast} OR {all_numbers} RLIKE '[^0-9-]'"), BAD_NUMBER)
     )
-    kept = [*headers.columns, "line_text", "fields", *READING_TYPES]
-    return typed.withColumn("reason", reason).selectExpr(*kept, "reason")
+    kept = [*data.columns, "fields", *READING_TYPES, "reason"]
+    return typed.withColumn("reason", reason).selectExpr(*kept)

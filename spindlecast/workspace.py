@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spindlecast.files import TemporaryFolder
 
@@ -57,3 +58,8 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_path(spark)
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows arbitrarily, and write them so that every later scan sees the same ids."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
