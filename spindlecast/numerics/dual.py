@@ -13,7 +13,9 @@ from spindlecast.numerics.geometry import decay, squared_distances, squared_norm
 
 _TOLERANCE = 1e-3
 _PAIR_STEPS_PER_POLISH = 50
-_POLISH_SIZE = 128
+
+# From 100 rows on, OpenBLAS may invert on several threads, which can hang in a forked worker.
+_POLISH_SIZE = 96
 
 # The most kernel values that are kept for reuse: 256 MB.
 _CACHED_VALUES = 2**25

@@ -53,10 +53,15 @@ def squared_distances(points: np.ndarray, others: np.ndarray, trusted: float = 1
     return distances
 
 
-def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each point, the index of the centre nearest to it."""
-    pieces = _pieces(points, len(centres))
-    return np.concatenate([squared_distances(piece, centres).argmin(axis=1) for piece in pieces])
+def nearest(points: np.ndarray, centres: np.ndarray, avoid: np.ndarray | None = None) -> np.ndarray:
+    """For each point, the index of the nearest centre. In a tie, its centre in ``avoid`` loses."""
+    owner = np.empty(len(points), dtype=int)
+    for rows in _pieces(np.arange(len(points)), len(centres)):
+        distances = squared_distances(points[rows], centres)
+        if avoid is not None:
+            distances[np.arange(len(rows)), avoid[rows]] *= 1 + 1e-10
+        owner[rows] = distances.argmin(axis=1)
+    return owner
 
 
 def sort_support(vectors: np.ndarray, coefs: np.ndarray, gamma: float) -> Support:

@@ -1,0 +1,4 @@
+import os
+
+# Starting Spark forks this process, after which OpenBLAS can hang when it uses several threads.
+os.environ["OPENBLAS_NUM_THREADS"] = "1"
