@@ -23,6 +23,7 @@ from spindlecast.streaming.retraining import DailyRetraining
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+_FITS = {"model": training.fit_by_model, "day": training.fit_by_day, "fleet": training.fit_pooled}
 _AUDITS = {
     "quality": audits.reading_quality,
     "profile": audits.profile_attributes,
@@ -74,8 +75,7 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    fits = {"model": training.fit_by_model, "day": training.fit_by_day, "fleet": training.fit_pooled}
-    return fits[args.per](_readings(spark, args), args.classifiers, args.features)
+    return _FITS[args.per](_readings(spark, args), args.classifiers, args.features)
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -110,7 +110,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     elif not args.using:
         raise SystemExit(f"the {args.job} stream needs --using")
     elif args.job in _SCORING_STREAMS:
-        job = _SCORING_STREAMS[args.job](spark, args.folder, Monitor(spark.read.parquet(args.using)))
+        monitor = Monitor(spark.read.parquet(args.using))
+        job = _SCORING_STREAMS[args.job](spark, args.folder, monitor)
     else:
         job = DailyRetraining(spark, args.folder, spark.read.parquet(args.using))
 
@@ -135,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, run: Command, summary: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
-        sub.add_argument("--save", metavar="PATH", help="write the result as Parquet, not a preview")
+        sub.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
         sub.set_defaults(run=run)
         return sub
 
@@ -162,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--horizon-days", type=int, default=backtest.Setting.horizon_days)
     sub.add_argument("--keep-pct", type=int, default=backtest.Setting.keep_pct)
     mode = sub.add_mutually_exclusive_group()
-    mode.add_argument("--progress", metavar="PATH", help="save finished days here and resume from it")
+    mode.add_argument("--progress", metavar="PATH", help="keep finished days here, to resume from")
     mode.add_argument("--classifiers", metavar="PATH", help="replay these instead of training")
 
     sub = command("forecast", _forecast, "list which of one day's drives are expected to fail")
@@ -195,14 +196,14 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("merge", _merge, "apply a feed of new and corrected readings to a stored table")
     for name in ("feed", "table", "quarantine"):
         sub.add_argument(name)
-    sub.add_argument("--start-from", metavar="PATH", help="first replace the table with a copy of this")
+    sub.add_argument("--start-from", metavar="PATH", help="first replace the table with this one")
 
     sub = command("stream", _stream, "keep a table current as files arrive in a folder")
     sub.add_argument("job", choices=[*_PLAIN_STREAMS, *_SCORING_STREAMS, "retraining"])
     sub.add_argument("inbox", help="where CSV files, or Parquet readings or messages, arrive")
     sub.add_argument("folder", help="where the job keeps its checkpoint and tables")
-    sub.add_argument("--using", metavar="PATH", help="classifiers to score with, or history to retrain on")
-    sub.add_argument("--every", metavar="INTERVAL", help="keep running, instead of catching up once")
+    sub.add_argument("--using", metavar="PATH", help="the classifiers, or a history to retrain on")
+    sub.add_argument("--every", metavar="INTERVAL", help="keep running; default: catch up once")
     return parser
 
 

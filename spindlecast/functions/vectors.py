@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def vector(columns: Sequence[str]) -> Column:
     """The columns, in order and unscaled, as a column named ``features``."""
-    return F.array(*columns).cast("array<double>").alias("features")
+    values = ", ".join(f"double(`{column}`)" for column in columns)
+    return F.expr(f"array({values})").alias("features")
 
 
 def squared_norm(values: Column) -> Column:

@@ -3,7 +3,9 @@
 import numpy as np
 
 
-def hinge_sums(signed: np.ndarray, shares: np.ndarray, weights: np.ndarray, width: float) -> np.ndarray:
+def hinge_sums(
+    signed: np.ndarray, shares: np.ndarray, weights: np.ndarray, width: float
+) -> np.ndarray:
     """Loss, smoothing gap, gradient and Hessian, as one flat array that adds up over batches.
 
     A row of ``signed`` is an example times its target of +1 or -1, and counts with its share. The
@@ -11,11 +13,16 @@ def hinge_sums(signed: np.ndarray, shares: np.ndarray, weights: np.ndarray, widt
     problem's minimizer above the true minimum.
     """
     shortfall = 1 - signed @ weights
-    decay = np.exp(-np.minimum(np.abs(shortfall) / width, 50))
+    loss = shares @ np.maximum(shortfall, 0)
+    gradient = -(shares * (shortfall > 0)) @ signed
+
+    # Only the examples near the corner notice the smoothing.
+    near = np.abs(shortfall) < 30 * width
+    signed, shares, shortfall = signed[near], shares[near], shortfall[near]
+    decay = np.exp(-np.abs(shortfall) / width)
     tail = decay / (1 + decay)
-    slope = np.where(shortfall > 0, 1 - tail, tail)
-    loss = shares @ (np.maximum(shortfall, 0) + width * np.log1p(decay))
+    loss += width * (shares @ np.log1p(decay))
     gap = shares @ (np.abs(shortfall) * tail)
-    gradient = -(shares * slope) @ signed
+    gradient += (shares * np.where(shortfall > 0, tail, -tail)) @ signed
     hessian = (signed.T * (shares * tail * (1 - tail) / width)) @ signed
     return np.concatenate([[loss, gap], gradient, hessian.ravel()])

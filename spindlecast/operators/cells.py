@@ -73,7 +73,7 @@ def pack_cells(points: DataFrame, capacity: int) -> DataFrame:
     fields = [column for column in points.columns if column != "group"]
     cells = assign_cells(points, capacity).groupBy("group", "cell")
     packed = cells.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("points"))
-    return materialize(packed.withColumn("box", bounding_box(F.col("points.features"))))
+    return materialize(packed.withColumn("box", bounding_box(F.col("points.features"))), bulky=True)
 
 
 def pair_nearby(cells: DataFrame, blocks: DataFrame, near: Column) -> DataFrame:
@@ -99,6 +99,7 @@ def pair_nearby(cells: DataFrame, blocks: DataFrame, near: Column) -> DataFrame:
     )
     # A block goes to each stripe once and is multiplied there, in case every cell needs it.
     wanted = pairs.groupBy("group", "block", "stripe").agg(F.collect_list("cell").alias("cell"))
-    delivered = spread(wanted.join(blocks.drop("box"), ["group", "block"]), "group", "block", "stripe")
+    fetched = wanted.join(blocks.drop("box"), ["group", "block"])
+    delivered = spread(fetched, "group", "block", "stripe")
     per_cell = delivered.withColumn("cell", F.explode("cell")).drop("stripe")
     return spread(per_cell.join(cells.drop("box"), ["group", "cell"]), "group", "cell", "block")

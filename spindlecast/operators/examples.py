@@ -47,7 +47,8 @@ def number_examples(
     labelled = keep_labelled(walked.withColumnRenamed("largest_failure", "label"))
     drawn = draw_number(selection.healthy_rows, selection.seed)
     recency = F.col("key_rows") - F.col("seq") + 1
-    example_no = F.when(F.col("label") == HEALTHY, drawn).when(recency <= selection.failed_rows, recency)
+    recent = F.when(recency <= selection.failed_rows, recency)
+    example_no = F.when(F.col("label") == HEALTHY, drawn).otherwise(recent)
     return labelled.select(*table.columns, "label", example_no.cast("int").alias("example_no"))
 
 
@@ -81,7 +82,7 @@ def fleet_examples(
 
 
 def example_matrices(examples: DataFrame, by: Sequence[str], block_size: int = 1000) -> DataFrame:
-    """Pack each group's examples, healthy first, into blocks of ``labels`` and aligned ``matrix``."""
+    """Pack each group's examples, healthy first, into blocks of ``labels`` and ``matrix``."""
     numbered = number_rows(materialize(examples.select(*by, "label", "features")), by, ["label"])
     block_no = F.expr(f"(seq - 1) div {block_size} + 1").cast("int")
     blocks = numbered.groupBy(*by, block_no.alias("block_no")).agg(

@@ -20,7 +20,9 @@ from spindlecast.workspace import materialize
 _USUAL_GAP = 3
 
 
-def number_history(readings: DataFrame, features: Features, keys: Sequence[str] = DRIVE) -> DataFrame:
+def number_history(
+    readings: DataFrame, features: Features, keys: Sequence[str] = DRIVE
+) -> DataFrame:
     """Add ``seq``, the row's position in its drive's history, from 1."""
     order = ["reading_date", *feature_columns(features)]
     return number_rows(readings, keys, order).drop("key_rows")

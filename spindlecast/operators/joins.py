@@ -16,7 +16,9 @@ _MOST_HEAVY_KEYS = 10_000
 _PROBES_AT_LIMIT = 100
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Null-safe equi-join that keeps the left side's copy of the keys."""
     aliases = {key: f"right_{key}" for key in keys}
     matches = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())

@@ -6,8 +6,9 @@ minimizes the same objective, but takes hundreds of passes and can stall well ab
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +72,6 @@ def fit_linear_svm(
     If ``balanced``, both classes weigh the same however rare one is. Without both classes there is
     nothing to learn: the classifier has no features and predicts the class it saw, else healthy.
     """
-    examples = materialize(spread(examples.select("label", *features)))
     is_failed = F.col("label") == FAILED
     failed, healthy, means, deviations = examples.agg(
         F.count_if(is_failed), F.count_if(~is_failed), *moments(features)
@@ -82,14 +82,18 @@ def fit_linear_svm(
     class_shares = (0.5 / failed, 0.5 / healthy) if balanced else (1 / (failed + healthy),) * 2
     scales = np.array([1 / deviation if deviation else 0.0 for deviation in deviations])
 
-    def design(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        labels, *values = (column.to_numpy() for column in batch.columns)
-        rows = np.column_stack([(np.column_stack(values) - means) * scales, np.ones(len(labels))])
-        targets = np.where(labels == FAILED, 1.0, -1.0)
-        return rows * targets[:, None], np.where(labels == FAILED, *class_shares)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels, *values = (column.to_numpy() for column in batch.columns)
+            scores = (np.column_stack(values) - means) * scales
+            targets = np.where(labels == FAILED, 1.0, -1.0)[:, None]
+            signed = np.hstack([scores * targets, targets])
+            shares = np.where(labels == FAILED, *class_shares)
+            yield pa.record_batch({"signed": [signed.tobytes()], "shares": [shares.tobytes()]})
 
+    matrices = examples.select("label", *features).mapInArrow(pack, "signed binary, shares binary")
     penalty = np.append(np.full(len(features), regularization), 0.0)
-    *weights, intercept = _Objective(examples, design, penalty).minimize()
+    *weights, intercept = _Objective(materialize(spread(matrices), bulky=True), penalty).minimize()
     return LinearClassifier(features, means, deviations, weights, intercept)
 
 
@@ -107,10 +111,9 @@ class _Probe:
 
 @dataclass(frozen=True)
 class _Objective:
-    """``design`` turns a batch of ``examples`` into the rows and shares that the loss sums over."""
+    """The loss over examples that are packed into ``matrices``, so no pass converts any rows."""
 
-    examples: DataFrame
-    design: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+    matrices: DataFrame
     penalty: np.ndarray
 
     def minimize(self) -> list[float]:
@@ -120,28 +123,29 @@ class _Objective:
             if best.decrement + best.gap < _TOLERANCE:
                 break
             points = [best.weights + reach * step * best.direction for step in _STEPS]
-            probes = self._probe([(p, width) for p in points for width in (best.width, best.width / 4)])
-            same, sharper = min(zip(probes[::2], probes[1::2], strict=True), key=lambda p: p[0].value)
+            probes = self._probe(list(product(points, [best.width, best.width / 4])))
+            same, sharper = min(batched(probes, 2), key=lambda pair: pair[0].value)
             if same.value > best.value + 1e-12:
                 reach *= _STEPS[-1] / 2
             else:
                 # Sharpen the corner once the smoothing costs more than is left to gain under it.
                 best, reach = sharper if same.decrement < same.gap else same, 1.0
         else:
-            log.warning("stopped after %d passes, about %.4f above the minimum", _MAX_PASSES, best.decrement + best.gap)
+            excess = best.decrement + best.gap
+            log.warning("stopped after %d passes, %.4f above the minimum", _MAX_PASSES, excess)
         return best.weights.tolist()
 
     def _probe(self, trials: Sequence[tuple[np.ndarray, float]]) -> list[_Probe]:
         """Evaluate all pairs of weights and smoothing width in one pass over the examples."""
-        design = self.design
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                signed, shares = design(batch)
+            for matrix in (row for batch in batches for row in batch.to_pylist()):
+                shares = np.frombuffer(matrix["shares"])
+                signed = np.frombuffer(matrix["signed"]).reshape(len(shares), -1)
                 sums = np.concatenate([hinge_sums(signed, shares, *trial) for trial in trials])
                 yield pa.record_batch({"slot": np.arange(len(sums)), "part": sums})
 
-        parts = self.examples.mapInArrow(partial_sums, "slot bigint, part double")
+        parts = self.matrices.mapInArrow(partial_sums, "slot bigint, part double")
         totals = parts.groupBy("slot").agg(F.sum("part").alias("total")).toArrow().sort_by("slot")
         per_trial = totals["total"].to_numpy().reshape(len(trials), -1)
         return [self._newton(*trial, sums) for trial, sums in zip(trials, per_trial, strict=True)]

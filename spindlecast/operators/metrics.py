@@ -64,7 +64,8 @@ def tradeoff_curve(scored: DataFrame, steps: int = 16, steps_per_unit: int = 8)
     Rows are first counted by the highest step that their ``decision`` reaches, so the whole curve
     costs one pass.
     """
-    clamped = F.greatest(F.least(F.col("decision") * steps_per_unit, F.lit(steps)), F.lit(-steps - 1))
+    in_steps = F.col("decision") * steps_per_unit
+    clamped = F.greatest(F.least(in_steps, F.lit(steps)), F.lit(-steps - 1))
     bins = scored.groupBy("label", F.floor(clamped).alias("reached")).agg(
         F.sum(row_weight(scored)).alias("weight")
     )

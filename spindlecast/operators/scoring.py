@@ -39,7 +39,7 @@ def with_decision(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add ``decision``, for rows and classifier rows that both have a ``group``.
 
     Classifiers within the broadcast limit go to the rows, which need no shuffle. Larger ones meet
-    the rows' distinct vectors in a spatial join.
+    the rows in a spatial join.
     """
     size = blocks.agg(F.sum(F.size("support_vectors") + 1)).first()[0] or 0
     if size <= BROADCAST_VECTORS.get(rows.sparkSession):
@@ -103,7 +103,7 @@ def _decide_by_join(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     )
     in_reach = F.col("gamma") * F.col("gap") < UNDERFLOW
     sums = (
-        pair_nearby(cells, with_row_ids(boxed, "block"), in_reach)
+        pair_nearby(cells, with_row_ids(boxed, "block", bulky=True), in_reach)
         .select("points.row_id", block_sums("points.features", "members", "gamma").alias("part"))
         .select(F.inline(F.arrays_zip("row_id", "part")))
         .groupBy("row_id")

@@ -69,7 +69,7 @@ def fit_svm(
     classifiers = one_task_each(small, "group").applyInArrow(_fit_group, schema)
     if large is not None:
         classifiers = classifiers.unionByName(_fit_large_groups(large, capacity))
-    return materialize(classifiers.select(*group_columns(by), "*").drop("group"), path)
+    return materialize(classifiers.select(*group_columns(by), "*").drop("group"), path, bulky=True)
 
 
 def _fit_group(points: pa.Table) -> pa.Table:
@@ -83,7 +83,9 @@ def _fit_group(points: pa.Table) -> pa.Table:
         block = DualBlock(vectors, gamma, bound, coef, target)
         coef, intercept = block.solve(), block.intercept()
     used = np.flatnonzero(coef)
-    support = pa.StructArray.from_arrays([coef[used], to_vectors(vectors[used])], ["coef", "features"])
+    support = pa.StructArray.from_arrays(
+        [coef[used], to_vectors(vectors[used])], ["coef", "features"]
+    )
     return pa.table(
         {
             "group": points["group"].slice(0, 1),

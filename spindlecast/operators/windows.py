@@ -5,7 +5,7 @@ The training window holds the ``days`` dates before ``as_of``. The verification
 """
 
 from collections.abc import Collection, Sequence
-from datetime import date, timedelta
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -52,7 +52,7 @@ def latest_day(readings: DataFrame, settled_for: int = 0) -> date | None:
 
 def eligible_days(calendar: Sequence[date], days: int = WEEK) -> list[date]:
     """The days of an ascending calendar that have something to train on."""
-    return [day for before, day in pairwise(calendar) if day - before <= timedelta(days)]
+    return [day for before, day in pairwise(calendar) if (day - before).days <= days]
 
 
 def spread_over_days(rows: DataFrame, first: int, last: int) -> DataFrame:
@@ -82,6 +82,11 @@ def on_days(column: str, days: Collection[date]) -> Column:
     return F.expr(f"{column} IN ({listed})") if days else F.lit(False)
 
 
+def add_days(day: date, days: int) -> date:
+    """Date arithmetic that stops at the ends of the calendar, where placeholder dates lie."""
+    return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
+
+
 def days_around(days: Collection[date], first: int, last: int) -> set[date]:
     """Every date from ``first`` to ``last`` days after one of ``days``."""
-    return {day + timedelta(offset) for day in days for offset in range(first, last + 1)}
+    return {add_days(day, offset) for day in days for offset in range(first, last + 1)}

@@ -30,7 +30,7 @@ _SKETCH_BITS = 14
 
 
 def failure_rates(readings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each hardware model's maker, drives, failures, days in service and annualized failure rate."""
+    """Each model's maker, drives, failures, days in service and annualized failure rate."""
     drives = (
         drive_days(feature_table(readings))
         .groupBy(*DRIVE)
@@ -84,7 +84,10 @@ def reading_quality(readings: DataFrame) -> DataFrame:
     return (
         lookup(drives, serials.where(F.col("count") > 1), ["serial_number"])
         .groupBy("model")
-        .agg(*(F.sum(name).alias(name) for name in findings), F.count("count").alias("shared_serials"))
+        .agg(
+            *(F.sum(name).alias(name) for name in findings),
+            F.count("count").alias("shared_serials"),
+        )
     )
 
 

@@ -40,7 +40,7 @@ def window_sizes(readings: DataFrame, days: int = WEEK) -> DataFrame:
 
 
 def daily_class_counts(readings: DataFrame, days: int = WEEK) -> DataFrame:
-    """For each day that can be evaluated, both classes in its training window and in its own rows."""
+    """The size of both classes in each eligible day's training window and in its own rows."""
     history = drive_days(dated_feature_table(readings)).repartition(*DRIVE)
     failed, healthy = F.col("label") == FAILED, F.col("label") == HEALTHY
     training = (
@@ -70,7 +70,8 @@ def censored_labels(readings: DataFrame, horizon: int = WEEK) -> DataFrame:
     A label is assumed if its horizon is ``past_end`` of the data, or if the drive ``vanished``.
     """
     history = forward_labels(drive_days(dated_feature_table(readings)), horizon)
-    history = history.withColumn("last_seen", F.max("reading_date").over(Window.partitionBy(*DRIVE)))
+    last_seen = F.max("reading_date").over(Window.partitionBy(*DRIVE))
+    history = history.withColumn("last_seen", last_seen)
     healthy = F.col("label") == HEALTHY
     horizon_end = F.date_add("reading_date", horizon)
     past_end = horizon_end > shifted(latest_day(readings), 0)

@@ -39,7 +39,8 @@ def audit_files(csv: CsvLines) -> DataFrame:
     by_file = csv.headers.groupBy("file_name").agg(
         F.min("header_text").alias("header_text"), F.min_by("names", "header_text").alias("names")
     )
-    usual = by_file.groupBy("header_text", "names").count().sort(F.desc("count"), "header_text").first()
+    frequencies = by_file.groupBy("header_text", "names").count()
+    usual = frequencies.sort(F.desc("count"), "header_text").first()
     usual_names = F.lit(usual.names if usual else []).cast("array<string>")
     status = (
         F.when(F.col("names") == usual_names, "same")
@@ -56,7 +57,9 @@ def audit_files(csv: CsvLines) -> DataFrame:
             F.count_if(F.col("reason").isNull()).alias("well_formed"),
         )
     )
-    audited = by_file.select("file_name", status.alias("header_status"), missing.alias("missing_columns"))
+    audited = by_file.select(
+        "file_name", status.alias("header_status"), missing.alias("missing_columns")
+    )
     return audited.join(line_counts, "file_name", "left").fillna(0)
 
 

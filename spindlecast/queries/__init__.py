@@ -4,5 +4,5 @@ Each takes a session and a folder of Parquet tables and returns a DataFrame. Wha
 to scratch space; call the job itself, or the command line, to keep it.
 
 Where plain SQL can state a query's result, a constant beside the query does so in DuckDB's
-dialect. That SQL is the query's definition, written for clarity, and the tests hold the query to it.
+dialect. That SQL is the query's definition, and the tests hold the query to it.
 """

@@ -39,7 +39,8 @@ def drive_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 DRIVE_OUTCOMES_SQL = f"""
     SELECT {sql.DRIVE}, max(failure) AS max_failure,
-           CASE max_failure WHEN 1 THEN 'failed' WHEN 0 THEN 'healthy' ELSE 'neither' END AS outcome,
+           CASE max_failure WHEN 1 THEN 'failed' WHEN 0 THEN 'healthy' ELSE 'neither' END
+               AS outcome,
            count(*) AS readings, min(reading_date) AS first_date, max(reading_date) AS last_date
     FROM {sql.READINGS}
     GROUP BY {sql.DRIVE}"""

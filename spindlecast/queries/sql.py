@@ -62,7 +62,8 @@ def with_forward_label(rows: str) -> str:
 def decision(columns: str) -> str:
     """The decision of a joined classifier row for the vector of ``columns``."""
     distance = f"list_distance(s.features, [{columns}]::DOUBLE[]) ** 2"
-    return f"intercept + coalesce(list_sum([s.coef * exp(-gamma * {distance}) FOR s IN support_vectors]), 0)"
+    terms = f"[s.coef * exp(-gamma * {distance}) FOR s IN support_vectors]"
+    return f"intercept + coalesce(list_sum({terms}), 0)"
 
 
 def outcome_counts(alarm: str) -> str:

@@ -31,7 +31,9 @@ def failed_drive_histories(spark: SparkSession, folder: str) -> DataFrame:
     table = dated_feature_table(read_readings(spark, folder), ERROR_FEATURES)
     history = number_history(records_of(table, failed_drives(table)), ERROR_FEATURES)
     countdown = F.datediff("failure_date", "reading_date").alias("days_to_failure")
-    return history.select(*DRIVE, "seq", "reading_date", "failure", countdown, vector(ERROR_FEATURES))
+    return history.select(
+        *DRIVE, "seq", "reading_date", "failure", countdown, vector(ERROR_FEATURES)
+    )
 
 
 FAILED_DRIVE_HISTORIES_SQL = f"""
@@ -45,8 +47,8 @@ FAILED_DRIVE_HISTORIES_SQL = f"""
 def reading_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Each drive's history in order, with every attribute's change since the previous record."""
     table = dated_feature_table(read_readings(spark, folder), ERROR_FEATURES)
-    values = with_delta_columns(ERROR_FEATURES)
-    return add_deltas(table, ERROR_FEATURES).select(*DRIVE, "seq", "reading_date", "failure", *values)
+    columns = [*DRIVE, "seq", "reading_date", "failure", *with_delta_columns(ERROR_FEATURES)]
+    return add_deltas(table, ERROR_FEATURES).select(*columns)
 
 
 READING_DELTAS_SQL = f"""

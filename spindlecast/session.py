@@ -8,6 +8,10 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method. Without this limit, CSV parsing takes twice as long.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams and solvers run the same plans again and again, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -65,7 +65,8 @@ def _percent_decode(text: Column) -> Column:
 def _file_name(uri: Column) -> Column:
     path = _percent_decode(uri)
     in_parts = F.regexp_extract(path, "/file_name=([^/]+)/", 1)
-    return F.when(in_parts != "", _percent_decode(in_parts)).otherwise(F.substring_index(path, "/", -1))
+    plain = F.substring_index(path, "/", -1)
+    return F.when(in_parts != "", _percent_decode(in_parts)).otherwise(plain)
 
 
 def load_lines(lines: DataFrame) -> CsvLoad:

@@ -1,4 +1,4 @@
-"""Streaming jobs that count by day, and revise earlier days when a late row or a failure arrives."""
+"""Streaming jobs that count by day, and revise earlier days for late rows and failures."""
 
 from abc import abstractmethod
 from collections.abc import Collection
@@ -91,7 +91,7 @@ class TrailingWindowCounts(_DailyCounts):
 
 
 class DetectionCounts(_DailyCounts):
-    """Scores readings once, on arrival, and settles each day's detections as failures become known."""
+    """Scores readings on arrival, and settles each day's detections as failures become known."""
 
     counters = ("readings", "alarms")
     counts_schema = "as_of date, tp bigint, positives bigint, fp bigint, negatives bigint"
@@ -108,8 +108,12 @@ class DetectionCounts(_DailyCounts):
         return drive_days(scored, F.sum("prediction").alias("alarms"))
 
     def count(self, ledger: DataFrame, days: Collection[date]) -> DataFrame:
-        labelled = forward_labels(ledger, self._monitor.horizon).where(on_days("reading_date", days))
-        return labelled.groupBy(F.col("reading_date").alias("as_of")).agg(*tally("readings", "alarms"))
+        return (
+            forward_labels(ledger, self._monitor.horizon)
+            .where(on_days("reading_date", days))
+            .groupBy(F.col("reading_date").alias("as_of"))
+            .agg(*tally("readings", "alarms"))
+        )
 
     def result(self) -> DataFrame:
         return super().result().where("positives + negatives > 0")

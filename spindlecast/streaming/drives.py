@@ -95,7 +95,8 @@ class TrainingExamples(StreamJob):
         return feature_table(stream, self._features)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(materialize(self._candidates(batch, batch_id)), self._merge, str(batch_id))
+        candidates = materialize(self._candidates(batch, batch_id))
+        self._table.upsert(candidates, self._merge, str(batch_id))
 
     def result(self) -> DataFrame:
         rows = F.when(F.col("label") == FAILED, F.col("newest")).otherwise(F.col("drawn.row"))

@@ -23,7 +23,7 @@ class CsvIngest(StreamJob):
 
 
 class FeedUpsert(StreamJob):
-    """Keeps the latest message of every drive and date; those without a key go to ``quarantine``."""
+    """Keeps the latest message of each drive and date, and a ``quarantine`` of keyless ones."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

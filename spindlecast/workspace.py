@@ -52,14 +52,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` as a Parquet table, by default in scratch space, and read it back."""
+def materialize(rows: DataFrame, path: str | None = None, bulky: bool = False) -> DataFrame:
+    """Write ``rows`` as a Parquet table, by default in scratch space, and read it back.
+
+    ``bulky`` rows hold thousands of vectors each. They get small row groups, because a reader
+    decodes up to 4,096 rows of a row group at once.
+    """
     spark = rows.sparkSession
     path = path or scratch_path(spark)
-    rows.write.mode("overwrite").parquet(path)
+    options = {"parquet.block.size": 8 * 2**20} if bulky else {}
+    rows.write.mode("overwrite").options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
+def with_row_ids(rows: DataFrame, name: str, bulky: bool = False) -> DataFrame:
     """Number the rows arbitrarily, and write them so that every later scan sees the same ids."""
-    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), bulky=bulky)

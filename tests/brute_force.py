@@ -31,7 +31,8 @@ def drive_labels(rows: Iterable[dict]) -> dict[tuple, int]:
 
 
 def newest(rows: Iterable[dict], columns: Sequence[str], count: int = 10) -> list[dict]:
-    return sorted(rows, key=lambda r: (r["reading_date"] or date.min, vector_of(r, columns)))[-count:]
+    ordered = sorted(rows, key=lambda r: (r["reading_date"] or date.min, vector_of(r, columns)))
+    return ordered[-count:]
 
 
 def with_changes(rows: Iterable[dict]) -> list[dict]:
@@ -60,19 +61,28 @@ def distances(points, others) -> np.ndarray:
     return np.square(np.array(points, float)[:, None] - np.array(others, float)[None]).sum(axis=2)
 
 
-def solve_dual(gram: np.ndarray, targets: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+def solve_dual(
+    gram: np.ndarray, targets: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
     """The signed coefficients and the intercept of an SVM, by a dense interior-point method."""
     hessian = gram * np.outer(targets, targets)
     alpha, room, intercept = costs / 2, costs / 2, 0.0
     lower, upper = np.ones(len(costs)), np.ones(len(costs))
     while (barrier := (lower @ alpha + upper @ room) / (10 * len(costs))) > 1e-12 * costs.min():
         pull = 1 - hessian @ alpha - intercept * targets + barrier / alpha - barrier / room
-        system = np.block([[hessian + np.diag(lower / alpha + upper / room), targets[:, None]], [targets, 0]])
+        system = np.block(
+            [[hessian + np.diag(lower / alpha + upper / room), targets[:, None]], [targets, 0]]
+        )
         *move, shift = np.linalg.solve(system, np.append(pull, -targets @ alpha))
         move = np.array(move)
         values = np.array([alpha, room, lower, upper])
         moves = np.array(
-            [move, -move, (barrier - lower * move) / alpha - lower, (barrier + upper * move) / room - upper]
+            [
+                move,
+                -move,
+                (barrier - lower * move) / alpha - lower,
+                (barrier + upper * move) / room - upper,
+            ]
         )
         step = min(1.0, 0.95 * (-values[moves < 0] / moves[moves < 0]).min())
         alpha, room, lower, upper = values + step * moves
@@ -87,13 +97,17 @@ class ExactSvm:
     """A Gaussian-kernel SVM on the failed and the healthy vectors. A lone class predicts itself."""
 
     def __init__(self, failed: Sequence, healthy: Sequence, cost=10.0, gamma: float | None = None):
-        examples = Counter([*((tuple(x), 1.0) for x in failed), *((tuple(x), -1.0) for x in healthy)])
+        examples = Counter(
+            [*((tuple(x), 1.0) for x in failed), *((tuple(x), -1.0) for x in healthy)]
+        )
         self.vectors, self.intercept = [], 1.0 if len(failed) else -1.0
         if len(failed) and len(healthy):
             self.vectors, targets = zip(*examples, strict=True)
             self.gamma = gamma or 1 / len(self.vectors[0])
             costs = cost * np.array(list(examples.values()), float)
-            self.coefs, self.intercept = solve_dual(self._kernel(self.vectors), np.array(targets), costs)
+            self.coefs, self.intercept = solve_dual(
+                self._kernel(self.vectors), np.array(targets), costs
+            )
 
     def _kernel(self, points) -> np.ndarray:
         return np.exp(-self.gamma * distances(points, self.vectors))
@@ -109,7 +123,9 @@ class ExactSvm:
         return range((decisions >= 0.01).sum(), (decisions >= -0.01).sum() + 1)
 
 
-def exact_linear(rows: np.ndarray, targets: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, float]:
+def exact_linear(
+    rows: np.ndarray, targets: np.ndarray, shares: np.ndarray
+) -> tuple[np.ndarray, float]:
     """The weights and intercept that minimize the weighted hinge loss + 0.005 * |weights|^2."""
     coefs, intercept = solve_dual(rows @ rows.T, targets, shares / 0.01)
     return coefs @ rows, intercept
@@ -120,7 +136,9 @@ def standard_scores(rows: Sequence, training: Sequence) -> np.ndarray:
     return (np.array(rows) - np.mean(training, axis=0)) / np.where(spread > 0, spread, np.inf)
 
 
-def assert_settled(points: Sequence, centres: Sequence, members: Sequence[int] | None = None) -> None:
+def assert_settled(
+    points: Sequence, centres: Sequence, members: Sequence[int] | None = None
+) -> None:
     """The centres are distinct, and moving them to their means would save at most 1%."""
     assert len(set(map(tuple, centres))) == len(centres)
     points, apart = np.array(points), distances(points, centres)

@@ -117,11 +117,15 @@ def _readings(rng: random.Random) -> list[dict]:
     rows += [reading("undated", "Alpha", None), reading("S3", "Alpha", None, 1)]
     rows += [reading("S5", None, 5), *rng.sample(rows, 25)]
     lateness = [0] * 9 + [9]
-    return sorted(rows, key=lambda r: (r["reading_date"] or day(5)) + timedelta(rng.choice(lateness)))
+    return sorted(
+        rows, key=lambda r: (r["reading_date"] or day(5)) + timedelta(rng.choice(lateness))
+    )
 
 
 def _messages(rng: random.Random, readings: list[dict]) -> list[dict]:
-    drives = {(r["serial_number"], r["model"]): None for r in readings if r["reading_date"] == day(14)}
+    drives = {
+        (r["serial_number"], r["model"]): None for r in readings if r["reading_date"] == day(14)
+    }
     sent = [
         (n, reading(*drive, n, int(rng.random() < 0.05), **_values(rng)))
         for n in (15, 16, 17)
@@ -150,7 +154,9 @@ def _csv_lines(readings: list[dict]) -> list[dict]:
         "a.csv": usual,
         "_b 100%+c.csv": usual,
         "reordered.csv": usual[::-1],
-        "extended.csv": [*(name for name in usual if name != "smart_12_raw"), "bay", "load", "model"],
+        "extended.csv": [
+            *(name for name in usual if name != "smart_12_raw"), "bay", "load", "model"
+        ],
     }
 
     def line(row: dict, header: list[str]) -> str:
@@ -178,7 +184,8 @@ def _classifier(rng: random.Random, width: int, vectors: int, intercept: float)
     support = []
     for _ in range(vectors):
         wear = rng.choice([0, 5])
-        features = [_values(rng, wear)[column] or 0 for column in ERROR_FEATURES] + [0] * (width - 6)
+        features = [_values(rng, wear)[column] or 0 for column in ERROR_FEATURES]
+        features += [0] * (width - len(features))
         support.append({"coef": rng.uniform(0.1, 1) * (1 if wear else -1), "features": features})
     return {"gamma": 2 / width, "intercept": intercept, "support_vectors": support}
 
@@ -195,6 +202,8 @@ def build_fleet(folder: Path) -> Fleet:
         csv_lines=_csv_lines(readings),
         drive_models=CATALOG,
         model_classifiers=[{"model": name} | _classifier(rng, 6, *rest) for name, *rest in models],
-        day_classifiers=[{"as_of": day(n)} | _classifier(rng, 12, n - 2, 0.3) for n in range(2, 13)],
+        day_classifiers=[
+            {"as_of": day(n)} | _classifier(rng, 12, n - 2, 0.3) for n in range(2, 13)
+        ],
     )
     return Fleet(str(folder), readings, messages)

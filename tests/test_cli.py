@@ -26,13 +26,17 @@ def table(fleet) -> Path:
 
 
 def test_holdout_on_a_csv_folder_with_chosen_features(run, spark, fleet):
-    (total,) = run("holdout", unpacked_csv_folder(spark, fleet.folder), "--features", 5, "smart_198_raw")
+    (total,) = run(
+        "holdout", unpacked_csv_folder(spark, fleet.folder), "--features", 5, "smart_198_raw"
+    )
     assert total.failed_drives + total.healthy_drives == len(drive_labels(fleet.readings))
     assert total.tp > 0
 
 
 def test_backtest_writes_the_days_that_it_returns(run, table, tmp_path):
-    days = run("backtest", table, tmp_path / "counts", "--window-days", 3, "--progress", tmp_path / "saved")
+    days = run(
+        "backtest", table, tmp_path / "counts", "--window-days", 3, "--progress", tmp_path / "saved"
+    )
     (file,) = tmp_path.glob("counts/*.csv")
     lines = [f"{d.as_of},{d.tp},{d.positives},{d.fp},{d.negatives}" for d in sorted(days)]
     assert file.read_text().splitlines() == lines

@@ -22,7 +22,9 @@ def evaluate(spark, expression, texts) -> dict:
 def folder(tmp_path):
     folder = tmp_path / "csv"
     (folder / "older").mkdir(parents=True)
-    (folder / "a b+c.csv").write_text("date,model,smart_5_raw\n2024-01-01, A ,1\n\n2024-01-02,A,x\n")
+    (folder / "a b+c.csv").write_text(
+        "date,model,smart_5_raw\n2024-01-01, A ,1\n\n2024-01-02,A,x\n"
+    )
     (folder / "swapped.csv").write_bytes(b'smart_5_raw,date,model\r\n2,2024-01-03,"B,2"\r\n')
     (folder / "older" / "zipped.csv.gz").write_bytes(gzip.compress(b"model\nC\nmodel\n"))
     (folder / "notes.txt").write_text("date\nnot a reading\n")
@@ -60,7 +62,8 @@ def test_ingest_goes_by_name_and_doubles_nothing_when_rerun(spark, folder, tmp_p
     table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
     ingest_csv_folder(spark, folder, table, quarantine)
     loaded = ingest_csv_folder(spark, folder, table, quarantine)
-    assert Counter(map(tuple, loaded.select("file_name", "reading_date", "model", "smart_5_raw").collect())) == {
+    rows = loaded.select("file_name", "reading_date", "model", "smart_5_raw").collect()
+    assert Counter(map(tuple, rows)) == {
         ("a b+c.csv", date(2024, 1, 1), " A ", 1): 1,
         ("swapped.csv", date(2024, 1, 3), "B,2", 2): 1,
         ("zipped.csv.gz", None, "C", None): 1,
@@ -92,7 +95,11 @@ def test_only_the_header_is_taken_out_however_a_file_is_split(spark, tmp_path, c
 
 def test_the_daily_counts_file_is_one_ordered_file_that_replaces_the_last(spark, tmp_path):
     counts = spark.range(3).selectExpr(
-        "DATE'2024-01-03' - int(id) AS as_of", "id AS tp", "5L AS positives", "0L AS fp", "9L AS negatives"
+        "DATE'2024-01-03' - int(id) AS as_of",
+        "id AS tp",
+        "5L AS positives",
+        "0L AS fp",
+        "9L AS negatives",
     )
     write_daily_counts(counts, str(tmp_path))
     write_daily_counts(counts.where("tp != 1"), str(tmp_path))

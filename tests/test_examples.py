@@ -21,7 +21,10 @@ from tests.compare import assert_same_rows
 def records(rows) -> Counter:
     """Dates and holdout vectors, of readings or of result rows."""
     return Counter(
-        (r["reading_date"], vector_of(r, HOLDOUT_FEATURES) if isinstance(r, dict) else tuple(r.features))
+        (
+            r["reading_date"],
+            vector_of(r, HOLDOUT_FEATURES) if isinstance(r, dict) else tuple(r.features),
+        )
         for r in rows
     )
 
@@ -59,15 +62,19 @@ def test_an_empty_column_that_was_inferred_as_text_is_filled_too(readings):
 
 
 def test_splits_and_folds_have_their_shares_and_follow_the_seed(spark):
-    drawn = many_drives(spark, 9000).select(drive_split(), drive_split(seed=1), drive_fold(3)).collect()
+    drives = many_drives(spark, 9000)
+    drawn = drives.select(drive_split(), drive_split(seed=1), drive_fold(3)).collect()
     assert sum(row[0] == "train" for row in drawn) == pytest.approx(6300, abs=4 * sqrt(0.21 * 9000))
     assert sum(row[0] != row[1] for row in drawn) == pytest.approx(0.42 * 9000, rel=0.05)
     assert Counter(row[2] for row in drawn) == pytest.approx({0: 3000, 1: 3000, 2: 3000}, rel=0.06)
 
 
 def test_every_subset_of_a_history_is_equally_likely(spark):
-    rows = many_drives(spark, 6000).selectExpr("*", "explode(sequence(1L, 6L)) AS seq", "6L AS key_rows")
-    drawn = rows.where(draw_number(4).isNotNull()).groupBy("serial_number").agg(F.collect_set("seq"))
+    rows = many_drives(spark, 6000).selectExpr(
+        "*", "explode(sequence(1L, 6L)) AS seq", "6L AS key_rows"
+    )
+    rows = rows.where(draw_number(4).isNotNull())
+    drawn = rows.groupBy("serial_number").agg(F.collect_set("seq"))
     subsets = Counter(tuple(sorted(row[1])) for row in drawn.collect())
     assert subsets == pytest.approx(dict.fromkeys(combinations(range(1, 7), 4), 400), abs=80)
 
@@ -93,7 +100,9 @@ def test_healthy_samples_are_numbered_from_one(spark, fleet):
         assert sorted(row.draw_no for row in own) == list(range(1, len(own) + 1))
 
 
-def test_the_holdout_dataset_agrees_with_the_split_the_tables_and_the_counts(spark, fleet, readings, tmp_path):
+def test_the_holdout_dataset_agrees_with_the_split_the_tables_and_the_counts(
+    spark, fleet, readings, tmp_path
+):
     paths = {"train": str(tmp_path / "train"), "test": str(tmp_path / "test")}
     dataset = build_holdout_dataset(readings, *paths.values())
     rows, labels = dataset.collect(), drive_labels(fleet.readings)
@@ -104,7 +113,9 @@ def test_the_holdout_dataset_agrees_with_the_split_the_tables_and_the_counts(spa
     assert {drive_of(row): row.label for row in rows} == labels
 
     sampled = [row for row in rows if row.label == 1 or row.split == "train"]
-    assert_training_examples([r for r in sampled if r.chosen], fleet, {drive_of(r): r.label for r in sampled})
+    assert_training_examples(
+        [r for r in sampled if r.chosen], fleet, {drive_of(r): r.label for r in sampled}
+    )
     assert all(row.chosen for row in rows if row.label == 0 and row.split == "test")
     for side, path in paths.items():
         chosen = dataset.where(f"chosen AND split = '{side}'").drop("split", "chosen")
@@ -136,8 +147,12 @@ def test_the_failed_rows_sample_lists_every_candidate(spark, fleet):
     for as_of in {row["reading_date"] for row in fleet.readings} - {None}:
         week = between(fleet.readings, as_of, -7, -1)
         labels = drive_labels(week)
-        expected.update((as_of, *drive_of(r), r["reading_date"]) for r in week if labels.get(drive_of(r)))
-    shares = grouped(timeline.failed_rows_sample(spark, fleet.folder).collect(), lambda r: r.keep_pct)
+        expected.update(
+            (as_of, *drive_of(r), r["reading_date"]) for r in week if labels.get(drive_of(r))
+        )
+    shares = grouped(
+        timeline.failed_rows_sample(spark, fleet.folder).collect(), lambda r: r.keep_pct
+    )
     for keep_pct, slack in ((50, 2.5 * sqrt(expected.total())), (100, 0)):
         assert Counter(row[1:5] for row in shares[keep_pct]) == expected
         kept = sum(row.kept for row in shares[keep_pct])

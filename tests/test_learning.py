@@ -35,7 +35,9 @@ def examples(spark, classes):
         for label, points in ((1, failed), (0, healthy))
         for point in points
     ]
-    return materialize(spark.createDataFrame(rows, "name string, label int, features array<double>"))
+    return materialize(
+        spark.createDataFrame(rows, "name string, label int, features array<double>")
+    )
 
 
 @pytest.mark.parametrize("per_task", [100, 10_000])
@@ -55,7 +57,10 @@ def test_every_group_gets_the_exact_fit(examples, classes, configure, per_task):
 
 
 def test_a_fit_does_not_depend_on_partitioning(examples):
-    fits = [fit_svm(rows, ["name"]).sort("name").collect() for rows in (examples, examples.repartition(7))]
+    fits = [
+        fit_svm(rows, ["name"]).sort("name").collect()
+        for rows in (examples, examples.repartition(7))
+    ]
     assert fits[0] == fits[1]
 
 
@@ -77,15 +82,33 @@ def test_each_group_gets_its_own_number_of_settled_centres(examples, classes, co
     found = grouped(kmeans_prototypes(examples, k, ["name"]).collect(), lambda row: row.name)
     for name, both in classes.items():
         points, centres = np.vstack(both).astype(float), found[name]
-        wanted = min({"overlapping": 70, "only healthy": 999}.get(name, 3), len(np.unique(points, axis=0)))
+        wanted = min(
+            {"overlapping": 70, "only healthy": 999}.get(name, 3), len(np.unique(points, axis=0))
+        )
         assert sorted(row.centre_no for row in centres) == list(range(1, wanted + 1))
         assert {row.group_rows for row in centres} == {len(points)}
         assert_settled(points, [row.features for row in centres], [row.members for row in centres])
 
 
+def test_a_large_group_recovers_from_useless_seeds(examples, classes, configure, monkeypatch):
+    def far_away(points, *_):
+        seeds = F.lit([[1e6, 0.0], [1e6, 0.0], [2e6, 0.0]])
+        return points.select("group").distinct().withColumn("features", F.explode(seeds))
+
+    configure(settings.KMEANS_VECTORS_PER_TASK, 64)
+    monkeypatch.setattr("spindlecast.operators.kmeans._seed_centres", far_away)
+    centres = kmeans_prototypes(examples.where("name = 'only healthy'"), 3).collect()
+    assert len(centres) == 3
+    points = classes["only healthy"][1].astype(float)
+    assert_settled(points, [row.features for row in centres], [row.members for row in centres])
+
+
 def test_one_centre_is_the_weighted_mean_and_none_is_nothing(spark):
-    rows = spark.createDataFrame([([0.0, 0.0], 2), ([3.0, 3.0], 1)], "features array<double>, weight bigint")
-    assert [(row.features, row.members) for row in kmeans_prototypes(rows, 1).collect()] == [([1.0, 1.0], 3)]
+    rows = spark.createDataFrame(
+        [([0.0, 0.0], 2), ([3.0, 3.0], 1)], "features array<double>, weight bigint"
+    )
+    (centre,) = kmeans_prototypes(rows, 1).collect()
+    assert (centre.features, centre.members) == ([1.0, 1.0], 3)
     assert kmeans_prototypes(rows, 0).isEmpty()
 
 

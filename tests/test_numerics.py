@@ -53,7 +53,9 @@ def test_a_crowded_lattice_is_solved_with_a_tiny_cache(monkeypatch):
     rng = np.random.default_rng(0)
     failed, healthy = rng.integers(2, 12, (150, 3)), rng.integers(0, 8, (350, 3))
     _, intercept, support = fit(failed, healthy, 10.0, 1 / 6)
-    exact, points = ExactSvm(failed, healthy, 10.0, 1 / 6), np.vstack([failed, healthy]).astype(float)
+    exact, points = ExactSvm(
+        failed, healthy, 10.0, 1 / 6
+    ), np.vstack([failed, healthy]).astype(float)
     assert kernel_sums(points, support) + intercept == pytest.approx(exact.decide(points), abs=0.02)
 
 
@@ -64,7 +66,8 @@ def test_kernel_sums_and_nearest_are_exact_for_huge_counters(points, others):
     apart, coefs = distances(points, others), np.linspace(-2, 3, len(others))
     sums = kernel_sums(points, sort_support(others, coefs, 0.1))
     assert sums == pytest.approx(np.exp(-0.1 * apart) @ coefs, abs=1e-9)
-    assert apart[np.arange(len(points)), nearest(points, others)] == pytest.approx(apart.min(axis=1))
+    to_nearest = apart[np.arange(len(points)), nearest(points, others)]
+    assert to_nearest == pytest.approx(apart.min(axis=1))
 
 
 @repeatable

@@ -26,7 +26,11 @@ def shuffles(plan: str) -> int:
 
 @pytest.mark.parametrize(
     "query",
-    [examples.labeled_feature_vectors, timeline.forward_labels, monitoring.stored_classifier_scores],
+    [
+        examples.labeled_feature_vectors,
+        timeline.forward_labels,
+        monitoring.stored_classifier_scores,
+    ],
 )
 def test_labelling_and_scoring_do_not_move_the_readings(plan_of, query):
     assert shuffles(plan_of(query)) == 0
@@ -40,7 +44,9 @@ def test_a_pass_over_each_drive_takes_one_shuffle_and_one_window(plan_of, query)
 
 
 def test_the_newest_records_are_picked_before_the_shuffle(plan_of):
-    assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(examples.failed_drive_last_records))
+    assert re.search(
+        r"WindowGroupLimit .* 10, Partial", plan_of(examples.failed_drive_last_records)
+    )
 
 
 def test_windows_are_spread_after_the_last_shuffle(plan_of):
@@ -49,7 +55,9 @@ def test_windows_are_spread_after_the_last_shuffle(plan_of):
 
 
 def test_one_days_examples_scan_only_the_dates_around_it(plan_of):
-    pushed = re.search(r"PushedFilters: \[(.*?)\], ReadSchema", plan_of(timeline.trailing_week_examples))
+    pushed = re.search(
+        r"PushedFilters: \[(.*?)\], ReadSchema", plan_of(timeline.trailing_week_examples)
+    )
     assert "GreaterThanOrEqual(reading_date,2024-02-24)" in pushed[1]
 
 

@@ -26,7 +26,9 @@ def lopsided(spark):
 
 
 def largest_task(frame) -> int:
-    return max(Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect()).values())
+    return max(
+        Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect()).values()
+    )
 
 
 @pytest.mark.parametrize("rows_per_key", [20, 10_000])
@@ -37,7 +39,9 @@ def test_number_rows_matches_a_plain_sort(lopsided, crowded, configure, rows_per
     for own in grouped(rows, lambda row: row[0]).values():
         own = sorted(own, key=lambda row: row[1:])
         values = [None, *(row[2] for row in own)]
-        expected += [(*row, i + 1, len(own), values[i], max(values[1:])) for i, row in enumerate(own)]
+        expected += [
+            (*row, i + 1, len(own), values[i], max(values[1:])) for i, row in enumerate(own)
+        ]
     walked = number_rows(frame, ["key"], ["time"], previous=["value"], largest=["value"])
     assert Counter(map(tuple, walked.collect())) == Counter(expected)
 
@@ -56,7 +60,9 @@ def test_heavy_keys_are_found_from_an_estimate(spark, configure):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_lookup_matches_nulls_on_every_route(spark, lopsided, crowded, configure, how, broadcast_bytes):
+def test_lookup_matches_nulls_on_every_route(
+    spark, lopsided, crowded, configure, how, broadcast_bytes
+):
     configure(settings.BROADCAST_BYTES, broadcast_bytes)
     rows, frame = lopsided
     notes = {None: "heavy", "key 1": "light", "absent": "unused"}
@@ -79,17 +85,20 @@ def test_a_large_lookup_leaves_the_rows_of_a_heavy_key_spread_out(spark, crowded
 
 def test_copies_survive_a_round_trip_and_are_dealt_out(spark):
     weights = {"none": 0, "one": 1, "few": 16, "more": 17, "crowd": 100_001}
-    copies = expand_copies(spark.createDataFrame(list(weights.items()), "name string, weight bigint"))
+    copies = expand_copies(
+        spark.createDataFrame(list(weights.items()), "name string, weight bigint")
+    )
     numbers = copies.groupBy("name").agg(F.count_distinct("copy_no"), F.max("copy_no")).collect()
     assert {row[0]: row[1:] for row in numbers} == {k: (w, w) for k, w in weights.items() if w}
-    assert dict(collapse_copies(copies.drop("copy_no")).collect()) == {k: w for k, w in weights.items() if w}
+    collapsed = collapse_copies(copies.drop("copy_no"))
+    assert dict(collapsed.collect()) == {k: w for k, w in weights.items() if w}
     assert largest_task(copies) < 40_000
 
 
 def test_cells_are_bounded_and_keep_distant_clusters_apart(spark):
     rng = random.Random(2)
     points = [([rng.random() * 9 + 2.0**40 * (i % 2), -rng.random()],) for i in range(200)]
-    frame = spark.createDataFrame(points, "features array<double>").select(group_key([]), "features")
+    frame = spark.createDataFrame(points, "features array<double>").select(group_key([]), "*")
     cells = grouped(assign_cells(frame, capacity=80).collect(), lambda row: row.cell).values()
     assert sum(map(len, cells)) == 200
     assert max(map(len, cells)) <= 80

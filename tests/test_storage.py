@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 
 from spindlecast.plans.refresh import FeatureStore, ReadingStore
 from spindlecast.queries import sql
@@ -38,13 +39,17 @@ def test_an_upsert_leaves_other_partitions_alone_and_skips_a_replay(spark, tmp_p
     table.write(rows)
     untouched = set(tmp_path.glob("table/part=0/*"))
     for _ in range(2):
-        assert table.upsert(rows.where("part = 1"), lambda old, new: old.union(new), "change-1") == [1]
+        assert table.upsert(rows.where("part = 1"), DataFrame.union, "change-1") == [1]
     assert dict(table.read().groupBy("part").count().collect()) == {0: 3, 1: 6}
     assert set(tmp_path.glob("table/part=0/*")) == untouched
 
 
-def test_a_merge_that_lost_rows_midway_can_be_rerun(spark, fleet, readings, feed, tmp_path, monkeypatch):
-    store, quarantine = ReadingStore(spark, str(tmp_path / "readings")), str(tmp_path / "quarantine")
+def test_a_merge_that_lost_rows_midway_can_be_rerun(
+    spark, fleet, readings, feed, tmp_path, monkeypatch
+):
+    store, quarantine = ReadingStore(
+        spark, str(tmp_path / "readings")
+    ), str(tmp_path / "quarantine")
     store.build(readings)
     publish = StoredTable.overwrite_partitions
 
@@ -60,7 +65,8 @@ def test_a_merge_that_lost_rows_midway_can_be_rerun(spark, fleet, readings, feed
 
     keys = ("serial_number", "model", "reading_date")
     unaddressed = {m["message_id"] for m in fleet.messages if None in map(m.get, keys)}
-    assert sorted(row.message_id for row in spark.read.parquet(quarantine).collect()) == sorted(unaddressed)
+    set_aside = spark.read.parquet(quarantine).collect()
+    assert sorted(row.message_id for row in set_aside) == sorted(unaddressed)
 
 
 def test_refreshed_features_equal_a_rebuild_and_stay_so(spark, fleet, readings, feed, tmp_path):

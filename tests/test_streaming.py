@@ -62,8 +62,11 @@ def replay_roughly(rows, job: StreamJob):
     ids=["outcomes", "deltas", "window counts", "detections", "feed", "alerts"],
 )
 def test_no_row_is_lost_or_doubled(spark, fleet, tmp_path, job, table, sql):
-    scoring = [saved_monitor(spark, fleet.folder)] if job in (DetectionCounts, FailureAlerts) else []
-    result = replay_roughly(read_table(spark, fleet.folder, table), job(spark, str(tmp_path), *scoring))
+    scores = job in (DetectionCounts, FailureAlerts)
+    scoring = [saved_monitor(spark, fleet.folder)] if scores else []
+    result = replay_roughly(
+        read_table(spark, fleet.folder, table), job(spark, str(tmp_path), *scoring)
+    )
     assert_same_rows(result, run_sql(sql, fleet.folder))
 
 
@@ -84,7 +87,9 @@ def test_draws_favour_neither_a_small_batch_nor_a_unique_row(spark, tmp_path):
     rows = spark.range(2000).selectExpr(
         "string(id) AS serial_number", "'Alpha' AS model", "0 AS failure", "7L AS smart_5_raw"
     )
-    rows = rows.withColumn("reading_date", F.explode(F.lit([day(0)] * 7 + [day(1), day(2), day(2)])))
+    rows = rows.withColumn(
+        "reading_date", F.explode(F.lit([day(0)] * 7 + [day(1), day(2), day(2)]))
+    )
     job = TrainingExamples(spark, str(tmp_path), ["smart_5_raw"])
     examples = replay_table(rows, job, arrival=F.unix_date("reading_date"), deliveries=2)
     draws = Counter(row.reading_date for row in examples.collect())
@@ -92,7 +97,9 @@ def test_draws_favour_neither_a_small_batch_nor_a_unique_row(spark, tmp_path):
         assert draws[day(number)] == pytest.approx(expected, abs=4 * sqrt(expected))
 
 
-def test_each_closed_day_is_forecast_from_what_was_known_at_its_end(spark, readings, feed, tmp_path):
+def test_each_closed_day_is_forecast_from_what_was_known_at_its_end(
+    spark, readings, feed, tmp_path
+):
     job = crashing(DailyRetraining(spark, str(tmp_path), readings))
     forecasts = replay_table(feed, job, arrival=F.unix_seconds("received_at"), deliveries=1)
     assert {row.as_of for row in forecasts.collect()} == {day(15), day(16)}
