@@ -1,9 +1,13 @@
 """Metadata operations on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# How the entries begin that a Spark job leaves in its output folder, finished or not.
+_JOB_OUTPUT = re.compile(r"_|\.spark-staging|part-|\w+=")
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -28,6 +32,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier output, since overwriting clears it."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        return
+    for name in list_names(spark, path):
+        if not _JOB_OUTPUT.match(name):
+            raise FileExistsError(f"will not replace {path}: {name} is not the output of a job")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _resolve(spark, folder)
     system.mkdirs(location)

@@ -45,9 +45,9 @@ def squared_distances(points: np.ndarray, others: np.ndarray, trusted: float = 1
     origin = np.partition(points, len(points) // 2, axis=0)[len(points) // 2]
     offsets, other_offsets = points - origin, others - origin
     norms = squared_norms(offsets)
-    distances = (-2 * offsets) @ other_offsets.T
-    distances += norms[:, None]
-    distances += squared_norms(other_offsets)
+    left = np.column_stack([-2 * offsets, norms, np.ones(len(points))])
+    right = np.column_stack([other_offsets, np.ones(len(others)), squared_norms(other_offsets)])
+    distances = left @ right.T
     far = np.flatnonzero(norms > trusted)
     distances[far] = squared_norms(points[far, None, :] - others)
     return distances
@@ -104,5 +104,5 @@ def decay(exponents: np.ndarray, cutoff: float) -> np.ndarray:
 
 
 def _pieces(rows: np.ndarray, distances_per_row: int) -> list[np.ndarray]:
-    step = max(_PIECE // distances_per_row, 64)
+    step = max(_PIECE // distances_per_row, 128)
     return [rows[start : start + step] for start in range(0, len(rows), step)]

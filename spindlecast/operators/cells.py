@@ -8,15 +8,15 @@ covers a compact region, and cells that lie far apart never have to meet.
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spindlecast.functions.vectors import bounding_box, squared_gap, squared_span
 from spindlecast.numerics.arrays import to_matrix
 from spindlecast.numerics.geometry import z_order
-from spindlecast.operators.joins import lookup
+from spindlecast.operators.joins import LookupTable
 from spindlecast.operators.ordering import number_rows
-from spindlecast.operators.partitioning import spread
+from spindlecast.operators.partitioning import one_task_each, spread
 from spindlecast.workspace import materialize
 
 # A group that must be cut is cut this much finer than necessary, since the work on a cell grows
@@ -37,14 +37,21 @@ def group_columns(by: Sequence[str]) -> list[Column]:
     return [F.col("group")[column].alias(column) for column in by]
 
 
-def split_by_size(points: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most ``capacity`` rows, and those of larger groups, if any."""
-    large = points.groupBy("group").count().where(F.col("count") > capacity)
-    if large.isEmpty():
-        return points, None
-    sized = lookup(points, large, ["group"])
-    fits = F.col("count").isNull()
-    return sized.where(fits).drop("count"), materialize(sized.where(~fits).drop("count"))
+def cells_for(rows: int, capacity: int) -> int:
+    """About how many cells that many rows fill."""
+    return rows * _FINER // capacity
+
+
+def split_by_size(points: DataFrame, capacity: int) -> tuple[GroupedData, DataFrame | None]:
+    """The groups of at most ``capacity`` rows, ready for a solver, and the rows of any others."""
+    sizes = points.groupBy("group").count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    small, large = points, None
+    if largest > capacity:
+        oversized = LookupTable(sizes.where(F.col("count") > capacity), ["group"])
+        small = oversized.join(points, "left_anti")
+        large = materialize(oversized.join(points, "left_semi"))
+    return one_task_each(small, "group", tasks=cells_for(total, capacity)), large
 
 
 def assign_cells(points: DataFrame, capacity: int, seed: int = 0) -> DataFrame:

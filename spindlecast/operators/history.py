@@ -14,7 +14,6 @@ from spindlecast.operators.joins import lookup
 from spindlecast.operators.ordering import first_rows, number_rows
 from spindlecast.operators.windows import shifted
 from spindlecast.schema import DELTA_PREFIX, DRIVE, Features, feature_columns
-from spindlecast.workspace import materialize
 
 # Nearly every drive has a reading in this many days before any of its others.
 _USUAL_GAP = 3
@@ -36,31 +35,42 @@ def latest_records(
     return first_rows(readings, keys, newest_first, k, rank="recency")
 
 
-def add_deltas(readings: DataFrame, features: Features, keys: Sequence[str] = DRIVE) -> DataFrame:
+def add_deltas(
+    readings: DataFrame,
+    features: Features,
+    keys: Sequence[str] = DRIVE,
+    largest: Sequence[str] = (),
+) -> DataFrame:
     """Add ``seq`` and ``del_<feature>``, the change since the drive's previous row.
 
-    The first row's change is 0. A change is not divided by the days that passed.
+    The first row's change is 0. A change is not divided by the days that passed. The same pass can
+    add ``largest_<name>``, the drive's maximum of each column named in ``largest``.
     """
     columns = feature_columns(features)
-    walked = number_rows(readings, keys, ["reading_date", *columns], previous=columns)
+    walked = number_rows(readings, keys, ["reading_date", *columns], columns, largest)
     deltas = [f"coalesce(`{c}` - `previous_{c}`, 0) AS `{DELTA_PREFIX}{c}`" for c in columns]
-    return walked.selectExpr(*(f"`{column}`" for column in readings.columns), "seq", *deltas)
+    return walked.selectExpr("*", *deltas).drop("key_rows", *(f"previous_{c}" for c in columns))
 
 
-def deltas_since(
-    readings: DataFrame, features: Features, first: date | None, keys: Sequence[str] = DRIVE
+def with_lead_in(
+    wanted: DataFrame, history: DataFrame, first: date | None, keys: Sequence[str] = DRIVE
 ) -> DataFrame:
-    """The rows dated ``first`` or later, with the changes that :func:`add_deltas` gives them.
+    """Each drive's rows from its date ``since`` on, and enough earlier ones to work out changes.
 
-    Older history is searched only for the few drives that were silent just before. If ``readings``
-    has a column ``since``, which is ``first`` or later, each drive starts at its own date.
+    ``wanted`` is the ``history`` of the drives of interest with that column added, which is never
+    before ``first``. Only the few drives that were silent just before need their older history,
+    so that is scanned but not shuffled.
     """
-    if "since" not in readings.columns:
-        readings = readings.withColumn("since", shifted(first, 0))
     day, since = F.col("reading_date"), F.col("since")
-    recent = readings.where(day >= shifted(first, -_USUAL_GAP)).where(day >= since - _USUAL_GAP)
-    silent = recent.groupBy(*keys).agg(F.every(day >= since).alias("silent")).where("silent")
-    older = lookup(readings.where(day < since), silent.drop("silent"), keys, "left_semi")
-    predecessors = materialize(latest_records(older, features, 1, keys).drop("recency"))
-    walked = add_deltas(recent.unionByName(predecessors), features, keys)
-    return walked.where(day >= since).drop("seq", "since")
+    recent = wanted.where(day >= shifted(first, -_USUAL_GAP)).where(day >= since - _USUAL_GAP)
+    silent = recent.groupBy(*keys, "since").agg(F.every(day >= since).alias("silent"))
+    older = lookup(history, silent.where("silent").drop("silent"), keys, "inner")
+    return recent.unionByName(older.where(day < since))
+
+
+def deltas_after_lead_in(
+    rows: DataFrame, features: Features, keys: Sequence[str] = DRIVE, largest: Sequence[str] = ()
+) -> DataFrame:
+    """Add the changes to the result of :func:`with_lead_in`, and drop its earlier rows."""
+    walked = add_deltas(rows, features, keys, largest)
+    return walked.where("reading_date >= since").drop("seq", "since")

@@ -2,17 +2,28 @@
 
 from pyspark.sql import DataFrame, GroupedData
 
+# More waves of tasks than this no longer even out groups of unequal cost.
+_MOST_WAVES = 8
+
+
+def _one_wave(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over all tasks, by ``keys`` or in turn, however small they are.
 
     Spark merges small partitions, which is wrong when each row is about to cause much work.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *keys)
+    return rows.repartition(_one_wave(rows), *keys)
 
 
-def one_task_each(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group rows for a solver. The caller must have bounded the size of the groups."""
-    return spread(rows, *keys).groupBy(*keys)
+def one_task_each(rows: DataFrame, *keys: str, tasks: int = 0) -> GroupedData:
+    """Group rows for a solver, over about as many ``tasks`` as the work is worth.
+
+    The caller must have bounded the size of the groups.
+    """
+    wave = _one_wave(rows)
+    return rows.repartition(min(max(tasks, wave), wave * _MOST_WAVES), *keys).groupBy(*keys)

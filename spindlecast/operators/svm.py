@@ -19,7 +19,6 @@ from spindlecast.operators.cells import assign_cells, group_columns, group_key,
 from spindlecast.operators.copies import row_weight
 from spindlecast.operators.joins import lookup
 from spindlecast.operators.metrics import sum_where
-from spindlecast.operators.partitioning import one_task_each
 from spindlecast.operators.svm_blocks import solve_in_blocks
 from spindlecast.schema import FAILED
 from spindlecast.settings import SVM_VECTORS_PER_TASK
@@ -66,7 +65,7 @@ def fit_svm(
     capacity = SVM_VECTORS_PER_TASK.get(examples.sparkSession)
     small, large = split_by_size(points, capacity)
     schema = StructType([points.schema["group"], *StructType.fromDDL(_CLASSIFIER)])
-    classifiers = one_task_each(small, "group").applyInArrow(_fit_group, schema)
+    classifiers = small.applyInArrow(_fit_group, schema)
     if large is not None:
         classifiers = classifiers.unionByName(_fit_large_groups(large, capacity))
     return materialize(classifiers.select(*group_columns(by), "*").drop("group"), path, bulky=True)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from spindlecast.numerics.arrays import in_vector_order, to_matrix
 from spindlecast.numerics.dual import DualBlock
-from spindlecast.operators.cells import assign_cells
+from spindlecast.operators.cells import assign_cells, cells_for
 from spindlecast.operators.joins import LookupTable, lookup
 from spindlecast.operators.partitioning import one_task_each, spread
 from spindlecast.operators.scoring import with_decision
@@ -53,15 +53,16 @@ def solve_in_blocks(points: DataFrame, capacity: int) -> DataFrame:
     )
     finished = []
     for pass_no in range(_MAX_PASSES):
-        errors = state.groupBy("group").agg(F.max(_error()).alias("error"))
-        unfinished = LookupTable(errors.where(F.col("error") > _TOLERANCE), ["group"])
-        groups, error = unfinished.rows.agg(F.count("*"), F.max("error")).first()
-        if not groups:
+        groups = state.groupBy("group").agg(
+            F.max(_error()).alias("error"), F.count("*").alias("size")
+        )
+        unfinished = LookupTable(groups.where(F.col("error") > _TOLERANCE), ["group"])
+        examples, error = unfinished.rows.agg(F.sum("size"), F.max("error")).first()
+        if not examples:
             break
-        log.info("pass %d: %d large groups open, largest error %.4f", pass_no + 1, groups, error)
-        state = unfinished.join(state)
-        finished.append(state.where(F.col("error").isNull()).drop("error"))
-        state = _improve(state.where(F.col("error").isNotNull()).drop("error"), capacity, pass_no)
+        log.info("pass %d: %d examples, largest error %.4f", pass_no + 1, examples, error)
+        finished.append(unfinished.join(state, "left_anti"))
+        state = _improve(unfinished.join(state, "left_semi"), examples, capacity, pass_no)
     else:
         log.warning("stopped after %d passes; the fit may be off by %.4f", _MAX_PASSES, error)
     solved = reduce(DataFrame.unionByName, finished, state)
@@ -89,13 +90,14 @@ def _error() -> Column:
     return F.greatest(_violation(), F.abs("correction"))
 
 
-def _improve(state: DataFrame, capacity: int, seed: int) -> DataFrame:
+def _improve(state: DataFrame, examples: int, capacity: int, seed: int) -> DataFrame:
     parked = (_violation() < 1e-9) & (F.abs(_slope()) > _PARKING_MARGIN)
     cells = assign_cells(state.where(~parked), capacity, seed)
     cells = cells.withColumn("alone", F.col("key_rows") <= capacity)
     outcome = StructType.fromDDL("move double, compliance double, lone_intercept double")
     schema = StructType([*cells.select(*_PASSED_ON).schema, *outcome])
-    moves = materialize(one_task_each(cells, "group", "cell").applyInArrow(_solve_cell, schema))
+    tasks = one_task_each(cells, "group", "cell", tasks=cells_for(examples, capacity))
+    moves = materialize(tasks.applyInArrow(_solve_cell, schema))
 
     # Read as a classifier, the moves tell how much they would change each example's kernel sum.
     move = F.struct(F.col("move").alias("coef"), "features")

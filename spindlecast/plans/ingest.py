@@ -8,6 +8,7 @@ from spindlecast.schema import READING_TYPES, ddl
 from spindlecast.sources.csv_folder import CsvLoad, load_csv_folder
 from spindlecast.sources.csv_lines import HEADER_NAMES, REASONS, CsvLines, parse_lines
 from spindlecast.sources.stored_table import StoredTable
+from spindlecast.workspace import materialize
 
 
 def ingested_table(spark: SparkSession, path: str) -> StoredTable:
@@ -18,7 +19,7 @@ def ingested_table(spark: SparkSession, path: str) -> StoredTable:
 def store_load(load: CsvLoad, table_path: str, quarantine_path: str) -> None:
     """Replace the table and the quarantine, so that storing a load again doubles nothing."""
     ingested_table(load.readings.sparkSession, table_path).write(load.readings)
-    load.rejected.write.mode("overwrite").parquet(quarantine_path)
+    materialize(load.rejected, quarantine_path)
 
 
 def ingest_csv_folder(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.operators.joins import LookupTable
+from spindlecast.operators.partitioning import spread
 from spindlecast.settings import ROWS_PER_KEY
 from spindlecast.sources.csv_lines import CsvLines, describe_headers
 
@@ -44,8 +45,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
         .withColumn("part", F.expr(f"least(floor({progress} * parts), parts - 1)"))
     )
     (
-        headers.unionByName(data.select(*headers.columns))
-        .repartition("file_name", "part")
+        spread(headers.unionByName(data.select(*headers.columns)), "file_name", "part")
         .sortWithinPartitions("file_name", "part", "line_no")
         .drop("line_no")
         .write.mode("append")

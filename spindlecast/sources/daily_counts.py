@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spindlecast.files import check_replaceable
 from spindlecast.operators.metrics import COUNTS
 from spindlecast.schema import ddl
 
@@ -10,6 +11,7 @@ _TYPES = {"as_of": "date", **dict.fromkeys(COUNTS, "bigint")}
 
 def write_daily_counts(counts: DataFrame, path: str) -> None:
     """Replace the folder ``path`` with one that holds a single file, a line per day in order."""
+    check_replaceable(counts.sparkSession, path)
     days = counts.select(*_TYPES).repartition(1).sortWithinPartitions("as_of")
     days.write.mode("overwrite").csv(path, header=False, dateFormat="yyyy-MM-dd")
 

@@ -13,7 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindlecast.files import TemporaryFolder
+from spindlecast.files import TemporaryFolder, check_replaceable
 
 _run_folders: dict[str, TemporaryFolder] = {}
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
@@ -55,11 +55,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, path: str | None = None, bulky: bool = False) -> DataFrame:
     """Write ``rows`` as a Parquet table, by default in scratch space, and read it back.
 
+    An earlier table at ``path`` is replaced.
+
     ``bulky`` rows hold thousands of vectors each. They get small row groups, because a reader
     decodes up to 4,096 rows of a row group at once.
     """
     spark = rows.sparkSession
-    path = path or scratch_path(spark)
+    if path is None:
+        path = scratch_path(spark)
+    else:
+        check_replaceable(spark, path)
     options = {"parquet.block.size": 8 * 2**20} if bulky else {}
     rows.write.mode("overwrite").options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -32,6 +32,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(conf={"spark.master": master}, sparkContext=context))
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        materialize(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_an_upsert_leaves_other_partitions_alone_and_skips_a_replay(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "table"), "id bigint, part int", "part")
     rows = spark.range(6).selectExpr("id", "int(id % 2) AS part")
