@@ -62,12 +62,14 @@ def _holdout(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    readings = _readings(spark, args)
+    readings, features = _readings(spark, args), args.features
     setting = backtest.Setting(args.window_days, args.horizon_days, args.keep_pct)
     if args.classifiers:
         classifiers = spark.read.parquet(args.classifiers)
-        return backtest.export_replay(readings, classifiers, args.counts, args.features, setting)
-    return backtest.export_backtest(readings, args.counts, args.features, setting, args.progress)
+        days = backtest.export_replay(readings, classifiers, args.counts, features, setting)
+    else:
+        days = backtest.export_backtest(readings, args.counts, features, setting, args.progress)
+    return days.sort("as_of")
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

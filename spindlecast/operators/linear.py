@@ -91,9 +91,10 @@ def fit_linear_svm(
             shares = np.where(labels == FAILED, *class_shares)
             yield pa.record_batch({"signed": [signed.tobytes()], "shares": [shares.tobytes()]})
 
-    matrices = examples.select("label", *features).mapInArrow(pack, "signed binary, shares binary")
+    rows = spread(examples.select("label", *features))
+    matrices = materialize(rows.mapInArrow(pack, "signed binary, shares binary"), bulky=True)
     penalty = np.append(np.full(len(features), regularization), 0.0)
-    *weights, intercept = _Objective(materialize(spread(matrices), bulky=True), penalty).minimize()
+    *weights, intercept = _Objective(matrices, penalty).minimize()
     return LinearClassifier(features, means, deviations, weights, intercept)
 
 
