@@ -41,7 +41,7 @@ def labelled_drives(readings: DataFrame) -> DataFrame:
 
 
 def failed_drives(readings: DataFrame) -> DataFrame:
-    """The failed drives and their ``failure_date``. Only the few flagged rows are read."""
+    """The failed drives and their ``failure_date``. Only the few flagged rows are shuffled."""
     drives = summarize_drives(readings.where(F.col("failure") > 0))
     return drives.where(F.col("label") == FAILED).select(*DRIVE, "failure_date")
 

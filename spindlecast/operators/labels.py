@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindlecast.operators.joins import lookup
+from spindlecast.operators.partitioning import spread
 from spindlecast.operators.windows import WEEK, trailing_windows
 from spindlecast.schema import DRIVE, DRIVE_DAY, FAILED, HEALTHY
 
@@ -43,7 +44,7 @@ def trailing_labels(
 ) -> DataFrame:
     """The training ``label`` and ``window_rows`` of each drive and ``as_of``, from drive days."""
     # Placing each drive first keeps the copies that the windows make out of the shuffle.
-    windows = trailing_windows(days.repartition(*DRIVE), window, calendar)
+    windows = trailing_windows(spread(days, *DRIVE), window, calendar)
     return windows.groupBy("as_of", *DRIVE).agg(
         F.sum("readings").alias("window_rows"), F.max("failure").alias("label")
     )

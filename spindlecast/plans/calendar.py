@@ -9,6 +9,7 @@ from spindlecast.functions.draws import SEED
 from spindlecast.operators.joins import lookup
 from spindlecast.operators.labels import drive_days, flagged_drives, forward_labels, trailing_labels
 from spindlecast.operators.metrics import sum_where
+from spindlecast.operators.partitioning import spread
 from spindlecast.operators.prepare import dated_feature_table
 from spindlecast.operators.sampling import sample_fraction
 from spindlecast.operators.windows import (
@@ -41,7 +42,7 @@ def window_sizes(readings: DataFrame, days: int = WEEK) -> DataFrame:
 
 def daily_class_counts(readings: DataFrame, days: int = WEEK) -> DataFrame:
     """The size of both classes in each eligible day's training window and in its own rows."""
-    history = drive_days(dated_feature_table(readings)).repartition(*DRIVE)
+    history = spread(drive_days(dated_feature_table(readings)), *DRIVE)
     failed, healthy = F.col("label") == FAILED, F.col("label") == HEALTHY
     training = (
         trailing_labels(history, days)

@@ -1,5 +1,6 @@
 """Scratch space, stored tables, and updates that stop midway."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -51,6 +52,14 @@ def test_an_upsert_leaves_other_partitions_alone_and_skips_a_replay(spark, tmp_p
     assert set(tmp_path.glob("table/part=0/*")) == untouched
 
 
+def test_reading_some_partitions_opens_no_other(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "table"), "id bigint, day date", "day")
+    table.write(spark.range(2).selectExpr("id", "DATE'2024-01-01' + int(id) AS day"))
+    for file in tmp_path.glob("table/day=2024-01-01/*.parquet"):
+        file.write_text("corrupted on purpose for this test")
+    assert table.read([date(2024, 1, 2)]).collect() == [(1, date(2024, 1, 2))]
+
+
 def test_a_merge_that_lost_rows_midway_can_be_rerun(
     spark, fleet, readings, feed, tmp_path, monkeypatch
 ):
