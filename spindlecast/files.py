@@ -32,6 +32,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def read_bytes(spark: SparkSession, path: str, position: int, length: int) -> bytes:
+    """A short stretch of one file. A negative position counts from its end."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        stream.seek(position if position >= 0 else size_in_bytes(spark, path) + position)
+        return bytes(stream.readNBytes(length))
+    finally:
+        stream.close()
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but an earlier output, since overwriting clears it."""
     if exists(spark, f"{path}/_SUCCESS"):

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from spindlecast.files import TemporaryFolder, check_replaceable
 
 _run_folders: dict[str, TemporaryFolder] = {}
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+_broadcasts: ContextVar[list[Broadcast] | None] = ContextVar("scope_broadcasts", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,16 +44,27 @@ def scratch_path(spark: SparkSession, name: str = "table") -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the intermediate tables made inside the block, so long jobs do not pile them up."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    token = _scope.set(folder)
+    """Free the tables and broadcasts made inside the block, so long jobs do not pile them up."""
+    folder, broadcasts = TemporaryFolder(spark, shared_folder(spark)), []
+    outer_folder, outer_broadcasts = _scope.set(folder), _broadcasts.set(broadcasts)
     try:
         yield
     finally:
-        _scope.reset(token)
+        _scope.reset(outer_folder)
+        _broadcasts.reset(outer_broadcasts)
+        for variable in broadcasts:
+            variable.destroy()
         folder.remove()
 
 
+def broadcast_value[T](spark: SparkSession, value: T) -> Broadcast[T]:
+    """Send a value of bounded size to all tasks, until the enclosing :func:`scratch_scope` ends."""
+    variable = spark.sparkContext.broadcast(value)
+    if (broadcasts := _broadcasts.get()) is not None:
+        broadcasts.append(variable)
+    return variable
+
+
 def materialize(rows: DataFrame, path: str | None = None, bulky: bool = False) -> DataFrame:
     """Write ``rows`` as a Parquet table, by default in scratch space, and read it back.
 
