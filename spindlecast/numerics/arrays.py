@@ -1,4 +1,6 @@
-"""Conversion between Arrow list columns and NumPy matrices."""
+"""Conversion between Arrow columns and NumPy matrices, and keys for their rows."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,3 +34,29 @@ def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     as_bytes = (matrix + 0.0).view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
     _, first, places = np.unique(as_bytes, return_index=True, return_inverse=True)
     return matrix[first], places
+
+
+def rows_by_key(keys: pa.StructArray) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Each distinct value of a struct column, as a tuple of its leaves, and its rows."""
+    leaves = _leaves(keys)
+    names = [f"key_{number}" for number in range(len(leaves))]
+    table = pa.table([*leaves, np.arange(len(keys))], [*names, "row"])
+    groups = table.group_by(names, use_threads=False).aggregate([("row", "list")])
+    values = zip(*(groups[name].to_pylist() for name in names), strict=True)
+    return zip(values, (rows.values.to_numpy() for rows in groups["row_list"]), strict=True)
+
+
+def _leaves(column: pa.Array) -> list[pa.Array]:
+    if not pa.types.is_struct(column.type):
+        return [column]
+    return [leaf for field in column.flatten() for leaf in _leaves(field)]
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of unsigned 64-bit numbers: the finalizer of SplitMix64."""
+    values = values ^ (values >> 30)
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values

@@ -11,7 +11,11 @@ import numpy as np
 
 from spindlecast.numerics.geometry import decay, squared_distances, squared_norms, widest_axis
 
-_TOLERANCE = 1e-3
+# A fit is optimal once no coefficient that can rise has a residual this much above that of one that
+# can fall. To count as able to move, it needs this share of its bound, or of 1, as room.
+TOLERANCE = 1e-3
+LEAST_ROOM = 1e-6
+
 _PAIR_STEPS_PER_POLISH = 50
 
 # From 100 rows on, OpenBLAS may invert on several threads, which can hang in a forked worker.
@@ -31,9 +35,8 @@ class DualBlock:
     are free. They crawl among nearly equal vectors, so Newton steps polish such neighbourhoods.
     Kernel rows are shortest if the vectors come sorted along their widest axis.
 
-    Without an ``intercept``, the sum of the coefficients is kept. With one, the block may change
-    the sum by trading with the rest of its group, which one extra variable stands for. That
-    variable's residual starts at ``intercept`` and rises by ``stiffness`` for each unit taken.
+    The sum of the coefficients is kept, unless :meth:`trade_at` lets the block trade with the rest
+    of its group. One extra variable, the last, stands for that rest.
     """
 
     def __init__(
@@ -43,30 +46,33 @@ class DualBlock:
         bound: np.ndarray,
         coef: np.ndarray,
         residual: np.ndarray,
-        intercept: float | None = None,
-        stiffness: float = 0.0,
     ):
-        trade = 0.0 if intercept is None else np.inf
-        self._low = np.append(np.minimum(bound, 0), -trade)
-        self._high = np.append(np.maximum(bound, 0), trade)
+        self._low = np.append(np.minimum(bound, 0), 0.0)
+        self._high = np.append(np.maximum(bound, 0), 0.0)
+        self._room = np.append(LEAST_ROOM * np.minimum(np.abs(bound), 1), 0.0)
         self._coef = np.append(coef, 0.0)
-        self._residual = np.append(residual, intercept or 0.0)
-        self._diagonal = np.append(np.ones(len(bound)), stiffness)
+        self._residual = np.append(residual, 0.0)
+        self._diagonal = np.append(np.ones(len(bound)), 0.0)
         self._axes, self._gamma = np.ascontiguousarray(vectors.T), gamma
         self._line = self._axes[widest_axis(vectors)]
         self._rows: OrderedDict[int, tuple[slice, np.ndarray]] = OrderedDict()
         self._cached_values = 0
 
-    def solve(self) -> np.ndarray:
+    def trade_at(self, intercept: float) -> None:
+        """Let the sum of the coefficients change, as if the group had this intercept."""
+        self._low[-1], self._high[-1], self._residual[-1] = -np.inf, np.inf, intercept
+
+    def solve(self, tolerance: float = TOLERANCE) -> np.ndarray:
         """Run until no pair of coefficients can be improved, and return them all."""
         coef, residual, low, high = self._coef, self._residual, self._low, self._high
+        top, bottom = high - self._room, low + self._room
         while True:
             # Adding one of these to the residuals hides the coefficients that are at a limit.
-            at_top, at_bottom = np.where(coef < high, 0, -np.inf), np.where(coef > low, 0, np.inf)
+            at_top, at_bottom = np.where(coef < top, 0, -np.inf), np.where(coef > bottom, 0, np.inf)
             for _ in range(_PAIR_STEPS_PER_POLISH):
                 i = int((residual + at_top).argmax())
                 gaps = (residual[i] + at_top[i]) - (residual + at_bottom)
-                if not gaps.max() >= _TOLERANCE:
+                if not gaps.max() >= tolerance:
                     return coef[:-1]
                 band, kernel = self._kernel_row(i)
                 curvatures = self._diagonal + self._diagonal[i]
@@ -77,8 +83,8 @@ class DualBlock:
                     coef[k] = limit if move == limit - coef[k] else coef[k] + move
                     band, kernel = self._kernel_row(k)
                     residual[band] -= move * kernel
-                    at_top[k] = 0 if coef[k] < high[k] else -np.inf
-                    at_bottom[k] = 0 if coef[k] > low[k] else np.inf
+                    at_top[k] = 0 if coef[k] < top[k] else -np.inf
+                    at_bottom[k] = 0 if coef[k] > bottom[k] else np.inf
             self._polish(i)
 
     def intercept(self) -> float:
@@ -88,17 +94,8 @@ class DualBlock:
             return float(self._residual[can_rise & can_fall].mean())
         return float(self._residual[can_rise].max() + self._residual[can_fall].min()) / 2
 
-    def compliance(self) -> np.ndarray:
-        """Roughly how far each coefficient would fall if the intercept rose by one."""
-        free = np.logical_and(*self._movable())[:-1]
-        compliance = np.zeros(len(free))
-        for i in np.flatnonzero(free).tolist():
-            band, kernel = self._kernel_row(i)
-            compliance[i] = 1 / (kernel @ free[band])
-        return compliance
-
     def _movable(self) -> tuple[np.ndarray, np.ndarray]:
-        return self._coef < self._high - 1e-10, self._coef > self._low + 1e-10
+        return self._coef < self._high - self._room, self._coef > self._low + self._room
 
     def _kernel_row(self, i: int) -> tuple[slice, np.ndarray]:
         """The stretch of vectors that vector ``i`` can reach, and its kernel values there."""

@@ -53,14 +53,21 @@ def squared_distances(points: np.ndarray, others: np.ndarray, trusted: float = 1
     return distances
 
 
-def nearest(points: np.ndarray, centres: np.ndarray, avoid: np.ndarray | None = None) -> np.ndarray:
-    """For each point, the index of the nearest centre. In a tie, its centre in ``avoid`` loses."""
+def rounded_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Squared distances row by row, to 24 bits, so that errors of rounding cannot break a tie."""
+    fractions, exponents = np.frexp(squared_norms(points - others))
+    return np.ldexp(fractions.astype(np.float32).astype(np.float64), exponents)
+
+
+def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each point, the index of the first of the centres at the least rounded distance."""
     owner = np.empty(len(points), dtype=int)
     for rows in _pieces(np.arange(len(points)), len(centres)):
-        distances = squared_distances(points[rows], centres)
-        if avoid is not None:
-            distances[np.arange(len(rows)), avoid[rows]] *= 1 + 1e-10
-        owner[rows] = distances.argmin(axis=1)
+        rough = squared_distances(points[rows], centres)
+        close = rough <= rough.min(axis=1, keepdims=True) * (1 + 1e-6) + 1e-7
+        row, centre = np.divmod(np.flatnonzero(close), len(centres))
+        order = np.lexsort([rounded_distances(points[rows[row]], centres[centre]), row])
+        owner[rows] = centre[order[np.searchsorted(row, np.arange(len(rows)))]]
     return owner
 
 

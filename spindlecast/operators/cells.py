@@ -8,7 +8,7 @@ covers a compact region, and cells that lie far apart never have to meet.
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from spindlecast.functions.vectors import bounding_box, squared_gap, squared_span
@@ -23,9 +23,12 @@ from spindlecast.workspace import materialize
 # with the square of its size.
 _FINER = 4
 
-# How many cells share a task when their boxes are compared with those of the blocks.
+# How many cells get one copy of a block, which is multiplied where they are.
 _CELLS_PER_STRIPE = 64
 
+# How many neighbouring boxes are enclosed by one of the next coarser level.
+_BRANCHING = 32
+
 
 def group_key(by: Sequence[str]) -> Column:
     """The columns ``by`` as the struct ``group``. Without any, all rows form one group."""
@@ -54,21 +57,25 @@ def split_by_size(points: DataFrame, capacity: int) -> tuple[GroupedData, DataFr
     return one_task_each(small, "group", tasks=cells_for(total, capacity)), large
 
 
-def assign_cells(points: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
-    """Cut each group into equal cells of at most ``capacity`` rows with nearby ``features``.
-
-    Adds ``cell``, and the row's position ``seq`` among the group's ``key_rows``. Another seed puts
-    the borders in other places.
-    """
+def curve_position(seed: int = 0) -> Column:
+    """Where ``features`` lies on a Z-order curve. Another seed parts other neighbours."""
 
     @F.arrow_udf("binary")
-    def curve_position(features: pa.Array) -> pa.Array:
+    def position(features: pa.Array) -> pa.Array:
         positions = z_order(to_matrix(features), seed)
         kind = pa.binary(positions.shape[1])
         buffers = [None, pa.py_buffer(positions.tobytes())]
         return pa.Array.from_buffers(kind, len(positions), buffers).cast(pa.binary())
 
-    placed = materialize(points.withColumn("position", curve_position("features")))
+    return position("features")
+
+
+def assign_cells(points: DataFrame, capacity: int) -> DataFrame:
+    """Cut each group into equal cells of at most ``capacity`` rows with nearby ``features``.
+
+    Adds ``cell``, and the row's position ``seq`` among the group's ``key_rows``.
+    """
+    placed = materialize(points.withColumn("position", curve_position()))
     size = F.col("key_rows")
     cells = F.when(size <= capacity, 1).otherwise(F.ceil(size * _FINER / capacity))
     cell = F.floor((F.col("seq") - 1) / F.ceil(size / cells))
@@ -83,27 +90,49 @@ def pack_cells(points: DataFrame, capacity: int) -> DataFrame:
     return materialize(packed.withColumn("box", bounding_box(F.col("points.features"))), bulky=True)
 
 
-def pair_nearby(cells: DataFrame, blocks: DataFrame, near: Column) -> DataFrame:
-    """Bring each packed cell together with those of its group's ``blocks`` that are ``near``.
+def _enclosing(boxes: DataFrame, number: str, *more: Column) -> DataFrame:
+    """The next coarser level of boxes that are numbered along the curve."""
+    parent = F.expr(f"{number} DIV {_BRANCHING}").alias(number)
+    corners = F.concat(F.collect_list("box.low"), F.collect_list("box.high"))
+    return boxes.groupBy("group", parent).agg(bounding_box(corners).alias("box"), *more)
+
 
-    A block has a number ``block``, a ``box`` and an array ``members``. The condition sees its other
-    columns, and the smallest and largest squared distance between the boxes, ``gap`` and ``span``.
-    Only boxes travel until it is decided.
+def _near_pairs(cells: DataFrame, blocks: DataFrame, last: int) -> DataFrame:
+    """The ``cell`` and ``block`` numbers, up to ``last``, of the boxes that are near each other.
+
+    Two boxes are compared only if the coarser boxes around them are near too.
     """
-    cell_boxes = cells.select(
-        "group",
-        "cell",
-        F.floor(F.col("cell") / _CELLS_PER_STRIPE).alias("stripe"),
-        F.col("box").alias("cell_box"),
-    )
-    stripes = cell_boxes.select("group", "stripe").distinct()
-    pairs = (
-        cell_boxes.join(blocks.drop("members").join(stripes, "group"), ["group", "stripe"])
-        .withColumn("gap", squared_gap(F.col("cell_box"), F.col("box")))
-        .withColumn("span", squared_span(F.col("cell_box"), F.col("box")))
-        .withColumn("near", near)
-        .where("near")
+    parents = [F.expr(f"{n} DIV {_BRANCHING}").alias(f"{n}_parent") for n in ("cell", "block")]
+    pairs = cells.select("group", "cell", parents[0], F.col("box").alias("cell_box"))
+    if last < _BRANCHING:
+        pairs = pairs.join(blocks, "group")
+    else:
+        coarse = _enclosing(cells, "cell"), _enclosing(
+            blocks, "block", F.max("reach").alias("reach")
+        )
+        near = _near_pairs(*coarse, last // _BRANCHING).toDF("group", "cell_parent", "block_parent")
+        offered = near.join(blocks.select("*", parents[1]), ["group", "block_parent"])
+        pairs = pairs.join(offered, ["group", "cell_parent"])
+    gap, span = (
+        measure(F.col("cell_box"), F.col("box")) for measure in (squared_gap, squared_span)
     )
+    reach = F.coalesce("reach", F.min(span).over(Window.partitionBy("group", "cell")) * (1 + 1e-6))
+    return pairs.withColumn("near", gap <= reach).where("near").select("group", "cell", "block")
+
+
+def pair_nearby(cells: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Bring each packed cell together with those of its group's ``blocks`` that are near it.
+
+    A block has a number ``block`` along the curve, a ``box``, an array ``members``, and the squared
+    distance that it can ``reach``. If that is null, it is near the cells to which it may be the
+    nearest. Only boxes travel until that is decided.
+    """
+    numbers = cells.select("cell").union(blocks.select("block"))
+    pairs = _near_pairs(
+        cells.select("group", "cell", "box"),
+        blocks.select("group", "block", "box", "reach"),
+        last=numbers.agg(F.max("cell")).first()[0] or 0,
+    ).withColumn("stripe", F.floor(F.col("cell") / _CELLS_PER_STRIPE))
     # A block goes to each stripe once and is multiplied there, in case every cell needs it.
     wanted = pairs.groupBy("group", "block", "stripe").agg(F.collect_list("cell").alias("cell"))
     fetched = wanted.join(blocks.drop("box"), ["group", "block"])

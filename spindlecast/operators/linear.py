@@ -5,7 +5,6 @@ is one aggregation over the examples, and about fifteen reach the minimum. Spark
 minimizes the same objective, but takes hundreds of passes and can stall well above it.
 """
 
-import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, product
@@ -15,19 +14,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlecast.errors import ConvergenceError
 from spindlecast.numerics.hinge import hinge_sums
 from spindlecast.operators.partitioning import spread
 from spindlecast.operators.scaling import moments, standard_score
 from spindlecast.schema import FAILED
+from spindlecast.settings import ROWS_PER_KEY
 from spindlecast.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 # The objective is the mean hinge loss plus half of this times the sum of the squared weights.
 REGULARIZATION = 0.01
 
 _TOLERANCE = 1e-4
-_MAX_PASSES = 100
+
+# After this many passes in a row without any gain, a fit has stalled.
+_PATIENCE = 12
 
 # A pass tries all these step lengths at once, so that a line search costs no further pass.
 _STEPS = (1.0, 0.5, 0.25, 0.1, 0.02)
@@ -71,6 +72,7 @@ def fit_linear_svm(
 
     If ``balanced``, both classes weigh the same however rare one is. Without both classes there is
     nothing to learn: the classifier has no features and predicts the class it saw, else healthy.
+    The examples are read twice. A fit that stalls short of the minimum raises.
     """
     is_failed = F.col("label") == FAILED
     failed, healthy, means, deviations = examples.agg(
@@ -91,7 +93,10 @@ def fit_linear_svm(
             shares = np.where(labels == FAILED, *class_shares)
             yield pa.record_batch({"signed": [signed.tobytes()], "shares": [shares.tobytes()]})
 
-    rows = spread(examples.select("label", *features))
+    rows, spark = examples.select("label", *features), examples.sparkSession
+    # Fewer rows are not worth several tasks, and more are spread over all cores as they are.
+    if 1 < (failed + healthy) / ROWS_PER_KEY.get(spark) < spark.sparkContext.defaultParallelism:
+        rows = spread(rows)
     matrices = materialize(rows.mapInArrow(pack, "signed binary, shares binary"), bulky=True)
     penalty = np.append(np.full(len(features), regularization), 0.0)
     *weights, intercept = _Objective(matrices, penalty).minimize()
@@ -119,21 +124,19 @@ class _Objective:
 
     def minimize(self) -> list[float]:
         (best,) = self._probe([(np.zeros(len(self.penalty)), 1.0)])
-        reach = 1.0
-        for _ in range(_MAX_PASSES):
-            if best.decrement + best.gap < _TOLERANCE:
-                break
+        reach, idle_passes = 1.0, 0
+        while not (excess := best.decrement + best.gap) < _TOLERANCE:
+            if idle_passes == _PATIENCE:
+                raise ConvergenceError(f"the linear fit stalled {excess:.3g} above the minimum")
             points = [best.weights + reach * step * best.direction for step in _STEPS]
             probes = self._probe(list(product(points, [best.width, best.width / 4])))
             same, sharper = min(batched(probes, 2), key=lambda pair: pair[0].value)
+            idle_passes = 0 if same.value < best.value - 1e-12 else idle_passes + 1
             if same.value > best.value + 1e-12:
                 reach *= _STEPS[-1] / 2
             else:
                 # Sharpen the corner once the smoothing costs more than is left to gain under it.
                 best, reach = sharper if same.decrement < same.gap else same, 1.0
-        else:
-            excess = best.decrement + best.gap
-            log.warning("stopped after %d passes, %.4f above the minimum", _MAX_PASSES, excess)
         return best.weights.tolist()
 
     def _probe(self, trials: Sequence[tuple[np.ndarray, float]]) -> list[_Probe]:

@@ -12,6 +12,11 @@ def _one_wave(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def most_tasks(rows: DataFrame) -> int:
+    """The number of tasks beyond which more do not pay."""
+    return _one_wave(rows) * _MOST_WAVES
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over all tasks, by ``keys`` or in turn, however small they are.
 
@@ -25,5 +30,6 @@ def one_task_each(rows: DataFrame, *keys: str, tasks: int = 0) -> GroupedData:
 
     The caller must have bounded the size of the groups.
     """
-    wave = _one_wave(rows)
-    return rows.repartition(min(max(tasks, wave), wave * _MOST_WAVES), *keys).groupBy(*keys)
+    return rows.repartition(
+        min(max(tasks, _one_wave(rows)), most_tasks(rows)), *keys
+    ).groupBy(*keys)

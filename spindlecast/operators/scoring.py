@@ -7,7 +7,6 @@ A classifier is data: rows of ``gamma``, ``intercept`` and ``support_vectors`` u
 A large classifier takes several rows, which repeat its gamma and intercept.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.functions.vectors import bounding_box
-from spindlecast.numerics.arrays import distinct_rows, to_matrix
+from spindlecast.numerics.arrays import distinct_rows, rows_by_key, to_matrix
 from spindlecast.numerics.geometry import UNDERFLOW, Support, kernel_sums, sort_support
-from spindlecast.operators.cells import group_key, pack_cells, pair_nearby
+from spindlecast.operators.cells import assign_cells, group_key, pack_cells, pair_nearby
 from spindlecast.operators.joins import lookup
 from spindlecast.settings import BROADCAST_VECTORS, SVM_VECTORS_PER_TASK
-from spindlecast.workspace import with_row_ids
+from spindlecast.workspace import broadcast_value, materialize, with_row_ids
 
 
 def score_svm(rows: DataFrame, classifiers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -30,21 +29,35 @@ def score_svm(rows: DataFrame, classifiers: DataFrame, by: Sequence[str] = ()) -
     The prediction is 1, failed, if the decision is 0 or more. Both are null if the row's group has
     no classifier. Nulls in the group key match nulls.
     """
-    blocks = classifiers.select(group_key(by), "gamma", "intercept", "support_vectors")
-    scored = with_decision(rows.select("*", group_key(by)), blocks).drop("group")
-    return scored.withColumn("prediction", (F.col("decision") >= 0).cast("int"))
+    return Scorer(classifiers, by).score(rows)
 
 
-def with_decision(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add ``decision``, for rows and classifier rows that both have a ``group``.
+class Scorer:
+    """Classifiers, made ready once for any number of tables.
 
-    Classifiers within the broadcast limit go to the rows, which need no shuffle. Larger ones meet
-    the rows in a spatial join.
+    Those within the broadcast limit go to the rows, which need no shuffle. Larger ones meet the
+    rows in a spatial join. A known bound on the support vectors can be passed as ``size``.
     """
-    size = blocks.agg(F.sum(F.size("support_vectors") + 1)).first()[0] or 0
-    if size <= BROADCAST_VECTORS.get(rows.sparkSession):
-        return _decide_by_broadcast(rows, blocks)
-    return _decide_by_join(rows, blocks)
+
+    def __init__(self, classifiers: DataFrame, by: Sequence[str] = (), size: int | None = None):
+        self._by = by
+        self._blocks = classifiers.select(group_key(by), "gamma", "intercept", "support_vectors")
+        if size is None:
+            size = self._blocks.agg(F.sum(F.size("support_vectors") + 1)).first()[0] or 0
+        small = size <= BROADCAST_VECTORS.get(classifiers.sparkSession)
+        self._loaded = _load(self._blocks) if small else None
+
+    def add_decision(self, rows: DataFrame) -> DataFrame:
+        keyed = rows.select(group_key(self._by), "features", F.struct("*").alias("row"))
+        if self._loaded:
+            return _decide_by_broadcast(keyed, self._loaded).select("row.*", "decision")
+        return _decide_by_join(keyed, self._blocks).select("row.*", "decision")
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """See :func:`score_svm`."""
+        return self.add_decision(rows).withColumn(
+            "prediction", (F.col("decision") >= 0).cast("int")
+        )
 
 
 def _support(support_vectors: pa.ListScalar, gamma: pa.DoubleScalar) -> Support:
@@ -58,28 +71,29 @@ def _sum_terms(features: pa.Array, terms: Sequence[Support]) -> np.ndarray:
     return sum((kernel_sums(points, term) for term in terms), np.zeros(len(points)))[places]
 
 
-def _decide_by_broadcast(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    table = blocks.select("group", "gamma", "intercept", "support_vectors").toArrow()
-    intercepts, terms = {}, defaultdict(list)
-    for group, gamma, intercept, support_vectors in zip(*table.columns, strict=True):
-        key = tuple(group.as_py().values())
-        intercepts[key] = intercept.as_py()
-        if len(support_vectors):
-            terms[key].append(_support(support_vectors, gamma))
-    shared = rows.sparkSession.sparkContext.broadcast((intercepts, terms))
+def _load(blocks: DataFrame) -> tuple[dict, dict]:
+    """Each group's intercept, and the support vectors of its blocks."""
+    table = blocks.toArrow()
+    intercepts, terms = {}, {}
+    for key, rows in rows_by_key(table["group"].combine_chunks()):
+        intercepts[key] = table["intercept"][rows[0]].as_py()
+        own = ((table["support_vectors"][row], table["gamma"][row]) for row in rows)
+        terms[key] = [_support(vectors, gamma) for vectors, gamma in own if len(vectors)]
+    return intercepts, terms
+
+
+def _decide_by_broadcast(rows: DataFrame, loaded: tuple[dict, dict]) -> DataFrame:
+    shared = broadcast_value(rows.sparkSession, loaded)
 
     @F.arrow_udf("double")
     def decide(groups: pa.Array, features: pa.Array) -> pa.Array:
         intercepts, terms = shared.value
-        names = [field.name for field in groups.type]
-        batch = pa.table([*groups.flatten(), np.arange(len(groups))], [*names, "position"])
-        positions = batch.group_by(names, use_threads=False).aggregate([("position", "list")])
         decisions = np.full(len(groups), np.nan)
-        keys = zip(*(positions[name].to_pylist() for name in names), strict=True)
-        for key, members in zip(keys, positions["position_list"], strict=True):
+        for key, members in rows_by_key(groups):
             if key in intercepts:
-                sums = _sum_terms(features.take(members.values), terms[key])
-                decisions[members.values.to_numpy()] = intercepts[key] + sums
+                decisions[members] = intercepts[key] + _sum_terms(
+                    features.take(members), terms[key]
+                )
         return pa.array(decisions, mask=np.isnan(decisions))
 
     return rows.withColumn("decision", decide("group", "features"))
@@ -92,24 +106,27 @@ def _decide_by_join(rows: DataFrame, blocks: DataFrame) -> DataFrame:
         sums = [_sum_terms(cell.values, [_support(block, gamma)]) for cell, block, gamma in pairs]
         return pa.array(sums, pa.list_(pa.float64()))
 
-    rows = with_row_ids(rows, "row_id")
+    vectors = with_row_ids(rows.select("group", "features").distinct(), "row_id")
     capacity = SVM_VECTORS_PER_TASK.get(rows.sparkSession)
-    cells = pack_cells(rows.select("group", "features", "row_id"), capacity)
+    cells = pack_cells(vectors, capacity)
     boxed = blocks.where(F.size("support_vectors") > 0).select(
         "group",
         "gamma",
         F.col("support_vectors").alias("members"),
         bounding_box(F.col("support_vectors.features")).alias("box"),
+        (UNDERFLOW / F.col("gamma")).alias("reach"),
+        F.col("support_vectors")[0]["features"].alias("features"),
     )
-    in_reach = F.col("gamma") * F.col("gap") < UNDERFLOW
+    numbered = assign_cells(boxed, capacity).withColumn("block", F.col("seq") - 1)
     sums = (
-        pair_nearby(cells, with_row_ids(boxed, "block", bulky=True), in_reach)
+        pair_nearby(cells, materialize(numbered.select("block", *boxed.columns), bulky=True))
         .select("points.row_id", block_sums("points.features", "members", "gamma").alias("part"))
         .select(F.inline(F.arrays_zip("row_id", "part")))
         .groupBy("row_id")
         .agg(F.sum("part").alias("kernel_sum"))
     )
     intercepts = blocks.groupBy("group").agg(F.max("intercept").alias("decision"))
-    joined = lookup(rows, intercepts, ["group"]).join(sums, "row_id", "left")
+    joined = lookup(vectors, intercepts, ["group"]).join(sums, "row_id", "left")
     decision = F.col("decision") + F.coalesce("kernel_sum", F.lit(0.0))
-    return joined.withColumn("decision", decision).drop("row_id", "kernel_sum")
+    decisions = joined.select("group", "features", decision.alias("decision"))
+    return lookup(rows, decisions, ["group", "features"])

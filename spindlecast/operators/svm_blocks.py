@@ -1,167 +1,251 @@
 """The SVM dual for groups that no task can hold, by parallel block minimization.
 
 The scheme follows Hsieh, Si and Dhillon (2017). Every example keeps its coefficient and residual
-in a table. Each pass cuts the examples that may still move into compact cells, improves all cells
-in parallel, scores the combined move against every example, and takes the best step along it. The
-borders shift from pass to pass, and the intercept is steered until the coefficients balance.
+in a table. A pass cuts the examples that may still move into compact cells, whose borders shift
+from pass to pass. Each cell offers its best move for a few trial intercepts. Two of those offers
+are mixed so that the coefficients stay in balance, and the best step along the mix is taken.
+
+Examples that press against a limit rest meanwhile, and are looked at again only when the others
+have come much closer to their optimum. A group is finished by the rule that ends a fit in a single
+task, applied to all its examples. There is no limit on the passes.
 """
 
 import logging
-from functools import reduce
+import math
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import batched, count, cycle
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spindlecast.numerics.arrays import in_vector_order, to_matrix
-from spindlecast.numerics.dual import DualBlock
-from spindlecast.operators.cells import assign_cells, cells_for
-from spindlecast.operators.joins import LookupTable, lookup
-from spindlecast.operators.partitioning import one_task_each, spread
-from spindlecast.operators.scoring import with_decision
-from spindlecast.workspace import materialize, with_row_ids
+from spindlecast.errors import ConvergenceError
+from spindlecast.numerics.arrays import in_vector_order, to_matrix, to_vectors
+from spindlecast.numerics.dual import LEAST_ROOM, TOLERANCE, DualBlock
+from spindlecast.operators.cells import curve_position
+from spindlecast.operators.joins import lookup
+from spindlecast.operators.partitioning import most_tasks
+from spindlecast.operators.scoring import Scorer
+from spindlecast.workspace import materialize, scratch_path, scratch_scope, with_row_ids
 
 log = logging.getLogger(__name__)
 
-_TOLERANCE = 0.01
-_MAX_PASSES = 100
-
-# An example at a limit sits out a pass if it presses against the limit by at least this much.
-_PARKING_MARGIN = 0.02
-
-# A cell that holds all that moves in its group has nobody to trade with, so it trades stiffly.
-_LONE_STIFFNESS = 100.0
-
-# What a cell's solver passes on about each example.
-_PASSED_ON = ["example_id", "group", "cell", "gamma", "features"]
-
-
-def solve_in_blocks(points: DataFrame, capacity: int) -> DataFrame:
-    """Add ``coef`` and ``intercept`` to distinct rows of group, features, bound and gamma."""
-    target = F.signum("bound")
-    # Starting in the middle of its targets, a group with one class is optimal at once.
-    start = points.groupBy("group").agg(((F.min(target) + F.max(target)) / 2).alias("intercept"))
-    state = lookup(with_row_ids(points, "example_id"), start, ["group"]).withColumns(
-        {
-            "coef": F.lit(0.0),
-            "residual": target,
-            "imbalance": F.lit(0.0),
-            "correction": F.lit(0.0),
-            "pace": F.lit(1.0),
-        }
-    )
-    finished = []
-    for pass_no in range(_MAX_PASSES):
-        groups = state.groupBy("group").agg(
-            F.max(_error()).alias("error"), F.count("*").alias("size")
-        )
-        unfinished = LookupTable(groups.where(F.col("error") > _TOLERANCE), ["group"])
-        examples, error = unfinished.rows.agg(F.sum("size"), F.max("error")).first()
-        if not examples:
-            break
-        log.info("pass %d: %d examples, largest error %.4f", pass_no + 1, examples, error)
-        finished.append(unfinished.join(state, "left_anti"))
-        state = _improve(unfinished.join(state, "left_semi"), examples, capacity, pass_no)
-    else:
-        log.warning("stopped after %d passes; the fit may be off by %.4f", _MAX_PASSES, error)
-    solved = reduce(DataFrame.unionByName, finished, state)
-    return materialize(solved.select(*points.columns, "coef", "intercept"))
-
+# A few numbers per group steer the passes. They travel with the job, for this many groups at once.
+_GROUPS_AT_ONCE = 256
 
-def _clip(value: Column, low: Column | float, high: Column | float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+# The trial intercepts, in units of the search's width around its current guess.
+_TRIALS = (-1.0, -0.25, 0.0, 0.25, 1.0)
 
+# An example at a limit rests only if it presses against the limit by at least this much.
+_RESTING_MARGIN = 0.02
 
-def _within_limits(coef: Column) -> Column:
-    return _clip(coef, F.least("bound", F.lit(0.0)), F.greatest("bound", F.lit(0.0)))
+# The resting examples are looked at again once the gap of the others has shrunk by this factor.
+_PROGRESS_PER_CHECK = 50
 
+# After this many passes in a row without any gain, a fit has stalled.
+_PATIENCE = 30
 
-def _slope() -> Column:
-    return F.col("residual") - F.col("intercept")
 
+@dataclass
+class _Search:
+    """Where one group's intercept is sought, and how its fit is getting on."""
 
-def _violation() -> Column:
-    """How far the example is from its optimality condition."""
-    return F.abs(_within_limits(F.col("coef") + _slope()) - F.col("coef"))
+    intercept: float = 0.0
+    width: float = 1.0
+    gap: float = math.inf
+    idle_passes: int = 0
 
+    def trials(self) -> np.ndarray:
+        return self.intercept + self.width * np.array(_TRIALS)
 
-def _error() -> Column:
-    return F.greatest(_violation(), F.abs("correction"))
+    def balance(self, totals: np.ndarray) -> np.ndarray:
+        """Weights that mix the trials' moves into one of total zero; zeros if no trials can."""
+        mix, trials = np.zeros(len(totals)), self.trials()
+        if totals[0] < 0 or totals[-1] > 0:
+            self.intercept, self.width = trials[0 if totals[0] < 0 else -1], 4 * self.width
+            return mix
+        below = min(np.flatnonzero(totals >= 0)[-1], len(totals) - 2)
+        drop = totals[below] - totals[below + 1]
+        mix[below + 1] = totals[below] / drop if drop else 0.5
+        mix[below] = 1 - mix[below + 1]
+        shift = mix @ trials - self.intercept
+        self.intercept += shift
+        self.width = max(4 * abs(shift), self.width / 3, TOLERANCE)
+        return mix
 
+    def step(self, slope: float, curvature: float) -> float:
+        """How far to go along a move. Raises if the fit has stalled."""
+        step = 0.0 if slope <= 0 else 1.0 if slope >= curvature else slope / curvature
+        self.idle_passes = self.idle_passes + 1 if step * slope < 1e-14 else 0
+        if self.idle_passes >= _PATIENCE:
+            raise ConvergenceError(f"the SVM fit stalled with an optimality gap of {self.gap:.3g}")
+        return step
 
-def _improve(state: DataFrame, examples: int, capacity: int, seed: int) -> DataFrame:
-    parked = (_violation() < 1e-9) & (F.abs(_slope()) > _PARKING_MARGIN)
-    cells = assign_cells(state.where(~parked), capacity, seed)
-    cells = cells.withColumn("alone", F.col("key_rows") <= capacity)
-    outcome = StructType.fromDDL("move double, compliance double, lone_intercept double")
-    schema = StructType([*cells.select(*_PASSED_ON).schema, *outcome])
-    tasks = one_task_each(cells, "group", "cell", tasks=cells_for(examples, capacity))
-    moves = materialize(tasks.applyInArrow(_solve_cell, schema))
 
-    # Read as a classifier, the moves tell how much they would change each example's kernel sum.
+def solve_in_blocks(points: DataFrame, capacity: int) -> DataFrame:
+    """Add ``coef`` and ``intercept`` to distinct rows of group, features, bound and gamma."""
+    groups = with_row_ids(points.select("group").distinct(), "group_no")
+    start = {"coef": F.lit(0.0), "residual": F.signum("bound")}
+    state = lookup(points, groups, ["group"]).withColumns(start)
+    numbers = (row.group_no for row in groups.toLocalIterator())
+    solved = [
+        _solve(state.where(F.col("group_no").isin(*some)), {n: _Search() for n in some}, capacity)
+        for some in batched(numbers, _GROUPS_AT_ONCE)
+    ]
+    return reduce(DataFrame.unionByName, solved).select(*points.columns, "coef", "intercept")
+
+
+def _movable() -> tuple[Column, Column]:
+    """Whether an example's coefficient can rise, and whether it can fall."""
+    room = LEAST_ROOM * F.least(F.abs("bound"), F.lit(1.0))
+    low, high = F.least("bound", F.lit(0.0)), F.greatest("bound", F.lit(0.0))
+    return F.col("coef") < high - room, F.col("coef") > low + room
+
+
+def _survey(state: DataFrame, *more: Column) -> dict[int, Row]:
+    """Each group's ``gap``, by which its worst pair misses the optimum, and ``more``."""
+    can_rise, can_fall = _movable()
+    residual = F.col("residual")
+    top, bottom = F.max(F.when(can_rise, residual)), F.min(F.when(can_fall, residual))
+    free = F.avg(F.when(can_rise & can_fall, residual))
+    groups = state.groupBy("group_no").agg(
+        F.coalesce(top - bottom, F.lit(0.0)).alias("gap"),
+        F.coalesce(free, (top + bottom) / 2, top, bottom).alias("intercept"),
+        *more,
+    )
+    return {row.group_no: row for row in groups.collect()}
+
+
+def _per_group(values: Mapping[int, float | np.ndarray]) -> Column:
+    numbers = F.lit(list(values)).cast("array<bigint>")
+    table = F.map_from_arrays(numbers, F.lit(np.array(list(values.values()), float).tolist()))
+    return F.try_element_at(table, "group_no")
+
+
+def _solve(state: DataFrame, searches: dict[int, _Search], capacity: int) -> DataFrame:
+    spark, passes = state.sparkSession, count(1)
+    paths = cycle([scratch_path(spark), scratch_path(spark)])
+    while True:
+        groups = _survey(state)
+        intercept = _per_group({number: group.intercept for number, group in groups.items()})
+        searches = {n: search for n, search in searches.items() if groups[n].gap >= TOLERANCE}
+        if not searches:
+            return state.withColumn("intercept", intercept)
+        for number, search in searches.items():
+            search.gap = groups[number].gap
+        margin = _per_group({n: max(s.gap / 4, _RESTING_MARGIN) for n, s in searches.items()})
+        (can_rise, can_fall), slope = _movable(), F.col("residual") - intercept
+        awake = ((can_rise & (slope > -margin)) | (can_fall & (slope < margin))).eqNullSafe(True)
+        with scratch_scope(spark):
+            working = state.where(awake).withColumn("start", F.col("coef"))
+            working = _improve(working, searches, capacity, passes)
+            moves = working.withColumn("move", F.col("coef") - F.col("start"))
+            resting = _effect_of(moves).add_decision(state.where(~awake))
+            resting = resting.withColumn("residual", F.expr("residual - nvl(decision, 0)"))
+            together = resting.select(*state.columns).unionByName(working.select(*state.columns))
+            state = materialize(together, next(paths))
+
+
+def _effect_of(moves: DataFrame, size: int | None = None) -> Scorer:
+    """Read as a classifier, moves tell how much they change any example's kernel sum."""
     move = F.struct(F.col("move").alias("coef"), "features")
     blocks = (
         moves.where(F.col("move") != 0)
-        .groupBy("group", "cell", "gamma")
+        .groupBy("group_no", "cell", "gamma")
         .agg(F.sort_array(F.collect_list(move)).alias("support_vectors"))
-        .withColumn("intercept", F.lit(0.0))
-    )
-    outcomes = moves.select("example_id", *outcome.names)
-    proposed = spread(state, "example_id").join(outcomes, "example_id", "left")
-    return _take_step(materialize(with_decision(proposed, blocks).fillna(0, ["move", "decision"])))
-
-
-def _take_step(proposed: DataFrame) -> DataFrame:
-    move, change = F.col("move"), F.col("decision")
-    sums = proposed.groupBy("group").agg(
-        F.try_divide(F.sum(move * _slope()), F.sum(move * change)).alias("best_step"),
-        F.sum("coef").alias("coefs"),
-        F.sum(move).alias("moves"),
-        F.greatest(F.sum("compliance"), F.lit(1.0)).alias("compliance"),
-        *(F.max(c).alias(c) for c in ("lone_intercept", "intercept", "correction", "pace")),
-    )
-    shared = F.col("lone_intercept").isNull()
-    step = F.when(shared, _clip(F.col("best_step"), 0.0, 1.0)).otherwise(1.0)
-    correction = _clip((F.col("coefs") + F.col("moves")) / F.col("compliance"), -1.0, 1.0)
-    # The compliance is an estimate, so the intercept slows down whenever it has overshot.
-    overshot = F.try_divide(correction, F.col("correction")) < -0.5
-    pace = F.when(overshot, F.col("pace") / 2).otherwise(F.least(F.col("pace") * 1.5, F.lit(1.0)))
-    updates = sums.select(
-        "group",
-        step.alias("step"),
-        F.coalesce("lone_intercept", F.col("intercept") + pace * correction).alias("intercept"),
-        (F.col("coefs") + step * F.col("moves")).alias("imbalance"),
-        correction.alias("correction"),
-        pace.alias("pace"),
     )
-    examples = proposed.drop("compliance", "lone_intercept", *updates.columns[1:])
-    moved = {
-        "coef": _within_limits(F.col("coef") + F.col("step") * move),
-        "residual": F.col("residual") - F.col("step") * change,
-    }
-    return lookup(examples, updates, ["group"]).withColumns(moved).drop("step", "move", "decision")
-
-
-def _solve_cell(cell: pa.Table) -> pa.Table:
-    cell = in_vector_order(cell)
-    group = cell.select(["gamma", "intercept", "imbalance", "alone"]).slice(0, 1).to_pylist()[0]
-    stiffness = _LONE_STIFFNESS if group["alone"] else 0.0
-    coef = cell["coef"].to_numpy()
-    block = DualBlock(
-        to_matrix(cell["features"]),
-        group["gamma"],
-        cell["bound"].to_numpy(),
-        coef,
-        cell["residual"].to_numpy(),
-        intercept=group["intercept"] + stiffness * group["imbalance"],
-        stiffness=stiffness,
-    )
-    move = block.solve() - coef
-    intercept = pa.scalar(block.intercept() if group["alone"] else None, pa.float64())
-    return (
-        cell.select(_PASSED_ON)
-        .append_column("move", pa.array(move))
-        .append_column("compliance", pa.array(block.compliance()))
-        .append_column("lone_intercept", pa.repeat(intercept, len(cell)))
+    return Scorer(blocks.withColumn("intercept", F.lit(0.0)), ["group_no"], size)
+
+
+def _improve(
+    working: DataFrame, searches: dict[int, _Search], capacity: int, passes: Iterator[int]
+) -> DataFrame:
+    """Run passes until every group's gap has shrunk enough. They reuse the same two tables."""
+    spark, size = working.sparkSession, working.count()
+    goals = {n: max(s.gap / _PROGRESS_PER_CHECK, TOLERANCE) for n, s in searches.items()}
+    columns, offers_path, effects_path = working.columns, scratch_path(spark), scratch_path(spark)
+    schema = StructType([*working.schema, *StructType.fromDDL("cell bigint, moves array<double>")])
+    tasks = 1 if size <= capacity else min(math.ceil(1.2 * size / capacity), most_tasks(working))
+    while True:
+        pass_no = next(passes)
+        in_order = (
+            working.withColumn("position", curve_position(pass_no))
+            .repartitionByRange(tasks, "group_no", "position")
+            .sortWithinPartitions("group_no", "position")
+        )
+        offers = in_order.select(*columns).mapInArrow(partial(_offers, searches, capacity), schema)
+        cell = F.col("cell") * tasks + F.spark_partition_id()
+        offers = materialize(offers.withColumn("cell", cell), offers_path)
+
+        totals = F.array(*(F.sum(F.col("moves")[trial]) for trial in range(len(_TRIALS))))
+        groups = _survey(offers, totals.alias("totals"))
+        for number, search in searches.items():
+            search.gap = groups[number].gap
+        log.info(
+            "pass %d: %d examples, gap %.4f", pass_no, size, max(g.gap for g in groups.values())
+        )
+        searches = {n: search for n, search in searches.items() if search.gap >= goals[n]}
+        if not searches:
+            return offers
+        mixes = {n: search.balance(np.array(groups[n].totals)) for n, search in searches.items()}
+        with scratch_scope(spark):
+            working = _take_step(offers, mixes, searches, size, effects_path).select(*columns)
+
+
+def _take_step(
+    offers: DataFrame,
+    mixes: Mapping[int, np.ndarray],
+    searches: Mapping[int, _Search],
+    size: int,
+    path: str,
+) -> DataFrame:
+    mixed = sum(F.col("moves")[trial] * F.col("mix")[trial] for trial in range(len(_TRIALS)))
+    moves = offers.withColumn("mix", _per_group(mixes)).withColumn("move", mixed)
+    effects = _effect_of(moves, size).add_decision(moves.drop("mix", "moves"))
+    effects = materialize(effects.fillna(0, ["move", "decision"]), path)
+    move, effect = F.col("move"), F.col("decision")
+    lines = effects.groupBy("group_no").agg(F.sum(move * F.col("residual")), F.sum(move * effect))
+    steps = {n: searches[n].step(*line) if n in searches else 0 for n, *line in lines.collect()}
+    step = _per_group(steps)
+    return effects.withColumns(
+        {"coef": F.col("coef") + step * move, "residual": F.col("residual") - step * effect}
     )
+
+
+def _cells(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.Table]:
+    """Cut rows that are sorted by group into runs of one group and at most ``capacity`` rows."""
+    held, size = [], 0
+    for batch in batches:
+        while len(batch):
+            numbers = batch["group_no"].to_numpy()
+            if held and (size == capacity or held[0]["group_no"][0].as_py() != numbers[0]):
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+            taken = min(capacity - size, int(np.searchsorted(numbers, numbers[0], side="right")))
+            held.append(batch[:taken])
+            batch, size = batch[taken:], size + taken
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _offers(
+    searches: Mapping[int, _Search], capacity: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add to each example its cell's best ``moves`` for the trial intercepts."""
+    for cell_no, cell in enumerate(map(in_vector_order, _cells(batches, capacity))):
+        moves = np.zeros((len(cell), len(_TRIALS)))
+        if search := searches.get(cell["group_no"][0].as_py()):
+            bound, coef, residual = (
+                cell[name].to_numpy() for name in ("bound", "coef", "residual")
+            )
+            gamma = cell["gamma"][0].as_py()
+            block = DualBlock(to_matrix(cell["features"]), gamma, bound, coef, residual)
+            for trial, intercept in enumerate(search.trials()):
+                block.trade_at(intercept)
+                moves[:, trial] = block.solve(max(TOLERANCE / 4, search.gap / 100)) - coef
+        cell = cell.append_column("cell", pa.repeat(cell_no, len(cell)))
+        yield from cell.append_column("moves", to_vectors(moves)).to_batches()

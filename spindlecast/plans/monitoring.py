@@ -3,6 +3,8 @@
 Scoring needs no shuffle. Labels are joined only for the few drives that ever report a flag.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from spindlecast.operators.metrics import (
     tradeoff_curve,
 )
 from spindlecast.operators.prepare import dated_feature_table
-from spindlecast.operators.scoring import score_svm
+from spindlecast.operators.scoring import Scorer
 from spindlecast.operators.windows import WEEK
 from spindlecast.schema import DRIVE, ERROR_FEATURES, FAILED, HEALTHY, Features, feature_columns
 from spindlecast.workspace import materialize
@@ -36,10 +38,14 @@ class Monitor:
         self.features = feature_columns(features)
         self.horizon = horizon
 
+    @cached_property
+    def _scorer(self) -> Scorer:
+        return Scorer(self.classifiers, ["model"])
+
     def score(self, readings: DataFrame) -> DataFrame:
         """Add ``decision`` and ``prediction``, which are null where there is no classifier."""
         rows = readings.fillna(0, list(self.features)).select("*", vector(self.features))
-        return score_svm(rows, self.classifiers, ["model"]).drop("features")
+        return self._scorer.score(rows).drop("features")
 
     def covered(self, readings: DataFrame) -> DataFrame:
         """The dated readings of the models that have a classifier."""

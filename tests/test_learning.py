@@ -1,17 +1,24 @@
 """Clustering, fitting and scoring on Spark, in one task per group and across many."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from spindlecast import settings
-from spindlecast.operators.kmeans import kmeans_prototypes
+from spindlecast.errors import ConvergenceError
+from spindlecast.operators import svm_blocks
+from spindlecast.operators.cells import group_key
+from spindlecast.operators.kmeans import _with_nearest, kmeans_prototypes
 from spindlecast.operators.linear import fit_linear_svm
 from spindlecast.operators.scoring import score_svm
 from spindlecast.operators.svm import fit_svm
+from spindlecast.queries import backtest, training
 from spindlecast.workspace import materialize
 from tests.brute_force import ExactSvm, assert_settled, grouped
 from tests.compare import assert_same_rows
+from tests.fleet import reading, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +63,53 @@ def test_every_group_gets_the_exact_fit(examples, classes, configure, per_task):
             assert len(block.support_vectors) <= per_task
 
 
+def test_a_pooled_fit_over_many_overlapping_cells_is_exact_and_frugal(
+    spark, classes, configure, monkeypatch, tmp_path
+):
+    failed, healthy = classes["overlapping"]
+    rows = [
+        reading(f"S{label}-{n}", "Alpha", 0, label, smart_5_raw=2 * x, smart_198_raw=2 * y)
+        for label, points in ((1, failed), (0, healthy))
+        for n, (x, y) in enumerate(points.tolist())
+    ]
+    shared, take_step, passes = Path(
+        spark.conf.get("spark.checkpoint.dir")
+    ), svm_blocks._take_step, []
+
+    def watched(*arguments):
+        last_job = max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+        passes.append((last_job, len(list(shared.glob("*/table-*")))))
+        return take_step(*arguments)
+
+    monkeypatch.setattr(svm_blocks, "_take_step", watched)
+    configure(settings.SVM_VECTORS_PER_TASK, 9)
+    fitted = training.svm_fit_pooled(spark, write_tables(tmp_path, drive_readings=rows)).collect()
+    assert sum((row.failed_rows > 0) + (row.healthy_rows > 0) for row in fitted) > 20 * 9
+    exact = ExactSvm(2 * failed, 2 * healthy, gamma=1 / 6)
+    expected = exact.decide([(row.smart_5_raw, row.smart_198_raw) for row in fitted])
+    assert [row.decision for row in fitted] == pytest.approx(expected, abs=0.005)
+    jobs, tables = np.array(passes).T
+    assert np.median(np.diff(jobs)) <= 10 and np.ptp(tables) <= 3
+
+
+def test_a_kernel_fit_that_stalls_raises_and_saves_nothing(
+    examples, configure, monkeypatch, tmp_path
+):
+    configure(settings.SVM_VECTORS_PER_TASK, 100)
+    monkeypatch.setattr(svm_blocks, "_PATIENCE", 2)
+    monkeypatch.setattr(svm_blocks._Search, "balance", lambda _, totals: 0 * totals)
+    with pytest.raises(ConvergenceError):
+        fit_svm(examples, ["name"], path=str(tmp_path / "classifiers"))
+    assert not (tmp_path / "classifiers").exists()
+
+
+def test_a_linear_fit_that_stalls_raises(spark, monkeypatch):
+    monkeypatch.setattr("spindlecast.operators.linear._STEPS", (0.0,))
+    rows = spark.range(10, numPartitions=1).selectExpr("int(id > 5) AS label", "id AS x")
+    with pytest.raises(ConvergenceError):
+        fit_linear_svm(rows, ["x"])
+
+
 def test_a_fit_does_not_depend_on_partitioning(examples):
     fits = [
         fit_svm(rows, ["name"]).sort("name").collect()
@@ -64,7 +118,8 @@ def test_a_fit_does_not_depend_on_partitioning(examples):
     assert fits[0] == fits[1]
 
 
-def test_scoring_by_join_equals_scoring_by_broadcast(examples, configure):
+def test_scoring_by_join_equals_scoring_by_broadcast(examples, configure, monkeypatch):
+    monkeypatch.setattr("spindlecast.operators.cells._BRANCHING", 6)
     classifiers = fit_svm(examples.where("NOT name <=> 'only failed'"), ["name"])
     by_broadcast = score_svm(examples, classifiers, ["name"]).toArrow()
     assert by_broadcast["prediction"].null_count == 3
@@ -90,6 +145,30 @@ def test_each_group_gets_its_own_number_of_settled_centres(examples, classes, co
         assert_settled(points, [row.features for row in centres], [row.members for row in centres])
 
 
+def test_prototypes_and_forecasts_do_not_depend_on_the_size_limit(spark, fleet, configure):
+    def outcome() -> tuple[np.ndarray, set]:
+        centres = training.healthy_prototypes(spark, fleet.folder).collect()
+        forecast = backtest.daily_failure_forecast(spark, fleet.folder).collect()
+        rows = np.array([[*row.features, row.members] for row in centres])
+        return rows[np.lexsort(rows.round(6).T)], set(forecast)
+
+    centres, forecast = outcome()
+    configure(settings.KMEANS_VECTORS_PER_TASK, len(centres))
+    spread_centres, spread_forecast = outcome()
+    assert spread_centres == pytest.approx(centres, abs=1e-9) and (centres % 1).any()
+    assert spread_forecast == forecast
+
+
+def test_centres_too_many_to_broadcast_are_found_by_join_with_the_same_ties(examples, configure):
+    points = materialize(examples.select(group_key(["name"]), "features").distinct())
+    centres = points.withColumn("id", F.xxhash64("features")).where("id % 3 = 0")
+    by_broadcast = _with_nearest(points, centres, 1).collect()
+    configure(settings.BROADCAST_VECTORS, 0)
+    configure(settings.KMEANS_VECTORS_PER_TASK, 16)
+    by_join = _with_nearest(points, centres, 1).collect()
+    assert sorted(by_join, key=str) == sorted(by_broadcast, key=str)
+
+
 def test_a_large_group_recovers_from_useless_seeds(examples, classes, configure, monkeypatch):
     def far_away(points, *_):
         seeds = F.lit([[1e6, 0.0], [1e6, 0.0], [2e6, 0.0]])
