@@ -4,19 +4,22 @@ These operators take rows without missing numbers. Rows are ordered by date and
 feature values, so repeated dates have a fixed order too. ``keys`` tells one series from another.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlecast.operators.joins import lookup
+from spindlecast.operators.joins import LookupTable
 from spindlecast.operators.ordering import first_rows, number_rows
-from spindlecast.operators.windows import shifted
+from spindlecast.operators.windows import on_days, shifted
 from spindlecast.schema import DELTA_PREFIX, DRIVE, Features, feature_columns
 
 # Nearly every drive has a reading in this many days before any of its others.
-_USUAL_GAP = 3
+USUAL_GAP = 3
+
+# Finds the dates of the last readings of drives that were silent just before their ``since``.
+LastHeard = Callable[[DataFrame], Sequence[date]]
 
 
 def number_history(
@@ -53,19 +56,25 @@ def add_deltas(
 
 
 def with_lead_in(
-    wanted: DataFrame, history: DataFrame, first: date | None, keys: Sequence[str] = DRIVE
+    wanted: DataFrame,
+    history: DataFrame,
+    first: date | None,
+    keys: Sequence[str] = DRIVE,
+    last_heard: LastHeard | None = None,
 ) -> DataFrame:
     """Each drive's rows from its date ``since`` on, and enough earlier ones to work out changes.
 
     ``wanted`` is the ``history`` of the drives of interest with that column added, which is never
     before ``first``. Only the few drives that were silent just before need their older history,
-    so that is scanned but not shuffled.
+    so that is scanned but not shuffled, and with ``last_heard`` only on the dates that matter.
     """
     day, since = F.col("reading_date"), F.col("since")
-    recent = wanted.where(day >= shifted(first, -_USUAL_GAP)).where(day >= since - _USUAL_GAP)
+    recent = wanted.where(day >= shifted(first, -USUAL_GAP)).where(day >= since - USUAL_GAP)
     silent = recent.groupBy(*keys, "since").agg(F.every(day >= since).alias("silent"))
-    older = lookup(history, silent.where("silent").drop("silent"), keys, "inner")
-    return recent.unionByName(older.where(day < since))
+    silent = LookupTable(silent.where("silent").drop("silent"), keys)
+    if last_heard:
+        history = history.where(on_days("reading_date", last_heard(silent.rows)))
+    return recent.unionByName(silent.join(history, "inner").where(day < since))
 
 
 def deltas_after_lead_in(

@@ -7,7 +7,6 @@ from spindlecast.functions.draws import uniform
 from spindlecast.functions.vectors import vector
 from spindlecast.operators.drives import summarize_drives
 from spindlecast.operators.examples import Selection
-from spindlecast.operators.joins import join_on
 from spindlecast.operators.labels import keep_labelled
 from spindlecast.operators.ordering import first_rows, number_rows
 from spindlecast.operators.prepare import feature_table, select_features
@@ -20,8 +19,8 @@ from spindlecast.schema import (
     Features,
     feature_columns,
 )
-from spindlecast.sources.stored_table import StoredTable
-from spindlecast.streaming.job import StreamJob, drive_bucket
+from spindlecast.sources.ledger import Ledger
+from spindlecast.streaming.job import StreamJob
 from spindlecast.workspace import materialize
 
 
@@ -34,21 +33,23 @@ class DriveOutcomes(StreamJob):
         super().__init__(spark, folder)
         schema = (
             "serial_number string, model string, outcome string, readings bigint, "
-            "last_date date, failure_date date, bucket int"
+            "last_date date, failure_date date"
         )
-        self._table = StoredTable(spark, f"{self.folder}/drives", schema, "bucket")
+        self._table = Ledger(spark, f"{self.folder}/drives", schema, self._latest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return summarize_drives(stream).drop("label", "first_date").select("*", drive_bucket())
+        return summarize_drives(stream).drop("label", "first_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def replace(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return join_on(stored, changed, DRIVE, "left_anti").unionByName(changed)
-
-        self._table.upsert(materialize(batch), replace)
+        # Spark saves its state only if the batch is computed, even one that is then skipped.
+        self._table.add(materialize(batch), str(batch_id))
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("bucket")
+        return self._table.read()
+
+    @staticmethod
+    def _latest(versions: DataFrame) -> DataFrame:
+        return first_rows(versions, DRIVE, [F.desc("readings")], 1).drop("rank")
 
 
 class ReadingDeltas(StreamJob):
@@ -87,16 +88,15 @@ class TrainingExamples(StreamJob):
         row = "struct<reading_date: date, features: array<double>>"
         schema = (
             f"serial_number string, model string, label int, newest array<{row}>, "
-            f"drawn array<struct<ticket: double, row: {row}>>, bucket int"
+            f"drawn array<struct<ticket: double, row: {row}>>"
         )
-        self._table = StoredTable(spark, f"{self.folder}/examples", schema, "bucket")
+        self._table = Ledger(spark, f"{self.folder}/examples", schema, self._merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return feature_table(stream, self._features)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        candidates = materialize(self._candidates(batch, batch_id))
-        self._table.upsert(candidates, self._merge, str(batch_id))
+        self._table.add(self._merge(self._candidates(batch, batch_id)), str(batch_id))
 
     def result(self) -> DataFrame:
         rows = F.when(F.col("label") == FAILED, F.col("newest")).otherwise(F.col("drawn.row"))
@@ -108,7 +108,6 @@ class TrainingExamples(StreamJob):
         walked = number_rows(batch, DRIVE, ["reading_date", *self._features], largest=["failure"])
         rows = walked.select(
             *DRIVE,
-            drive_bucket(),
             F.col("largest_failure").alias("label"),
             F.struct("reading_date", vector(self._features)).alias("row"),
             (F.col("key_rows") - F.col("seq")).alias("age"),
@@ -116,23 +115,19 @@ class TrainingExamples(StreamJob):
         )
         newest = rows.where(F.col("age") < self._selection.failed_rows)
         drawn = first_rows(rows, DRIVE, ["ticket"], self._selection.healthy_rows)
-        drive = [*DRIVE, "bucket", "label"]
+        drive = [*DRIVE, "label"]
         return newest.select(*drive, F.array("row").alias("newest")).unionByName(
             drawn.select(*drive, F.array(F.struct("ticket", "row")).alias("drawn")),
             allowMissingColumns=True,
         )
 
-    def _merge(self, stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    def _merge(self, candidates: DataFrame) -> DataFrame:
         def best(column: str, count: int, ascending: bool) -> Column:
             pooled = F.sort_array(F.flatten(F.collect_list(column)), ascending)
             return F.slice(pooled, 1, count).alias(column)
 
-        return (
-            stored.unionByName(candidates)
-            .groupBy(*DRIVE, "bucket")
-            .agg(
-                F.max("label").alias("label"),
-                best("newest", self._selection.failed_rows, ascending=False),
-                best("drawn", self._selection.healthy_rows, ascending=True),
-            )
+        return candidates.groupBy(*DRIVE).agg(
+            F.max("label").alias("label"),
+            best("newest", self._selection.failed_rows, ascending=False),
+            best("drawn", self._selection.healthy_rows, ascending=True),
         )

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from spindlecast.plans.refresh import FeatureStore, ReadingStore
 from spindlecast.queries import sql
 from spindlecast.queries.feed import READINGS_UPSERT_SQL
+from spindlecast.sources.ledger import Ledger
 from spindlecast.sources.stored_table import StoredTable
 from spindlecast.workspace import materialize, scratch_path, scratch_scope, shared_folder
 from tests.compare import assert_same_rows, run_sql
+from tests.fleet import day
 
 
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
@@ -92,3 +94,42 @@ def test_refreshed_features_equal_a_rebuild_and_stay_so(spark, fleet, readings,
     assert store.apply_feed(feed).isEmpty()
     rebuild = f"WITH merged AS ({READINGS_UPSERT_SQL}) FROM {sql.feature_rows('merged')}"
     assert_same_rows(store.read(), run_sql(rebuild, fleet.folder))
+
+
+def test_an_update_opens_only_recent_dates_and_those_where_its_drives_fell_silent(spark, tmp_path):
+    def rows(*readings: tuple) -> DataFrame:
+        dated = [(serial, "Alpha", day(number), 0, value) for serial, number, value in readings]
+        schema = "serial_number string, model string, reading_date date, failure int, wear long"
+        return spark.createDataFrame(dated, schema)
+
+    store = FeatureStore(spark, str(tmp_path), ["wear"])
+    store.build(rows(*(("steady", n, n) for n in range(12)), ("silent", 1, 5), ("silent", 2, 7)))
+    for unrelated in (0, 1, 3, 4, 5, 6, 7, 8):
+        for file in tmp_path.glob(f"reading_date={day(unrelated)}/*.parquet"):
+            file.write_text("corrupted on purpose for this test")
+    store.add_readings(rows(("steady", 12, 20), ("silent", 12, 10), ("new", 12, 4)), "today")
+    found = store.read().where(f"reading_date = '{day(12)}'").select("serial_number", "features")
+    assert dict(found.collect()) == {"steady": [20, 9], "silent": [10, 3], "new": [4, 0]}
+
+
+def test_a_ledger_merges_its_segments_and_survives_a_stop_before_any_commit(
+    spark, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key").sum("amount").toDF("key", "amount")
+
+    monkeypatch.setattr("spindlecast.sources.ledger._FAN_IN", 2)
+    ledger = Ledger(spark, str(tmp_path), "key int, amount long", total)
+    for batch in range(6):
+        rows = spark.sql(f"SELECT 1 AS key, {10**batch}L AS amount")
+        if batch:
+            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+                patch.setattr("spindlecast.files.rename", stop)
+                ledger.add(rows, str(batch))
+            assert ledger.read().collect() == [(1, int("1" * batch))]
+        ledger.add(rows, str(batch))
+        ledger.add(rows, str(batch))
+    assert sorted(ledger.entries().collect()) == [(1, 1111), (1, 110000)]

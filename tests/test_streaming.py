@@ -2,6 +2,7 @@
 
 from collections import Counter
 from math import sqrt
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -101,8 +102,37 @@ def test_each_closed_day_is_forecast_from_what_was_known_at_its_end(
     spark, readings, feed, tmp_path
 ):
     job = crashing(DailyRetraining(spark, str(tmp_path), readings))
-    forecasts = replay_table(feed, job, arrival=F.unix_seconds("received_at"), deliveries=1)
+    last = feed.where(received_on() == day(17)).first().message_id
+    early, ordinary = feed.where(F.col("message_id") == last), feed.where(received_on() < day(17))
+    stream = spark.readStream.schema(feed.schema).parquet(f"{tmp_path}/inbox*")
+    # One message of the last day comes far too early, and the others in no order at all.
+    parts = early.union(
+        ordinary.where("message_id % 3 = 0")
+    ), feed.where("message_id % 2 = 0"), feed
+    for number, part in enumerate(parts):
+        part.write.parquet(f"{tmp_path}/inbox{number}")
+        (job if number == 1 else DailyRetraining(spark, str(tmp_path), readings)).catch_up(stream)
+    forecasts = job.result()
     assert {row.as_of for row in forecasts.collect()} == {day(15), day(16)}
     for as_of in (day(15), day(16)):
         known = replace_drive_days(readings, latest_messages(feed.where(received_on() <= as_of)))
         assert_same_rows(forecasts.where(F.col("as_of") == as_of), forecast_for(known, as_of))
+
+
+@pytest.mark.parametrize("kind", [DriveOutcomes, TrainingExamples])
+def test_a_small_batch_does_not_rewrite_a_table_of_drives(spark, readings, tmp_path, kind):
+    def files() -> dict:
+        return {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
+
+    job = kind(spark, str(tmp_path))
+    job.process(job.prepare(readings), 0)
+    before = files()
+    job.process(job.prepare(readings.where("serial_number = 'huge'")), 1)
+    assert before.items() < files().items()
+    assert spark.read.parquet(*map(str, files().keys() - before.keys())).count() == 1
+
+
+def test_batches_leave_no_broadcast_behind(spark, fleet, feed, tmp_path):
+    before = set(Path(spark.sparkContext._temp_dir).iterdir())
+    replay_table(feed, FailureAlerts(spark, str(tmp_path), saved_monitor(spark, fleet.folder)))
+    assert set(Path(spark.sparkContext._temp_dir).iterdir()) <= before
