@@ -9,10 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spindlecast.operators.examples import Selection
 from spindlecast.operators.svm import COST
-from spindlecast.plans import audits, backtest, forecast, holdout, ingest, training
+from spindlecast.plans import attributes, audits, backtest, forecast, holdout, ingest, training
 from spindlecast.plans.monitoring import Monitor
+from spindlecast.plans.promotion import promote_classifiers
 from spindlecast.plans.refresh import ReadingStore
-from spindlecast.schema import ERROR_FEATURES, HOLDOUT_FEATURES, MESSAGE_TYPES, ddl
+from spindlecast.plans.tuning import tune_and_forecast
+from spindlecast.schema import (
+    ERROR_FEATURES,
+    FLEET,
+    GROUP_KEYS,
+    HOLDOUT_FEATURES,
+    MESSAGE_TYPES,
+    ddl,
+)
 from spindlecast.session import build_session
 from spindlecast.sources.csv_folder import folder_lines, read_csv_folder, split_off_headers
 from spindlecast.streaming.alerts import FailureAlerts
@@ -28,6 +37,8 @@ _AUDITS = {
     "quality": audits.reading_quality,
     "profile": audits.profile_attributes,
     "quantiles": audits.attribute_quantiles,
+    "ranking": attributes.rank_attributes,
+    "drift": attributes.measure_drift,
 }
 _REPORTS = {
     "scores": Monitor.score,
@@ -50,6 +61,8 @@ _SCORING_STREAMS = {"alerts": FailureAlerts, "detections": DetectionCounts}
 def _readings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.parquet or args.input.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(args.input)
+    if "features" in args:
+        return read_csv_folder(spark, args.input, args.features)
     return read_csv_folder(spark, args.input)
 
 
@@ -57,23 +70,52 @@ def _holdout(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     readings, selection = _readings(spark, args), Selection(args.train_share, seed=args.seed)
     if args.linear:
         return holdout.evaluate_linear(readings, args.features, selection).summary()
-    options = {"standardized": args.standardized, "cost": args.cost, "gamma": args.gamma}
-    return holdout.evaluate_holdout(readings, args.features, selection, **options).summary()
+    catalog = spark.read.parquet(args.catalog) if args.catalog else None
+    options = args.standardized, args.cost, args.gamma, args.group_by, catalog
+    return holdout.evaluate_holdout(readings, args.features, selection, *options).summary()
+
+
+def _experiment(args: argparse.Namespace) -> backtest.Experiment:
+    setting = backtest.Setting(
+        args.window_days, args.horizon_days, args.keep_pct, args.cost, args.gamma
+    )
+    return backtest.Experiment(args.features, setting, GROUP_KEYS[args.group_by], args.standardized)
 
 
 def _backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    readings, features = _readings(spark, args), args.features
-    setting = backtest.Setting(args.window_days, args.horizon_days, args.keep_pct)
+    readings, experiment = _readings(spark, args), _experiment(args)
     if args.classifiers:
-        classifiers = spark.read.parquet(args.classifiers)
-        days = backtest.export_replay(readings, classifiers, args.counts, features, setting)
+        classifiers, setting = spark.read.parquet(args.classifiers), experiment.setting
+        days = backtest.export_replay(readings, classifiers, args.counts, args.features, setting)
     else:
-        days = backtest.export_backtest(readings, args.counts, features, setting, args.progress)
+        days = backtest.export_backtest(readings, args.counts, experiment, args.progress)
     return days.sort("as_of")
 
 
+def _update_backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    readings, experiment = _readings(spark, args), _experiment(args)
+    return backtest.update_backtest(readings, args.table, experiment, args.since).sort("as_of")
+
+
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return forecast.run_daily_forecast(_readings(spark, args), args.table, args.day, args.features)
+    readings = _readings(spark, args)
+    learner = forecast.Learner(GROUP_KEYS[args.group_by], args.cost, args.gamma)
+    return forecast.run_daily_forecast(readings, args.table, args.day, args.features, learner)
+
+
+def _tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    grid = args.group_by, args.costs, args.inverse_gammas
+    return tune_and_forecast(_readings(spark, args), args.table, args.features, *grid)
+
+
+def _promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    stored = spark.read.parquet(args.classifiers)
+    return promote_classifiers(_readings(spark, args), stored, args.table, args.features)
+
+
+def _features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    paths = args.folder, args.table, args.quarantine
+    return ingest.features_from_any_columns(spark, *paths, args.features)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -142,36 +184,69 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
+    def add_features(sub: argparse.ArgumentParser, features: Sequence[str]) -> None:
+        about = "column names or attribute numbers"
+        sub.add_argument("--features", nargs="+", type=_feature, default=features, help=about)
+
     def add_input(sub: argparse.ArgumentParser, features: Sequence[str] = ()) -> None:
         sub.add_argument("input", help="a folder of daily CSV files, or a *.parquet table")
         sub.add_argument("--parquet", action="store_true", help="read Parquet whatever the name")
         if features:
-            about = "column names or attribute numbers"
-            sub.add_argument("--features", nargs="+", type=_feature, default=features, help=about)
+            add_features(sub, features)
+
+    def add_learner(sub: argparse.ArgumentParser, **grouping) -> None:
+        sub.add_argument("--group-by", help="what gets a classifier of its own", **grouping)
+        sub.add_argument("--cost", type=float, default=COST)
+        sub.add_argument("--gamma", type=float, help="default: 1 / number of features")
+
+    def add_experiment(sub: argparse.ArgumentParser) -> None:
+        add_input(sub, ERROR_FEATURES)
+        add_learner(sub, choices=GROUP_KEYS, default=FLEET)
+        sub.add_argument("--standardized", action="store_true", help="scale by each training week")
+        sub.add_argument("--window-days", type=int, default=backtest.Setting.window_days)
+        sub.add_argument("--horizon-days", type=int, default=backtest.Setting.horizon_days)
+        sub.add_argument("--keep-pct", type=int, default=backtest.Setting.keep_pct)
 
     sub = command("holdout", _holdout, "train on some drives and count detections on the others")
     add_input(sub, HOLDOUT_FEATURES)
     sub.add_argument("--linear", action="store_true", help="one linear classifier for the fleet")
-    sub.add_argument("--standardized", action="store_true", help="scale features within each model")
-    sub.add_argument("--cost", type=float, default=COST)
-    sub.add_argument("--gamma", type=float, help="default: 1 / number of features")
+    sub.add_argument("--standardized", action="store_true", help="scale features within each group")
+    add_learner(sub, default="model", metavar="{model,fleet,COLUMN}")
+    sub.add_argument("--catalog", metavar="PATH", help="the models, with the COLUMN to group by")
     sub.add_argument("--train-share", type=float, default=Selection.train_share)
     sub.add_argument("--seed", type=int, default=Selection.seed)
 
     sub = command("backtest", _backtest, "retrain and score day by day, and write daily counts")
-    add_input(sub, ERROR_FEATURES)
+    add_experiment(sub)
     sub.add_argument("counts", help="folder for the daily counts file, replaced as a whole")
-    sub.add_argument("--window-days", type=int, default=backtest.Setting.window_days)
-    sub.add_argument("--horizon-days", type=int, default=backtest.Setting.horizon_days)
-    sub.add_argument("--keep-pct", type=int, default=backtest.Setting.keep_pct)
     mode = sub.add_mutually_exclusive_group()
     mode.add_argument("--progress", metavar="PATH", help="keep finished days here, to resume from")
     mode.add_argument("--classifiers", metavar="PATH", help="replay these instead of training")
 
+    sub = command("update-backtest", _update_backtest, "redo the stored days whose data changed")
+    add_experiment(sub)
+    sub.add_argument("table", help="table of finished days, which is started if it is missing")
+    sub.add_argument(
+        "--since", type=date.fromisoformat, default=date.min, help="first date changed"
+    )
+
     sub = command("forecast", _forecast, "list which of one day's drives are expected to fail")
     add_input(sub, ERROR_FEATURES)
     sub.add_argument("table", help="table of forecasts, in which only this day is replaced")
     sub.add_argument("--day", type=date.fromisoformat, help="default: the latest")
+    add_learner(sub, choices=GROUP_KEYS, default=FLEET)
+
+    sub = command("tune", _tune, "forecast the latest day with the settings that did best before")
+    add_input(sub, ERROR_FEATURES)
+    sub.add_argument("table", help="table for the forecast, replaced as a whole")
+    sub.add_argument("--group-by", nargs="+", choices=GROUP_KEYS, default=list(GROUP_KEYS))
+    sub.add_argument("--costs", nargs="+", type=float, default=[1.0, 10.0, 100.0])
+    sub.add_argument("--inverse-gammas", nargs="+", type=float, default=[12.0, 120.0])
+
+    sub = command("promote", _promote, "retrain per-model classifiers and keep those that improve")
+    add_input(sub, ERROR_FEATURES)
+    sub.add_argument("classifiers", help="the classifiers in use")
+    sub.add_argument("table", help="table for the refreshed ones, replaced as a whole")
 
     sub = command("train", _train, "fit and save Gaussian-kernel classifiers")
     add_input(sub, ERROR_FEATURES)
@@ -195,6 +270,11 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("folder", "table", "quarantine"):
         sub.add_argument(name)
 
+    sub = command("features", _features, "load every CSV column and derive features from any")
+    for name in ("folder", "table", "quarantine"):
+        sub.add_argument(name)
+    add_features(sub, ERROR_FEATURES)
+
     sub = command("merge", _merge, "apply a feed of new and corrected readings to a stored table")
     for name in ("feed", "table", "quarantine"):
         sub.add_argument(name)

@@ -1,4 +1,4 @@
-"""Metadata operations on any file system that Spark can reach."""
+"""Metadata operations and small files, on any file system that Spark can reach."""
 
 import re
 import uuid
@@ -43,6 +43,18 @@ def read_bytes(spark: SparkSession, path: str, position: int, length: int) -> by
         stream.close()
 
 
+def find_at_any_depth(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder and its subfolders whose names match a glob pattern."""
+    found = []
+    while True:
+        system, everything = _resolve(spark, f"{folder}/*")
+        if not system.globStatus(everything):
+            return found
+        matches = system.globStatus(_resolve(spark, f"{folder}/{pattern}")[1])
+        found += [status.getPath().toString() for status in matches]
+        folder += "/*"
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but an earlier output, since overwriting clears it."""
     if exists(spark, f"{path}/_SUCCESS"):
@@ -62,6 +74,19 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    system, draft = _resolve(spark, f"{path}.draft")
+    stream = system.create(draft)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    rename(spark, f"{path}.draft", path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path, 0, size_in_bytes(spark, path)).decode()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     system, origin = _resolve(spark, source)
     _, destination = _resolve(spark, target)

@@ -37,6 +37,12 @@ def strict_date(field: Column) -> Column:
     return F.when(field.rlike(ISO_DATE), field.try_cast("date"))
 
 
+def finite_number(field: Column) -> Column:
+    """The field as a double; null unless it is a finite decimal number."""
+    number = F.when(field.rlike(DECIMAL_NUMBER), field.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number + 0.0)
+
+
 def fitting_types(field: Column) -> Column:
     """The :data:`TYPE_BITS` of every type that can hold a non-empty field."""
     double = TYPE_BITS["double"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spindlecast.operators.copies import collapse_copies, expand_copies
 from spindlecast.operators.joins import heavy_keys, join_on, lookup
+from spindlecast.settings import ROWS_PER_KEY
 from spindlecast.workspace import materialize
 
 
@@ -21,6 +22,42 @@ def first_rows(
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
 
 
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str], most_rows: int
+) -> DataFrame:
+    """Add ``<amount>_before``, the sum over the key's rows with a smaller value in ``order``.
+
+    No value may occur twice in a key, and no key have more than ``most_rows`` rows. If that is too
+    many for a task, the keys are cut into ranges that are summed in parallel.
+    """
+    if most_rows <= ROWS_PER_KEY.get(rows.sparkSession):
+        return rows.withColumns(
+            {f"{name}_before": _before(name, keys, [order]) for name in amounts}
+        )
+    ranges = rows.repartitionByRange(*keys, order).withColumn("lot", F.spark_partition_id())
+    return totals_by_lot(materialize(ranges), keys, [order], amounts)
+
+
+def totals_by_lot(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """Like :func:`running_totals`, for rows in the order of their ``lot`` and then of ``order``.
+
+    A task sees the rows of one lot, or a single row for each lot of one key.
+    """
+    lot_keys = [*keys, "lot"]
+    lots = rows.groupBy(*lot_keys).agg(*(F.sum(name).alias(name) for name in amounts))
+    carried = [_before(name, keys, ["lot"]).alias(f"{name}_before") for name in amounts]
+    totals = {f"{n}_before": F.col(f"{n}_before") + _before(n, lot_keys, order) for n in amounts}
+    return lookup(rows, lots.select(*lot_keys, *carried), lot_keys).withColumns(totals).drop("lot")
+
+
+def _before(amount: str, keys: Sequence[str], order: Sequence[str]) -> Column:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(amount).over(so_far) - F.col(amount)
+
+
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],

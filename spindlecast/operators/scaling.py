@@ -36,3 +36,31 @@ def standardize(
     }
     joined = lookup(rows, training.groupBy(*by).agg(*moments(columns)), by)
     return joined.withColumns(scores).drop("means", "deviations")
+
+
+def weighted_moments(rows: DataFrame, width: int, by: Sequence[str]) -> DataFrame:
+    """Each group's ``means`` and population ``stddevs`` of ``features`` that have a ``weight``.
+
+    They are rounded to twelve digits, which hides the order in which the rows were added up.
+    """
+    weight, values = F.col("weight"), [F.col("features")[axis] for axis in range(width)]
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    def rounded(numbers: Column) -> Column:
+        return F.transform(numbers, lambda number: F.format_string("%.11e", number).cast("double"))
+
+    # The mean of equal values is exact, so that their deviation is exactly 0.
+    means = F.array(*(F.when(F.min(x) == F.max(x), F.min(x)).otherwise(mean(x)) for x in values))
+    centred = lookup(rows, rows.groupBy(*by).agg(means.alias("means")), by)
+    variances = [mean((x - F.col("means")[axis]) ** 2) for axis, x in enumerate(values)]
+    found = centred.groupBy(*by, "means").agg(F.array(*map(F.sqrt, variances)).alias("stddevs"))
+    return found.withColumns({name: rounded(F.col(name)) for name in ("means", "stddevs")})
+
+
+def standard_features() -> Column:
+    """The standard scores of ``features`` under the row's ``means`` and ``stddevs``."""
+    return F.transform(
+        "features", lambda x, axis: standard_score(x, F.col("means")[axis], F.col("stddevs")[axis])
+    )

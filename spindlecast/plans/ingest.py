@@ -1,15 +1,32 @@
 """Checking and loading the daily CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindlecast.functions.csv_fields import fitting_types, narrowest_type
-from spindlecast.schema import READING_TYPES, ddl
-from spindlecast.sources.csv_folder import CsvLoad, load_csv_folder
-from spindlecast.sources.csv_lines import HEADER_NAMES, REASONS, CsvLines, parse_lines
+from spindlecast.functions.csv_fields import finite_number, fitting_types, narrowest_type
+from spindlecast.operators.history import add_deltas
+from spindlecast.operators.prepare import dated_feature_table
+from spindlecast.schema import (
+    DRIVE,
+    DRIVE_DAY,
+    READING_TYPES,
+    Features,
+    ddl,
+    feature_columns,
+    with_delta_columns,
+)
+from spindlecast.sources.csv_folder import CsvLoad, folder_lines, load_csv_folder, split_off_headers
+from spindlecast.sources.csv_lines import HEADER_NAMES, REASONS, CsvLines, named_field, parse_lines
 from spindlecast.sources.stored_table import StoredTable
 from spindlecast.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+# With more distinct header names than this, some files must have data where a header should be.
+_MOST_COLUMNS = 10_000
+
 
 def ingested_table(spark: SparkSession, path: str) -> StoredTable:
     """The typed readings by date, each with the name of the file it came from."""
@@ -88,3 +105,51 @@ def infer_schema(csv: CsvLines) -> DataFrame:
             narrowest_type(F.bit_and("types")).alias("inferred_type"),
         )
     )
+
+
+def _inferred_columns(spark: SparkSession, folder: str) -> tuple[dict[str, str], dict[str, Column]]:
+    """The column for each header name, and each column's typed value.
+
+    A name that is taken, if only apart from case, gets underscores appended.
+    """
+    schema = infer_schema(split_off_headers(folder_lines(spark.read, folder)))
+    found = schema.select("column_name", "inferred_type").limit(_MOST_COLUMNS + 1).collect()
+    if len(found) > _MOST_COLUMNS:
+        raise ValueError(f"the headers in {folder} have more than {_MOST_COLUMNS} names")
+    column_of = {"date": "reading_date", **{key: key for key in DRIVE}}
+    values = {column: F.col(column) for column in column_of.values()}
+    for name, kind in sorted(row for row in found if row.column_name not in column_of):
+        column, taken = name, {"file_name", *map(str.lower, values)}
+        while column.lower() in taken:
+            column += "_"
+        column_of[name], values[column] = column, named_field(name).try_cast(kind)
+    return column_of, values
+
+
+def features_from_any_columns(
+    spark: SparkSession, folder: str, table_path: str, quarantine_path: str, features: Features
+) -> DataFrame:
+    """Load a folder without a declared schema, and build a table of features and their changes.
+
+    Every column of every file is written to ``table_path``, with the type that fits all its values.
+    Any header name can be a feature. A field that is not a finite number counts as 0, and so does a
+    column that no file has, for which a warning is logged.
+    """
+    column_of, values = _inferred_columns(spark, folder)
+    load, names = load_csv_folder(spark, folder, values), feature_columns(features)
+    readings = materialize(load.readings, table_path)
+    materialize(load.rejected, quarantine_path)
+    if absent := [name for name in names if name not in column_of]:
+        log.warning("no file has the column %s", ", ".join(absent))
+
+    def text(name: str) -> Column:
+        field = F.struct("*")[column_of[name]] if name in column_of else F.lit(None)
+        return field.cast("string")
+
+    # Header names may hold any character, so the work is done under plain ones.
+    plain = [f"feature_{number}" for number in range(len(names))]
+    numbers = [finite_number(text(name)).alias(alias) for name, alias in zip(names, plain)]
+    table = readings.select(*DRIVE_DAY, text("failure").cast("int").alias("failure"), *numbers)
+    keys = [*DRIVE, "seq", "reading_date", "failure"]
+    walked = add_deltas(dated_feature_table(table, plain), plain)
+    return walked.select(*keys, *with_delta_columns(plain)).toDF(*keys, *with_delta_columns(names))

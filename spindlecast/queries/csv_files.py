@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindlecast.plans.ingest import audit_files, infer_schema, ingest_csv_folder
+from spindlecast.plans.ingest import (
+    audit_files,
+    features_from_any_columns,
+    infer_schema,
+    ingest_csv_folder,
+)
 from spindlecast.queries import sql
 from spindlecast.schema import READING_TYPES
 from spindlecast.sources.csv_archive import archived_csv, unpack_archive
@@ -10,6 +15,15 @@ from spindlecast.sources.csv_lines import HEADER_NAMES
 from spindlecast.sources.tables import read_table
 from spindlecast.workspace import scratch_path
 
+# A usual attribute, one that only late files carry, one that is never filled, and a decimal.
+_UNUSUAL_FEATURES = (
+    "smart_5_raw",
+    "smart_22_normalized",
+    "smart_22_raw",
+    "smart_255_raw",
+    "load_share",
+)
+
 
 def unpacked_csv_folder(spark: SparkSession, folder: str) -> str:
     """Lay the archived lines out as a folder of CSV files, and return its path."""
@@ -76,3 +90,22 @@ CSV_SCHEMA_INFERENCE_SQL = rf"""
                 ELSE 'string' END AS inferred_type
     FROM named LEFT JOIN (FROM cells WHERE cell != '') USING (column_name)
     GROUP BY column_name, files"""
+
+
+def csv_any_column_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads every column of the CSV files, and builds features from some that few files have."""
+    paths = scratch_path(spark, "readings"), scratch_path(spark, "quarantine")
+    csv_folder = unpacked_csv_folder(spark, folder)
+    return features_from_any_columns(spark, csv_folder, *paths, _UNUSUAL_FEATURES)
+
+
+CSV_ANY_COLUMN_FEATURES_SQL = f"""
+    WITH numbers AS (
+        SELECT {sql.DRIVE}, reading_date, coalesce(failure, 0) AS failure,
+               {", ".join(f"{sql.number_or_zero(sql.field(n))} AS {n}" for n in _UNUSUAL_FEATURES)}
+        FROM {sql.CSV_LINES} WHERE reason IS NULL AND reading_date IS NOT NULL)
+    SELECT {sql.DRIVE}, row_number() OVER history AS seq, reading_date, failure,
+           {", ".join(_UNUSUAL_FEATURES)}, {sql.changes(_UNUSUAL_FEATURES)}
+    FROM numbers
+    WINDOW history AS (
+        PARTITION BY {sql.DRIVE} ORDER BY reading_date, {", ".join(_UNUSUAL_FEATURES)}, failure)"""

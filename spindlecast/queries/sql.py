@@ -1,5 +1,7 @@
 """Common table expressions that the SQL definitions of the queries are built from."""
 
+from collections.abc import Sequence
+
 from spindlecast.schema import (
     ERROR_FEATURES,
     HOLDOUT_FEATURES,
@@ -14,7 +16,6 @@ ERRORS_AND_CHANGES = ", ".join(with_delta_columns(ERROR_FEATURES))
 HOLDOUT = ", ".join(HOLDOUT_FEATURES)
 
 _ZERO_FILLED = ", ".join(f"coalesce({c}, 0) AS {c}" for c in ("failure", *SMART_COLUMNS))
-_CHANGES = ", ".join(f"coalesce({c} - lag({c}) OVER history, 0) AS del_{c}" for c in ERROR_FEATURES)
 
 
 def zero_filled(table: str) -> str:
@@ -25,12 +26,18 @@ def dated(table: str) -> str:
     return f"(SELECT * FROM {zero_filled(table)} WHERE reading_date IS NOT NULL)"
 
 
-def with_changes(table: str) -> str:
-    """The dated rows of a table with ``seq`` and the changes of the error features."""
+def changes(columns: Sequence[str]) -> str:
+    """Each column's change since the row before in the window ``history``."""
+    return ", ".join(f"coalesce({c} - lag({c}) OVER history, 0) AS del_{c}" for c in columns)
+
+
+def with_changes(table: str, columns: Sequence[str] = ERROR_FEATURES) -> str:
+    """The dated rows of a table with ``seq`` and the changes of some columns."""
     return f"""(
-        SELECT *, row_number() OVER history AS seq, {_CHANGES}
+        SELECT *, row_number() OVER history AS seq, {changes(columns)}
         FROM {dated(table)}
-        WINDOW history AS (PARTITION BY {DRIVE} ORDER BY reading_date, {ERRORS}, failure))"""
+        WINDOW history AS (
+            PARTITION BY {DRIVE} ORDER BY reading_date, {", ".join(columns)}, failure))"""
 
 
 def feature_rows(table: str) -> str:
@@ -104,12 +111,18 @@ def whole_number(text: str, kind: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN try_cast({text} AS {kind}) END"
 
 
+def number_or_zero(text: str) -> str:
+    is_decimal = rf"regexp_full_match({text}, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')"
+    number = f"try_cast({text} AS DOUBLE)"
+    return f"CASE WHEN {is_decimal} AND isfinite({number}) THEN {number} ELSE 0 END"
+
+
 def iso_date(text: str) -> str:
     is_iso = f"regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {text} >= '0001'"
     return f"CASE WHEN {is_iso} THEN try_cast({text} AS DATE) END"
 
 
-def _field(name: str) -> str:
+def field(name: str) -> str:
     return f"nullif(fields[list_position(names, '{name}')], '')"
 
 
@@ -129,13 +142,13 @@ _NUMBERS = {name: kind for name, kind in READING_TYPES.items() if kind.endswith(
 # Every data line, with the typed columns of a reading and the reason, if any, to reject it.
 CSV_LINES = f"""(
     SELECT file_name, line_no, names, fields,
-           {iso_date(_field("date"))} AS reading_date,
-           {_field("serial_number")} AS serial_number,
-           {_field("model")} AS model,
-           {", ".join(f"{whole_number(_field(n), kind)} AS {n}" for n, kind in _NUMBERS.items())},
+           {iso_date(field("date"))} AS reading_date,
+           {field("serial_number")} AS serial_number,
+           {field("model")} AS model,
+           {", ".join(f"{whole_number(field(n), kind)} AS {n}" for n, kind in _NUMBERS.items())},
            CASE WHEN len(fields) IS DISTINCT FROM len(names) THEN 'bad_shape'
-                WHEN {_field("date")} IS NOT NULL AND reading_date IS NULL THEN 'bad_date'
-                WHEN {" OR ".join(f"{_field(n)} IS NOT NULL AND {n} IS NULL" for n in _NUMBERS)}
+                WHEN {field("date")} IS NOT NULL AND reading_date IS NULL THEN 'bad_date'
+                WHEN {" OR ".join(f"{field(n)} IS NOT NULL AND {n} IS NULL" for n in _NUMBERS)}
                     THEN 'bad_number' END AS reason
     FROM {_SPLIT_LINES} JOIN {CSV_HEADERS} USING (file_name)
     WHERE line_no > header_no)"""

@@ -6,6 +6,10 @@ from collections.abc import Iterable, Mapping, Sequence
 DRIVE = ("serial_number", "model")
 DRIVE_DAY = (*DRIVE, "reading_date")
 
+# The granularities at which daily classifiers can be trained, and the columns that group by them.
+FLEET = "fleet"
+GROUP_KEYS = {FLEET: (), "model": ("model",)}
+
 HEALTHY = 0
 FAILED = 1
 

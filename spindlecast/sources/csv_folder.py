@@ -5,16 +5,19 @@ parts, as Spark writes it: ``part-*`` files, each with a header, below ``file_na
 """
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from spindlecast import files
+from spindlecast.functions.csv_fields import finite_number
 from spindlecast.operators.copies import collapse_copies, expand_copies
 from spindlecast.operators.joins import LookupTable
-from spindlecast.schema import READING_TYPES
-from spindlecast.sources.csv_lines import CsvLines, describe_headers, parse_lines
+from spindlecast.schema import DRIVE, READING_TYPES, SMART_COLUMNS, Features, feature_columns
+from spindlecast.sources.csv_lines import CsvLines, describe_headers, named_field, parse_lines
 from spindlecast.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -24,16 +27,31 @@ log = logging.getLogger(__name__)
 class CsvLoad:
     """Every data line of some files, as one of the typed ``readings`` or else as ``rejected``."""
 
+    headers: DataFrame
     readings: DataFrame
     rejected: DataFrame
 
+    def absent(self, names: Sequence[str]) -> list[str]:
+        """Those of the header ``names`` that no file has."""
+        present = self.headers.select(
+            F.explode("names").alias("name")
+        ).where(F.col("name").isin(*names))
+        found = {row.name for row in present.distinct().collect()}
+        return [name for name in names if name not in found]
+
     def count_rejected(self) -> dict[str, int]:
         """How many lines were set aside for each reason."""
         return dict(sorted(self.rejected.groupBy("reason").count().collect()))
 
 
 def folder_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of a folder's files. Large files are split over tasks like any text file."""
+    """The lines of a folder's files. Large files are split over tasks like any text file.
+
+    Spark cannot read a file whose name begins with ``_`` or ``.``, so such a CSV file is an error.
+    A stream is checked when it starts.
+    """
+    if hidden := files.find_at_any_depth(reader._spark, folder, "[_.]*.{csv,csv.gz}"):
+        raise ValueError(f"rename these files, which Spark would skip: {', '.join(hidden)}")
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter="{*.csv,*.csv.gz,part-*}")
     return reader.text(folder).select(
         F.col("_metadata.file_path").alias("source"),
@@ -42,20 +60,29 @@ def folder_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
     )
 
 
-def split_off_headers(lines: DataFrame) -> CsvLines:
-    """Tell headers from data in the result of :func:`folder_lines`, or in one batch of it."""
+def _headers(lines: DataFrame) -> LookupTable:
     # Row ids follow the order of a file's lines, but only within one scan: the next may split the
-    # files differently. So the header is found by id, and then taken out by its text.
+    # files differently. So the header is found by id, and later taken out by its text.
     starts = lines.where("split_start = 0").withColumn("row_id", F.monotonically_increasing_id())
     first_lines = starts.groupBy("source").agg(F.min_by("line_text", "row_id").alias("header_text"))
     named = first_lines.withColumn("file_name", _file_name(F.col("source")))
-    headers = LookupTable(describe_headers(named), ["source"])
+    return LookupTable(describe_headers(named), ["source"])
+
+
+def _repeats(like_header: DataFrame) -> DataFrame:
+    """Of each source's lines that read like its header, all but the header itself."""
+    repeats = collapse_copies(like_header).withColumn("weight", F.col("weight") - 1)
+    return expand_copies(repeats).drop("copy_no")
 
+
+def split_off_headers(lines: DataFrame) -> CsvLines:
+    """Tell headers from data in the result of :func:`folder_lines`, or in one batch of it."""
+    headers = _headers(lines)
     joined = headers.join(lines.drop("split_start"), "inner")
     like_header = F.col("line_text") == F.col("header_text")
-    repeats = collapse_copies(joined.where(like_header)).withColumn("weight", F.col("weight") - 1)
-    data = joined.where(~like_header).unionByName(expand_copies(repeats).drop("copy_no"))
-    return CsvLines(headers.rows, data)
+    return CsvLines(
+        headers.rows, joined.where(~like_header).union(_repeats(joined.where(like_header)))
+    )
 
 
 def _percent_decode(text: Column) -> Column:
@@ -69,25 +96,55 @@ def _file_name(uri: Column) -> Column:
     return F.when(in_parts != "", _percent_decode(in_parts)).otherwise(plain)
 
 
-def load_lines(lines: DataFrame) -> CsvLoad:
-    """Parse the result of :func:`folder_lines`, or one batch of it, once for both outputs."""
-    parsed = parse_lines(split_off_headers(lines).data)
-    broken_text = "if(reason IS NULL, NULL, line_text) AS line_text"
-    parsed = materialize(parsed.selectExpr("file_name", *READING_TYPES, "reason", broken_text))
-    return CsvLoad(
-        readings=parsed.where("reason IS NULL").drop("reason", "line_text"),
-        rejected=parsed.where("reason IS NOT NULL").select("file_name", "reason", "line_text"),
+def load_lines(lines: DataFrame, columns: Mapping[str, Column] | None = None) -> CsvLoad:
+    """Parse the result of :func:`folder_lines`, or one batch of it, in one pass for both outputs.
+
+    The readings get ``file_name`` and the ``columns``, by default those of the readings table. They
+    are expressions over the result of :func:`parse_lines`, and only they are written. Which lines
+    are well formed does not depend on them.
+    """
+    columns = columns or {name: F.col(name) for name in READING_TYPES}
+    reading = F.struct("file_name", *(value.alias(name) for name, value in columns.items()))
+    headers, well_formed = _headers(lines), F.col("reason").isNull()
+    parsed = materialize(
+        parse_lines(headers.join(lines, "inner")).select(
+            F.when(F.col("line_text") == F.col("header_text"), F.col("source")).alias("header_of"),
+            F.when(well_formed, reading).alias("reading"),
+            F.when(~well_formed, F.struct("file_name", "reason", "line_text")).alias("rejected"),
+        )
     )
 
+    def data_lines(kind: str) -> DataFrame:
+        rows = parsed.select("header_of", kind).where(F.col(kind).isNotNull())
+        like_header = rows.where("header_of IS NOT NULL")
+        if not like_header.isEmpty():
+            rows = rows.where("header_of IS NULL").union(_repeats(like_header))
+        return rows.select(f"{kind}.*")
+
+    return CsvLoad(headers.rows, data_lines("reading"), data_lines("rejected"))
+
 
-def load_csv_folder(spark: SparkSession, folder: str) -> CsvLoad:
+def load_csv_folder(
+    spark: SparkSession, folder: str, columns: Mapping[str, Column] | None = None
+) -> CsvLoad:
     """Parse all CSV files of a folder, and log how many lines had to be set aside."""
-    load = load_lines(folder_lines(spark.read, folder))
+    load = load_lines(folder_lines(spark.read, folder), columns)
     counts = load.count_rejected()
     log.info("set aside %d lines that are not well formed: %s", sum(counts.values()), counts)
     return load
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The well-formed lines of a folder's CSV files, as one table of readings."""
-    return load_csv_folder(spark, folder).readings
+def read_csv_folder(
+    spark: SparkSession, folder: str, features: Features = ("capacity_bytes", *SMART_COLUMNS)
+) -> DataFrame:
+    """The well-formed lines of a folder's CSV files, as readings with the given ``features``.
+
+    Any header name can be a feature. One that the readings table lacks is read as a double, which
+    is null where the field is not a number, and is an error if no file has it.
+    """
+    names = ["reading_date", *DRIVE, "failure", *feature_columns(features)]
+    others = {name: finite_number(named_field(name)) for name in names if name not in READING_TYPES}
+    load = load_csv_folder(spark, folder, {name: F.col(name) for name in names} | others)
+    if others and (absent := load.absent(list(others))):
+        raise ValueError(f"no file has the column {', '.join(absent)}")
+    return load.readings

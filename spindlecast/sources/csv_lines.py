@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.functions.csv_fields import split_fields, strict_date
@@ -41,6 +41,12 @@ def describe_headers(headers: DataFrame) -> DataFrame:
     return headers.withColumn("names", names).withColumn("positions", positions.cast("array<int>"))
 
 
+def named_field(name: str) -> Column:
+    """In the result of :func:`parse_lines`, the text under any header name, or null."""
+    position = F.array_position("names", name).cast("int") - 1
+    return F.nullif(F.get("fields", position), F.lit(""))
+
+
 def parse_lines(data: DataFrame) -> DataFrame:
     """Add each data line's ``fields``, the typed columns of its reading, and a ``reason``.
 

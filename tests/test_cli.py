@@ -8,6 +8,7 @@ import pytest
 from spindlecast.cli import main
 from spindlecast.queries.csv_files import unpacked_csv_folder
 from tests.brute_force import drive_labels, drive_of
+from tests.fleet import reading, write_tables
 
 
 @pytest.fixture
@@ -41,6 +42,33 @@ def test_backtest_writes_the_days_that_it_returns(run, table, tmp_path):
     lines = [f"{d.as_of},{d.tp},{d.positives},{d.fp},{d.negatives}" for d in sorted(days)]
     assert file.read_text().splitlines() == lines
     assert len(lines) == 13
+    with pytest.raises(ValueError, match="another experiment"):
+        run("backtest", table, tmp_path / "counts", "--progress", tmp_path / "saved")
+
+
+def test_holdout_on_an_attribute_that_the_readings_table_lacks(run, tmp_path):
+    # Made-up drives, each of a model of its own, that fail just when attribute 22 has dropped.
+    lines = [f"2024-01-01,S{n},M{n},{n % 2},{100 - n % 2 * 50},0" for n in range(40)]
+    header = "date,serial_number,model,failure,smart_22_normalized,smart_22_raw"
+    (tmp_path / "day.csv").write_text("\n".join([header, *lines]))
+    (total,) = run("holdout", tmp_path, "--features", 22, "--group-by", "fleet")
+    assert total.tp == total.positives > 0 == total.fp < total.negatives
+
+
+@pytest.mark.parametrize(
+    ("options", "flagged"),
+    [((), 2), (("--group-by", "model"), 1), (("--cost", 0.01), 3), (("--gamma", 1e-6), 3)],
+)
+def test_group_key_cost_and_gamma_reach_the_classifiers(run, tmp_path, options, flagged):
+    # A classifier too weak to tell these apart sides with the failed rows, which are more.
+    rows = [reading("A", "Alpha", 0, 1, smart_5_raw=9)] * 2 + [reading("B", "Alpha", 0)]
+    rows += [
+        reading("B", "Alpha", 1), *(reading("C", m, 1, smart_5_raw=9) for m in ("Alpha", "Beta"))
+    ]
+    table = f"{write_tables(tmp_path, drive_readings=rows)}/drive_readings.parquet"
+    assert [row.fp for row in run("backtest", table, tmp_path / "counts", *options)] == [flagged]
+    forecast = run("forecast", table, tmp_path / "forecasts", *options)
+    assert sum(row.prediction for row in forecast) == flagged
 
 
 def test_trained_classifiers_can_be_monitored(run, table, tmp_path):

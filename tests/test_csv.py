@@ -3,13 +3,14 @@
 import gzip
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from spindlecast.functions.csv_fields import fitting_types, narrowest_type, split_fields
-from spindlecast.plans.ingest import audit_files, ingest_csv_folder
-from spindlecast.sources.csv_folder import folder_lines, split_off_headers
+from spindlecast.plans.ingest import audit_files, features_from_any_columns, ingest_csv_folder
+from spindlecast.sources.csv_folder import folder_lines, read_csv_folder, split_off_headers
 from spindlecast.sources.daily_counts import write_daily_counts
 
 
@@ -75,6 +76,45 @@ def test_ingest_goes_by_name_and_doubles_nothing_when_rerun(spark, folder, tmp_p
     ]
 
 
+@pytest.mark.parametrize("name", ["_b.csv", "older/.c.csv.gz"])
+def test_a_file_that_spark_would_skip_is_refused_by_name(spark, folder, name):
+    Path(folder, name).write_text("model\nA\n")
+    with pytest.raises(ValueError, match=name):
+        read_csv_folder(spark, folder)
+
+
+def test_only_the_wanted_columns_are_kept_but_all_decide_what_is_well_formed(spark, folder):
+    Path(folder, "late.csv").write_text("model,smart_22_raw\nD,7\nE,n/a\n")
+    readings = read_csv_folder(spark, folder, ["smart_22_raw"])
+    assert [name for name in readings.columns if name.startswith("smart")] == ["smart_22_raw"]
+    found = dict(readings.select("model", "smart_22_raw").collect())
+    assert found == {"D": 7, **dict.fromkeys([" A ", "B,2", "C", "model", "E"])}
+    with pytest.raises(
+        ValueError, match="no file has the column smart_23_normalized, smart_23_raw"
+    ):
+        read_csv_folder(spark, folder, [23])
+
+
+def test_any_header_name_can_be_a_feature(spark, tmp_path, caplog):
+    (tmp_path / "in").mkdir()
+    lines = [
+        "date,serial_number,a.b`,Load,load", "2024-01-01,007,1.5,1e999,x", "2024-01-02,007,-2,3,4"
+    ]
+    (tmp_path / "in" / "day.csv").write_text("\n".join([*lines, "broken"]))
+    folder, table, quarantine = (str(tmp_path / name) for name in ("in", "table", "quarantine"))
+    found = features_from_any_columns(
+        spark, folder, table, quarantine, ["a.b`", "Load", "load", "no"]
+    )
+    assert sorted(row[2:3] + row[5:] for row in found.collect()) == [
+        (1, 1.5, 0, 0, 0, 0, 0, 0, 0),
+        (2, -2, 3, 4, 0, -3.5, 3, 4, 0),
+    ]
+    assert "no file has the column no" in caplog.text
+    typed = {"serial_number": "string", "a.b`": "double", "Load": "double", "load_": "string"}
+    assert typed.items() < dict(spark.read.parquet(table).dtypes).items()
+    assert spark.read.parquet(quarantine).collect() == [("day.csv", "bad_shape", "broken")]
+
+
 def test_a_folder_can_be_audited(spark, folder):
     audit = audit_files(split_off_headers(folder_lines(spark.read, folder)))
     assert sorted(audit.collect()) == [

@@ -52,6 +52,8 @@ def test_on_the_sample_data(spark, sample_folder, name):
         "backtest_replay_export",
         "readings_upsert",
         "csv_folder_ingest",
+        "attribute_ranking",
+        "attribute_drift",
     ],
 )
 def test_with_heavy_keys_and_nothing_broadcast(spark, fleet, crowded, name):
@@ -66,6 +68,8 @@ def test_with_heavy_keys_and_nothing_broadcast(spark, fleet, crowded, name):
         "threshold_tradeoff_curve",
         "backtest_replay_export",
         "csv_file_audit",
+        "csv_any_column_features",
+        "attribute_ranking",
         "delta_refresh",
         "stream_drive_outcomes",
     ],
