@@ -39,16 +39,6 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ordered[places] == wanted, places, -1)
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one hash of unsigned 64-bit numbers: the finalizer of SplitMix64."""
-    values = values ^ (values >> 30)
-    values *= 0xBF58476D1CE4E5B9
-    values ^= values >> 27
-    values *= 0x94D049BB133111EB
-    values ^= values >> 31
-    return values
-
-
 def from_binary(column: pa.Array, dtype: str = "u1") -> tuple[np.ndarray, np.ndarray]:
     """A string or binary column as flat numbers of type ``dtype``, and offsets. Nulls are empty."""
     column = column.cast(pa.large_binary())

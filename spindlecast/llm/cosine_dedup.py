@@ -61,7 +61,8 @@ def cosine_components(
         members = materialize(
             with_key_summary(usable, ["group", "vector"], first=F.min("id"), weight=F.count("*"))
         )
-        links = materialize(_links(members.where("id = first").drop("first"), threshold, block_rows))
+        distinct = members.where("id = first").drop("first")
+        links = materialize(_links(distinct, threshold, block_rows))
         degrees = links.groupBy("id").agg(F.sum("n_links").alias("near"))
         originals = degrees.join(connected_components(links), "id", "left")
         linked = lookup(members, originals.withColumnRenamed("id", "first"), ["first"])
@@ -106,7 +107,7 @@ def principal_axes(rows: DataFrame) -> np.ndarray:
         axes = np.linalg.eigh(matrix).eigenvectors.T[::-1]
         return pa.table({"place": np.arange(width), "axis": to_vectors(axes)})
 
-    axes = moments.repartition(1).groupBy().applyInArrow(decompose, "place long, axis array<double>")
+    axes = moments.groupBy().applyInArrow(decompose, "place long, axis array<double>")
     axes = axes.toArrow().sort_by("place")
     return to_matrix(axes["axis"]) if len(axes) else np.eye(width)
 
@@ -145,7 +146,9 @@ def _link_tile(
         strip = left[start : start + _ROWS_PER_STRIP]
         others = right[start:] if right is left else right
         wanted = strip[:, None] < others if right is left else True
-        rows, columns, cosines = _accumulate(rotated, suffix_norms, strip, others, wanted, threshold)
+        rows, columns, cosines = _accumulate(
+            rotated, suffix_norms, strip, others, wanted, threshold
+        )
         close_calls = np.abs(cosines - threshold) < _ROUNDING
         for place in np.flatnonzero(close_calls.any(axis=1)):
             row, close = rows[place], columns[close_calls[place]]

@@ -79,25 +79,6 @@ def with_key_summary(rows: DataFrame, keys: Sequence[str], **aggregates: Column)
     return join_on(rows, heavy, keys, "left_anti").withColumns(windowed).unionByName(in_place)
 
 
-def with_running_total(
-    rows: DataFrame, keys: Sequence[str], lot: Column, order: Sequence[Column | str], amount: str
-) -> DataFrame:
-    """Add ``before``: the sum of ``amount`` over the key's earlier rows, by ``lot``, then ``order``.
-
-    A task sees the rows of one lot, or a single row for each lot of one key.
-    """
-    rows, lot_keys = rows.withColumn("lot", lot), [*keys, "lot"]
-
-    def earlier(window) -> Column:
-        frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(amount).over(frame) - F.col(amount)
-
-    lots = rows.groupBy(*lot_keys).agg(F.sum(amount).alias(amount))
-    lots = lots.select(*lot_keys, earlier(Window.partitionBy(*keys).orderBy("lot")).alias("before"))
-    within = earlier(Window.partitionBy(*lot_keys).orderBy(*order))
-    return lookup(rows, lots, lot_keys).withColumn("before", F.col("before") + within).drop("lot")
-
-
 def bounded_sample(rows: DataFrame, most: int, *by: str) -> DataFrame:
     """All rows if there are at most ``most``, or else those with the lowest hash of ``by``."""
     total = rows.count()

@@ -24,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindlecast.llm.arrays import find, from_binary, offsets_of, owners, ranges, scramble
+from spindlecast.llm.arrays import find, from_binary, offsets_of, owners, ranges
 from spindlecast.llm.components import connected_components, forest, unite
 from spindlecast.llm.frames import texts_of, with_key_summary, without_documents, workbench
 from spindlecast.llm.tiles import SPARSE_BLOCKS, link_in_tiles
 from spindlecast.llm.words import shingles, split_words
+from spindlecast.numerics.arrays import scramble
 from spindlecast.operators.joins import lookup
 from spindlecast.workspace import materialize
 
@@ -170,7 +171,12 @@ def _sorted_sets(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         sets = rule.sets(batch["text"])
         packed = pa.array([row.tobytes() for row in sets], pa.binary())
         yield pa.record_batch(
-            {"id": batch["id"], "group": batch["group"], "digest": _digests(sets), "shingles": packed}
+            {
+                "id": batch["id"],
+                "group": batch["group"],
+                "digest": _digests(sets),
+                "shingles": packed,
+            }
         )
 
 
@@ -201,7 +207,8 @@ def _links(sets: DataFrame, rule: _Rule, count_links: bool) -> DataFrame:
     crowded = bands.where(F.col("load") > SPARSE_BLOCKS - 1e-6).select("group").distinct()
     if count_links or crowded.isEmpty():
         return links
-    rest = lookup(lookup(sets, crowded, ["group"], "left_semi"), connected_components(links), ["id"])
+    rest = lookup(sets, crowded, ["group"], "left_semi")
+    rest = lookup(rest, connected_components(links), ["id"])
     rest = rest.withColumn("known", F.coalesce("component_id", "id")).drop("component_id", "clique")
     large = rest.groupBy("known").agg(F.sum("load").alias("load")).where("load >= 1")
     rest = lookup(rest, large.select("known", F.col("known").alias("clique")), ["known"])

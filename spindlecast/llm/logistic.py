@@ -15,7 +15,7 @@ def margins_of(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def fit_logistic(
     features: np.ndarray, targets: np.ndarray, penalty: float, start: np.ndarray | None = None
 ) -> np.ndarray:
-    """Minimize the log loss plus ``penalty / 2`` times the squared weights, by damped Newton steps."""
+    """Minimize the log loss plus ``penalty / 2`` times the squared weights, by Newton steps."""
     ridge = np.append(np.full(features.shape[1], penalty), 1e-3)
 
     def loss(weights: np.ndarray) -> float:

@@ -35,7 +35,8 @@ def fit_noisy_or(
 
     Cue ``cues[i]`` occurs in sentence ``sentences[i]``, and sentence ``j`` in ``document_of[j]``.
     Each unit of weight costs its cue's price, so of the cues that could explain a document only the
-    best remain. The steps are those of Adam, and shrink to nothing.
+    best remain. Prices rise from nothing at first, which lets every cue try. The steps are those of
+    Adam, and shrink to nothing.
     """
     weights, leak = np.zeros(len(prices)), 0.05
     momentum, energy = np.zeros(len(prices)), np.zeros(len(prices))
@@ -44,7 +45,8 @@ def fit_noisy_or(
         hazard = leak + np.bincount(document_of, hazards(sums), len(labels))
         blame = labels / chance(hazard)
         slopes = (1 - blame)[document_of] * sigmoid(BIAS + sums)
-        gradient = np.bincount(cues, slopes[sentences], len(prices)) + prices * min(1, 4 * step / _STEPS)
+        gradient = np.bincount(cues, slopes[sentences], len(prices))
+        gradient += prices * min(1, 4 * step / _STEPS)
         momentum += 0.2 * (gradient - momentum)
         energy += 0.05 * (gradient**2 - energy)
         pace = 0.5 * (1 - step / _STEPS)

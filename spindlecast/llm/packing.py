@@ -7,7 +7,7 @@ and to place them.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from fractions import Fraction
 from functools import partial
 
@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.llm.arrays import from_binary, offsets_of, to_binary
-from spindlecast.llm.frames import texts_of, with_running_total, workbench
+from spindlecast.llm.frames import texts_of, workbench
 from spindlecast.llm.mixture import Mixture
 from spindlecast.llm.tokenizing import DocumentTokenizer
 from spindlecast.operators.joins import lookup
+from spindlecast.operators.ordering import totals_by_lot
 
 _DOCUMENTS_PER_LOT = 1_000
 
@@ -62,21 +63,20 @@ def pack_mixture(
         schema = "doc_id long, source string, doc_tokens long, ids binary"
         encoded = texts.mapInArrow(partial(_encode, tokenizer.for_tasks(spark), id_bytes), schema)
         draw = F.xxhash64(F.lit(seed), "doc_id", "source", "ids")
-        encoded = keep(
-            encoded.withColumns({"row_id": F.monotonically_increasing_id(), "draw": draw}), bulky=True
-        )
+        numbered = encoded.withColumns({"row_id": F.monotonically_increasing_id(), "draw": draw})
+        encoded = keep(numbered, bulky=True)
 
     n_docs, n_tokens = encoded.agg(F.count("*"), F.sum("doc_tokens")).first()
     queue, mixture = _queues(encoded, n_tokens or 0, shares, most_queues, window)
     lot = F.pmod("draw", F.lit(max(1, math.ceil(n_docs / _DOCUMENTS_PER_LOT))))
-    queued = encoded.select("row_id", "draw", "doc_tokens", queue.alias("queue"))
-    places = with_running_total(queued, ["queue"], lot, ["draw", "row_id"], "doc_tokens")
-    placed = lookup(encoded, places.select("row_id", "queue", "before"), ["row_id"])
+    queued = encoded.select("row_id", "draw", "doc_tokens", queue.alias("queue"), lot.alias("lot"))
+    places = totals_by_lot(queued, ["queue"], ["draw", "row_id"], ["doc_tokens"])
+    placed = lookup(encoded, places.select("row_id", "queue", "doc_tokens_before"), ["row_id"])
     return placed.mapInArrow(partial(_cut, mixture, tokenizer.dtype), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
-    """Join the pieces of :func:`pack_mixture` into ``sequence_id``, ``n_tokens`` and packed ``ids``.
+    """Join the pieces of :func:`pack_mixture` into ``sequence_id``, ``n_tokens`` and ``ids``.
 
     A short sequence is padded to ``window``, unless its length is a power of two. ``doc_ids`` and
     ``offsets`` list its pieces, from which attention masks can be made.
@@ -87,16 +87,19 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> Da
     )
     missing = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(window - F.col("n_tokens"))
     padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), missing.cast("int")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return sequences.select(
         "sequence_id",
         "n_tokens",
-        F.concat(F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)), padding).alias("ids"),
+        F.concat(joined, padding).alias("ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
     )
 
 
-def _encode(encode, id_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(
+    encode: Callable, id_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = encode(batch["text"])
         sizes = pc.binary_length(ids).to_numpy().astype(np.int64) // id_bytes
@@ -109,7 +112,7 @@ def _queues(
     encoded: DataFrame, n_tokens: int, shares: dict[str, float], most_queues: int, window: int
 ) -> tuple[Column, Mixture]:
     """Each row's queue, and their schedule. The heaviest queue comes last and absorbs rounding."""
-    sources = encoded.where("source IS NOT NULL").groupBy("source").agg(F.sum("doc_tokens").alias("n"))
+    sources = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("n")).dropna()
     by_priority = sources.orderBy(~F.col("source").isin(list(shares)), F.desc("n"), "source")
     totals = dict(by_priority.limit(len(shares) + most_queues).collect())
     totals[None] = n_tokens - sum(totals.values())
@@ -122,9 +125,13 @@ def _queues(
     return queue, Mixture([totals[s] for s in order], [weights[s] for s in order], window)
 
 
-def _cut(mixture: Mixture, dtype: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(
+    mixture: Mixture, dtype: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        queued = zip(*(batch[name].to_pylist() for name in ("queue", "before", "doc_tokens")))
+        queued = zip(
+            *batch.select(["queue", "doc_tokens_before", "doc_tokens"]).to_pydict().values()
+        )
         pieces = [
             (row, start - before, length, position)
             for row, (queue, before, size) in enumerate(queued)

@@ -25,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindlecast.llm.arrays import owners, ranges, rank_in_run, scramble
+from spindlecast.llm.arrays import owners, ranges, rank_in_run
 from spindlecast.llm.frames import texts_of, with_key_summary, workbench
 from spindlecast.llm.words import shingles, split_words
+from spindlecast.numerics.arrays import scramble
 from spindlecast.operators.joins import LookupTable, lookup
 from spindlecast.workspace import materialize
 
@@ -244,7 +245,9 @@ def _verify(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         words = split_words(batch["excerpt"])
         copies, copy_offsets = shingles(words, rule.width)
         originals, original_offsets = shingles(split_words(batch["original"]), rule.width)
-        pairs = zip(np.split(copies, copy_offsets[1:-1]), np.split(originals, original_offsets[1:-1]))
+        pairs = zip(
+            np.split(copies, copy_offsets[1:-1]), np.split(originals, original_offsets[1:-1])
+        )
         found = [
             (row, words.offsets[row] + first, words.offsets[row] + end, similarity)
             for row, (copy, original) in enumerate(pairs)
@@ -268,7 +271,7 @@ def _verify(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def _similar_stretches(
     copy: np.ndarray, original: np.ndarray, rule: _Rule
 ) -> Iterator[tuple[int, int, float]]:
-    """The longest stretches of ``copy`` that begin and end in shared tokens and are similar enough."""
+    """The longest similar stretches of ``copy`` that begin and end in shared tokens."""
     _, here, there = np.intersect1d(_numbered(copy), _numbered(original), True, return_indices=True)
     if len(here) < rule.threshold * rule.min_tokens:
         return
@@ -313,9 +316,8 @@ def _doubted(matches: DataFrame, verified: DataFrame, rule: _Rule) -> DataFrame:
 def _verbatim(texts: DataFrame, windows: DataFrame, rule: _Rule) -> DataFrame:
     """The subsequences of these windows that an earlier document has word for word."""
     excerpts = _with_excerpt(windows, _text_table(texts, windows.select("doc_id")))
-    runs = materialize(excerpts).mapInArrow(
-        partial(_fingerprints, rule.min_words), "fingerprint long, doc_id long, start long, stop long"
-    )
+    schema = "fingerprint long, doc_id long, start long, stop long"
+    runs = materialize(excerpts).mapInArrow(partial(_fingerprints, rule.min_words), schema)
     runs = with_key_summary(runs, ["fingerprint"], source_id=F.min("doc_id"))
     return runs.where("source_id < doc_id").drop("fingerprint").withColumn("similarity", F.lit(1.0))
 

@@ -33,6 +33,7 @@ from spindlecast.workspace import materialize
 _VIEWS = ("content", "about")
 _PENALTY = {"content": 0.05, "about": 0.5}
 _FOLDS = 3
+_PACKED = "doc_id long, content binary, about binary"
 
 
 @dataclass(frozen=True)
@@ -57,8 +58,8 @@ class QualityClassifier:
             content, about, has_words = describe(texts, metadata)
             if self.blend is None:
                 return pa.array(has_words.astype(np.float64))
-            views = np.column_stack([margins_of(content, self.content), margins_of(about, self.about)])
-            return pa.array(sigmoid(margins_of(views, self.blend)) * has_words)
+            views = margins_of(content, self.content), margins_of(about, self.about)
+            return pa.array(sigmoid(margins_of(np.column_stack(views), self.blend)) * has_words)
 
         return quality(whole_text(), _metadata_text(self.metadata))
 
@@ -91,7 +92,7 @@ def cotrain_quality(
     """
     texts = texts_of(docs, _metadata_text(metadata))
     with workbench(docs.sparkSession):
-        views = texts.mapInArrow(_packed_views, "doc_id long, content binary, about binary")
+        views = texts.mapInArrow(_packed_views, _PACKED)
         views = materialize(lookup(views, binary_labels(labels, label), ["doc_id"]))
         labelled = bounded_sample(views.where("label IS NOT NULL"), most_labelled, "doc_id")
         labelled = materialize(labelled.withColumn("teacher", F.lit("")))
@@ -104,9 +105,10 @@ def cotrain_quality(
             quotas = [round(done * growth * share) for share in (1 - good_share, good_share)]
             surest = views.where("label IS NULL").mapInArrow(
                 partial(_surest, model, confidence, quotas),
-                "doc_id long, content binary, about binary, label double, teacher string, odds double",
+                f"{_PACKED}, label double, teacher string, odds double",
             )
-            taught = first_rows(surest, ["teacher", "label"], [F.desc("odds"), "doc_id"], max(quotas))
+            by_odds = [F.desc("odds"), "doc_id"]
+            taught = first_rows(surest, ["teacher", "label"], by_odds, max(quotas))
             taught = taught.where(F.col("rank") <= F.lit(quotas)[F.col("label").cast("int")])
             model = _fit(labelled.unionByName(taught.drop("odds", "rank")), final=done == rounds)
     counts = tuple(map(int, model.pop("pseudo_labels")))
@@ -172,7 +174,9 @@ def _fit(examples: DataFrame, final: bool) -> dict[str, np.ndarray]:
                 margins = np.zeros(len(labels))
                 for left_out in (fold == number for number in range(_FOLDS)):
                     rows = usable & ~left_out
-                    weights = fit_logistic(features[rows], labels[rows], _PENALTY[view], model[view])
+                    weights = fit_logistic(
+                        features[rows], labels[rows], _PENALTY[view], model[view]
+                    )
                     margins[left_out] = margins_of(features[left_out], weights)
                 slope, intercept = calibrate(margins[true, None], labels[true])
                 model[view] *= slope

@@ -65,7 +65,7 @@ def _kind_pairs(texts: pa.Array) -> np.ndarray:
     data, bounds = from_binary(texts)
     kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
     pairs = np.roll(kinds, 1) * _N_KINDS + kinds
-    counts = [np.bincount(pairs[a + 1 : b], minlength=_N_KINDS**2) for a, b in zip(bounds, bounds[1:])]
+    counts = [np.bincount(own[1:], minlength=_N_KINDS**2) for own in np.split(pairs, bounds[1:-1])]
     return np.reshape(counts, (len(texts), _N_KINDS**2))
 
 
@@ -74,7 +74,9 @@ def _recurrence(words: Words) -> np.ndarray:
     triples, offsets = shingles(words, 3)
     for start, stop in zip(offsets, offsets[1:]):
         triples[start:stop].sort()
-    return np.column_stack([_share_repeating(words.hashes, words.offsets), _share_repeating(triples, offsets)])
+    return np.column_stack(
+        [_share_repeating(words.hashes, words.offsets), _share_repeating(triples, offsets)]
+    )
 
 
 def _share_repeating(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 
 from spindlecast import files
 from spindlecast.llm.arrays import offsets_of
-from spindlecast.llm.frames import bounded_sample, texts_of, with_running_total, workbench
+from spindlecast.llm.frames import bounded_sample, texts_of, workbench
 from spindlecast.llm.tokenizing import DocumentTokenizer
 from spindlecast.operators.joins import lookup
+from spindlecast.operators.ordering import totals_by_lot
 from spindlecast.workspace import materialize
 
 _ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("n_bytes", "<u4"), ("n_tokens", "<u4")])
@@ -43,6 +44,9 @@ _SHORT_DOCUMENT = 4096
 
 _TEXT_BYTES_PER_TASK = 128 * 2**20
 
+# A shard's number is that of its task, followed by this many bits that count within the task.
+_SHARD_BITS = 32
+
 
 def _skippable(payload: bytes) -> bytes:
     return struct.pack("<II", _SKIPPABLE_MAGIC, len(payload)) + payload
@@ -61,7 +65,7 @@ def write_token_store(
     training_documents: int = 4_000,
     shard_bytes: int = 8 * 2**20,
 ) -> "TokenStore":
-    """Encode every whole text and write the ids, in ascending ``doc_id``, to the new folder ``path``.
+    """Write the ids of every whole text, in ascending ``doc_id``, to the new folder ``path``.
 
     The dictionary is trained on at most ``training_documents`` short documents; it only affects the
     size of the files. With too little to train on, the sample itself serves as the dictionary.
@@ -92,10 +96,9 @@ def write_token_store(
         summaries = _shard_files(spark, path).mapInArrow(
             _summarize, "shard long, first_id long, last_id long, n_docs long, n_tokens long"
         )
-        catalog = with_running_total(
-            materialize(summaries), [], F.shiftright("shard", 42), ["shard"], "n_tokens"
-        )
-        catalog.withColumnRenamed("before", "start").write.parquet(f"{path}/catalog")
+        lots = materialize(summaries).withColumn("lot", F.shiftright("shard", _SHARD_BITS + 10))
+        catalog = totals_by_lot(lots, [], ["shard"], ["n_tokens"])
+        catalog.withColumnRenamed("n_tokens_before", "start").write.parquet(f"{path}/catalog")
     return TokenStore(spark, path)
 
 
@@ -157,7 +160,7 @@ def _pack_shards(
     shared = zstandard.ZstdCompressionDict(dictionary)
     coder = zstandard.ZstdCompressor(dict_data=shared, write_checksum=True, write_dict_id=False)
     id_bytes, digest = np.dtype(dtype).itemsize, hashlib.sha256(dictionary).digest()
-    shard, content, entries = TaskContext.get().partitionId() << 32, bytearray(), []
+    shard, content, entries = TaskContext.get().partitionId() << _SHARD_BITS, bytearray(), []
 
     def finished() -> pa.RecordBatch:
         footer = np.array(entries, _ENTRY).tobytes() + struct.pack(_TRAILER, digest, len(entries))

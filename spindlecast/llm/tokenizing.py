@@ -77,7 +77,9 @@ def _encode(
     """Encode each text on its own. Passed as the words of one input, they share a call's cost."""
     ids, lengths = [], []
     for start in range(0, len(texts), per_call):
-        some = [text.decode(errors="replace") for text in texts[start : start + per_call].to_pylist()]
+        some = [
+            text.decode(errors="replace") for text in texts[start : start + per_call].to_pylist()
+        ]
         encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
         ids.append(np.array(encoding.ids, dtype))
         lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlecast.llm.arrays import find, from_binary, owners, rank_in_run, scramble, to_binary
+from spindlecast.llm.arrays import find, from_binary, owners, rank_in_run, to_binary
 from spindlecast.llm.frames import (
     binary_labels,
     bounded_sample,
@@ -26,6 +26,7 @@ from spindlecast.llm.frames import (
 )
 from spindlecast.llm.noisy_or import chance, fit_noisy_or, hazards
 from spindlecast.llm.words import ALPHANUMERIC, FIRST_BYTES, split_words
+from spindlecast.numerics.arrays import scramble
 from spindlecast.operators.joins import lookup
 from spindlecast.workspace import materialize
 
@@ -171,7 +172,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _select_cues(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The features that lean most clearly to toxic texts, ascending, and the evidence for each."""
     counts = examples.mapInArrow(_count_features, "feature long, texts long, toxic double")
-    counts = counts.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    counts = counts.groupBy("feature").agg(*(F.sum(n).alias(n) for n in ("texts", "toxic")))
     counts = materialize(counts.where("texts > 1"))
     usual = counts.agg(F.try_divide(F.sum("toxic"), F.sum("texts"))).first()[0]
     if usual in (None, 0, 1):

@@ -68,7 +68,10 @@ def judge_urls(
 
 
 def mine_url_rules(
-    labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.9, basket_size: int = 10
+    labelled: DataFrame,
+    min_support: float = 0.01,
+    min_confidence: float = 0.9,
+    basket_size: int = 10,
 ) -> DataFrame:
     """Association rules from ``(url, verdict)`` rows, each distinct row counting once.
 
@@ -114,7 +117,8 @@ def url_tokens(url: str) -> Column:
     """The distinct words of a URL, each marked with the part it stands in. Numbers count as one."""
 
     def words(part: str, text: Column) -> Column:
-        found = F.regexp_extract_all(F.regexp_replace(F.lower(text), r"\d+", "0"), F.lit(r"\p{L}+|0"), 0)
+        folded = F.regexp_replace(F.lower(text), r"\d+", "0")
+        found = F.regexp_extract_all(folded, F.lit(r"\p{L}+|0"), 0)
         return F.transform(found, lambda word: F.concat(F.lit(f"{part}:"), word))
 
     host = _host(url)

@@ -6,7 +6,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from spindlecast.llm.arrays import from_binary, offsets_of, owners, ranges, scramble
+from spindlecast.llm.arrays import from_binary, offsets_of, owners, ranges
+from spindlecast.numerics.arrays import scramble
 
 _SPACE = ord(" ")
 _ODD = 0x9E3779B97F4A7C15
@@ -22,7 +23,7 @@ FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """All words of a batch. Those of text ``i`` lie between ``offsets[i]`` and ``offsets[i + 1]``."""
+    """All words of a batch. Those of text ``i`` run from ``offsets[i]`` to ``offsets[i + 1]``."""
 
     hashes: np.ndarray
     offsets: np.ndarray

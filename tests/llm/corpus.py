@@ -50,7 +50,9 @@ def prose(rng: random.Random, count: int) -> str:
 
 def junk(rng: random.Random, count: int) -> str:
     """Deliberately spoilt text: shouted, strewn with symbols, a menu, or stuttering."""
-    spoil = rng.choice([lambda w: f"{w.upper()}!!", "{}#$%".format, "{} |".format, "{0} {0} {0}".format])
+    spoil = rng.choice(
+        [lambda w: f"{w.upper()}!!", "{}#$%".format, "{} |".format, "{0} {0} {0}".format]
+    )
     return " ".join(map(spoil, words(rng, count)))
 
 
@@ -73,7 +75,9 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A table with extra columns whose names clash with those that operators use."""
     table = spark.createDataFrame(list(rows), schema)
-    return table.withColumns({name: F.lit("extra") for name in CLASHING if name not in table.columns})
+    return table.withColumns(
+        {name: F.lit("extra") for name in CLASHING if name not in table.columns}
+    )
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -22,14 +22,20 @@ def test_quality_is_learned_from_few_labels_and_holds_on_the_rest(spark):
         (
             number,
             (prose if good else junk)(rng, rng.randint(20, 400)),
-            rng.choices(["journal", "forum", "link-farm", None], [5, 3, 0, 1] if good else [0, 3, 5, 1])[0],
+            rng.choices(
+                ["journal", "forum", "link-farm", None], [5, 3, 0, 1] if good else [0, 3, 5, 1]
+            )[0],
         )
         for number, good in truth.items()
     ]
     odd = [*enumerate(ODD_TEXTS, 1000), (1100, prose(rng, 20_000)), (None, rows[0][1]), rows[1]]
     docs = documents(spark, rows + odd)
-    known = [*list(truth.items())[:150], (1000, 1), (200, None), (201, 0), (201, 1), (5000, 0), (None, 1)]
-    classifier = cotrain_quality(docs, label_table(spark, known, "quality"), growth=40, most_labelled=100)
+    known = [
+        *list(truth.items())[:150], (1000, 1), (200, None), (201, 0), (201, 1), (5000, 0), (None, 1)
+    ]
+    classifier = cotrain_quality(
+        docs, label_table(spark, known, "quality"), growth=40, most_labelled=100
+    )
     assert classifier.pseudo_labels == (120, 120)
 
     scored = docs.select("doc_id", classifier.score()).collect()
@@ -65,7 +71,9 @@ def test_without_both_classes_no_text_is_rejected_for_its_quality(spark, known):
 def test_toxicity_is_learned_from_documents_and_traced_to_sentences(spark):
     rng = random.Random(11)
     truth = {number: int(rng.random() < 0.2) for number in range(900)}
-    texts = {n: (with_insults if bad else prose)(rng, rng.randint(30, 400)) for n, bad in truth.items()}
+    texts = {
+        n: (with_insults if bad else prose)(rng, rng.randint(30, 400)) for n, bad in truth.items()
+    }
     texts |= dict(enumerate(ODD_TEXTS, 1000))
     texts[1100] = prose(rng, 40_000)
     texts[1101] = f"{texts[1100]}. Né {INSULTS[0].upper()}! Calm words. You {INSULTS[1]}, you"
@@ -92,7 +100,9 @@ def test_without_both_classes_no_text_is_rejected_as_toxic(spark, known):
 
 
 def test_no_documents_give_no_scores(spark):
-    docs, labels = documents(spark, []), frame(spark, [(1, 1, 1)], "doc_id long, quality int, toxic int")
+    docs, labels = documents(spark, []), frame(
+        spark, [(1, 1, 1)], "doc_id long, quality int, toxic int"
+    )
     assert cotrain_quality(docs, labels).keep(docs).collect() == []
     assert train_toxicity(docs, labels).keep(docs).collect() == []
 

@@ -64,7 +64,9 @@ def test_edited_passages_are_found_and_heavily_edited_ones_are_not(spark):
         copy = list(passage)
         for at in (85, 42) if number < 40 else range(120, 0, -12):
             copy[at : at + 1] = rng.choice([[], ["changed"], ["added", copy[at]]])
-        rows += [(number, fenced(rng, " ".join(passage))), (100 + number, fenced(rng, " ".join(copy)))]
+        rows += [
+            (number, fenced(rng, " ".join(passage))), (100 + number, fenced(rng, " ".join(copy)))
+        ]
     spans = find_repeated_passages(documents(spark, rows)).collect()
     assert {(s.source_doc_id, s.doc_id) for s in spans} == {(n, 100 + n) for n in range(40)}
     assert all(0.8 <= span.similarity < 1 for span in spans)
@@ -79,7 +81,9 @@ def test_removal_keeps_the_first_occurrence_and_everything_else(spark):
     cleaned = remove_passages(docs, find_repeated_passages(docs))
     assert cleaned.schema.simpleString() == docs.schema.simpleString()
     expected = [rows[0], (2, "né  ü  ß"), *rows[3:]]
-    assert sorted(((r.doc_id, r.text) for r in cleaned.collect()), key=str) == sorted(expected, key=str)
+    assert sorted(
+        ((r.doc_id, r.text) for r in cleaned.collect()), key=str
+    ) == sorted(expected, key=str)
 
 
 def test_no_documents_give_no_passages(spark):

@@ -22,7 +22,9 @@ from spindlecast.llm.token_store import write_token_store
 from spindlecast.llm.tokenizing import DocumentTokenizer, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-BYTE_LEVEL, WORD_LEVEL, RANKS = "byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL = "byte_bpe_50k.json"
+WORD_LEVEL = "word_bpe_49k.json"
+RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 @cache
@@ -32,7 +34,9 @@ def library(name: str):
         tokenizer = Tokenizer.from_file(tokenizer_file(name))
         return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
     ranks = read_ranks(tokenizer_file(name))
-    encoding = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -90,7 +94,9 @@ def test_bpe_equals_tiktoken_and_decodes_to_the_text(spark, configure, shared_wo
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 60)
     rows, ranks = mixed_rows(), read_ranks(tokenizer_file(RANKS))
     rows += [rows[-1], (None, "no id", "web")]
-    found = decode_corpus(encode_corpus(documents(spark, rows), ranks, shared_words), ranks).collect()
+    found = decode_corpus(
+        encode_corpus(documents(spark, rows), ranks, shared_words), ranks
+    ).collect()
     assert [(row.doc_id, unpack(row.ids), row.decoded.decode()) for row in found] == [
         (doc_id, library(RANKS)(text), text or "") for doc_id, text, _ in rows
     ]

@@ -24,7 +24,9 @@ def top_by_brute_force(vectors: dict[int, list], asking: list[int], k: int) -> l
     ]
 
 
-@pytest.mark.parametrize(("width", "spread", "scale"), [(3, 0.01, 300), (24, 1.0, 9), (4, 0.1, 4e8)])
+@pytest.mark.parametrize(
+    ("width", "spread", "scale"), [(3, 0.01, 300), (24, 1.0, 9), (4, 0.1, 4e8)]
+)
 def test_top_products_equal_brute_force(spark, width, spread, scale):
     rng = np.random.default_rng(width)
     matrix = rng.normal(size=(600, width))
@@ -72,7 +74,9 @@ def test_cosine_groups_equal_those_of_all_pairs(spark, request, limits, block_ro
     matrix = (matrix * rng.choice([1, 1, 2**-20, 3], (700, 1))).astype(np.float32).astype(float)
     labels = rng.choice([0, 0, 0, 1], 700).tolist()
     units = matrix / np.linalg.norm(matrix, axis=1)[:, None]
-    links = [(a, b) for a, b in np.argwhere(units @ units.T >= 0.98) if a != b and labels[a] == labels[b]]
+    links = [
+        (a, b) for a, b in np.argwhere(units @ units.T >= 0.98) if a != b and labels[a] == labels[b]
+    ]
 
     rows = list(zip(range(700), matrix.tolist(), labels))
     rows += [(700 + n, vector, 0) for n, vector in enumerate([*UNUSABLE, [], [0.0]] * 2)]
@@ -100,5 +104,7 @@ def test_axes_come_strongest_first(spark):
 
 def test_later_dimensions_are_not_read_once_no_pair_can_link():
     rotated = np.hstack([np.eye(2, 16), np.full((2, 16), np.inf)])
-    rows, columns, _ = _accumulate(rotated, np.zeros((2, 17)), np.array([0]), np.array([1]), True, 0.9)
+    rows, columns, _ = _accumulate(
+        rotated, np.zeros((2, 17)), np.array([0]), np.array([1]), True, 0.9
+    )
     assert len(rows) == len(columns) == 0
