@@ -41,7 +41,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more out of all but their first document, and recount ``n_chars``.
+    """Cut passages of 50 words or more from all but their first document, and recount ``n_chars``.
 
     A document of which nothing is left goes. All other rows, and extra columns, pass through.
     """
