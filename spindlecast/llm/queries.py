@@ -4,6 +4,8 @@ The tables are ``documents``, ``labels``, ``embeddings`` and ``pages``. Vocabula
 from the folder that TOKENIZER_DIR names. Bulky outputs are reported by their checksums.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,19 @@ def nearest_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_inner_products(items.where("vec_id % 50 = 0"), items, k=5)
 
 
+NEAREST_BY_PRODUCT_SQL = """
+    WITH items AS (
+        SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+        FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+    scored AS (
+        SELECT q.vec_id AS query_id, i.vec_id, list_dot_product(q.vector, i.vector)::BIGINT AS score
+        FROM items q JOIN items i ON q.vec_id <> i.vec_id WHERE q.vec_id % 50 = 0)
+    SELECT query_id,
+           (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+           vec_id, score
+    FROM scored QUALIFY rank <= 5"""
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every span of 50 words or more that repeats, exactly or nearly, an earlier document."""
     return find_repeated_passages(read_table(spark, sf_dir, "documents"))
@@ -117,6 +132,31 @@ def jaccard_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard_components(read_table(spark, sf_dir, "documents"), width=3, threshold=0.9)
 
 
+JACCARD_GROUPS_SQL = rf"""
+    WITH RECURSIVE split AS (
+        SELECT doc_id, regexp_extract_all(
+            translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
+    shingles AS (
+        SELECT DISTINCT doc_id, unnest([
+            array_to_string(words[i:i + 2], ' ')
+            FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+        FROM split WHERE len(words) > 0),
+    sizes AS (
+        SELECT doc_id, count(shingle) AS n_shingles
+        FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+    sized AS (FROM shingles JOIN sizes USING (doc_id)),
+    links AS (
+        SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+        HAVING 100 * count(*) >= 90 * (a.n_shingles + b.n_shingles - count(*))),
+    reached AS (
+        SELECT doc_id, doc_id AS origin FROM documents
+        UNION SELECT other, origin FROM reached JOIN links USING (doc_id))
+    SELECT doc_id, n_shingles, min(origin) AS component_id
+    FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge every page's URL by the standard list, or else by rules mined from its verdicts."""
     listed = spark.createDataFrame(URL_LIST, "host string, path string, verdict string")
