@@ -85,6 +85,8 @@ def _experiment(args: argparse.Namespace) -> backtest.Experiment:
 def _backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     readings, experiment = _readings(spark, args), _experiment(args)
     if args.classifiers:
+        if experiment.by or experiment.standardized:
+            raise SystemExit("saved classifiers are replayed unscaled and for the whole fleet")
         classifiers, setting = spark.read.parquet(args.classifiers), experiment.setting
         days = backtest.export_replay(readings, classifiers, args.counts, args.features, setting)
     else:

@@ -107,15 +107,13 @@ def _near_pairs(cells: DataFrame, blocks: DataFrame, last: int) -> DataFrame:
     if last < _BRANCHING:
         pairs = pairs.join(blocks, "group")
     else:
-        coarse = _enclosing(cells, "cell"), _enclosing(
-            blocks, "block", F.max("reach").alias("reach")
-        )
+        farthest = F.max("reach").alias("reach")
+        coarse = _enclosing(cells, "cell"), _enclosing(blocks, "block", farthest)
         near = _near_pairs(*coarse, last // _BRANCHING).toDF("group", "cell_parent", "block_parent")
         offered = near.join(blocks.select("*", parents[1]), ["group", "block_parent"])
         pairs = pairs.join(offered, ["group", "cell_parent"])
-    gap, span = (
-        measure(F.col("cell_box"), F.col("box")) for measure in (squared_gap, squared_span)
-    )
+    boxes = F.col("cell_box"), F.col("box")
+    gap, span = squared_gap(*boxes), squared_span(*boxes)
     reach = F.coalesce("reach", F.min(span).over(Window.partitionBy("group", "cell")) * (1 + 1e-6))
     return pairs.withColumn("near", gap <= reach).where("near").select("group", "cell", "block")
 

@@ -1,6 +1,6 @@
 """Joins in which nulls match nulls and no key can overload a task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +26,18 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def heavy_keys(
+    rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame | None:
     """The keys with too many rows for one task, ready to broadcast; ``None`` if there are none.
 
     Sizes are estimated, which needs next to no shuffle. The estimate only picks the route that a
-    key's rows take, and both routes give the same, whole result.
+    key's rows take, and both routes give the same, whole result. If the keyed rows are costly to
+    ``derive`` from ``rows``, that is done for the sample only.
     """
     limit = ROWS_PER_KEY.get(rows.sparkSession)
     share = min(1.0, _PROBES_AT_LIMIT / limit)
-    probes = rows.select(*keys).sample(fraction=share, seed=0)
+    probes = derive(rows.sample(share, 0)) if derive else rows.select(*keys).sample(share, 0)
     heavy = probes.groupBy(*keys).count().where(F.col("count") > limit * share)
     if heavy.isEmpty():
         return None

@@ -30,6 +30,5 @@ def one_task_each(rows: DataFrame, *keys: str, tasks: int = 0) -> GroupedData:
 
     The caller must have bounded the size of the groups.
     """
-    return rows.repartition(
-        min(max(tasks, _one_wave(rows)), most_tasks(rows)), *keys
-    ).groupBy(*keys)
+    tasks = min(max(tasks, _one_wave(rows)), most_tasks(rows))
+    return rows.repartition(tasks, *keys).groupBy(*keys)

@@ -47,9 +47,7 @@ def rank_attributes(
     )
     classes = [F.sum(name).alias(name) for name in ("positives", "negatives")]
     fleet = by_model.groupBy("feature", "value").agg(*classes).withColumn("scope", F.lit("total"))
-    counts = by_model.withColumn("scope", F.lit("model")).unionByName(
-        fleet, allowMissingColumns=True
-    )
+    counts = fleet.unionByName(by_model, allowMissingColumns=True).fillna("model", "scope")
 
     keys = ["scope", "model", "feature"]
     most_values = by_model.groupBy("feature").count().agg(F.max("count")).first()[0] or 0
@@ -58,9 +56,8 @@ def rank_attributes(
     twice_won = F.expr("sum(CAST(positives AS DECIMAL(18)) * (2 * negatives_before + negatives))")
     pairs = F.sum("positives").cast("decimal(18)") * F.sum("negatives")
     ranked = counts.groupBy(*keys).agg(*classes, twice_won.alias("twice_won"), pairs.alias("pairs"))
-    telling = Window.partitionBy("scope", "model").orderBy(
-        F.expr("-abs(twice_won - pairs)"), "feature"
-    )
+    merit = F.abs(F.col("twice_won") - F.col("pairs"))
+    telling = Window.partitionBy("scope", "model").orderBy(merit.desc(), "feature")
     return ranked.where("pairs > 0").select(
         *keys,
         "positives",

@@ -37,9 +37,8 @@ def promote_classifiers(
     columns, last = feature_columns(features), latest_day(readings)
     table = dated_feature_table(readings, columns).where("model IS NOT NULL")
     day, trial_start = F.col("reading_date"), shifted(last, 1 - horizon - trial_days)
-    fitted = fit_svm(
-        training_examples(table.where(day < trial_start), columns, selection), ["model"]
-    )
+    examples = training_examples(table.where(day < trial_start), columns, selection)
+    fitted = fit_svm(examples, ["model"])
     new = fitted.where("failed_samples > 0 AND healthy_samples > 0").select(*_LAYOUT)
     old = materialize(stored.select(*_LAYOUT), bulky=True)
 

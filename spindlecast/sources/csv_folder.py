@@ -33,10 +33,8 @@ class CsvLoad:
 
     def absent(self, names: Sequence[str]) -> list[str]:
         """Those of the header ``names`` that no file has."""
-        present = self.headers.select(
-            F.explode("names").alias("name")
-        ).where(F.col("name").isin(*names))
-        found = {row.name for row in present.distinct().collect()}
+        present = self.headers.select(F.explode("names").alias("name")).distinct()
+        found = {row.name for row in present.where(F.col("name").isin(*names)).collect()}
         return [name for name in names if name not in found]
 
     def count_rejected(self) -> dict[str, int]:
@@ -80,9 +78,8 @@ def split_off_headers(lines: DataFrame) -> CsvLines:
     headers = _headers(lines)
     joined = headers.join(lines.drop("split_start"), "inner")
     like_header = F.col("line_text") == F.col("header_text")
-    return CsvLines(
-        headers.rows, joined.where(~like_header).union(_repeats(joined.where(like_header)))
-    )
+    data = joined.where(~like_header).union(_repeats(joined.where(like_header)))
+    return CsvLines(headers.rows, data)
 
 
 def _percent_decode(text: Column) -> Column:

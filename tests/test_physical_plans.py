@@ -54,11 +54,12 @@ def test_windows_are_spread_after_the_last_shuffle(plan_of):
     assert shuffles(plan[: plan.index("Generate explode")]) == 0
 
 
-def test_one_days_examples_scan_only_the_dates_around_it(plan_of):
-    pushed = re.search(
-        r"PushedFilters: \[(.*?)\], ReadSchema", plan_of(timeline.trailing_week_examples)
-    )
-    assert "GreaterThanOrEqual(reading_date,2024-02-24)" in pushed[1]
+def test_one_days_examples_shuffle_only_the_dates_around_it_and_the_silent_drives(plan_of):
+    plan = plan_of(timeline.trailing_week_examples)
+    recent, older = re.finditer(r"drive_readings.*PushedFilters: \[(.*?)\], ReadSchema", plan)
+    assert "GreaterThanOrEqual(reading_date,2024-02-24)" in recent[1]
+    above_older = plan[recent.end() : older.start()]
+    assert re.search("BroadcastHashJoin .* Inner", above_older) and shuffles(above_older) == 0
 
 
 def test_the_backtest_needs_no_nested_loop(plan_of):
