@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 
 from spindlecast.llm.arrays import find, from_binary, offsets_of, owners, ranges
 from spindlecast.llm.components import connected_components, forest, unite
-from spindlecast.llm.frames import texts_of, with_key_summary, without_documents, workbench
+from spindlecast.llm.frames import texts_of, with_key_summary, workbench
 from spindlecast.llm.tiles import SPARSE_BLOCKS, link_in_tiles
 from spindlecast.llm.words import shingles, split_words
 from spindlecast.numerics.arrays import scramble
-from spindlecast.operators.joins import lookup
+from spindlecast.operators.joins import LookupTable, lookup
 from spindlecast.workspace import materialize
 
 _BITS_PER_SHINGLE = 4
@@ -97,9 +97,20 @@ def jaccard_components(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep, with all its columns, only the first document of each :func:`jaccard_components`."""
+    """Keep, with all its columns, only the first document of each :func:`jaccard_components`.
+
+    Of rows that agree in id and text, one stays. Rows without an id all stay.
+    """
     components = jaccard_components(docs, width, threshold)
-    return without_documents(docs, components.where("doc_id <> component_id"))
+    later = components.where("doc_id <> component_id").select("doc_id")
+    rows = lookup(docs.select("doc_id", F.struct("*").alias("row")), later, ["doc_id"], "left_anti")
+    repeated = docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1")
+    if not repeated.isEmpty():
+        repeated = LookupTable(repeated, ["doc_id"])
+        once = repeated.join(rows, "left_semi").groupBy("doc_id", "row.text")
+        once = once.agg(F.first("row").alias("row")).drop("text")
+        rows = repeated.join(rows, "left_anti").unionByName(once)
+    return rows.select("row.*")
 
 
 @dataclass(frozen=True)

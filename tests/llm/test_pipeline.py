@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -44,9 +45,8 @@ def test_each_stage_removes_its_kind_of_flaw_and_nothing_else(spark, tmp_path):
         before, docs = docs, materialize(stage(spark, docs, str(tmp_path)))
         left -= dropped[name]
         assert docs.dtypes == before.dtypes
-        assert sorted(
-            (row.doc_id for row in docs.collect()), key=str
-        ) == sorted([*left, 5], key=str)
+        twice = [5] if 500 in left else []
+        assert Counter(row.doc_id for row in docs.collect()) == Counter([*left, *twice])
     texts[502] = f"{own}\n"
     assert all(r.text == texts[r.doc_id] and r.n_chars == len(r.text) for r in docs.collect())
     assert {piece.doc_id for piece in pack(spark, docs, str(tmp_path)).collect()} == left
