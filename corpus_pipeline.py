@@ -35,7 +35,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles, keep the one with the smallest id.
 
-    Rows without words or without an id stay, and extra columns pass through.
+    A repeated row stays once, rows without words or id stay, and extra columns pass through.
     """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
