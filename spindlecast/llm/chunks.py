@@ -2,8 +2,9 @@
 
 Tokenizers that split text into letters, digits, symbols and white space never join across
 
-- the place before a space that is followed by anything but white space, or
-- the place between an ASCII letter and a full stop, comma or line break.
+- the place before a space that is followed by anything but white space,
+- the place between a Latin letter and a full stop, comma or line break, or
+- the place after a lone line break that follows a full stop or comma.
 
 Texts are cut there, and the ids of the chunks, one after the other, are those of the whole.
 """
@@ -13,19 +14,24 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from spindlecast.llm.arrays import from_binary, join_rows, to_binary
 
+# The letters of ASCII and Latin-1. In UTF-8, the latter all begin with the byte C3.
+_ACCENTED = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+LETTERS = ascii_letters + _ACCENTED
+
 # The first UTF-8 bytes of the white space beyond ASCII.
 _MAY_BEGIN_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 
-_SPACE, _VISIBLE, _LETTER, _STOP = (
+_VISIBLE, _LETTER, _ACCENTED_END, _MARK = (
     bytes(byte in members for byte in range(256))
     for members in (
-        b" ",
         set(range(ord("!"), 256)).difference(_MAY_BEGIN_SPACE),
         ascii_letters.encode(),
-        b".,\n",
+        _ACCENTED.encode()[1::2],
+        b".,",
     )
 )
 
@@ -33,14 +39,17 @@ _SPACE, _VISIBLE, _LETTER, _STOP = (
 def split_chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     """All chunks of a batch of texts, and each text's offset among them."""
     data, bounds = from_binary(texts)
-    raw = data.tobytes()
-    space, visible, letter, stop = (
-        np.frombuffer(raw.translate(kind), bool) for kind in (_SPACE, _VISIBLE, _LETTER, _STOP)
+    raw, line_break = data.tobytes(), data == ord("\n")
+    visible, letter, accented_end, mark = (
+        np.frombuffer(raw.translate(kind), bool)
+        for kind in (_VISIBLE, _LETTER, _ACCENTED_END, _MARK)
     )
+    letter = letter | (accented_end & np.roll(data == 0xC3, 1))
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = space[:-1] & visible[1:]
+    cuts[:-2] = (data[:-1] == ord(" ")) & visible[1:]
     cuts[bounds - 1] = False  # What follows a text's last byte belongs to another text.
-    cuts[1:-1] |= letter[:-1] & stop[1:]
+    cuts[1:-1] |= letter[:-1] & (mark | line_break)[1:]
+    cuts[2:-1] |= mark[:-2] & line_break[1:-1] & visible[2:]
     cuts[bounds] = True
     cuts = np.flatnonzero(cuts)
     return to_binary(data, cuts), np.searchsorted(cuts, bounds)
@@ -63,8 +72,13 @@ class ChunkMemory:
         while len(self._chunks) > 1 and self._chunks.nbytes + self._ids.nbytes > self._most_bytes:
             self._chunks, self._ids = (x[: len(x) // 2] for x in (self._chunks, self._ids))
         chunks, offsets = split_chunks(texts)
-        known = len(self._chunks)
-        numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, encode_new(numbered.dictionary[known:])])
-        self._chunks, self._ids = numbered.dictionary, ids
-        return join_rows(ids.take(numbered.indices[known:]), offsets)
+        chunks = chunks.dictionary_encode()
+        # The batch has far fewer distinct chunks than the memory, so it is the side that is hashed.
+        in_batch = pc.index_in(self._chunks, chunks.dictionary)
+        places = np.full(len(chunks.dictionary), -1)
+        places[in_batch.drop_null()] = np.flatnonzero(in_batch.is_valid())
+        new = chunks.dictionary.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, encode_new(new)])
+        self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), ids
+        return join_rows(ids.take(places).take(chunks.indices), offsets)

@@ -42,7 +42,7 @@ _SKIPPABLE_MAGIC = 0x184D2A50
 # Only documents up to this many bytes gain from a dictionary, so it is trained on those.
 _SHORT_DOCUMENT = 4096
 
-_TEXT_BYTES_PER_TASK = 128 * 2**20
+_TEXT_BYTES_PER_TASK = 32 * 2**20
 
 # A shard's number is that of its task, followed by this many bits that count within the task.
 _SHARD_BITS = 32

@@ -1,7 +1,9 @@
 """Running a tokenizer file of the ``tokenizers`` library inside Spark tasks."""
 
 import os
+import re
 from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,13 +13,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from spindlecast.llm.arrays import offsets_of, to_binary
-from spindlecast.llm.chunks import ChunkMemory
+from spindlecast.llm.chunks import LETTERS, ChunkMemory
 from spindlecast.workspace import broadcast_value
 
-# Has every kind of cut, next to everything that tokenizers commonly join across one.
-_PROBE = "It's a  b.c,d\n\ne.\n f ,g \t é 12 of the U.S.'s  x\n  y ...z  "
+_PLAIN_WORD = re.compile(f" ?[{LETTERS}]+")
 
-_TEXTS_PER_CALL = 2_000
+# Has every letter and every kind of cut, next to all that tokenizers commonly join across one.
+_PROBE = f"It's a  b.c,d\n\ne.\n f ,g \t é. 12 of the U.S.'s  x\n  y ...z.\nmixedCase {LETTERS}  "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,60 +31,76 @@ class DocumentTokenizer:
     """Turns whole texts into ids, adding no special token but ``end_id`` after each text.
 
     Ids are packed as ``dtype``: the narrowest of the little-endian unsigned 16- and 32-bit types.
-    The file is read once, where the job is submitted. If the tokenizer treats chunks alone as it
-    does in context, each worker encodes a distinct chunk only once; otherwise it gets whole texts.
+    The file is read once, where the job is submitted.
+
+    Encoding ``by_chunks`` is about ten times as fast as encoding whole texts, and is right for
+    tokenizers that split text into runs of letters, digits, symbols and white space. By default it
+    is used if both ways agree on a probe text.
     """
 
-    def __init__(self, path: str, end_id: int):
+    def __init__(self, path: str, end_id: int, by_chunks: bool | None = None):
         self._definition = Path(path).read_text(encoding="utf-8")
-        tokenizer = _load(self._definition)
-        self.end_id = end_id
-        self.dtype = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
-        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        probe = pa.array([" a ".join([_PROBE, *added, _PROBE])], pa.binary())
-        in_chunks = ChunkMemory().encode(probe, lambda new: _encode(tokenizer, self.dtype, new))
-        self.by_chunks = in_chunks == _encode(tokenizer, self.dtype, probe)
+        encoder = _Encoder(self._definition, end_id)
+        self.end_id, self.dtype = end_id, encoder.dtype
+        self.by_chunks = encoder.passes_probe() if by_chunks is None else by_chunks
 
     def for_tasks(self, spark: SparkSession) -> Callable[[pa.Array], pa.BinaryArray]:
         """A function from a batch of texts to their packed ids."""
         shared = broadcast_value(spark, {"definition": self._definition})
-        dtype, by_chunks = self.dtype, self.by_chunks
-        end = np.array(self.end_id, dtype).tobytes()
+        end_id, by_chunks = self.end_id, self.by_chunks
 
         def encode(texts: pa.Array) -> pa.BinaryArray:
             # A worker keeps a broadcast's value from task to task, and with it what is added here.
             worker = shared.value
-            if "tokenizer" not in worker:
-                worker.update(tokenizer=_load(worker["definition"]), memory=ChunkMemory())
-            tokenizer, texts = worker["tokenizer"], texts.cast(pa.binary())
-            if by_chunks:
-                ids = worker["memory"].encode(texts, lambda new: _encode(tokenizer, dtype, new))
-            else:
-                ids = _encode(tokenizer, dtype, texts, per_call=1)
-            return pc.binary_join_element_wise(ids, end, b"")
+            if "encoder" not in worker:
+                worker["encoder"] = _Encoder(worker["definition"], end_id)
+            return worker["encoder"].encode(texts, by_chunks)
 
         return encode
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode(
-    tokenizer: Tokenizer, dtype: str, texts: pa.Array, per_call: int = _TEXTS_PER_CALL
-) -> pa.BinaryArray:
-    """Encode each text on its own. Passed as the words of one input, they share a call's cost."""
-    ids, lengths = [], []
-    for start in range(0, len(texts), per_call):
-        some = [
-            text.decode(errors="replace") for text in texts[start : start + per_call].to_pylist()
-        ]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, dtype))
-        lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-    if not ids:
-        return pa.array([], pa.binary())
-    return to_binary(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
+class _Encoder:
+    """A loaded tokenizer, and the chunks that it has met."""
+
+    def __init__(self, definition: str, end_id: int):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.dtype = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "<u4"
+        self._end = np.array(end_id, self.dtype).tobytes()
+        self._memory, self._model = ChunkMemory(), self._tokenizer.model
+        self._spelling = {ord(letter): self._as_model_sees(letter) for letter in LETTERS}
+        self._spelling[ord(" ")] = self._as_model_sees(" a").removesuffix("a")
+
+    def passes_probe(self) -> bool:
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([" a ".join([_PROBE, *added, _PROBE])])
+        return self.encode(probe, by_chunks=True) == self.encode(probe, by_chunks=False)
+
+    def encode(self, texts: pa.Array, by_chunks: bool) -> pa.BinaryArray:
+        if by_chunks:
+            ids = self._memory.encode(texts, lambda new: self._packed(self._chunk_ids, new))
+        else:
+            ids = self._packed(self._text_ids, texts.cast(pa.binary()))
+        return pc.binary_join_element_wise(ids, self._end, b"")
+
+    def _packed(self, ids_of: Callable[[str], list[int]], texts: pa.Array) -> pa.BinaryArray:
+        rows = [ids_of(text.decode(errors="replace")) for text in texts.to_pylist()]
+        ids = np.fromiter(chain.from_iterable(rows), self.dtype)
+        return to_binary(ids, offsets_of([len(row) for row in rows]))
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _chunk_ids(self, chunk: str) -> list[int]:
+        """A plain word needs no splitting, which is most of the cost, so it goes to the model."""
+        if not _PLAIN_WORD.fullmatch(chunk):
+            return self._text_ids(chunk)
+        return [token.id for token in self._model.tokenize(chunk.translate(self._spelling))]
+
+    def _as_model_sees(self, text: str) -> str:
+        if normalizer := self._tokenizer.normalizer:
+            text = normalizer.normalize_str(text)
+        if splitter := self._tokenizer.pre_tokenizer:
+            text = "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+        return text

@@ -19,7 +19,7 @@ from spindlecast.llm.merge_replay import merge_table, replay_merges
 from spindlecast.llm.mixture import Mixture
 from spindlecast.llm.packing import assemble_sequences, pack_mixture
 from spindlecast.llm.token_store import write_token_store
-from spindlecast.llm.tokenizing import DocumentTokenizer, tokenizer_file
+from spindlecast.llm.tokenizing import DocumentTokenizer, _Encoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 BYTE_LEVEL = "byte_bpe_50k.json"
@@ -40,6 +40,11 @@ def library(name: str):
     return lambda text: encoding.encode_ordinary(text or "")
 
 
+@cache
+def chunk_encoder(name: str) -> _Encoder:
+    return _Encoder(Path(tokenizer_file(name)).read_text(), end_id=0)
+
+
 def unpack(ids: bytes) -> list[int]:
     return np.frombuffer(ids, "<u4").tolist()
 
@@ -52,12 +57,17 @@ def mixed_rows() -> list[tuple]:
     return list(zip(rng.sample(range(-500, 2**40, 2**28), len(texts)), texts, sources))
 
 
-@settings(deadline=None, max_examples=300)
-@given(st.text("as't  \n\t.,!1é\u0301\u00a0\u2003\x1cΣ語", max_size=30))
+@settings(deadline=None, max_examples=1000)
+@given(st.text("aBs't  \n\t.,!1éÉß×\u0301\u00a0\u2003\x1cΣ語", max_size=30))
 def test_chunks_are_tokenized_alone_as_in_context(text):
     chunks = [chunk.decode() for chunk in split_chunks(pa.array([text]))[0].to_pylist()]
     for encode in map(library, (BYTE_LEVEL, WORD_LEVEL, RANKS)):
         assert sum(map(encode, chunks), []) == encode(text)
+    for name in (BYTE_LEVEL, WORD_LEVEL):
+        first, second = chunk_encoder(name).encode(
+            pa.array([text, text]), by_chunks=True
+        ).to_pylist()
+        assert first == second == np.array([*library(name)(text), 0], "<u2").tobytes()
 
 
 def test_a_full_memory_forgets_without_changing_results():
