@@ -106,7 +106,7 @@ def _movable() -> tuple[Column, Column]:
     return F.col("coef") < high - room, F.col("coef") > low + room
 
 
-def _survey(state: DataFrame, *more: Column) -> dict[int, Row]:
+def _measure(state: DataFrame, *more: Column) -> dict[int, Row]:
     """Each group's ``gap``, by which its worst pair misses the optimum, and ``more``."""
     can_rise, can_fall = _movable()
     residual = F.col("residual")
@@ -130,7 +130,7 @@ def _solve(state: DataFrame, searches: dict[int, _Search], capacity: int) -> Dat
     spark, passes = state.sparkSession, count(1)
     paths = cycle([scratch_path(spark), scratch_path(spark)])
     while True:
-        groups = _survey(state)
+        groups = _measure(state)
         intercept = _per_group({number: group.intercept for number, group in groups.items()})
         searches = {n: search for n, search in searches.items() if groups[n].gap >= TOLERANCE}
         if not searches:
@@ -182,7 +182,7 @@ def _improve(
         offers = materialize(offers.withColumn("cell", cell), offers_path)
 
         totals = F.array(*(F.sum(F.col("moves")[trial]) for trial in range(len(_TRIALS))))
-        groups = _survey(offers, totals.alias("totals"))
+        groups = _measure(offers, totals.alias("totals"))
         for number, search in searches.items():
             search.gap = groups[number].gap
         log.info(
