@@ -1,20 +1,20 @@
 """A quality classifier by co-training (Blum and Mitchell, 1998).
 
 One classifier reads a document's content and another its metadata. In each round both score all
-unlabelled documents, and each hands those it is surest of to the other as pseudo-labels. In the end
-each view is calibrated on labels it was not fitted to, and the two are weighed against each other
-on the same footing. A view that knows little therefore has little say.
+unlabelled documents, and each hands some that it is sure of to the other as pseudo-labels. In the
+end each view is calibrated on labels it was not fitted to, and the two are weighed against each
+other on the same footing. A view that knows little therefore has little say.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spindlecast.functions.draws import SEED, uniform
 from spindlecast.llm.arrays import from_binary, to_binary
 from spindlecast.llm.frames import (
     binary_labels,
@@ -44,7 +44,7 @@ class QualityClassifier:
     content: np.ndarray | None = None
     about: np.ndarray | None = None
     blend: np.ndarray | None = None
-    pseudo_labels: tuple[int, int] = (0, 0)  # how many each view received in the last round
+    pseudo_labels: tuple[int, int] = (0, 0)  # how many each view received
 
     def score(self) -> Column:
         """The chance that a document is good, from its ``text`` and its metadata columns.
@@ -83,8 +83,8 @@ def cotrain_quality(
 
     ``metadata`` names descriptive columns, such as a source or a URL. The fit uses at most
     ``most_labelled`` labelled rows, drawn by hash. In every round a view passes on ``growth`` more
-    documents, in the proportion of the classes, and only with at least ``confidence``. Ties go to
-    the smaller id.
+    documents, in the proportion of the classes. They are drawn by hash from all of which it is sure
+    with at least ``confidence``, so ties between scores do not matter.
 
     Texts of any length count whole, and those without words teach nothing. Null, contradictory and
     unmatched labels are ignored. Repeated rows all count. Other columns are ignored, and empty
@@ -100,17 +100,14 @@ def cotrain_quality(
         if good_share in (None, 0, 1):
             return QualityClassifier(tuple(metadata))
 
+        quotas = [round(growth * share) for share in (1 - good_share, good_share)]
         model = _fit(labelled, final=not rounds)
         for done in range(1, rounds + 1):
-            quotas = [round(done * growth * share) for share in (1 - good_share, good_share)]
-            surest = views.where("label IS NULL").mapInArrow(
-                partial(_surest, model, confidence, quotas),
-                f"{_PACKED}, label double, teacher string, odds double",
-            )
-            by_odds = [F.desc("odds"), "doc_id"]
-            taught = first_rows(surest, ["teacher", "label"], by_odds, max(quotas))
-            taught = taught.where(F.col("rank") <= F.lit(quotas)[F.col("label").cast("int")])
-            model = _fit(labelled.unionByName(taught.drop("odds", "rank")), final=done == rounds)
+            taken = F.broadcast(labelled.where("teacher <> ''").select("doc_id"))
+            unlabelled = views.where("label IS NULL").join(taken, "doc_id", "left_anti")
+            taught = _pseudo_labels(unlabelled, model, confidence, quotas)
+            labelled = materialize(labelled.unionByName(taught))
+            model = _fit(labelled, final=done == rounds)
     counts = tuple(map(int, model.pop("pseudo_labels")))
     return QualityClassifier(tuple(metadata), **model, pseudo_labels=counts)
 
@@ -138,23 +135,34 @@ def _unpacked(view: pa.Array) -> np.ndarray:
     return from_binary(view, "<f2")[0].reshape(len(view), -1).astype(np.float32)
 
 
-def _surest(
-    model: dict, confidence: float, quotas: Sequence[int], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For each view and class, the rows of a batch that might be among its surest."""
-    for batch in batches:
-        batch = batch.drop_columns("label").sort_by("doc_id")
-        for view in _VIEWS:
-            margins = margins_of(_unpacked(batch[view]).astype(np.float64), model[view]).round(9)
-            for label, odds in enumerate([-margins, margins]):
-                best = np.argsort(-odds, kind="stable")[: quotas[label]]
-                best = best[sigmoid(odds[best]) >= confidence]
-                yield (
-                    batch.take(best)
-                    .append_column("label", pa.repeat(float(label), len(best)))
-                    .append_column("teacher", pa.repeat(view, len(best)))
-                    .append_column("odds", pa.array(odds[best]))
-                )
+def _chance(view: str, weights: np.ndarray) -> Column:
+    @F.arrow_udf("double")
+    def chance(packed: pa.Array) -> pa.Array:
+        return pa.array(sigmoid(margins_of(_unpacked(packed).astype(np.float64), weights)))
+
+    return chance(view)
+
+
+def _pseudo_labels(
+    unlabelled: DataFrame, model: dict, confidence: float, quotas: Sequence[int]
+) -> DataFrame:
+    """For each view as ``teacher``, and each ``label``, its quota of rows that the view is sure of.
+
+    The sure rows are counted first, so that hardly more than the quota are ever shuffled.
+    """
+    chances = [part for view in _VIEWS for part in (F.lit(view), _chance(view, model[view]))]
+    sure = (
+        unlabelled.withColumn("chances", F.create_map(*chances))
+        .select("*", F.explode("chances").alias("teacher", "chance"))
+        .where(F.greatest("chance", 1 - F.col("chance")) >= confidence)
+        .withColumn("label", F.round("chance"))
+    )
+    keys, quota = ["teacher", "label"], F.lit(quotas)[F.col("label").cast("int")]
+    draw = uniform("pseudo-label", SEED, ["doc_id"])
+    drawn = lookup(sure, sure.groupBy(*keys).count(), keys)
+    drawn = drawn.where(draw * F.col("count") < 1.1 * (quota + 100))
+    ranked = first_rows(drawn, keys, [draw], max(quotas))
+    return ranked.where(F.col("rank") <= quota).select("doc_id", *_VIEWS, *keys)
 
 
 def _fit(examples: DataFrame, final: bool) -> dict[str, np.ndarray]:
