@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spindlecast.operators.joins import heavy_keys, join_on, lookup
+from spindlecast.operators.joins import heavy_keys, join_on
 from spindlecast.workspace import materialize, scratch_path, scratch_scope
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -41,12 +41,6 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return known.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """All columns of the rows whose ``doc_id`` is not among the ``unwanted``."""
-    packed = docs.select("doc_id", F.struct("*").alias("row"))
-    return lookup(packed, unwanted.select("doc_id"), ["doc_id"], "left_anti").select("row.*")
-
-
 @contextmanager
 def workbench(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """A block that frees each shuffle as its job ends, and its tables as it ends itself.
