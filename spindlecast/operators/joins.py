@@ -1,6 +1,6 @@
 """Joins in which nulls match nulls and no key can overload a task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,12 @@ _MOST_HEAVY_KEYS = 10_000
 # How often a key right at the limit is expected to show up when key sizes are estimated.
 _PROBES_AT_LIMIT = 100
 
+# Rows that are derived from the same row are probed together, so that a larger share is needed.
+_LEAST_DERIVED_SHARE = 1 / 32
+
+# A step that makes any number of rows from each row, whatever the other rows are.
+Derivation = Callable[[DataFrame], DataFrame]
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -26,20 +32,28 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def heavy_keys(
+    rows: DataFrame, keys: Sequence[str], derive: Derivation | None = None
+) -> DataFrame | None:
     """The keys with too many rows for one task, ready to broadcast; ``None`` if there are none.
 
-    Sizes are estimated, which needs next to no shuffle. The estimate only picks the route that a
-    key's rows take, and both routes give the same, whole result.
+    Sizes are estimated in one pass, which needs next to no shuffle. The estimate only picks the
+    route that a key's rows take, and both routes give the same, whole result.
+
+    With ``derive``, the keys are those of ``derive(rows)``, and only the probes pay for that step.
     """
-    limit = ROWS_PER_KEY.get(rows.sparkSession)
+    spark = rows.sparkSession
+    limit = ROWS_PER_KEY.get(spark)
     share = min(1.0, _PROBES_AT_LIMIT / limit)
-    probes = rows.select(*keys).sample(fraction=share, seed=0)
+    if derive:
+        share = max(share, _LEAST_DERIVED_SHARE)
+        probes = derive(rows.sample(fraction=share, seed=0))
+    else:
+        probes = rows.select(*keys).sample(fraction=share, seed=0)
     heavy = probes.groupBy(*keys).count().where(F.col("count") > limit * share)
-    if heavy.isEmpty():
-        return None
     heaviest = heavy.orderBy(F.desc("count")).limit(_MOST_HEAVY_KEYS).select(*keys)
-    return F.broadcast(materialize(heaviest))
+    found = heaviest.toArrow()
+    return F.broadcast(spark.createDataFrame(found, heaviest.schema)) if len(found) else None
 
 
 class LookupTable:
