@@ -14,6 +14,9 @@ BIAS = -6.0
 
 _STEPS = 400
 
+# How much the prices of the cues count against the likelihood of the labels.
+_PENALTY = 0.3
+
 
 def hazards(cue_weights: np.ndarray) -> np.ndarray:
     """Minus the log of each sentence's chance to be innocent. A document's hazards add up."""
@@ -34,9 +37,10 @@ def fit_noisy_or(
     """Non-negative cue weights, and the leak's hazard, that make the ``labels`` likely.
 
     Cue ``cues[i]`` occurs in sentence ``sentences[i]``, and sentence ``j`` in ``document_of[j]``.
-    Each unit of weight costs its cue's price, so of the cues that could explain a document only the
-    best remain. Prices rise from nothing at first, which lets every cue try. The steps are those of
-    Adam, and shrink to nothing.
+    A weight ``w`` costs its cue's price times ``w + w ** 2 / 2``, an elastic net. The first term
+    drops the cues that explain little. The second keeps a rare word, seen in a few toxic documents
+    by chance, from condemning a sentence alone. Prices rise from nothing at first, which lets every
+    cue try. The steps are those of Adam, and shrink to nothing.
     """
     weights, leak = np.zeros(len(prices)), 0.05
     momentum, energy = np.zeros(len(prices)), np.zeros(len(prices))
@@ -45,8 +49,8 @@ def fit_noisy_or(
         hazard = leak + np.bincount(document_of, hazards(sums), len(labels))
         blame = labels / chance(hazard)
         slopes = (1 - blame)[document_of] * sigmoid(BIAS + sums)
-        gradient = np.bincount(cues, slopes[sentences], len(prices))
-        gradient += prices * min(1, 4 * step / _STEPS)
+        penalty = _PENALTY * prices * (1 + weights) * min(1, 4 * step / _STEPS)
+        gradient = penalty + np.bincount(cues, slopes[sentences], len(prices))
         momentum += 0.2 * (gradient - momentum)
         energy += 0.05 * (gradient**2 - energy)
         pace = 0.5 * (1 - step / _STEPS)

@@ -25,7 +25,7 @@ from spindlecast.llm.frames import (
     workbench,
 )
 from spindlecast.llm.noisy_or import chance, fit_noisy_or, hazards
-from spindlecast.llm.words import ALPHANUMERIC, FIRST_BYTES, split_words
+from spindlecast.llm.words import ALPHANUMERIC, FIRST_BYTES, Words, split_words
 from spindlecast.numerics.arrays import scramble
 from spindlecast.operators.joins import lookup
 from spindlecast.workspace import materialize
@@ -36,6 +36,8 @@ _STEMS = (4, 5, 6, 7)
 # The log-likelihood ratio by which a cue must lean to the toxic documents.
 _LEAST_EVIDENCE = 4.0
 
+_WORD = ("word", "head", "length")
+_COUNTS = "texts long, toxic double"
 _ASSESSMENT = "score double, sentences array<struct<start: long, stop: long, score: double>>"
 
 
@@ -129,54 +131,81 @@ def split_sentences(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     return to_binary(data, ends), np.searchsorted(ends, bounds)
 
 
-def _features(sentences: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The sentence and the hash of each lower-cased word, and then of each stem."""
-    words = split_words(pc.utf8_lower(sentences.view(pa.string())), ALPHANUMERIC)
-    sentence, lengths = owners(words.offsets), words.stops - words.starts
-    yield sentence, words.hashes.view(np.int64)
+def _words(texts: pa.Array) -> Words:
+    return split_words(pc.utf8_lower(texts.cast(pa.binary()).view(pa.string())), ALPHANUMERIC)
+
+
+def _features(
+    hashes: np.ndarray, heads: np.ndarray, lengths: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The place and the hash of each word, and then of each stem of a word."""
+    yield np.arange(len(hashes)), hashes.view(np.int64)
     for length in _STEMS:
         long_enough = np.flatnonzero(lengths >= length)
-        stems = scramble(words.heads[long_enough] & FIRST_BYTES[length])
-        yield sentence[long_enough], stems.view(np.int64)
+        stems = scramble(heads[long_enough].view(np.uint64) & FIRST_BYTES[length])
+        yield long_enough, stems.view(np.int64)
 
 
 def _occurrences(sentences: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which sentences hold which cues, each pair once, in order."""
+    """Which sentences hold which cues, in order.
+
+    A cue counts once for each different word that has it, so two insults of one stem weigh more
+    than one, and a word that is merely repeated does not.
+    """
     possible = np.zeros(2**18, bool)
     possible[cues % len(possible)] = True
-    pairs = []
-    for sentence, hashes in _features(sentences):
+    words, found = _words(sentences), []
+    sentence, spelling = owners(words.offsets), words.hashes.view(np.int64)
+    for places, hashes in _features(words.hashes, words.heads, words.stops - words.starts):
         likely = np.flatnonzero(possible[hashes & (len(possible) - 1)])
-        cue = find(cues, hashes[likely])
-        pairs.append((sentence[likely] << 32 | cue)[cue >= 0])
-    return np.divmod(np.unique(np.concatenate(pairs)), 2**32)
+        word, cue = places[likely], find(cues, hashes[likely])
+        found.append(np.column_stack([sentence[word], cue, spelling[word]])[cue >= 0])
+    sentence, cue, _ = np.unique(np.concatenate(found), axis=0).T
+    return sentence, cue
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each feature, the texts of a batch that have it, and how many of those are toxic."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each word, the texts of a batch that have it, and how many of those are toxic."""
     for batch in batches:
-        labels = batch["label"].to_numpy()
-        for text, hashes in _features(batch["text"].cast(pa.binary())):
-            numbered = pa.array(hashes).dictionary_encode()
-            pairs = np.sort(text << 32 | numbered.indices.to_numpy())
-            text, feature = np.divmod(pairs[rank_in_run(pairs) == 0], 2**32)
-            yield pa.record_batch(
-                {
-                    "feature": numbered.dictionary,
-                    "texts": np.bincount(feature),
-                    "toxic": np.bincount(feature, labels[text]).astype(np.float64),
-                }
-            )
+        words = _words(batch["text"])
+        numbered = pa.array(words.hashes.view(np.int64)).dictionary_encode()
+        numbers = numbered.indices.to_numpy()
+        pairs = np.sort(owners(words.offsets) << 32 | numbers)
+        text, word = np.divmod(pairs[rank_in_run(pairs) == 0], 2**32)
+        place = np.zeros(len(numbered.dictionary), np.int64)
+        place[numbers] = np.arange(len(numbers))
+        yield pa.record_batch(
+            {
+                "word": numbered.dictionary,
+                "head": words.heads[place].view(np.int64),
+                "length": words.stops[place] - words.starts[place],
+                "texts": np.bincount(word),
+                "toxic": np.bincount(word, batch["label"].to_numpy()[text]).astype(np.float64),
+            }
+        )
+
+
+def _credit_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of each word, for the word itself and for each of its stems."""
+    for batch in batches:
+        for places, hashes in _features(*(batch[name].to_numpy() for name in _WORD)):
+            counts = batch.select(["texts", "toxic"]).take(places)
+            yield counts.append_column("feature", pa.array(hashes))
 
 
 def _select_cues(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that lean most clearly to toxic texts, ascending, and the evidence for each."""
-    counts = examples.mapInArrow(_count_features, "feature long, texts long, toxic double")
-    counts = counts.groupBy("feature").agg(*(F.sum(n).alias(n) for n in ("texts", "toxic")))
-    counts = materialize(counts.where("texts > 1"))
-    usual = counts.agg(F.try_divide(F.sum("toxic"), F.sum("texts"))).first()[0]
+    """The features that lean most clearly to toxic texts, ascending, and the evidence for each.
+
+    Only words are counted in the texts. A stem has the summed counts of its words.
+    """
+    totals = [F.sum(name).alias(name) for name in ("texts", "toxic")]
+    words = examples.mapInArrow(_count_words, f"word long, head long, length long, {_COUNTS}")
+    words = materialize(words.groupBy(*_WORD).agg(*totals))
+    usual = words.where("texts > 1").agg(F.try_divide(F.sum("toxic"), F.sum("texts"))).first()[0]
     if usual in (None, 0, 1):
         return np.zeros(0, np.int64), np.zeros(0)
+    counts = words.mapInArrow(_credit_features, f"{_COUNTS}, feature long")
+    counts = counts.groupBy("feature").agg(*totals).where("texts > 1")
     share = F.col("toxic") / F.col("texts")
     against = F.nvl(F.log((1 - share) / (1 - usual)), F.lit(0))
     evidence = F.col("texts") * (share * F.log(share / usual) + (1 - share) * against)

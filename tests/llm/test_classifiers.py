@@ -93,6 +93,22 @@ def test_toxicity_is_learned_from_documents_and_traced_to_sentences(spark):
     assert {row.doc_id for row in kept.collect()} == {n for n in found if found[n].score < 0.7}
 
 
+def test_different_words_of_one_stem_add_up_and_a_repeated_word_does_not(spark):
+    rng = random.Random(14)
+
+    def remark(count: int) -> str:
+        """Made-up inflections of a made-up insult, hardly any of which occurs twice."""
+        return " ".join(INSULTS[0] + str(rng.randrange(10**6)) for _ in range(count))
+
+    counts = {n: (3, 1, *[0] * 8)[n % 10] for n in range(600)}
+    rows = [(n, f"{prose(rng, 40)}. {remark(count)}.") for n, count in counts.items()]
+    known = [(n, int(count == 3)) for n, count in counts.items()]
+    model = train_toxicity(documents(spark, rows), label_table(spark, known, "toxic"))
+    unseen = documents(spark, enumerate([remark(3), remark(1), f"{remark(1)} " * 30]))
+    scores = dict(unseen.select("doc_id", model.assess()["score"]).collect())
+    assert scores[0] >= 0.7 and scores[1] == pytest.approx(scores[2]) and scores[2] < 0.3
+
+
 @pytest.mark.parametrize("known", [[], [(1, 1)], [(1, 0)]])
 def test_without_both_classes_no_text_is_rejected_as_toxic(spark, known):
     docs = documents(spark, [(1, "some words"), (2, None)])
