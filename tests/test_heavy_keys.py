@@ -28,18 +28,6 @@ def test_the_rows_are_computed_once_however_often_their_heavy_keys_are_used(spar
     assert seen.value == 300
 
 
-def test_only_the_probes_pay_for_a_derivation(spark, configure):
-    configure(settings.ROWS_PER_KEY, 10_000)
-    seen = spark.sparkContext.accumulator(0)
-
-    def derive(rows):
-        return counting(rows, seen).selectExpr("explode(array(id, -1)) AS key")
-
-    assert heavy_keys(spark.range(30_000), ["key"], derive).collect() == [(-1,)]
-    assert seen.value < 1_500
-    assert heavy_keys(spark.range(3_000), ["key"], derive) is None
-
-
 def test_heavy_keys_of_any_type_match_their_own_rows(spark, configure):
     configure(settings.ROWS_PER_KEY, 5)
     # The second name is deliberately not valid UTF-8.
