@@ -13,6 +13,9 @@ about one window for every 23 words (Peng et al., "Near-Duplicate Sequence Searc
 4. The first of a group may hold only a part of a passage, and so hide its true source. Where every
    hash function has a match and yet nothing was verified, all windows of that min-hash are
    compared word for word, by fingerprint. No verbatim repeat is missed.
+5. Edited passages can be hidden too. Wherever enough hash functions match outside a verified
+   passage, windows are matched with the other holders of their min-hash and go through steps 2 and
+   3. Only those holders are spared whose tokens prove that they have no repeated token to add.
 """
 
 import math
@@ -22,15 +25,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from spindlecast.llm.arrays import owners, ranges, rank_in_run
+from spindlecast.llm.arrays import offsets_of, owners, ranges, rank_in_run
 from spindlecast.llm.frames import texts_of, with_key_summary, workbench
 from spindlecast.llm.words import shingles, split_words
 from spindlecast.numerics.arrays import scramble
 from spindlecast.operators.joins import LookupTable, lookup
-from spindlecast.workspace import materialize
+from spindlecast.workspace import materialize, scratch_path, scratch_scope
 
 # The chance that a passage just at the threshold is matched by enough hash functions.
 _RECALL = 0.99
@@ -38,6 +41,9 @@ _RECALL = 0.99
 # Matches belong together while their distance to the source differs by at most this many words.
 _DRIFT = 10
 
+# The holders of a common token are joined in lots of about this many.
+_HOLDERS_PER_LOT = 1_000
+
 # Multiplying by this odd number shuffles 32-bit positions, and by its inverse restores them.
 _SHUFFLE = 0x9E3779B1
 _UNSHUFFLE = pow(_SHUFFLE, -1, 2**32)
@@ -46,6 +52,8 @@ _LOW_HALF = 2**32 - 1
 # A window's subsequences begin from byte ``start`` up to byte ``until``; the last ends at ``stop``.
 _WINDOWS = "minhash long, function byte, doc_id long, centre int, start int, until int, stop int"
 _PASSAGES = "doc_id long, start long, until long, stop long, source_id long, similarity double"
+_TOKENS = "token long, doc_id long, region int, wording long, place int, start int, stop int"
+_PROBES = "doc_id long, token long, holders long, source_id long"
 
 
 @dataclass(frozen=True)
@@ -90,18 +98,13 @@ def find_repeated_passages(
     rule = _Rule(min_words, width, threshold, functions)
     texts = texts_of(docs).where("doc_id IS NOT NULL")
     with workbench(docs.sparkSession) as keep:
-        windows = with_key_summary(
-            texts.mapInArrow(partial(_compact_windows, rule), _WINDOWS),
-            ["minhash"],
-            source=F.min(F.struct("doc_id", "centre", "start", "stop")),
-            last_id=F.max("doc_id"),
-        )
-        shared = materialize(windows.where("source.doc_id < last_id").drop("last_id"))
-        matches = shared.where("source.doc_id < doc_id")
-        verified = materialize(_verified(texts, materialize(_candidates(matches, rule)), rule))
-        doubted = lookup(shared, _doubted(matches, verified, rule), ["minhash"], "left_semi")
-        verbatim = _verbatim(texts, materialize(doubted.select("doc_id", "start", "stop")), rule)
-        return keep(_merged(verified.drop("until").unionByName(verbatim)))
+        verified, doubted = _by_first_holders(texts, rule)
+        unanimous = doubted.where("unanimous AND function = 0").select("doc_id", "start", "stop")
+        paired = _in_open_pairs(doubted, verified, rule)
+        table = _text_table(texts, unanimous.select("doc_id").union(paired.select("doc_id")))
+        spans = _merged(verified.drop("until").unionByName(_verbatim(table, unanimous, rule)))
+        spans = _with_hidden_sources(materialize(spans), paired, table, rule)
+        return keep(spans.withColumnRenamed("source_id", "source_doc_id"))
 
 
 def remove_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -169,6 +172,27 @@ def _compact_windows(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator
             )
 
 
+def _by_first_holders(texts: DataFrame, rule: _Rule) -> tuple[DataFrame, DataFrame]:
+    """The passages shared with the first holders of min-hashes, and the windows left in doubt."""
+    spark = texts.sparkSession
+    verified_path, doubted_path = scratch_path(spark), scratch_path(spark)
+    with scratch_scope(spark):
+        windows = with_key_summary(
+            texts.mapInArrow(partial(_compact_windows, rule), _WINDOWS),
+            ["minhash"],
+            source=F.min(F.struct("doc_id", "centre", "start", "stop")),
+            last_id=F.max("doc_id"),
+        )
+        shared = materialize(windows.where("source.doc_id < last_id").drop("last_id"))
+        matches = shared.where("source.doc_id < doc_id")
+        candidates = materialize(_candidates(matches, rule))
+        named = candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
+        table = _text_table(texts, named)
+        verified = materialize(_verified(table, candidates, rule), verified_path)
+        doubted = lookup(shared, _doubted(matches, verified, rule), ["minhash"], "inner")
+        return verified, materialize(doubted.drop("source"), doubted_path)
+
+
 def _sweep(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join each key's intervals by sweeping over their ends.
 
@@ -226,8 +250,7 @@ def _with_excerpt(rows: DataFrame, table: LookupTable) -> DataFrame:
     return table.join(rows, "inner").withColumn("excerpt", excerpt).drop("bytes")
 
 
-def _verified(texts: DataFrame, candidates: DataFrame, rule: _Rule) -> DataFrame:
-    table = _text_table(texts, candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id"))
+def _verified(table: LookupTable, candidates: DataFrame, rule: _Rule) -> DataFrame:
     sources = candidates.selectExpr(
         "source_id AS doc_id",
         "source_start AS start",
@@ -303,19 +326,26 @@ def _numbered(tokens: np.ndarray) -> np.ndarray:
 
 
 def _doubted(matches: DataFrame, verified: DataFrame, rule: _Rule) -> DataFrame:
-    """The first function's min-hashes wherever all functions match outside a verified passage."""
-    bounds = "doc_id", "start", "until"
-    votes = matches.selectExpr(*bounds, "1 AS votes", "IF(function = 0, minhash, NULL) AS minhash")
-    vetoes = verified.selectExpr(*bounds, "-1 AS votes", "bigint(NULL) AS minhash")
-    current = F.last(F.when(F.col("step") == 1, F.col("minhash")), ignorenulls=True)
-    swept = _sweep(votes.unionByName(vetoes), ["doc_id"])
-    swept = swept.withColumn("minhash", current.over(Window.partitionBy("doc_id").orderBy("at")))
-    return swept.where(F.col("after") >= rule.functions).select("minhash").distinct()
-
+    """The min-hashes wherever a quorum of functions matches outside a verified passage.
 
-def _verbatim(texts: DataFrame, windows: DataFrame, rule: _Rule) -> DataFrame:
+    A min-hash is ``unanimous`` if all functions match in one such place.
+    """
+    bounds = "doc_id", "start", "until"
+    votes = matches.selectExpr(*bounds, "1 AS votes", "minhash")
+    vetoes = verified.selectExpr(*bounds, f"-{rule.functions} AS votes", "bigint(NULL) AS minhash")
+    earlier = Window.partitionBy("doc_id").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    reached = {
+        name: F.max(F.when(F.col("after") >= least, F.col("at"))).over(earlier) >= F.col("start")
+        for name, least in [("doubted", rule.quorum), ("unanimous", rule.functions)]
+    }
+    swept = _sweep(votes.unionByName(vetoes), ["doc_id"]).withColumns(reached)
+    closing = swept.where("votes = 1 AND step = -1 AND doubted")
+    return closing.groupBy("minhash").agg(F.bool_or("unanimous").alias("unanimous"))
+
+
+def _verbatim(table: LookupTable, windows: DataFrame, rule: _Rule) -> DataFrame:
     """The subsequences of these windows that an earlier document has word for word."""
-    excerpts = _with_excerpt(windows, _text_table(texts, windows.select("doc_id")))
+    excerpts = _with_excerpt(windows, table)
     schema = "fingerprint long, doc_id long, start long, stop long"
     runs = materialize(excerpts).mapInArrow(partial(_fingerprints, rule.min_words), schema)
     runs = with_key_summary(runs, ["fingerprint"], source_id=F.min("doc_id"))
@@ -338,17 +368,176 @@ def _fingerprints(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         )
 
 
-def _merged(passages: DataFrame) -> DataFrame:
+def _in_open_pairs(windows: DataFrame, verified: DataFrame, rule: _Rule) -> DataFrame:
+    """The windows that overlap in a pair which some document repeats outside a verified passage.
+
+    One function's windows never overlap, so only its latest can reach into a window that begins.
+    Where one function makes a quorum, a window pairs with itself.
+    """
+    along = Window.partitionBy("doc_id").orderBy("start")
+    latest = [
+        F.max(F.when(F.col("function") == function, F.struct("until", "minhash"))).over(along)
+        for function in range(rule.functions)
+    ]
+    settled = F.max(F.when(F.col("function").isNull(), F.col("until")).otherwise(0)).over(along)
+    overlaps = (
+        windows.unionByName(verified.select("doc_id", "start", "until"), allowMissingColumns=True)
+        .withColumns({"latest": F.array(*latest), "settled": settled})
+        .where("function IS NOT NULL")
+        .withColumn("other", F.explode("latest"))
+        .where(f"other.until > start AND (other.minhash != minhash OR {rule.quorum} = 1)")
+        .selectExpr(
+            "doc_id",
+            "least(minhash, other.minhash) AS low",
+            "greatest(minhash, other.minhash) AS high",
+            "IF(least(until, other.until) > settled, doc_id, NULL) AS open_id",
+        )
+    )
+    with workbench(windows.sparkSession) as keep:
+        overlaps = materialize(overlaps)
+        pairs = overlaps.groupBy("low", "high").agg(
+            F.min("doc_id").alias("first_id"), F.max("open_id").alias("last_id")
+        )
+        held = lookup(overlaps, pairs.where("first_id < last_id"), ["low", "high"], "inner")
+        held = held.where("doc_id <= last_id")
+        held = held.selectExpr("doc_id", "explode(array(low, high)) AS minhash")
+        return keep(windows.join(held.hint("merge"), ["doc_id", "minhash"], "left_semi"))
+
+
+def _with_hidden_sources(
+    spans: DataFrame, windows: DataFrame, table: LookupTable, rule: _Rule
+) -> DataFrame:
+    """Extend ``spans`` by the passages that these windows share with any earlier ones among them.
+
+    The first holder of each probe is tried first, which settles most of a large group of copies at
+    the cost of its size. Whatever is still open then meets all holders.
+    """
+    tokens = _shared_tokens(table, windows, rule)
+    token = F.struct("place", "start", "stop", "token", "holders", "source_id")
+    regions = tokens.where("source_id < doc_id").groupBy("doc_id", "region")
+    regions = regions.agg(F.sort_array(F.collect_list(token)).alias("tokens"))
+    regions = materialize(regions.where(F.size("tokens") >= int(rule.threshold * rule.min_tokens)))
+    places = F.collect_list(F.struct("doc_id", "centre", "start", "stop")).alias("places")
+    sources = windows.groupBy(F.col("doc_id").alias("source_id"), "minhash").agg(places)
+    sources = LookupTable(sources, ["source_id", "minhash"])
+
+    for exhaustive in (False, True):
+        known = spans.groupBy("doc_id").agg(F.expr("collect_list((start, stop)) AS spans"))
+        probes = regions.join(known, "doc_id", "left").mapInArrow(partial(_probes, rule), _PROBES)
+        probes = materialize(probes)
+        if probes.isEmpty():
+            break
+        partners = _all_holders(probes, tokens) if exhaustive else probes
+        paired = windows.join(partners.select("doc_id", "source_id").distinct(), "doc_id")
+        matches = sources.join(paired, "inner").withColumn("source", F.explode("places"))
+        found = _verified(table, materialize(_candidates(matches.drop("places"), rule)), rule)
+        spans = materialize(_merged(spans.unionByName(found.drop("until"))))
+    return spans
+
+
+def _shared_tokens(table: LookupTable, windows: DataFrame, rule: _Rule) -> DataFrame:
+    """The tokens that recur in these windows, with their number of ``holders`` and the first."""
+    regions = _overlapping(windows).agg(F.max("stop").alias("stop"))
+    excerpts = _with_excerpt(regions, table).withColumn("wording", F.xxhash64("excerpt"))
+    tokens = with_key_summary(
+        materialize(excerpts).mapInArrow(partial(_tokens, rule.width), _TOKENS),
+        ["token"],
+        source_id=F.min("doc_id"),
+        holders=F.count("*"),
+    )
+    return materialize(tokens.where("holders > 1"))
+
+
+def _tokens(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = split_words(batch["excerpt"])
+        tokens, offsets = shingles(words, width)
+        row, place = owners(offsets), ranges(0, np.diff(offsets))
+        base, first = batch["start"].to_numpy()[row], words.offsets[row] + place
+        yield pa.record_batch(
+            {
+                "token": tokens.view(np.int64),
+                "doc_id": batch["doc_id"].take(row),
+                "region": base,
+                "wording": batch["wording"].take(row),
+                "place": place.astype(np.int32),
+                "start": (base + words.starts[first]).astype(np.int32),
+                "stop": (base + words.stops[first + width - 1]).astype(np.int32),
+            }
+        )
+
+
+def _probes(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tokens of which a source must hold one if it repeats any token outside the known spans.
+
+    The rarest are picked until the others could not make up such a passage by themselves. A common
+    line that is shorter than a passage thus pairs no documents.
+    """
+    for batch in batches:
+        tokens, picked = batch["tokens"].flatten(), []
+        offsets = offsets_of(batch["tokens"].value_lengths().to_numpy())
+        place, start, stop, holders = (
+            tokens.field(name).to_numpy() for name in ("place", "start", "stop", "holders")
+        )
+        for row, spans in enumerate(batch["spans"].to_pylist()):
+            left = np.arange(offsets[row], offsets[row + 1])
+            known = np.zeros(len(left), bool)
+            for span in spans or ():
+                known |= (span["start"] <= start[left]) & (stop[left] <= span["stop"])
+            while (possible := _in_dense_stretch(place[left], known, rule)).any():
+                left, known = left[possible], known[possible]
+                cost = 2 * np.log2(holders[left]).astype(int) + known
+                cheapest = cost == cost.min()
+                picked.append(left[cheapest])
+                left, known = left[~cheapest], known[~cheapest]
+        if picked:
+            picked = np.concatenate(picked)
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"].take(owners(offsets)[picked])}
+                | {n: tokens.field(n).take(picked) for n in ("token", "holders", "source_id")}
+            )
+
+
+def _in_dense_stretch(places: np.ndarray, known: np.ndarray, rule: _Rule) -> np.ndarray:
+    """Which places lie in a run of them, not all known, long and dense enough for a passage."""
+    count = len(places)
+    index = np.arange(count)
+    next_new = np.minimum.accumulate(np.where(known, count, index)[::-1])[::-1]
+    nearest = np.maximum(next_new, np.searchsorted(places, places + rule.min_tokens - 1))
+    surplus = index - rule.threshold * places
+    best_ahead = np.maximum.accumulate(surplus[::-1])
+    furthest = count - 1 - np.searchsorted(best_ahead, surplus + rule.threshold - 1 - 1e-6)
+    return np.maximum.accumulate(np.where(furthest >= nearest, furthest, -1)) >= index
+
+
+def _all_holders(probes: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each probe with all its earlier holders. Of identical excerpts, the first stands for all."""
+    lots = F.ceil(F.col("holders") / _HOLDERS_PER_LOT)
+    holders = (
+        lookup(tokens, probes.select("token").distinct(), ["token"], "left_semi")
+        .groupBy("token", "wording", F.pmod("wording", lots).alias("lot"))
+        .agg(F.min("doc_id").alias("source_id"))
+    )
+    each_lot = F.explode(F.sequence(F.lit(0), lots - 1))
+    spread = probes.select("doc_id", "token", each_lot.alias("lot"))
+    return spread.join(holders, ["token", "lot"]).where("source_id < doc_id")
+
+
+def _overlapping(stretches: DataFrame) -> GroupedData:
+    """Each document's stretches, grouped by the ``start`` of the span that they form together."""
     along = Window.partitionBy("doc_id").orderBy("start")
     reached = F.max("stop").over(along.rangeBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("start") > F.nvl(reached, F.lit(-1)), F.col("start"))
     return (
-        passages.withColumn("opens", opens)
+        stretches.withColumn("opens", opens)
         .withColumn("start", F.max("opens").over(along))
         .groupBy("doc_id", "start")
-        .agg(
-            F.max("stop").alias("stop"),
-            F.min("source_id").alias("source_doc_id"),
-            F.min("similarity").alias("similarity"),
-        )
+    )
+
+
+def _merged(passages: DataFrame) -> DataFrame:
+    return _overlapping(passages).agg(
+        F.max("stop").alias("stop"),
+        F.min("source_id").alias("source_id"),
+        F.min("similarity").alias("similarity"),
     )

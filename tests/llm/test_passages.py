@@ -72,6 +72,21 @@ def test_edited_passages_are_found_and_heavily_edited_ones_are_not(spark):
     assert all(0.8 <= span.similarity < 1 for span in spans)
 
 
+def test_edited_passages_are_found_when_earlier_texts_hold_all_their_shingles(spark):
+    rng, texts, sources = random.Random(6), [], {}
+    for _ in range(6):
+        passage = words(rng, 90)
+        texts += [fenced(rng, " ".join(passage[at : at + 9])) for at in range(0, 86, 5)]
+        texts.append(fenced(rng, " ".join(passage)))
+        sources[len(texts)] = len(texts) - 1
+        texts.append(fenced(rng, " ".join([*passage[:45], "changed", *passage[46:]])))
+    spans = find_repeated_passages(documents(spark, enumerate(texts))).collect()
+    assert {span.doc_id: span.source_doc_id for span in spans} == sources
+    for span in spans:
+        assert b"changed" in texts[span.doc_id].encode()[span.start : span.stop]
+        assert 0.8 <= span.similarity < 1
+
+
 def test_removal_keeps_the_first_occurrence_and_everything_else(spark):
     rng = random.Random(5)
     one, other = prose(rng, 60), prose(rng, 90)
