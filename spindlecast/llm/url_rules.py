@@ -4,23 +4,39 @@ A URL is a basket of tokens. FP-growth finds the combinations of tokens that oft
 label. Those that are confident enough, and better than their own parts, become rules (Liu et al.,
 "Integrating Classification and Association Rule Mining", 1998). An inverted index files each rule
 under its rarest token, so a URL is tried only against rules with which it shares that token.
+
+A template with n fixed tokens has 2 ** n frequent combinations. They are never listed, because a
+combination grows only by tokens that shut out some of its counterexamples. Any other token can only
+cost confidence, there and in every longer rule, so no rule is lost by leaving it out.
 """
 
+from collections import Counter
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.ml.fpm import FPGrowth
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spindlecast.llm.frames import workbench
 from spindlecast.operators.joins import lookup
-from spindlecast.workspace import materialize
+from spindlecast.workspace import materialize, with_row_ids
 
 ALLOW, BLOCK = "allow", "block"
 
 # The host, the path and the query of a URL.
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
+_RULES = pa.schema(
+    {
+        "tokens": pa.list_(pa.string()),
+        "verdict": pa.string(),
+        "support": pa.float64(),
+        "confidence": pa.float64(),
+    }
+)
+
 
 def judge_urls(
     pages: DataFrame,
@@ -28,7 +44,6 @@ def judge_urls(
     labelled: DataFrame | None = None,
     min_support: float = 0.01,
     min_confidence: float = 0.9,
-    basket_size: int = 10,
 ) -> DataFrame:
     """Allow or block each page's ``url``.
 
@@ -47,9 +62,7 @@ def judge_urls(
     pages = pages.select("page_id", F.col("url").cast("string"))
     with workbench(pages.sparkSession) as keep:
         urls = materialize(_by_list(pages.select("url").distinct(), listed))
-        rules = mine_url_rules(
-            urls if labelled is None else labelled, min_support, min_confidence, basket_size
-        )
+        rules = mine_url_rules(urls if labelled is None else labelled, min_support, min_confidence)
         undecided = urls.where("rule IS NULL").select("url", url_tokens("url").alias("basket"))
         mined = _matches(undecided, materialize(rules)).groupBy("url").agg(
             F.max(F.struct("confidence", "support", "verdict", "tokens")).alias("mined")
@@ -71,46 +84,36 @@ def mine_url_rules(
     labelled: DataFrame,
     min_support: float = 0.01,
     min_confidence: float = 0.9,
-    basket_size: int = 10,
 ) -> DataFrame:
     """Association rules from ``(url, verdict)`` rows, each distinct row counting once.
 
-    Returns ``tokens`` (rarest first), ``verdict``, ``support`` and ``confidence``. A template with
-    n fixed tokens has 2 ** n frequent combinations, so each URL proposes combinations of only its
-    ``basket_size`` most telling tokens. Support and confidence are then counted on whole URLs.
+    Returns ``tokens`` (rarest first), ``verdict``, ``support`` and ``confidence``. All tokens of
+    every URL count, and every rule is found that is more confident than its shorter forms.
     """
-    examples = labelled.select("url", F.col("verdict").alias("label"))
-    examples = examples.where(F.col("label").isin(ALLOW, BLOCK)).distinct()
-    examples = materialize(examples.withColumn("basket", url_tokens("url")))
-    blocked = (F.col("label") == BLOCK).cast("double")
-    total, base_rate = examples.agg(F.count("*"), F.avg(blocked)).first()
-
-    occurrences = examples.select("url", "label", F.explode("basket").alias("token"))
-    telling = F.abs(F.avg(blocked) - F.lit(base_rate)) * F.sqrt(F.count("*"))
-    frequent = occurrences.groupBy("token").agg(F.count("*").alias("n"), telling.alias("telling"))
-    frequent = frequent.where(F.col("n") >= min_support * total)
-    most_telling = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)["token"]
-    baskets = (
+    examples = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK))
+    baskets = examples.distinct().groupBy(url_tokens("url").alias("basket"), "verdict").count()
+    baskets = with_row_ids(baskets, "basket_id")
+    total = baskets.agg(F.sum("count")).first()[0] or 1
+
+    occurrences = baskets.withColumn("token", F.explode("basket")).drop("basket")
+    frequent = occurrences.groupBy("token").agg(F.sum("count").alias("n"))
+    frequent = frequent.where(F.col("n") / total >= min_support)
+    commonest_first = F.sort_array(F.collect_list(F.struct("n", "token")), asc=False)["token"]
+    prefixes = (
         lookup(occurrences, frequent, ["token"], "inner")
-        .groupBy("url", "label")
-        .agg(F.array_append(F.slice(most_telling, 1, basket_size), F.col("label")).alias("items"))
+        .groupBy("basket_id", "verdict", "count")
+        .agg(commonest_first.alias("path"))
+        .select("*", F.posexplode("path").alias("place", "token"))
+        .groupBy("token", "verdict", F.slice("path", 1, F.col("place")).alias("prefix"))
+        .agg(F.sum("count").alias("count"))
     )
+
+    def mine(base: pa.Table) -> pa.Table:
+        return _rules_of_token(base, total, min_support, min_confidence)
+
     tasks = labelled.sparkSession.sparkContext.defaultParallelism
-    growth = FPGrowth(minSupport=min_support, numPartitions=tasks).fit(materialize(baskets))
-
-    # FP-growth lists the items of a set from the rarest to the commonest.
-    labels = F.lit([ALLOW, BLOCK])
-    proposed = growth.freqItemsets.where(F.arrays_overlap("items", labels) & (F.size("items") > 1))
-    proposed = proposed.select(
-        F.array_except("items", labels).alias("tokens"),
-        F.array_intersect("items", labels)[0].alias("verdict"),
-    )
-    right = F.count_if(F.col("label") == F.col("verdict"))
-    rules = _matches(examples, proposed).groupBy("tokens", "verdict").agg(
-        (right / max(total, 1)).alias("support"), (right / F.count("*")).alias("confidence")
-    )
-    good = (F.col("support") >= min_support) & (F.col("confidence") >= min_confidence)
-    return _without_redundant(materialize(rules.where(good)))
+    bases = prefixes.repartition(tasks, "token").groupBy("token")
+    return _without_redundant(materialize(bases.applyInArrow(mine, from_arrow_schema(_RULES))))
 
 
 def url_tokens(url: str) -> Column:
@@ -156,6 +159,60 @@ def _by_list(urls: DataFrame, listed: DataFrame) -> DataFrame:
     return longest.select("url", "best.rule", "best.verdict")
 
 
+def _rules_of_token(
+    base: pa.Table, total: int, min_support: float, min_confidence: float
+) -> pa.Table:
+    """Grow the rules that have one rarest token, from the commoner tokens that come with it."""
+
+    def grow(
+        tokens: list[str], right: Counter, wrong: Counter, to_beat: float
+    ) -> Iterator[dict[str, object]]:
+        hits, misses = right.total(), wrong.total()
+        confidence = hits / (hits + misses)
+        if confidence >= min_confidence and confidence > to_beat:
+            yield {"tokens": tokens, "support": hits / total, "confidence": confidence}
+        to_beat, against = max(to_beat, confidence), _token_counts(wrong)
+        useful = {
+            token
+            for token, count in _token_counts(right).items()
+            if count / total >= min_support and against[token] < misses
+        }
+        unavoidable = sum(count for path, count in wrong.items() if useful.issubset(path))
+        at_best = hits / (hits + unavoidable)
+        if at_best >= min_confidence and at_best > to_beat:
+            for token in useful:
+                narrowed = _prefixes(right, token, useful), _prefixes(wrong, token, useful)
+                yield from grow([*tokens, token], *narrowed, to_beat)
+
+    paths = {ALLOW: Counter(), BLOCK: Counter()}
+    for row in base.to_pylist():
+        paths[row["verdict"]][tuple(row["prefix"])] = row["count"]
+    rules = [
+        rule | {"verdict": verdict}
+        for verdict, opposite in [(ALLOW, BLOCK), (BLOCK, ALLOW)]
+        if paths[verdict] and paths[verdict].total() / total >= min_support
+        for rule in grow([base["token"][0].as_py()], paths[verdict], paths[opposite], 0)
+    ]
+    return pa.Table.from_pylist(rules, _RULES)
+
+
+def _token_counts(paths: Counter) -> Counter:
+    counts = Counter()
+    for path, count in paths.items():
+        for token in path:
+            counts[token] += count
+    return counts
+
+
+def _prefixes(paths: Counter, token: str, useful: set[str]) -> Counter:
+    """The useful tokens before ``token``, in the paths that hold it."""
+    prefixes = Counter()
+    for path, count in paths.items():
+        if token in path:
+            prefixes[tuple(t for t in path[: path.index(token)] if t in useful)] += count
+    return prefixes
+
+
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each ``basket`` with the rules all of whose ``tokens`` it holds, by inverted index."""
     index = rules.withColumn("token", F.col("tokens")[0])
