@@ -15,24 +15,28 @@ about one window for every 23 words (Peng et al., "Near-Duplicate Sequence Searc
    compared word for word, by fingerprint. No verbatim repeat is missed.
 5. Edited passages can be hidden too. Wherever enough hash functions match outside a verified
    passage, windows are matched with the other holders of their min-hash and go through steps 2 and
-   3. Only those holders are spared whose tokens prove that they have no repeated token to add.
+   3. The documents meet in tiles of bounded size, so their pairs are never shuffled. Only those
+   holders are spared whose tokens prove that they have no repeated token to add.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from spindlecast.llm.arrays import offsets_of, owners, ranges, rank_in_run
+from spindlecast.llm.arrays import find, offsets_of, owners, ranges, rank_in_run
 from spindlecast.llm.frames import texts_of, with_key_summary, workbench
 from spindlecast.llm.words import shingles, split_words
 from spindlecast.numerics.arrays import scramble
 from spindlecast.operators.joins import LookupTable, lookup
+from spindlecast.operators.metrics import sum_where
+from spindlecast.operators.partitioning import one_task_each
 from spindlecast.workspace import materialize, scratch_path, scratch_scope
 
 # The chance that a passage just at the threshold is matched by enough hash functions.
@@ -41,8 +45,14 @@ _RECALL = 0.99
 # Matches belong together while their distance to the source differs by at most this many words.
 _DRIFT = 10
 
-# The holders of a common token are joined in lots of about this many.
-_HOLDERS_PER_LOT = 1_000
+# A tile has about this many bytes of texts that look for a source, and as many of sources.
+_LOT_BYTES = 4 * 2**20
+
+# So few sources are all verified. Of more, those that can add nothing are ruled out first.
+_FEW_SOURCES = 16
+
+# Sources are ruled out about this many tokens at a time.
+_SCREENED_TOKENS = 2**16
 
 # Multiplying by this odd number shuffles 32-bit positions, and by its inverse restores them.
 _SHUFFLE = 0x9E3779B1
@@ -52,6 +62,7 @@ _LOW_HALF = 2**32 - 1
 # A window's subsequences begin from byte ``start`` up to byte ``until``; the last ends at ``stop``.
 _WINDOWS = "minhash long, function byte, doc_id long, centre int, start int, until int, stop int"
 _PASSAGES = "doc_id long, start long, until long, stop long, source_id long, similarity double"
+_SPANS = "doc_id long, start long, stop long, source_id long, similarity double"
 _TOKENS = "token long, doc_id long, region int, wording long, place int, start int, stop int"
 _PROBES = "doc_id long, token long, holders long, source_id long"
 
@@ -417,9 +428,9 @@ def _with_hidden_sources(
     regions = tokens.where("source_id < doc_id").groupBy("doc_id", "region")
     regions = regions.agg(F.sort_array(F.collect_list(token)).alias("tokens"))
     regions = materialize(regions.where(F.size("tokens") >= int(rule.threshold * rule.min_tokens)))
-    places = F.collect_list(F.struct("doc_id", "centre", "start", "stop")).alias("places")
-    sources = windows.groupBy(F.col("doc_id").alias("source_id"), "minhash").agg(places)
-    sources = LookupTable(sources, ["source_id", "minhash"])
+    own = F.collect_list(F.struct("minhash", "centre", "start", "until", "stop")).alias("windows")
+    parcels = windows.groupBy("doc_id").agg(own).join(table.rows, "doc_id")
+    parcels = materialize(parcels.withColumn("size", F.length("bytes")), bulky=True)
 
     for exhaustive in (False, True):
         known = spans.groupBy("doc_id").agg(F.expr("collect_list((start, stop)) AS spans"))
@@ -427,11 +438,11 @@ def _with_hidden_sources(
         probes = materialize(probes)
         if probes.isEmpty():
             break
-        partners = _all_holders(probes, tokens) if exhaustive else probes
-        paired = windows.join(partners.select("doc_id", "source_id").distinct(), "doc_id")
-        matches = sources.join(paired, "inner").withColumn("source", F.explode("places"))
-        found = _verified(table, materialize(_candidates(matches.drop("places"), rule)), rule)
-        spans = materialize(_merged(spans.unionByName(found.drop("until"))))
+        with workbench(spans.sparkSession) as keep:
+            circles = _all_holders(probes, tokens) if exhaustive else _first_holders(probes)
+            seats = _in_tiles(lookup(circles, parcels.select("doc_id", "size"), ["doc_id"]))
+            seated = seats.join(parcels.hint("merge"), "doc_id").join(known, "doc_id", "left")
+            spans = keep(_merged(spans.unionByName(_search_tiles(seated, rule, exhaustive))))
     return spans
 
 
@@ -510,17 +521,257 @@ def _in_dense_stretch(places: np.ndarray, known: np.ndarray, rule: _Rule) -> np.
     return np.maximum.accumulate(np.where(furthest >= nearest, furthest, -1)) >= index
 
 
+def _first_holders(probes: DataFrame) -> DataFrame:
+    """A ``circle`` for each document and its ``wanted`` ids: the first holders of its probes."""
+    asking = probes.groupBy("doc_id").agg(F.collect_set("source_id").alias("wanted"))
+    holding = probes.selectExpr("doc_id AS circle", "source_id AS doc_id").distinct()
+    asking = asking.withColumn("circle", F.col("doc_id"))
+    return holding.unionByName(asking, allowMissingColumns=True)
+
+
 def _all_holders(probes: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Each probe with all its earlier holders. Of identical excerpts, the first stands for all."""
-    lots = F.ceil(F.col("holders") / _HOLDERS_PER_LOT)
-    holders = (
+    """Circles in which documents meet all holders of their ``wanted`` probes.
+
+    Tokens that have the same first holder and are about equally common share a ``circle``, since
+    they mostly have the same holders. Of identical excerpts, the first stands for all.
+    """
+    circle = F.xxhash64("source_id", F.floor(F.log(8.0, "holders"))).alias("circle")
+    asking = probes.groupBy(circle, "doc_id").agg(F.collect_set("token").alias("wanted"))
+    holding = (
         lookup(tokens, probes.select("token").distinct(), ["token"], "left_semi")
-        .groupBy("token", "wording", F.pmod("wording", lots).alias("lot"))
-        .agg(F.min("doc_id").alias("source_id"))
+        .groupBy(circle, "wording")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    return holding.drop("wording").unionByName(asking, allowMissingColumns=True)
+
+
+def _in_tiles(circles: DataFrame) -> DataFrame:
+    """Seat documents so that each that asks shares a ``tile`` with each that ``holds`` in a circle.
+
+    Small circles are pooled. A large one is cut into lots on both sides, and each two lots meet.
+    """
+    circles, asks = materialize(circles), F.col("wanted").isNotNull()
+    pools = (circles.agg(F.sum("size")).first()[0] or 0) // _LOT_BYTES + 1
+    lots = circles.groupBy("circle").agg(
+        F.ceil(sum_where(asks, "size") / _LOT_BYTES).alias("asking"),
+        F.ceil(sum_where(~asks, "size") / _LOT_BYTES).alias("holding"),
+    )
+    tiles = F.expr(
+        f"""CASE WHEN asking IS NULL THEN array(pmod(xxhash64(circle), {pools}))
+                 WHEN wanted IS NULL THEN transform(sequence(0L, asking - 1),
+                     lot -> xxhash64(circle, lot, pmod(xxhash64(doc_id), holding)))
+                 ELSE transform(sequence(0L, holding - 1),
+                     lot -> xxhash64(circle, pmod(xxhash64(doc_id), asking), lot)) END"""
     )
-    each_lot = F.explode(F.sequence(F.lit(0), lots - 1))
-    spread = probes.select("doc_id", "token", each_lot.alias("lot"))
-    return spread.join(holders, ["token", "lot"]).where("source_id < doc_id")
+    return (
+        lookup(circles, lots.where("asking * holding > 1"), ["circle"])
+        .withColumn("tile", F.explode(tiles))
+        .repartition("doc_id")
+        .groupBy("doc_id", "tile")
+        .agg(F.flatten(F.collect_list("wanted")).alias("wanted"), F.some(~asks).alias("holds"))
+    )
+
+
+def _search_tiles(seated: DataFrame, rule: _Rule, by_token: bool) -> DataFrame:
+    def search(rows: pa.Table) -> pa.Table:
+        return _search_tile(rows, rule, by_token)
+
+    return one_task_each(seated, "tile").applyInArrow(search, _SPANS)
+
+
+def _search_tile(rows: pa.Table, rule: _Rule, by_token: bool) -> pa.Table:
+    """The passages that documents share with the ``wanted`` ids, or the holders of such tokens."""
+    rows = rows.sort_by("doc_id")
+    tile, ids, found = _Tile(rows, rule), rows["doc_id"].to_numpy(), []
+    holds = rows["holds"].to_numpy()
+    for row, wanted in enumerate(rows["wanted"]):
+        if len(wanted := wanted.values.to_numpy()):
+            sources = tile.holders(wanted) if by_token else _matching(ids, wanted)[1]
+            sources = sources[holds[sources] & (sources < row)]
+            screened = by_token and len(sources) > _FEW_SOURCES
+            spans = (rows["spans"][row].as_py() or []) if screened else None
+            found += [
+                (ids[row], start, stop, ids[source], similarity)
+                for start, stop, source, similarity in tile.passages(row, sources, spans)
+            ]
+    kinds = dict.fromkeys(("doc_id", "start", "stop", "source_id"), "i8") | {"similarity": "f8"}
+    found = np.array(found, list(kinds.items()))
+    return pa.table({name: found[name].copy() for name in kinds})
+
+
+def _matching(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of places at which ``wanted`` and a sorted array have the same value."""
+    first = np.searchsorted(ordered, wanted)
+    counts = np.searchsorted(ordered, wanted, side="right") - first
+    return np.repeat(np.arange(len(wanted)), counts), ranges(first, counts)
+
+
+class _Postings(NamedTuple):
+    """An entry for each token and each row that has it, sorted by the token's rank and the row."""
+
+    tokens: np.ndarray  # distinct and sorted
+    keys: np.ndarray
+    rows: np.ndarray
+    earliest: np.ndarray
+    latest: np.ndarray
+
+
+class _Tile:
+    """The tokens and windows of some documents. Places count the tokens of all of them in a row."""
+
+    def __init__(self, rows: pa.Table, rule: _Rule):
+        parts = []
+        for batch in rows.select(["bytes"]).to_batches(256):
+            words = split_words(batch["bytes"])
+            tokens, offsets = shingles(words, rule.width)
+            first = ranges(words.offsets[:-1], np.diff(offsets))
+            bounds = words.starts[first], words.stops[first + rule.width - 1]
+            parts.append((tokens, np.diff(offsets), *np.array(bounds, np.int32)))
+        self.tokens, counts, self.starts, self.stops = map(np.concatenate, zip(*parts))
+        self.rule, self.offsets = rule, offsets_of(counts)
+
+        windows = rows["windows"].combine_chunks()
+        self.window_offsets = offsets_of(windows.value_lengths().to_numpy())
+        self.minhash, self.centre, start, until, stop = (
+            field.to_numpy() for field in windows.flatten().flatten()
+        )
+        self.window_row, row = owners(self.window_offsets), owners(self.offsets) << 32
+        base = self.window_row << 32
+        self.first, self.until = np.searchsorted(row + self.starts, [base + start, base + until])
+        self.end = np.searchsorted(row + self.stops, base + stop, side="right")
+
+    @cached_property
+    def _index(self) -> _Postings:
+        order = np.argsort(self.tokens, kind="stable").astype(np.int32)
+        tokens, rows = self.tokens[order], owners(self.offsets).astype(np.int32)[order]
+        new = np.append(True, tokens[1:] != tokens[:-1])
+        keys = (np.cumsum(new) - 1 << 32) + rows
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        last = np.append(first[1:], len(keys)) - 1
+        return _Postings(tokens[new], keys[first], rows[first], order[first], order[last])
+
+    def _postings(self, ranks: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+        """How many entries each token has for the rows ``low`` up to ``high``, and all of them."""
+        first, end = np.searchsorted(self._index.keys, (ranks[:, None] << 32) + [low, high]).T
+        return end - first, ranges(first, end - first)
+
+    def holders(self, tokens: np.ndarray) -> np.ndarray:
+        """The rows that have any of these tokens."""
+        ranks = find(self._index.tokens, tokens.view(np.uint64))
+        _, entries = self._postings(ranks, 0, len(self.offsets))
+        return np.flatnonzero(np.bincount(self._index.rows[entries]))
+
+    def passages(
+        self, row: int, sources: np.ndarray, spans: list[dict] | None
+    ) -> Iterator[tuple[int, int, int, float]]:
+        """What a row shares with its sources: everything, or enough to extend ``spans`` as far."""
+        base = self.offsets[row]
+        own = slice(base, self.offsets[row + 1])
+        known = np.zeros(own.stop - base, bool)
+        for span in spans or ():
+            known |= (span["start"] <= self.starts[own]) & (self.stops[own] <= span["stop"])
+        if spans is None:
+            candidates = self._candidates(row, sources)
+        else:
+            candidates = self._promising(row, sources, known)
+        for at, end, source_at, source_end, source in candidates:
+            copy, original = self.tokens[at:end], self.tokens[source_at:source_end]
+            for first, stop, similarity in _similar_stretches(copy, original, self.rule):
+                known[at - base + first : at - base + stop] = True
+                yield self.starts[at + first], self.stops[at + stop - 1], source, similarity
+
+    def _candidates(self, row: int, sources: np.ndarray) -> np.ndarray:
+        """Like :func:`_candidates`: rows of the copy's places, the source's, and the source."""
+        bounds = self.window_offsets
+        own = bounds[row] + np.argsort(self.minhash[bounds[row] : bounds[row + 1]])
+        theirs = ranges(bounds[sources], bounds[sources + 1] - bounds[sources])
+        there, here = _matching(self.minhash[own], self.minhash[theirs])
+        if len(here) < self.rule.quorum:
+            return np.empty((0, 5), int)
+        here, there = own[here], theirs[there]
+        shift = (self.window_row[there] << 33) + self.centre[here] - self.centre[there]
+        order = np.argsort(shift)
+        lane = np.empty_like(shift)
+        lane[order] = np.cumsum(np.diff(shift[order], prepend=shift.min()) > _DRIFT) << 32
+        order = np.argsort(lane + self.first[here])
+        here, there, lane = here[order], there[order], lane[order]
+        starts, untils = lane + self.first[here], np.sort(lane + self.until[here])
+        opens = np.flatnonzero(starts > np.append(-1, untils[:-1]))
+        votes = np.arange(1, len(starts) + 1) - np.searchsorted(untils, starts, side="right")
+        stretches = [
+            self.first[here[opens]],
+            np.maximum.reduceat(self.end[here], opens),
+            np.minimum.reduceat(self.first[there], opens),
+            np.maximum.reduceat(self.end[there], opens),
+            self.window_row[there[opens]],
+        ]
+        return np.column_stack(stretches)[np.maximum.reduceat(votes, opens) >= self.rule.quorum]
+
+    def _promising(self, row: int, sources: np.ndarray, known: np.ndarray) -> Iterator[np.ndarray]:
+        """The candidates that may add to ``known``, which the caller extends between them.
+
+        Sources are screened in growing batches, since the first few leave little to add.
+        """
+        base, count, index = self.offsets[row], _FEW_SOURCES, self._index
+        distinct, column = np.unique(self.tokens[base : base + len(known)], return_inverse=True)
+        ranks = find(index.tokens, distinct)
+        earlier = index.rows[np.searchsorted(index.keys, ranks << 32)] < row
+        steps = np.flatnonzero(earlier[column])
+        ranks, column = ranks[earlier], offsets_of(earlier)[column[steps]]
+        while len(sources) and len(steps) and not known.all():
+            some, sources = sources[:count], sources[count:]
+            count = min(8 * count, _SCREENED_TOKENS // len(steps) + 1)
+            counts, entries = self._postings(ranks, some[0], some[-1] + 1)
+            slot, width = np.full(len(self.offsets), len(some)), len(some) + 1
+            slot[some] = np.arange(len(some))
+            cell = np.repeat(np.arange(len(ranks)) * width, counts) + slot[index.rows[entries]]
+            places = np.full((2, len(ranks), width), -1, np.int32)
+            places[0].ravel()[cell] = index.earliest[entries]
+            places[1].ravel()[cell] = index.latest[entries]
+            places = places.take(column, axis=1)[:, :, :-1]
+            if (useful := _may_add(steps, *places, known, self.rule)).any():
+                candidates = self._candidates(row, some[useful])
+                for batch in np.split(candidates, range(count, len(candidates), count)):
+                    theirs = places.take(np.searchsorted(some, batch[:, -1]), axis=2)
+                    yield from self._adding(batch, base, steps, theirs, known)
+
+    def _adding(
+        self, left: np.ndarray, base: int, steps: np.ndarray, places: np.ndarray, known: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Screen candidates by the tokens within their bounds, anew whenever ``known`` grows."""
+        (at, end, source_at, source_end, _), own = left.T, base + steps[:, None]
+        earliest, latest = np.maximum(places[0], source_at), np.minimum(places[1], source_end - 1)
+        latest[(earliest > latest) | (own < at) | (own >= end)] = -1
+        queue = np.arange(len(left))
+        while len(queue):
+            queue = queue[_may_add(steps, earliest[:, queue], latest[:, queue], known, self.rule)]
+            before = known.sum()
+            while len(queue) and known.sum() == before:
+                yield left[queue[0]]
+                queue = queue[1:]
+
+
+def _may_add(
+    steps: np.ndarray, earliest: np.ndarray, latest: np.ndarray, known: np.ndarray, rule: _Rule
+) -> np.ndarray:
+    """False for the sources to which no stretch over an unknown token is similar enough.
+
+    The matrices tell where the copy's tokens at ``steps``, by row, lie in each source, or hold -1.
+    A stretch needs (1 + threshold) * common >= threshold * (its length + its length in the source).
+    The latter is at least the common tokens, and at least the way between the two end tokens.
+    """
+    held, share = latest >= 0, rule.threshold
+    last_unknown = np.maximum.accumulate(np.where(known, -1, np.arange(len(known))))[steps]
+    last_start = np.minimum(last_unknown, steps - rule.min_tokens + 1)
+    last_start = np.searchsorted(steps, last_start, side="right") - 1
+    common, possible = np.cumsum(held, 0, np.int32), held & (last_start >= 0)[:, None]
+    credit = common * ((1 + share) / share) - steps[:, None]
+    for opening, closing in ((latest, earliest), (common, common)):
+        lowest = np.minimum.accumulate(np.where(held, credit - opening, np.inf))
+        possible &= credit - closing - lowest[last_start] >= 1 - 1 / share - 1e-6
+        if not possible.any():
+            break
+    return possible.any(axis=0)
 
 
 def _overlapping(stretches: DataFrame) -> GroupedData:

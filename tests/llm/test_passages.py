@@ -2,10 +2,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from spindlecast.llm import passages
 from spindlecast.llm.passages import cartesian_nodes, find_repeated_passages, remove_passages
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split, words
 
@@ -87,6 +89,47 @@ def test_edited_passages_are_found_when_earlier_texts_hold_all_their_shingles(sp
         assert 0.8 <= span.similarity < 1
 
 
+def edited_copies(count: int) -> list[str]:
+    """Copies of one text, with made-up edits so dense that many stretches just miss the mark."""
+    rng = random.Random(7)
+    original = words(rng, 160)
+    original[110:125] = original[20:35]
+    return [
+        " ".join(f"edit{rng.random()}" if rng.random() < 0.03 else word for word in original)
+        for _ in range(count)
+    ]
+
+
+def test_a_crowd_of_edited_copies_is_covered_without_verifying_all_pairs(monkeypatch):
+    texts, rule = edited_copies(150), passages._Rule(50, 5, 0.8, 5)
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    windows = [[] for _ in texts]
+    for window in pa.Table.from_batches(passages._compact_windows(rule, [batch])).to_pylist():
+        fields = ("minhash", "centre", "start", "until", "stop")
+        windows[window["doc_id"]].append({name: window[name] for name in fields})
+    tile = passages._Tile(pa.table({"bytes": texts, "windows": windows}), rule)
+    verify, calls = passages._similar_stretches, []
+    monkeypatch.setattr(passages, "_similar_stretches", lambda *a: calls.append(1) or verify(*a))
+
+    def covered(spans: list | None) -> tuple[set, int]:
+        calls.clear()
+        rows = range(len(texts))
+        found = {(row, *p[:2]) for row in rows for p in tile.passages(row, np.arange(row), spans)}
+        return {(row, at) for row, start, stop in found for at in range(start, stop)}, len(calls)
+
+    (by_all_pairs, pairs), (screened, verified) = covered(None), covered([])
+    assert by_all_pairs and screened == by_all_pairs
+    assert verified < pairs / 5
+
+
+def test_cutting_a_crowd_into_tiles_loses_no_span(spark, monkeypatch):
+    docs = documents(spark, enumerate(edited_copies(60)))
+    whole = find_repeated_passages(docs).select("doc_id", "start", "stop").collect()
+    monkeypatch.setattr(passages, "_LOT_BYTES", 8_000)
+    tiled = find_repeated_passages(docs).select("doc_id", "start", "stop").collect()
+    assert whole and sorted(tiled) == sorted(whole)
+
+
 def test_removal_keeps_the_first_occurrence_and_everything_else(spark):
     rng = random.Random(5)
     one, other = prose(rng, 60), prose(rng, 90)
