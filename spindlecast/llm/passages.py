@@ -189,8 +189,9 @@ def _by_first_holders(texts: DataFrame, rule: _Rule) -> tuple[DataFrame, DataFra
     verified_path, doubted_path = scratch_path(spark), scratch_path(spark)
     with scratch_scope(spark):
         windows = with_key_summary(
-            texts.mapInArrow(partial(_compact_windows, rule), _WINDOWS),
+            texts,
             ["minhash"],
+            lambda some: some.mapInArrow(partial(_compact_windows, rule), _WINDOWS),
             source=F.min(F.struct("doc_id", "centre", "start", "stop")),
             last_id=F.max("doc_id"),
         )
@@ -306,6 +307,9 @@ def _similar_stretches(
     copy: np.ndarray, original: np.ndarray, rule: _Rule
 ) -> Iterator[tuple[int, int, float]]:
     """The longest similar stretches of ``copy`` that begin and end in shared tokens."""
+    if len(copy) >= rule.min_tokens and np.array_equal(copy, original):
+        yield 0, len(copy), 1.0
+        return
     _, here, there = np.intersect1d(_numbered(copy), _numbered(original), True, return_indices=True)
     if len(here) < rule.threshold * rule.min_tokens:
         return
@@ -358,8 +362,12 @@ def _verbatim(table: LookupTable, windows: DataFrame, rule: _Rule) -> DataFrame:
     """The subsequences of these windows that an earlier document has word for word."""
     excerpts = _with_excerpt(windows, table)
     schema = "fingerprint long, doc_id long, start long, stop long"
-    runs = materialize(excerpts).mapInArrow(partial(_fingerprints, rule.min_words), schema)
-    runs = with_key_summary(runs, ["fingerprint"], source_id=F.min("doc_id"))
+    runs = with_key_summary(
+        materialize(excerpts),
+        ["fingerprint"],
+        lambda some: some.mapInArrow(partial(_fingerprints, rule.min_words), schema),
+        source_id=F.min("doc_id"),
+    )
     return runs.where("source_id < doc_id").drop("fingerprint").withColumn("similarity", F.lit(1.0))
 
 
@@ -451,8 +459,9 @@ def _shared_tokens(table: LookupTable, windows: DataFrame, rule: _Rule) -> DataF
     regions = _overlapping(windows).agg(F.max("stop").alias("stop"))
     excerpts = _with_excerpt(regions, table).withColumn("wording", F.xxhash64("excerpt"))
     tokens = with_key_summary(
-        materialize(excerpts).mapInArrow(partial(_tokens, rule.width), _TOKENS),
+        materialize(excerpts),
         ["token"],
+        lambda some: some.mapInArrow(partial(_tokens, rule.width), _TOKENS),
         source_id=F.min("doc_id"),
         holders=F.count("*"),
     )

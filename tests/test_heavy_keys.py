@@ -41,3 +41,15 @@ def test_heavy_keys_of_any_type_match_their_own_rows(spark, configure):
     rows = rows.withColumn("name", F.col("name").cast("string"))
     heavy = heavy_keys(rows, rows.columns)
     assert join_on(rows, heavy, rows.columns, "left_anti").collect() == [("light", None, None)]
+
+
+def test_heavy_keys_of_expanded_rows_are_found_by_expanding_a_few(spark):
+    seen = []
+
+    def expand(some):
+        seen.append(some.count())
+        return some.selectExpr("explode(array(id, -1)) AS key")
+
+    heavy = heavy_keys(spark.range(1_000_000), ["key"], expand)
+    assert [row.key for row in heavy.collect()] == [-1]
+    assert sum(seen) < 50_000
