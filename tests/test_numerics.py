@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from spindlecast.numerics.dual import DualBlock
 from spindlecast.numerics.geometry import kernel_sums, nearest, sort_support
 from spindlecast.numerics.lloyd import cluster
+from spindlecast.numerics.working_sets import LargeBlock
 from tests.brute_force import ExactSvm, assert_settled, distances
 
 # Small steps on top of counters of very different sizes, as in real readings.
@@ -77,3 +78,21 @@ def test_centres_are_complete_and_settled(rows, k):
     centres, members = cluster(points, weights, k, seed=0)
     assert len(centres) == min(k, len(points))
     assert_settled(np.array(rows, float), centres, members)
+
+
+@pytest.mark.parametrize("gamma", [1 / 200, 1 / 6, 2])
+@pytest.mark.parametrize("trades", [False, True])
+def test_small_working_sets_reach_the_exact_fit(monkeypatch, gamma, trades):
+    monkeypatch.setattr("spindlecast.numerics.working_sets._WORKING_SET", 64)
+    rng = np.random.default_rng(1)
+    failed = np.vstack([rng.integers(2, 12, (120, 3)), rng.integers(0, 2**48, (20, 3))])
+    healthy = np.vstack([rng.integers(0, 8, (250, 3)), rng.integers(0, 2**48, (40, 3))])
+    exact, points = ExactSvm(failed, healthy, 10.0, gamma), np.vstack([failed, healthy]) * 1.0
+    targets = np.repeat([1.0, -1.0], [len(failed), len(healthy)])
+    block = LargeBlock(points, gamma, 10 * targets, np.zeros(len(points)), targets)
+    if trades:
+        block.trade_at(exact.intercept)
+    coefs = block.solve()
+    decisions = kernel_sums(points, sort_support(points, coefs, gamma)) + block.intercept()
+    assert decisions == pytest.approx(exact.decide(points), abs=0.02)
+    assert trades or coefs.sum() == pytest.approx(0, abs=1e-6)
