@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from spindlecast.numerics import boxes
 from spindlecast.numerics.dual import DualBlock
 from spindlecast.numerics.geometry import kernel_sums, nearest, sort_support
 from spindlecast.numerics.lloyd import cluster
@@ -96,3 +97,18 @@ def test_small_working_sets_reach_the_exact_fit(monkeypatch, gamma, trades):
     decisions = kernel_sums(points, sort_support(points, coefs, gamma)) + block.intercept()
     assert decisions == pytest.approx(exact.decide(points), abs=0.02)
     assert trades or coefs.sum() == pytest.approx(0, abs=1e-6)
+
+
+def test_boxes_give_the_same_nearest_centres_from_a_fraction_of_the_distances(monkeypatch):
+    rng, measured = np.random.default_rng(2), []
+    lattice = rng.integers(0, 30, (9000, 3)) + rng.choice([0, 0, 0, 2.0**40], (9000, 3))
+    points, centres = lattice[:3000], lattice[3000:]
+
+    def counted(some, others):
+        measured.append(len(some) * len(others))
+        return nearest(some, others)
+
+    monkeypatch.setattr(boxes, "nearest", counted)
+    found = boxes.nearest_enclosed(points, centres, boxes.enclose(centres))
+    assert found.tolist() == nearest(points, centres).tolist()
+    assert sum(measured) < len(points) * len(centres) / 10
