@@ -7,6 +7,7 @@ covers a compact region, and cells that lie far apart never have to meet.
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -65,10 +66,14 @@ def curve_position(seed: int = 0) -> Column:
 
     @F.arrow_udf("binary")
     def position(features: pa.Array) -> pa.Array:
-        positions = z_order(to_matrix(features), seed)
-        kind = pa.binary(positions.shape[1])
-        buffers = [None, pa.py_buffer(positions.tobytes())]
-        return pa.Array.from_buffers(kind, len(positions), buffers).cast(pa.binary())
+        # One batch may hold groups whose vectors differ in length.
+        widths, parts = features.value_lengths().to_numpy(), []
+        for width in np.unique(widths):
+            positions = z_order(to_matrix(features.filter(widths == width)), seed)
+            kind = pa.binary(positions.shape[1])
+            buffers = [None, pa.py_buffer(positions.tobytes())]
+            parts.append(pa.Array.from_buffers(kind, len(positions), buffers).cast(pa.binary()))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(widths, kind="stable")))
 
     return position("features")
 

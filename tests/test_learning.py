@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spindlecast import settings
 from spindlecast.errors import ConvergenceError
 from spindlecast.operators import svm_blocks
-from spindlecast.operators.cells import group_key
+from spindlecast.operators.cells import curve_position, group_key
 from spindlecast.operators.kmeans import _with_nearest, kmeans_prototypes
 from spindlecast.operators.linear import fit_linear_svm
 from spindlecast.operators.scoring import score_svm
@@ -195,3 +195,12 @@ def test_one_centre_is_the_weighted_mean_and_none_is_nothing(spark):
 def test_a_linear_fit_without_both_classes_predicts_the_one_it_saw(spark, labels, prediction):
     rows = spark.createDataFrame([(label, 5) for label in labels], "label int, x bigint")
     assert spark.range(1).select(fit_linear_svm(rows, ["x"]).prediction()).first()[0] == prediction
+
+
+def test_vectors_of_different_lengths_in_one_batch_keep_their_curve_positions(spark):
+    vectors = "array_repeat(double(id), int(3 - id % 3)) AS features"
+    rows = spark.range(7, numPartitions=1).selectExpr("id", vectors)
+    together = dict(rows.select("id", curve_position()).collect())
+    for width in (1, 2, 3):
+        alone = rows.where(F.size("features") == width).select("id", curve_position()).collect()
+        assert alone and all(together[number] == position for number, position in alone)
