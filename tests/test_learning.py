@@ -204,3 +204,15 @@ def test_vectors_of_different_lengths_in_one_batch_keep_their_curve_positions(sp
     for width in (1, 2, 3):
         alone = rows.where(F.size("features") == width).select("id", curve_position()).collect()
         assert alone and all(together[number] == position for number, position in alone)
+
+
+def test_classifiers_that_fit_a_task_one_by_one_need_no_spatial_join(
+    examples, configure, monkeypatch
+):
+    classifiers = fit_svm(examples.where("NOT name <=> 'only failed'"), ["name"])
+    by_broadcast = score_svm(examples, classifiers, ["name"]).toArrow()
+    (largest,) = classifiers.agg(F.max(F.size("support_vectors"))).first()
+    configure(settings.BROADCAST_VECTORS, largest + 1)
+    configure(settings.ROWS_PER_KEY, 2)
+    monkeypatch.setattr("spindlecast.operators.scoring._decide_by_join", None)
+    assert_same_rows(score_svm(examples, classifiers, ["name"]), by_broadcast)
