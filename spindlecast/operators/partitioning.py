@@ -1,10 +1,16 @@
 """Spreading work whose cost is not in proportion to its bytes."""
 
-from pyspark.sql import DataFrame, GroupedData
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 # More waves of tasks than this no longer even out groups of unequal cost.
 _MOST_WAVES = 8
 
+# A task sorts or aggregates this many narrow rows in a few hundred MB.
+_ROWS_PER_TASK = 2_000_000
+
 
 def _one_wave(rows: DataFrame) -> int:
     spark = rows.sparkSession
@@ -32,3 +38,15 @@ def one_task_each(rows: DataFrame, *keys: str, tasks: int = 0) -> GroupedData:
     """
     tasks = min(max(tasks, _one_wave(rows)), most_tasks(rows))
     return rows.repartition(tasks, *keys).groupBy(*keys)
+
+
+@contextmanager
+def shuffles_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """A block whose jobs shuffle into enough partitions for that many narrow rows."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, max(int(before), rows // _ROWS_PER_TASK))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -13,8 +13,9 @@ from spindlecast.operators.joins import LookupTable
 from spindlecast.operators.labels import with_forward_label
 from spindlecast.operators.metrics import sum_where
 from spindlecast.operators.ordering import running_totals
+from spindlecast.operators.partitioning import shuffles_for, spread
 from spindlecast.operators.prepare import dated_feature_table
-from spindlecast.operators.windows import WEEK, spread_over_days
+from spindlecast.operators.windows import WEEK
 from spindlecast.schema import (
     FAILED,
     HEALTHY,
@@ -77,31 +78,42 @@ def measure_drift(
     """
     table, group = dated_feature_table(readings, features), ["as_of", "model"]
 
-    def count_both(rows: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
-        daily = rows.groupBy("reading_date", "model", *by).count().repartition("model", *by)
-        today = F.col("as_of") == F.col("reading_date")
-        return (
-            spread_over_days(daily, 0, window)
-            .groupBy(*group, *by)
-            .agg(
-                sum_where(today, "count").alias(names[0]),
-                sum_where(~today, "count").alias(names[1]),
-            )
-        )
-
-    sizes = count_both(table, [], ["day_rows", "window_rows"])
+    sizes = _day_and_window_counts(table, ["model"], window)
+    sizes = sizes.withColumnsRenamed({"today": "day_rows", "earlier": "window_rows"})
     sizes = LookupTable(sizes.where("day_rows > 0 AND window_rows > 0"), group)
-    most_values = sizes.rows.agg(F.max(F.col("day_rows") + F.col("window_rows"))).first()[0] or 0
-    cells = table.unpivot(
-        ["reading_date", "model"], list(feature_columns(features)), "feature", "value"
-    )
-    counts = sizes.join(count_both(cells, ["feature", "value"], ["today", "earlier"]), "inner")
-    counts = running_totals(counts, [*group, "feature"], "value", ["today", "earlier"], most_values)
+    totals = sizes.rows.agg(F.max(F.col("day_rows") + F.col("window_rows")), F.sum("day_rows"))
+    most_values, rows = (total or 0 for total in totals.first())
+    columns = list(feature_columns(features))
+    cells = table.unpivot(["reading_date", "model"], columns, "feature", "value")
 
     gap = F.expr(
         "abs((today_before + today) / day_rows - (earlier_before + earlier) / window_rows)"
     )
     outside = F.expr("earlier_before + earlier = 0 OR earlier_before = window_rows")
-    return counts.groupBy(*group, "feature", "day_rows", "window_rows").agg(
-        F.max(gap).alias("distance"), sum_where(outside, "today").alias("outside_rows")
-    )
+    with shuffles_for(readings.sparkSession, rows * len(columns)):
+        counts = _day_and_window_counts(cells, ["model", "feature", "value"], window)
+        counts, keys = sizes.join(counts, "inner"), [*group, "feature"]
+        counts = running_totals(counts, keys, "value", ["today", "earlier"], most_values)
+        drift = counts.groupBy(*keys, "day_rows", "window_rows").agg(
+            F.max(gap).alias("distance"), sum_where(outside, "today").alias("outside_rows")
+        )
+        return materialize(drift)
+
+
+def _day_and_window_counts(rows: DataFrame, keys: Sequence[str], window: int) -> DataFrame:
+    """Each key's rows ``today``, on ``as_of``, and in the ``window`` days ``earlier``, if any.
+
+    Each day of a key speaks for the dates until its next, so nothing is summed after it is spread.
+    """
+    daily = spread(rows.groupBy("reading_date", *keys).count(), *keys)
+    along, day = Window.partitionBy(*keys).orderBy("reading_date"), F.col("reading_date")
+    last = F.least(F.date_add(day, window), F.date_sub(F.lead(day).over(along), 1))
+    lags = {f"lag_{n}": F.lag(F.struct(day, "count"), n).over(along) for n in range(window + 1)}
+    dates = daily.withColumns(lags | {"last": last})
+    dates, as_of = dates.withColumn("as_of", F.explode(F.sequence(day, "last"))), F.col("as_of")
+    earlier = [
+        F.expr(f"IF(datediff(as_of, {lag}.reading_date) BETWEEN 1 AND {window}, {lag}.count, 0)")
+        for lag in lags
+    ]
+    today = F.when(as_of == day, F.col("count")).otherwise(0)
+    return dates.select(as_of, *keys, today.alias("today"), sum(earlier).alias("earlier"))

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from spindlecast.plans.attributes import _day_and_window_counts
 from spindlecast.queries import backtest, examples, monitoring, timeline
+from spindlecast.sources.tables import read_readings
 
 
 @pytest.fixture
@@ -64,3 +66,9 @@ def test_one_days_examples_shuffle_only_the_dates_around_it_and_the_silent_drive
 
 def test_the_backtest_needs_no_nested_loop(plan_of):
     assert "ArrowEvalPython" in plan_of(backtest.backtest_by_model)
+
+
+def test_drift_counts_are_not_aggregated_again_after_they_are_spread(plan_of):
+    plan = plan_of(lambda *source: _day_and_window_counts(read_readings(*source), ["model"], 7))
+    after_spreading = plan[: plan.index("Generate explode")]
+    assert "Aggregate" not in after_spreading and shuffles(after_spreading) == 0
