@@ -133,3 +133,13 @@ def test_a_ledger_merges_its_segments_and_survives_a_stop_before_any_commit(
         ledger.add(rows, str(batch))
         ledger.add(rows, str(batch))
     assert sorted(ledger.entries().collect()) == [(1, 1111), (1, 110000)]
+
+
+def test_a_reading_store_is_built_in_one_stage(spark, readings, tmp_path):
+    store = ReadingStore(spark, str(tmp_path / "store"))
+    rows, tracker = readings.count(), spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    store.build(readings)
+    (job,) = set(tracker.getJobIdsForGroup()) - earlier
+    assert len(tracker.getJobInfo(job).stageIds) == 1
+    assert store.read().count() == rows
