@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spindlecast.numerics import boxes
+from spindlecast.numerics import boxes, geometry
 from spindlecast.numerics.dual import DualBlock
 from spindlecast.numerics.geometry import kernel_sums, nearest, sort_support
 from spindlecast.numerics.lloyd import cluster
@@ -112,3 +112,26 @@ def test_boxes_give_the_same_nearest_centres_from_a_fraction_of_the_distances(mo
     found = boxes.nearest_enclosed(points, centres, boxes.enclose(centres))
     assert found.tolist() == nearest(points, centres).tolist()
     assert sum(measured) < len(points) * len(centres) / 10
+
+
+@pytest.fixture
+def measured_pairs(monkeypatch) -> list[int]:
+    """How many pairs of vectors each patch has been asked to measure."""
+    pairs, sums = [], geometry.Patch.sums
+
+    def counted(patch, others, coefs, cutoff):
+        pairs.append(len(patch.points) * len(others))
+        return sums(patch, others, coefs, cutoff)
+
+    monkeypatch.setattr(geometry.Patch, "sums", counted)
+    return pairs
+
+
+@pytest.mark.parametrize("cutoff", [40, geometry.UNDERFLOW])
+def test_patches_give_exact_kernel_sums_from_a_fraction_of_the_pairs(measured_pairs, cutoff):
+    rng = np.random.default_rng(3)
+    lattice = rng.integers(0, 20, (7000, 4)) + rng.choice([0, 2.0**47], (7000, 4))
+    points, others, coefs = lattice[:6000], lattice[6000:], rng.normal(size=1000)
+    sums = kernel_sums(points, sort_support(others, coefs, 0.1), cutoff)
+    assert sums == pytest.approx(np.exp(-0.1 * distances(points, others)) @ coefs, abs=1e-11)
+    assert sum(measured_pairs) < len(points) * len(others) / 8
