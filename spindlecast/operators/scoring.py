@@ -68,25 +68,38 @@ class Scorer:
         )
 
 
-def _support(support_vectors: pa.ListScalar, gamma: pa.DoubleScalar) -> Support:
-    members = support_vectors.values
-    vectors, coefs = to_matrix(members.field("features")), members.field("coef").to_numpy()
-    return sort_support(vectors, coefs, gamma.as_py())
-
-
-def _sum_terms(features: pa.Array, terms: Sequence[Support]) -> np.ndarray:
+def _terms(support_vectors: pa.Array, gammas: pa.Array) -> list[Support]:
+    """The support vectors of some blocks, together as far as their gamma is the same."""
+    terms = []
+    for gamma in gammas.unique():
+        members = pc.list_flatten(support_vectors.filter(pc.equal(gammas, gamma)))
+        if len(members):
+            vectors, coefs = (pc.struct_field(members, name) for name in ("features", "coef"))
+            terms.append(sort_support(to_matrix(vectors), coefs.to_numpy(), gamma.as_py()))
+    return terms
+
+
+def _cutoff(coefs: np.ndarray, intercept: float) -> float:
+    """The exponent beyond which all terms together are lost in rounding the intercept."""
+    if not (intercept and coefs.any()):
+        return UNDERFLOW
+    exponent = np.log(4 * np.abs(coefs).sum()) - np.log(np.spacing(abs(intercept)))
+    return float(np.clip(exponent, 1, UNDERFLOW))
+
+
+def _decisions(features: pa.Array, terms: Sequence[Support], intercept: float) -> np.ndarray:
     points, places = distinct_rows(to_matrix(features))
-    return sum((kernel_sums(points, term) for term in terms), np.zeros(len(points)))[places]
+    sums = (kernel_sums(points, term, _cutoff(term[1], intercept)) for term in terms)
+    return intercept + sum(sums, np.zeros(len(points)))[places]
 
 
 def _load(blocks: DataFrame) -> tuple[dict, dict]:
     """Each group's intercept, and the support vectors of its blocks."""
-    table = blocks.toArrow()
+    table = blocks.toArrow().combine_chunks()
     intercepts, terms = {}, {}
     for key, rows in rows_by_key(table["group"].combine_chunks()):
         intercepts[key] = table["intercept"][rows[0]].as_py()
-        own = ((table["support_vectors"][row], table["gamma"][row]) for row in rows)
-        terms[key] = [_support(vectors, gamma) for vectors, gamma in own if len(vectors)]
+        terms[key] = _terms(table["support_vectors"].take(rows), table["gamma"].take(rows))
     return intercepts, terms
 
 
@@ -99,9 +112,7 @@ def _decide_by_broadcast(rows: DataFrame, loaded: tuple[dict, dict]) -> DataFram
         decisions = np.full(len(groups), np.nan)
         for key, members in rows_by_key(groups):
             if key in intercepts:
-                decisions[members] = intercepts[key] + _sum_terms(
-                    features.take(members), terms[key]
-                )
+                decisions[members] = _decisions(features.take(members), terms[key], intercepts[key])
         return pa.array(decisions, mask=np.isnan(decisions))
 
     return rows.withColumn("decision", decide("group", "features"))
@@ -111,10 +122,9 @@ def _decide_in_lots(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     def decide(lot: pa.Table, own: pa.Table) -> pa.Table:
         decisions = pa.nulls(len(lot), pa.float64())
         if len(lot) and len(own):
-            pairs = zip(own["support_vectors"], own["gamma"], strict=True)
-            terms = [_support(vectors, gamma) for vectors, gamma in pairs if len(vectors)]
-            sums = _sum_terms(pc.struct_field(lot["row"], "features"), terms)
-            decisions = pa.array(own["intercept"][0].as_py() + sums)
+            terms = _terms(own["support_vectors"], own["gamma"])
+            features = pc.struct_field(lot["row"], "features")
+            decisions = pa.array(_decisions(features, terms, own["intercept"][0].as_py()))
         return pa.table({"row": lot["row"], "decision": decisions})
 
     rows = with_row_ids(rows.select("group", "row"), "row_id")
@@ -135,8 +145,10 @@ def _decide_in_lots(rows: DataFrame, blocks: DataFrame) -> DataFrame:
 def _decide_by_join(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     @F.arrow_udf("array<double>")
     def block_sums(cells: pa.Array, members: pa.Array, gammas: pa.Array) -> pa.Array:
-        pairs = zip(cells, members, gammas, strict=True)
-        sums = [_sum_terms(cell.values, [_support(block, gamma)]) for cell, block, gamma in pairs]
+        sums = [
+            _decisions(cell.values, _terms(members.slice(i, 1), gammas.slice(i, 1)), 0.0)
+            for i, cell in enumerate(cells)
+        ]
         return pa.array(sums, pa.list_(pa.float64()))
 
     vectors = with_row_ids(rows.select("group", "features").distinct(), "row_id")
