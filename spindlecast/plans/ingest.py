@@ -18,7 +18,14 @@ from spindlecast.schema import (
     with_delta_columns,
 )
 from spindlecast.sources.csv_folder import CsvLoad, folder_lines, load_csv_folder, split_off_headers
-from spindlecast.sources.csv_lines import HEADER_NAMES, REASONS, CsvLines, named_field, parse_lines
+from spindlecast.sources.csv_lines import (
+    HEADER_NAMES,
+    REASONS,
+    CsvLines,
+    compiled_parsing,
+    named_field,
+    parse_lines,
+)
 from spindlecast.sources.stored_table import StoredTable
 from spindlecast.workspace import materialize
 
@@ -113,7 +120,8 @@ def _inferred_columns(spark: SparkSession, folder: str) -> tuple[dict[str, str],
     A name that is taken, if only apart from case, gets underscores appended.
     """
     schema = infer_schema(split_off_headers(folder_lines(spark.read, folder)))
-    found = schema.select("column_name", "inferred_type").limit(_MOST_COLUMNS + 1).collect()
+    with compiled_parsing(spark):
+        found = schema.select("column_name", "inferred_type").limit(_MOST_COLUMNS + 1).collect()
     if len(found) > _MOST_COLUMNS:
         raise ValueError(f"the headers in {folder} have more than {_MOST_COLUMNS} names")
     column_of = {"date": "reading_date", **{key: key for key in DRIVE}}

@@ -17,7 +17,13 @@ from spindlecast.functions.csv_fields import finite_number
 from spindlecast.operators.copies import collapse_copies, expand_copies
 from spindlecast.operators.joins import LookupTable
 from spindlecast.schema import DRIVE, READING_TYPES, SMART_COLUMNS, Features, feature_columns
-from spindlecast.sources.csv_lines import CsvLines, describe_headers, named_field, parse_lines
+from spindlecast.sources.csv_lines import (
+    CsvLines,
+    compiled_parsing,
+    describe_headers,
+    named_field,
+    parse_lines,
+)
 from spindlecast.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -103,13 +109,13 @@ def load_lines(lines: DataFrame, columns: Mapping[str, Column] | None = None) ->
     columns = columns or {name: F.col(name) for name in READING_TYPES}
     reading = F.struct("file_name", *(value.alias(name) for name, value in columns.items()))
     headers, well_formed = _headers(lines), F.col("reason").isNull()
-    parsed = materialize(
-        parse_lines(headers.join(lines, "inner")).select(
-            F.when(F.col("line_text") == F.col("header_text"), F.col("source")).alias("header_of"),
-            F.when(well_formed, reading).alias("reading"),
-            F.when(~well_formed, F.struct("file_name", "reason", "line_text")).alias("rejected"),
-        )
+    sorted_out = parse_lines(headers.join(lines, "inner")).select(
+        F.when(F.col("line_text") == F.col("header_text"), F.col("source")).alias("header_of"),
+        F.when(well_formed, reading).alias("reading"),
+        F.when(~well_formed, F.struct("file_name", "reason", "line_text")).alias("rejected"),
     )
+    with compiled_parsing(lines.sparkSession):
+        parsed = materialize(sorted_out)
 
     def data_lines(kind: str) -> DataFrame:
         rows = parsed.select("header_of", kind).where(F.col(kind).isNotNull())

@@ -1,12 +1,15 @@
 """Parsing the lines of CSV files whose headers differ from file to file."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlecast.functions.csv_fields import split_fields, strict_date
 from spindlecast.schema import READING_TYPES
+from spindlecast.session import RECOMMENDED
 
 BAD_SHAPE = "bad_shape"
 BAD_DATE = "bad_date"
@@ -43,10 +46,25 @@ def describe_headers(headers: DataFrame) -> DataFrame:
 
 def named_field(name: str) -> Column:
     """In the result of :func:`parse_lines`, the text under any header name, or null."""
-    position = F.array_position("names", name).cast("int") - 1
+    if name in HEADER_NAMES:
+        position = F.col("positions")[HEADER_NAMES.index(name)]
+    else:
+        position = F.array_position("names", name).cast("int") - 1
     return F.nullif(F.get("fields", position), F.lit(""))
 
 
+@contextmanager
+def compiled_parsing(spark: SparkSession) -> Iterator[None]:
+    """A block in which :func:`parse_lines` runs in methods short enough for the JVM to compile."""
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), int(RECOMMENDED[setting])))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def parse_lines(data: DataFrame) -> DataFrame:
     """Add each data line's ``fields``, the typed columns of its reading, and a ``reason``.
 

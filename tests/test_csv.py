@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from spindlecast.functions.csv_fields import fitting_types, narrowest_type, split_fields
 from spindlecast.plans.ingest import audit_files, features_from_any_columns, ingest_csv_folder
+from spindlecast.sources import csv_folder
 from spindlecast.sources.csv_folder import folder_lines, read_csv_folder, split_off_headers
+from spindlecast.sources.csv_lines import named_field
 from spindlecast.sources.daily_counts import write_daily_counts
 
 
@@ -145,3 +147,21 @@ def test_the_daily_counts_file_is_one_ordered_file_that_replaces_the_last(spark,
     write_daily_counts(counts.where("tp != 1"), str(tmp_path))
     (file,) = tmp_path.glob("*.csv")
     assert file.read_text() == "2024-01-01,2,5,0,9\n2024-01-03,0,5,0,9\n"
+
+
+def test_a_known_column_is_picked_without_searching_the_header(spark):
+    line = spark.sql("SELECT array('x', '2024-01-01') AS fields, array(1, -1) AS positions")
+    picked = line.select(named_field("date"), named_field("serial_number"))
+    assert picked.collect() == [("2024-01-01", None)]
+
+
+def test_parsing_stays_compilable_in_a_session_with_default_settings(
+    spark, folder, configure, monkeypatch
+):
+    setting, limits, write = "spark.sql.codegen.hugeMethodLimit", [], csv_folder.materialize
+    configure(setting, 65535)
+    monkeypatch.setattr(
+        csv_folder, "materialize", lambda r: limits.append(spark.conf.get(setting)) or write(r)
+    )
+    read_csv_folder(spark, folder)
+    assert (limits, spark.conf.get(setting)) == (["8000"], "65535")
