@@ -2,27 +2,46 @@
 
 import numpy as np
 
+# This many examples at a time keep the working arrays in the processor's cache.
+_PIECE = 1024
+
 
 def hinge_sums(
-    signed: np.ndarray, shares: np.ndarray, weights: np.ndarray, width: float
+    signed: np.ndarray, shares: np.ndarray, weights: np.ndarray, widths: np.ndarray
 ) -> np.ndarray:
-    """Loss, smoothing gap, gradient and Hessian, as one flat array that adds up over batches.
+    """Loss, smoothing gap, gradient and Hessian, as one flat row that adds up over batches.
+
+    There is such a row for each trial, which is a row of ``weights`` and one of the ``widths``.
 
     A row of ``signed`` is an example times its target of +1 or -1, and counts with its share. The
-    hinge's corner is softened over about ``width``. The gap bounds how far that leaves the smoothed
+    hinge's corner is softened over about the width. The gap bounds how far that leaves the smoothed
     problem's minimizer above the true minimum.
     """
-    shortfall = 1 - signed @ weights
-    loss = shares @ np.maximum(shortfall, 0)
-    gradient = -(shares * (shortfall > 0)) @ signed
+    pieces = (slice(start, start + _PIECE) for start in range(0, len(shares), _PIECE))
+    return sum(_piece_sums(signed[rows], shares[rows], weights, widths[:, None]) for rows in pieces)
+
+
+def _piece_sums(
+    signed: np.ndarray, shares: np.ndarray, weights: np.ndarray, width: np.ndarray
+) -> np.ndarray:
+    shortfall = 1 - weights @ signed.T
+    loss = np.maximum(shortfall, 0) @ shares
+    gradient = -((shares * (shortfall > 0)) @ signed)
 
     # Only the examples near the corner notice the smoothing.
-    near = np.abs(shortfall) < 30 * width
-    signed, shares, shortfall = signed[near], shares[near], shortfall[near]
-    decay = np.exp(-np.abs(shortfall) / width)
+    near = np.flatnonzero((np.abs(shortfall) < 30 * width).any(axis=0))
+    signed, shares, shortfall = signed[near], shares[near], shortfall.take(near, axis=1)
+    depth = np.abs(shortfall) / width
+    decay = np.exp(-np.minimum(depth, 30)) * (depth < 30)
     tail = decay / (1 + decay)
-    loss += width * (shares @ np.log1p(decay))
-    gap = shares @ (np.abs(shortfall) * tail)
-    gradient += (shares * np.where(shortfall > 0, tail, -tail)) @ signed
-    hessian = (signed.T * (shares * tail * (1 - tail) / width)) @ signed
-    return np.concatenate([[loss, gap], gradient, hessian.ravel()])
+    loss += width[:, 0] * (np.log1p(decay) @ shares)
+    gap = width[:, 0] * ((depth * tail) @ shares)
+    pull = shares * tail
+    gradient += np.where(shortfall > 0, pull, -pull) @ signed
+
+    # All trials weigh the same products of two features.
+    bend, axes = pull * (1 - tail) / width, np.ascontiguousarray(signed.T)
+    hessian = np.empty((len(weights), len(axes), len(axes)))
+    for i, axis in enumerate(axes):
+        hessian[:, i, i:] = hessian[:, i:, i] = bend @ (axes[i:] * axis).T
+    return np.column_stack([loss, gap, gradient, hessian.reshape(len(weights), -1)])

@@ -141,12 +141,13 @@ class _Objective:
 
     def _probe(self, trials: Sequence[tuple[np.ndarray, float]]) -> list[_Probe]:
         """Evaluate all pairs of weights and smoothing width in one pass over the examples."""
+        weights, widths = map(np.array, zip(*trials, strict=True))
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for matrix in (row for batch in batches for row in batch.to_pylist()):
                 shares = np.frombuffer(matrix["shares"])
                 signed = np.frombuffer(matrix["signed"]).reshape(len(shares), -1)
-                sums = np.concatenate([hinge_sums(signed, shares, *trial) for trial in trials])
+                sums = hinge_sums(signed, shares, weights, widths).ravel()
                 yield pa.record_batch({"slot": np.arange(len(sums)), "part": sums})
 
         parts = self.matrices.mapInArrow(partial_sums, "slot bigint, part double")
