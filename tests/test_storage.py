@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
+from spindlecast.plans import refresh
 from spindlecast.plans.refresh import FeatureStore, ReadingStore
 from spindlecast.queries import sql
 from spindlecast.queries.feed import READINGS_UPSERT_SQL
@@ -112,6 +113,24 @@ def test_an_update_opens_only_recent_dates_and_those_where_its_drives_fell_silen
     assert dict(found.collect()) == {"steady": [20, 9], "silent": [10, 3], "new": [4, 0]}
 
 
+def test_added_readings_repair_later_dates_without_comparing_their_own(
+    spark, tmp_path, monkeypatch
+):
+    def rows(*readings: tuple) -> DataFrame:
+        dated = [(serial, "Alpha", day(number), 0, value) for serial, number, value in readings]
+        schema = "serial_number string, model string, reading_date date, failure int, wear long"
+        return spark.createDataFrame(dated, schema)
+
+    store = FeatureStore(spark, str(tmp_path), ["wear"])
+    store.build(rows((None, 1, 5), (None, 3, 9), ("idle", 2, 1), ("idle", 3, 2), ("busy", 3, 4)))
+    compared, collapse = [], refresh.collapse_copies
+    monkeypatch.setattr(refresh, "collapse_copies", lambda r: compared.append(r) or collapse(r))
+    store.add_readings(rows((None, 2, 6), ("busy", 4, 8)), "late")
+    assert {row.reading_date for row in compared[0].collect()} == {day(3)}
+    features = sorted(row.features for row in store.read().collect())
+    assert features == [[1, 0], [2, 1], [4, 0], [5, 0], [6, 1], [8, 4], [9, 3]]
+
+
 def test_a_ledger_merges_its_segments_and_survives_a_stop_before_any_commit(
     spark, tmp_path, monkeypatch
 ):
