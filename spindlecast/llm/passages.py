@@ -109,12 +109,8 @@ def find_repeated_passages(
     rule = _Rule(min_words, width, threshold, functions)
     texts = texts_of(docs).where("doc_id IS NOT NULL")
     with workbench(docs.sparkSession) as keep:
-        verified, doubted = _by_first_holders(texts, rule)
-        unanimous = doubted.where("unanimous AND function = 0").select("doc_id", "start", "stop")
-        paired = _in_open_pairs(doubted, verified, rule)
-        table = _text_table(texts, unanimous.select("doc_id").union(paired.select("doc_id")))
-        spans = _merged(verified.drop("until").unionByName(_verbatim(table, unanimous, rule)))
-        spans = _with_hidden_sources(materialize(spans), paired, table, rule)
+        spans, parcels = _plain_repeats(texts, rule)
+        spans = _with_hidden_sources(spans, parcels, rule)
         return keep(spans.withColumnRenamed("source_id", "source_doc_id"))
 
 
@@ -183,6 +179,27 @@ def _compact_windows(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator
             )
 
 
+def _plain_repeats(texts: DataFrame, rule: _Rule) -> tuple[DataFrame, DataFrame]:
+    """The spans that steps 1 to 4 find, and a parcel of text and windows for each open document.
+
+    Nothing else stays on disk, since the search for hidden sources needs the room.
+    """
+    spark = texts.sparkSession
+    spans_path, parcels_path = scratch_path(spark), scratch_path(spark)
+    with scratch_scope(spark):
+        verified, doubted = _by_first_holders(texts, rule)
+        unanimous = doubted.where("unanimous AND function = 0").select("doc_id", "start", "stop")
+        paired = _in_open_pairs(doubted, verified, rule)
+        table = _text_table(texts, unanimous.select("doc_id").union(paired.select("doc_id")))
+        with scratch_scope(spark):
+            spans = _merged(verified.drop("until").unionByName(_verbatim(table, unanimous, rule)))
+            spans = materialize(spans, spans_path)
+        own = F.collect_list(F.struct("minhash", "centre", "start", "until", "stop"))
+        parcels = paired.groupBy("doc_id").agg(own.alias("windows")).join(table.rows, "doc_id")
+        parcels = parcels.withColumn("size", F.length("bytes"))
+        return spans, materialize(parcels, parcels_path, bulky=True)
+
+
 def _by_first_holders(texts: DataFrame, rule: _Rule) -> tuple[DataFrame, DataFrame]:
     """The passages shared with the first holders of min-hashes, and the windows left in doubt."""
     spark = texts.sparkSession
@@ -258,8 +275,12 @@ def _text_table(texts: DataFrame, ids: DataFrame) -> LookupTable:
 
 
 def _with_excerpt(rows: DataFrame, table: LookupTable) -> DataFrame:
+    return _excerpts(table.join(rows, "inner"))
+
+
+def _excerpts(rows: DataFrame) -> DataFrame:
     excerpt = F.expr("substring(bytes, start + 1, stop - start)")
-    return table.join(rows, "inner").withColumn("excerpt", excerpt).drop("bytes")
+    return rows.withColumn("excerpt", excerpt).drop("bytes")
 
 
 def _verified(table: LookupTable, candidates: DataFrame, rule: _Rule) -> DataFrame:
@@ -423,49 +444,64 @@ def _in_open_pairs(windows: DataFrame, verified: DataFrame, rule: _Rule) -> Data
         return keep(windows.join(held.hint("merge"), ["doc_id", "minhash"], "left_semi"))
 
 
-def _with_hidden_sources(
-    spans: DataFrame, windows: DataFrame, table: LookupTable, rule: _Rule
-) -> DataFrame:
-    """Extend ``spans`` by the passages that these windows share with any earlier ones among them.
+def _with_hidden_sources(spans: DataFrame, parcels: DataFrame, rule: _Rule) -> DataFrame:
+    """Extend ``spans`` by the passages that these parcels share with any earlier ones among them.
 
     The first holder of each probe is tried first, which settles most of a large group of copies at
     the cost of its size. Whatever is still open then meets all holders.
     """
-    tokens = _shared_tokens(table, windows, rule)
-    token = F.struct("place", "start", "stop", "token", "holders", "source_id")
-    regions = tokens.where("source_id < doc_id").groupBy("doc_id", "region")
-    regions = regions.agg(F.sort_array(F.collect_list(token)).alias("tokens"))
-    regions = materialize(regions.where(F.size("tokens") >= int(rule.threshold * rule.min_tokens)))
-    own = F.collect_list(F.struct("minhash", "centre", "start", "until", "stop")).alias("windows")
-    parcels = windows.groupBy("doc_id").agg(own).join(table.rows, "doc_id")
-    parcels = materialize(parcels.withColumn("size", F.length("bytes")), bulky=True)
-
-    for exhaustive in (False, True):
-        known = spans.groupBy("doc_id").agg(F.expr("collect_list((start, stop)) AS spans"))
-        probes = regions.join(known, "doc_id", "left").mapInArrow(partial(_probes, rule), _PROBES)
-        probes = materialize(probes)
-        if probes.isEmpty():
-            break
-        with workbench(spans.sparkSession) as keep:
-            circles = _all_holders(probes, tokens) if exhaustive else _first_holders(probes)
-            seats = _in_tiles(lookup(circles, parcels.select("doc_id", "size"), ["doc_id"]))
-            seated = seats.join(parcels.hint("merge"), "doc_id").join(known, "doc_id", "left")
-            spans = keep(_merged(spans.unionByName(_search_tiles(seated, rule, exhaustive))))
-    return spans
+    spark = spans.sparkSession
+    spans_path = scratch_path(spark)
+    with workbench(spark) as keep:
+        tokens = _shared_tokens(parcels, rule)
+        token = F.struct("place", "start", "stop", "token", "holders", "source_id")
+        regions = tokens.where("source_id < doc_id").groupBy("doc_id", "region")
+        regions = regions.agg(F.sort_array(F.collect_list(token)).alias("tokens"))
+        regions = regions.where(F.size("tokens") >= int(rule.threshold * rule.min_tokens))
+        regions = materialize(regions)
+
+        def open_probes(known: DataFrame) -> DataFrame:
+            rows = _with_spans(regions, known)
+            return materialize(rows.mapInArrow(partial(_probes, rule), _PROBES))
+
+        if (probes := open_probes(spans)).isEmpty():
+            return spans
+        spans = _extended(spans, _first_holders(probes), parcels, rule, by_token=False)
+        spans = materialize(spans, spans_path)
+        if (probes := open_probes(spans)).isEmpty():
+            return spans
+        circles = keep(_all_holders(probes, tokens))
+    return _extended(spans, circles, parcels, rule, by_token=True)
+
+
+def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    known = spans.groupBy("doc_id").agg(F.expr("collect_list((start, stop)) AS spans"))
+    return rows.join(known, "doc_id", "left")
+
+
+def _extended(
+    spans: DataFrame, circles: DataFrame, parcels: DataFrame, rule: _Rule, by_token: bool
+) -> DataFrame:
+    """``spans`` merged with the passages that documents share within these circles."""
+    seats = _in_tiles(lookup(circles, parcels.select("doc_id", "size"), ["doc_id"]))
+    seated = _with_spans(seats.join(parcels.hint("merge"), "doc_id"), spans)
+    return _merged(spans.unionByName(_search_tiles(seated, rule, by_token)))
 
 
-def _shared_tokens(table: LookupTable, windows: DataFrame, rule: _Rule) -> DataFrame:
-    """The tokens that recur in these windows, with their number of ``holders`` and the first."""
+def _shared_tokens(parcels: DataFrame, rule: _Rule) -> DataFrame:
+    """The tokens that recur in the windows, with their number of ``holders`` and the first."""
+    windows = parcels.selectExpr("doc_id", "inline(windows)").select("doc_id", "start", "stop")
     regions = _overlapping(windows).agg(F.max("stop").alias("stop"))
-    excerpts = _with_excerpt(regions, table).withColumn("wording", F.xxhash64("excerpt"))
-    tokens = with_key_summary(
-        materialize(excerpts),
-        ["token"],
-        lambda some: some.mapInArrow(partial(_tokens, rule.width), _TOKENS),
-        source_id=F.min("doc_id"),
-        holders=F.count("*"),
-    )
-    return materialize(tokens.where("holders > 1"))
+    excerpts = _excerpts(regions.join(parcels.select("doc_id", "bytes"), "doc_id"))
+    with workbench(parcels.sparkSession) as keep:
+        tokens = with_key_summary(
+            materialize(excerpts.withColumn("wording", F.xxhash64("excerpt"))),
+            ["token"],
+            lambda some: some.mapInArrow(partial(_tokens, rule.width), _TOKENS),
+            source_id=F.min("doc_id"),
+            holders=F.count("*"),
+        )
+        return keep(tokens.where("holders > 1"))
 
 
 def _tokens(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

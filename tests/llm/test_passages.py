@@ -1,8 +1,10 @@
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -130,6 +132,22 @@ def test_cutting_a_crowd_into_tiles_loses_no_span(spark, monkeypatch):
     assert whole and sorted(tiled) == sorted(whole)
 
 
+def test_the_last_search_keeps_only_one_copy_of_the_texts_on_disk(spark, monkeypatch):
+    folder, search = Path(spark.conf.get("spark.checkpoint.dir")), passages._search_tiles
+    earlier, tables = set(folder.rglob("*.parquet")), {}
+
+    def watched(seated, rule, by_token):
+        if by_token:
+            files = set(folder.rglob("*.parquet")) - earlier
+            tables.update({file.parent: pq.read_schema(file).names for file in files})
+        return search(seated, rule, by_token)
+
+    monkeypatch.setattr(passages, "_search_tiles", watched)
+    assert find_repeated_passages(documents(spark, enumerate(edited_copies(30)))).count()
+    bulky = {"bytes", "excerpt", "token", "tokens"}
+    assert [name for names in tables.values() for name in names if name in bulky] == ["bytes"]
+
+
 def test_removal_keeps_the_first_occurrence_and_everything_else(spark):
     rng = random.Random(5)
     one, other = prose(rng, 60), prose(rng, 90)
