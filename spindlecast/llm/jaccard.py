@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from spindlecast.llm.arrays import find, from_binary, offsets_of, owners, ranges
 from spindlecast.llm.components import connected_components, forest, unite
 from spindlecast.llm.frames import texts_of, with_key_summary, workbench
+from spindlecast.llm.memory import releasing_memory
 from spindlecast.llm.tiles import SPARSE_BLOCKS, link_in_tiles
 from spindlecast.llm.words import shingles, split_words
 from spindlecast.numerics.arrays import scramble
@@ -162,6 +163,7 @@ def _digests(sets: list[np.ndarray]) -> pa.Array:
     return pa.array([hashlib.blake2b(row, digest_size=16).digest() for row in sets], pa.binary())
 
 
+@releasing_memory
 def _sketch(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = rule.sets(batch["text"])
@@ -177,6 +179,7 @@ def _sketch(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         )
 
 
+@releasing_memory
 def _sorted_sets(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = rule.sets(batch["text"])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spindlecast.llm.arrays import from_binary, offsets_of, to_binary
 from spindlecast.llm.frames import texts_of, workbench
+from spindlecast.llm.memory import releasing_memory
 from spindlecast.llm.mixture import Mixture
 from spindlecast.llm.tokenizing import DocumentTokenizer
 from spindlecast.operators.joins import lookup
@@ -97,6 +98,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> Da
     )
 
 
+@releasing_memory
 def _encode(
     encode: Callable, id_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -125,6 +127,7 @@ def _queues(
     return queue, Mixture([totals[s] for s in order], [weights[s] for s in order], window)
 
 
+@releasing_memory
 def _cut(
     mixture: Mixture, dtype: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

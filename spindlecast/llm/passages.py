@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from spindlecast.llm.arrays import find, offsets_of, owners, ranges, rank_in_run
 from spindlecast.llm.frames import texts_of, with_key_summary, workbench
+from spindlecast.llm.memory import release_memory, releasing_memory
 from spindlecast.llm.words import shingles, split_words
 from spindlecast.numerics.arrays import scramble
 from spindlecast.operators.joins import LookupTable, lookup
@@ -152,6 +153,7 @@ def cartesian_nodes(
         left, right = np.ravel([left, centre + 1], "F"), np.ravel([centre, right], "F")
 
 
+@releasing_memory
 def _compact_windows(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = split_words(batch["text"])
@@ -296,6 +298,7 @@ def _verified(table: LookupTable, candidates: DataFrame, rule: _Rule) -> DataFra
     return _with_excerpt(copies, table).mapInArrow(partial(_verify, rule), _PASSAGES)
 
 
+@releasing_memory
 def _verify(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = split_words(batch["excerpt"])
@@ -392,6 +395,7 @@ def _verbatim(table: LookupTable, windows: DataFrame, rule: _Rule) -> DataFrame:
     return runs.where("source_id < doc_id").drop("fingerprint").withColumn("similarity", F.lit(1.0))
 
 
+@releasing_memory
 def _fingerprints(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = split_words(batch["excerpt"])
@@ -504,6 +508,7 @@ def _shared_tokens(parcels: DataFrame, rule: _Rule) -> DataFrame:
         return keep(tokens.where("holders > 1"))
 
 
+@releasing_memory
 def _tokens(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = split_words(batch["excerpt"])
@@ -523,6 +528,7 @@ def _tokens(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         )
 
 
+@releasing_memory
 def _probes(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tokens of which a source must hold one if it repeats any token outside the known spans.
 
@@ -619,7 +625,9 @@ def _in_tiles(circles: DataFrame) -> DataFrame:
 
 def _search_tiles(seated: DataFrame, rule: _Rule, by_token: bool) -> DataFrame:
     def search(rows: pa.Table) -> pa.Table:
-        return _search_tile(rows, rule, by_token)
+        found = _search_tile(rows, rule, by_token)
+        release_memory()
+        return found
 
     return one_task_each(seated, "tile").applyInArrow(search, _SPANS)
 

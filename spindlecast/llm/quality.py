@@ -25,6 +25,7 @@ from spindlecast.llm.frames import (
     workbench,
 )
 from spindlecast.llm.logistic import calibrate, fit_logistic, margins_of, sigmoid
+from spindlecast.llm.memory import releasing_memory
 from spindlecast.llm.quality_views import describe
 from spindlecast.operators.joins import lookup
 from spindlecast.operators.ordering import first_rows
@@ -121,6 +122,7 @@ def _metadata_text(columns: Sequence[str]) -> Column:
     return F.concat_ws(" ", *marked).alias("metadata")
 
 
+@releasing_memory
 def _packed_views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         *views, has_words = describe(batch["text"], batch["metadata"])

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.llm.components import FOREST
+from spindlecast.llm.memory import release_memory
 from spindlecast.operators.joins import lookup
 from spindlecast.operators.partitioning import one_task_each
 
@@ -75,6 +76,8 @@ def link_in_tiles(
         tile = tile.drop_columns("tile").sort_by("id")
         side = tile["side"].to_numpy()
         left = np.flatnonzero(side <= 0)
-        return link(tile, left, np.flatnonzero(side > 0) if side[0] else left)
+        forest = link(tile, left, np.flatnonzero(side > 0) if side[0] else left)
+        release_memory()
+        return forest
 
     return one_task_each(tiles, "tile").applyInArrow(link_tile, FOREST)

@@ -24,6 +24,7 @@ from spindlecast.llm.frames import (
     whole_text,
     workbench,
 )
+from spindlecast.llm.memory import releasing_memory
 from spindlecast.llm.noisy_or import chance, fit_noisy_or, hazards
 from spindlecast.llm.words import ALPHANUMERIC, FIRST_BYTES, Words, split_words
 from spindlecast.numerics.arrays import scramble
@@ -164,6 +165,7 @@ def _occurrences(sentences: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.
     return sentence, cue
 
 
+@releasing_memory
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each word, the texts of a batch that have it, and how many of those are toxic."""
     for batch in batches:
@@ -185,6 +187,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+@releasing_memory
 def _credit_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts of each word, for the word itself and for each of its stems."""
     for batch in batches:
@@ -215,6 +218,7 @@ def _select_cues(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
     return cues["feature"].to_numpy(), cues["evidence"].to_numpy()
 
 
+@releasing_memory
 def _bags(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each labelled text reduced to the cues in its sentences."""
     for batch in batches:
