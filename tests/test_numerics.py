@@ -135,3 +135,26 @@ def test_patches_give_exact_kernel_sums_from_a_fraction_of_the_pairs(measured_pa
     sums = kernel_sums(points, sort_support(others, coefs, 0.1), cutoff)
     assert sums == pytest.approx(np.exp(-0.1 * distances(points, others)) @ coefs, abs=1e-11)
     assert sum(measured_pairs) < len(points) * len(others) / 8
+
+
+def assert_optimal(points, bound, gamma, coefs):
+    """The stopping rule, on residuals that are worked out afresh for every row."""
+    used = coefs != 0
+    sums = [
+        np.exp(-gamma * distances(some, points[used])) @ coefs[used]
+        for some in np.array_split(points, 20)
+    ]
+    residual, low, high = np.sign(bound) - np.concatenate(sums), bound.clip(max=0), bound.clip(0)
+    assert ((low <= coefs) & (coefs <= high)).all()
+    assert coefs.sum() == pytest.approx(0, abs=1e-6)
+    assert residual[coefs < high - 1e-6].max() - residual[coefs > low + 1e-6].min() < 1e-3
+
+
+def test_a_fit_on_long_tailed_counters_measures_few_pairs(monkeypatch, measured_pairs):
+    monkeypatch.setattr("spindlecast.numerics.working_sets._WORKING_SET", 256)
+    rng = np.random.default_rng(4)
+    points = np.floor(rng.exponential([30, 6, 4], (2500, 3)))
+    bound = rng.choice([10.0, -10.0], len(points))
+    coefs = LargeBlock(points, 1 / 12, bound, np.zeros(len(points)), np.sign(bound)).solve()
+    assert_optimal(points, bound, 1 / 12, coefs)
+    assert sum(measured_pairs) < 3 * len(points) ** 2
