@@ -23,6 +23,9 @@ _SUBNORMAL = 700.0
 # Up to this exponent between a point and the origin, a matrix product is accurate enough.
 _TRUSTED = 1e5
 
+# Up to this cutoff, repeated squaring gives kernel values faster than exp does.
+_ROUGH = 20.0
+
 # Support vectors, their coefficients, gamma, and the axis along which the vectors are sorted.
 Support = tuple[np.ndarray, np.ndarray, float, int]
 
@@ -186,7 +189,9 @@ class Patch:
                 exponents, own = right[start : start + step] @ left, coefs[start : start + step]
                 within = exponents > -cutoff
                 count = np.count_nonzero(within)
-                if not far and count == within.size:
+                if not far and 12 * count > within.size and cutoff <= _ROUGH:
+                    part += own @ _rough_exp(exponents, cutoff)
+                elif not far and count == within.size:
                     part += own @ np.exp(exponents, out=exponents)
                 elif not far and 8 * count > within.size and cutoff < _SUBNORMAL:
                     part += own @ np.exp(exponents.clip(-cutoff, 1, exponents), out=exponents)
@@ -246,6 +251,23 @@ def decay(exponents: np.ndarray, cutoff: float) -> np.ndarray:
     return np.multiply(np.exp(values, out=values), within, out=values)
 
 
+def _rough_exp(exponents: np.ndarray, cutoff: float) -> np.ndarray:
+    """``exp(exponents)`` to within ``exp(-cutoff)``, in place, for exponents up to zero.
+
+    ``(1 + x / n + (x / n)**2 / 2) ** n`` is off by less than ``1 / (4 * n**2)``.
+    """
+    squarings = max(int(cutoff / np.log(4)), 5)
+    n = 2.0**squarings
+    values = np.maximum(exponents, -2 * _ROUGH, out=exponents)
+    values += n
+    np.square(values, out=values)
+    values *= 0.5 / n**2
+    values += 0.5
+    for _ in range(squarings):
+        np.square(values, out=values)
+    return values
+
+
 def _pieces(rows: np.ndarray, distances_per_row: int) -> list[np.ndarray]:
     step = max(_PIECE // distances_per_row, 128)
     return [rows[start : start + step] for start in range(0, len(rows), step)]

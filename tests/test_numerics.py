@@ -158,3 +158,13 @@ def test_a_fit_on_long_tailed_counters_measures_few_pairs(monkeypatch, measured_
     coefs = LargeBlock(points, 1 / 12, bound, np.zeros(len(points)), np.sign(bound)).solve()
     assert_optimal(points, bound, 1 / 12, coefs)
     assert sum(measured_pairs) < 3 * len(points) ** 2
+
+
+@pytest.mark.parametrize("cutoff", [4, 8.3, 11, 15.2, 20])
+def test_rough_kernel_sums_keep_their_bound_without_calling_exp(monkeypatch, cutoff):
+    points = np.sqrt(np.append(np.linspace(0, 12, 3000), np.arange(12, 800)))[:, None]
+    exact = np.exp(-np.square(points[:, 0]))
+    with monkeypatch.context() as patched:
+        patched.delattr(np, "exp")
+        sums = geometry.Patch(points, 1.0).sums(np.zeros((1, 1)), np.ones(1), cutoff)
+    assert np.abs(sums - exact).max() < np.exp(-cutoff)
