@@ -168,3 +168,20 @@ def test_rough_kernel_sums_keep_their_bound_without_calling_exp(monkeypatch, cut
         patched.delattr(np, "exp")
         sums = geometry.Patch(points, 1.0).sums(np.zeros((1, 1)), np.ones(1), cutoff)
     assert np.abs(sums - exact).max() < np.exp(-cutoff)
+
+
+def test_a_dense_fit_follows_few_moves_through_all_rows(monkeypatch):
+    rng, sums, followed = np.random.default_rng(5), geometry.Patchwork.sums, []
+
+    def counted(patchwork, support, cutoff):
+        if sum(map(len, patchwork.rows)) == len(points):
+            followed.append(len(support[0]))
+        return sums(patchwork, support, cutoff)
+
+    monkeypatch.setattr("spindlecast.numerics.working_sets._WORKING_SET", 256)
+    monkeypatch.setattr(geometry.Patchwork, "sums", counted)
+    bound = np.repeat([10.0, -10.0], [1500, 14_500])
+    points = rng.normal(size=(len(bound), 5)) + 2 * (bound > 0)[:, None]
+    coefs = LargeBlock(points, 1 / 5, bound, np.zeros(len(points)), np.sign(bound)).solve()
+    assert_optimal(points, bound, 1 / 5, coefs)
+    assert sum(followed) < 3.2 * np.count_nonzero(coefs)
