@@ -185,3 +185,13 @@ def test_a_dense_fit_follows_few_moves_through_all_rows(monkeypatch):
     coefs = LargeBlock(points, 1 / 5, bound, np.zeros(len(points)), np.sign(bound)).solve()
     assert_optimal(points, bound, 1 / 5, coefs)
     assert sum(followed) < 3.2 * np.count_nonzero(coefs)
+
+
+def test_bounds_give_the_same_nearest_centres_as_far_as_they_reach():
+    rng = np.random.default_rng(7)
+    lattice = rng.integers(0, 12, (5000, 3)) + rng.choice([0, 0, 0, 2.0**47], (5000, 3))
+    points, centres, bounds = lattice[:3000], lattice[3000:], rng.integers(0, 4, 3000) * 1.0
+    owner, found = boxes.nearest_within(points, centres, bounds)
+    apart = distances(points, centres).min(axis=1)
+    assert owner.tolist() == np.where(apart <= bounds, nearest(points, centres), -1).tolist()
+    assert found.tolist() == np.minimum(apart, bounds).tolist()
