@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from spindlecast.functions.vectors import bounding_box, squared_gap, squared_span
 from spindlecast.numerics.arrays import to_matrix
 from spindlecast.numerics.geometry import z_order
-from spindlecast.operators.joins import LookupTable
+from spindlecast.operators.joins import LookupTable, join_on
 from spindlecast.operators.ordering import number_rows
-from spindlecast.operators.partitioning import one_task_each, spread
+from spindlecast.operators.partitioning import most_tasks, one_task_each, spread
 from spindlecast.workspace import materialize
 
 # A group that must be cut is cut this much finer than necessary, since the work on a cell grows
@@ -27,6 +27,10 @@ _FINER = 4
 # A cell travels as one row, so it has at most this many vectors, however many a task could hold.
 LARGEST_CELL = 20_000
 
+# From this many vectors on a group is worth a task of its own, which up to so many groups get.
+_HEAVY_GROUP = 4000
+_MOST_HEAVY_GROUPS = 2000
+
 # How many cells get one copy of a block, which is multiplied where they are.
 _CELLS_PER_STRIPE = 64
 
@@ -58,9 +62,31 @@ def split_by_size(points: DataFrame, capacity: int) -> tuple[GroupedData, DataFr
         oversized = LookupTable(sizes.where(F.col("count") > capacity), ["group"])
         small = oversized.join(points, "left_anti")
         large = materialize(oversized.join(points, "left_semi"))
+    if min(largest, capacity) >= _HEAVY_GROUP:
+        fitting = sizes.where(F.col("count") <= capacity)
+        return _largest_first(small, fitting, cells_for(total, capacity)), large
     return one_task_each(small, "group", tasks=cells_for(total, capacity)), large
 
 
+def _largest_first(points: DataFrame, sizes: DataFrame, tasks: int) -> GroupedData:
+    """Heavy groups in a task each, largest first, and then the others in about as many ``tasks``.
+
+    Dealt by hash, several heavy groups would queue in one task while other cores lie idle.
+    """
+    heavy = sizes.where(F.col("count") >= _HEAVY_GROUP).orderBy(F.desc("count"))
+    digests = heavy.limit(_MOST_HEAVY_GROUPS).select(F.xxhash64("group")).toArrow()[0].unique()
+    turns = pa.table({"digest": digests, "task": np.arange(len(digests), dtype=np.int32)})
+    turns = F.broadcast(points.sparkSession.createDataFrame(turns))
+    shared = min(max(tasks, 1), most_tasks(points))
+    task = F.coalesce("task", len(digests) + F.pmod("digest", F.lit(shared))).cast("int")
+    return (
+        join_on(points.withColumn("digest", F.xxhash64("group")), turns, ["digest"], "left")
+        .select(*points.columns, task.alias("task"))
+        .repartitionById(len(digests) + shared, "task")
+        .groupBy("task", "group")
+    )
+
+
 def curve_position(seed: int = 0) -> Column:
     """Where ``features`` lies on a Z-order curve. Another seed parts other neighbours."""
 

@@ -3,11 +3,13 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from spindlecast import settings
-from spindlecast.operators.cells import assign_cells, group_key
+from spindlecast.operators.cells import assign_cells, group_key, split_by_size
 from spindlecast.operators.copies import collapse_copies, expand_copies
 from spindlecast.operators.joins import heavy_keys, lookup
 from spindlecast.operators.ordering import number_rows
@@ -103,3 +105,19 @@ def test_cells_are_bounded_and_keep_distant_clusters_apart(spark):
     assert sum(map(len, cells)) == 200
     assert max(map(len, cells)) <= 80
     assert all(len({row.features[0] > 100 for row in cell}) == 1 for cell in cells)
+
+
+def test_heavy_groups_get_a_task_each_and_the_largest_start_first(spark):
+    sizes = {None: 9000, **{key: 8000 - 200 * key for key in range(12)}, 20: 5, 21: 7, 22: 10_001}
+    rows = spark.createDataFrame(list(sizes.items()), "key int, size int")
+    small, large = split_by_size(
+        rows.select(group_key(["key"]), F.expr("explode(sequence(1, size))")), capacity=10_000
+    )
+
+    def place(group: pa.Table) -> pa.Table:
+        return pa.table({"task": [TaskContext.get().partitionId()], "size": [len(group)]})
+
+    placed = sorted(small.applyInArrow(place, "task long, size long").collect())
+    assert placed[:13] == list(enumerate(sizes.values()))[:13]
+    assert sorted(row.size for row in placed[13:]) == [5, 7]
+    assert large.count() == 10_001
