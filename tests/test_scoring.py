@@ -1,11 +1,13 @@
-"""Scoring leaves out only the kernel terms that cannot show in a decision."""
+"""Scoring leaves out only the work that cannot show in a decision."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spindlecast.numerics import geometry
 from spindlecast.numerics.arrays import to_vectors
 from spindlecast.operators import scoring
+from spindlecast.plans.backtest import Backtest
 from tests.brute_force import distances
 
 
@@ -26,3 +28,14 @@ def test_the_faintest_terms_decide_when_the_intercept_does_not(intercept):
     terms = [geometry.sort_support(np.zeros((100, 1)), np.full(100, -1.0), 1.0)]
     near, beyond = scoring._decisions(to_vectors(np.array([[26.0], [28.0]])), terms, intercept)
     assert near < 0 <= beyond
+
+
+def assert_days_stay_together(rows):
+    placed = {tuple(row[:2]) for row in rows.select(F.spark_partition_id(), "as_of", "*").collect()}
+    tasks, days = map(set, zip(*placed))
+    assert len(tasks) > 1 and len(placed) < len(tasks) + len(days)
+
+
+def test_a_backtest_scores_each_day_in_few_tasks(readings):
+    backtest = Backtest(readings)
+    assert_days_stay_together(backtest.scoring_rows(backtest.calendar))
