@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from spindlecast.numerics import geometry
 from spindlecast.numerics.arrays import to_vectors
 from spindlecast.operators import scoring
+from spindlecast.plans import training
 from spindlecast.plans.backtest import Backtest
 from tests.brute_force import distances
 
@@ -39,3 +40,7 @@ def assert_days_stay_together(rows):
 def test_a_backtest_scores_each_day_in_few_tasks(readings):
     backtest = Backtest(readings)
     assert_days_stay_together(backtest.scoring_rows(backtest.calendar))
+
+
+def test_saved_daily_classifiers_score_each_day_in_few_tasks(readings, tmp_path):
+    assert_days_stay_together(training.fit_by_day(readings, str(tmp_path / "classifiers")))
