@@ -44,3 +44,19 @@ def test_a_backtest_scores_each_day_in_few_tasks(readings):
 
 def test_saved_daily_classifiers_score_each_day_in_few_tasks(readings, tmp_path):
     assert_days_stay_together(training.fit_by_day(readings, str(tmp_path / "classifiers")))
+
+
+@pytest.mark.parametrize("limits", ["configure", "crowded"])
+def test_repeated_vectors_are_scored_once(spark, monkeypatch, request, limits):
+    request.getfixturevalue(limits)
+    rows = spark.range(600).selectExpr("id", "nullif(id % 3, 0) key", "array(id % 5 / 2) features")
+    classifiers = spark.createDataFrame(
+        [(None, 0.5, -0.4, [(1.0, [0.0])]), (1, 0.5, 0.3, [(-1.0, [2.0])])],
+        "key long, gamma double, intercept double, "
+        "support_vectors array<struct<coef: double, features: array<double>>>",
+    )
+    score, scored = scoring.score_svm, []
+    monkeypatch.setattr(scoring, "score_svm", lambda *a: scored.append(a[0].count()) or score(*a))
+    found = scoring.score_repeated(rows, classifiers, ["key"]).collect()
+    assert sorted(found) == sorted(score(rows, classifiers, ["key"]).collect())
+    assert scored == [15]
