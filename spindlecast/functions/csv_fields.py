@@ -23,12 +23,23 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
+def _quoted_fields(text: Column) -> Column:
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.transform(fields, _unquote)
+
+
 def split_fields(line: Column) -> Column:
-    """The fields of a line without their quotes and untrimmed; null if a quote does not close."""
-    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    """The fields of a line without their quotes and untrimmed; null if a quote does not close.
+
+    Matching and unquoting a field is slow, so those before the first quote are simply split.
+    """
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    head = F.substring_index(line, '"', 1)
+    plain = F.length(head) - F.length(F.substring_index(head, ",", -1))
+    front = F.when(head.contains(","), F.split(F.left(line, plain - 1), ",")).otherwise(F.array())
+    rest = _quoted_fields(F.substr(line, plain + 1))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        quotes % 2 == 0, F.transform(quoted, _unquote)
+        quotes % 2 == 0, F.concat(front, rest)
     )
 
 

@@ -1,13 +1,16 @@
 """Folders of real CSV files. All lines here, the broken ones too, are made up for the tests."""
 
 import gzip
+import re
 from collections import Counter
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from spindlecast.functions import csv_fields
 from spindlecast.functions.csv_fields import fitting_types, narrowest_type, split_fields
 from spindlecast.plans.ingest import audit_files, features_from_any_columns, ingest_csv_folder
 from spindlecast.sources import csv_folder
@@ -46,6 +49,24 @@ def test_fields(spark):
     assert evaluate(spark, split_fields, expected) == expected
 
 
+def test_every_short_line_is_split_at_the_commas_outside_quotes(spark):
+    def fields(line: str) -> list[str] | None:
+        parts = re.split(r',(?=(?:[^"]*"[^"]*")*[^"]*$)', line)
+        bare = [p[1:-1].replace('""', '"') if p[:1] == p[-1:] == '"' else p for p in parts]
+        return None if line.count('"') % 2 else bare
+
+    lines = ["".join(chars) for size in range(7) for chars in product('é,"', repeat=size)]
+    rows = spark.createDataFrame(zip(lines), "text string")
+    found = dict(rows.select("text", split_fields(F.col("text"))).collect())
+    assert found == {line: fields(line) for line in lines}
+
+
+def test_fields_before_the_first_quote_skip_the_unquoting(spark, monkeypatch):
+    monkeypatch.setattr(csv_fields, "_unquote", lambda field: F.lit("unquoted"))
+    expected = {'a,,b,"c,d",e': ["a", "", "b", "unquoted", "unquoted"]}
+    assert evaluate(spark, split_fields, expected) == expected
+
+
 def test_types(spark):
     expected = {
         "-2147483648": "int",
