@@ -26,6 +26,9 @@ _TRUSTED = 1e5
 # Up to this cutoff, repeated squaring gives kernel values faster than exp does.
 _ROUGH = 20.0
 
+# Up to this cutoff, kernel values are accurate enough in single precision, which is faster still.
+_SINGLE = 15.0
+
 # Support vectors, their coefficients, gamma, and the axis along which the vectors are sorted.
 Support = tuple[np.ndarray, np.ndarray, float, int]
 
@@ -199,9 +202,11 @@ class Patch:
     def sums(self, vectors: np.ndarray, coefs: np.ndarray, cutoff: float) -> np.ndarray:
         """Each point's kernel sum over the vectors, worked out a piece at a time."""
         right, sums = self._right(vectors), np.zeros(len(self.points))
-        for far in np.unique(self._far):
-            rows = np.flatnonzero(self._far == far)
+        for far, rows in self._sides:
             left, part = np.ascontiguousarray(self._left[rows].T), np.zeros(len(rows))
+            if not far and cutoff <= _SINGLE:
+                sums[rows] = _single_sums(right, left, coefs)
+                continue
             for start in range(0, len(vectors), step := _PIECE // len(rows) + 1):
                 exponents, own = right[start : start + step] @ left, coefs[start : start + step]
                 within = exponents > -cutoff
@@ -223,6 +228,10 @@ class Patch:
             sums[rows] = part
         return sums
 
+    @cached_property
+    def _sides(self) -> list[tuple[bool, np.ndarray]]:
+        return [(far, np.flatnonzero(self._far == far)) for far in np.unique(self._far)]
+
     @cached_property
     def _own_right(self) -> np.ndarray:
         return np.ascontiguousarray(self._right(self.points).T)
@@ -244,20 +253,23 @@ class Patchwork:
         corners = [(patch.points.min(axis=0), patch.points.max(axis=0)) for patch in self.patches]
         self._low, self._high = np.reshape(corners, (-1, 2, width)).transpose(1, 0, 2)
 
-    def sums(self, support: Support, cutoff: float) -> np.ndarray:
-        """Like :func:`kernel_sums`, with zeros for the other rows."""
+    def sums(self, support: Support, cutoff: float | np.ndarray) -> np.ndarray:
+        """Like :func:`kernel_sums`, with zeros for the other rows and any cutoff per vector."""
         (vectors, coefs, gamma, axis), low, high = support, self._low, self._high
-        sums, reach = np.zeros(self._count), cutoff / gamma
+        sums, cutoffs = np.zeros(self._count), np.broadcast_to(cutoff, len(vectors))
         if not self.patches:
             return sums
-        first, end = _band(support, low[:, axis], high[:, axis], cutoff)
+        first, end = _band(support, low[:, axis], high[:, axis], cutoffs.max())
         gaps = np.maximum(low - vectors.max(axis=0), vectors.min(axis=0) - high).clip(0)
-        for i in np.flatnonzero((first < end) & (squared_norms(gaps) <= reach)):
-            band = vectors[first[i] : end[i]]
-            outside = np.maximum(band, low[i])
-            np.subtract(band, np.minimum(outside, high[i], out=outside), out=outside)
-            if len(near := first[i] + np.flatnonzero(squared_norms(outside) <= reach)):
-                sums[self.rows[i]] = self.patches[i].sums(vectors[near], coefs[near], cutoff)
+        reach, precise = cutoffs / gamma, cutoffs > _SINGLE
+        for i in np.flatnonzero((first < end) & (squared_norms(gaps) <= reach.max())):
+            band = slice(first[i], end[i])
+            outside = np.maximum(vectors[band], low[i])
+            np.subtract(vectors[band], np.minimum(outside, high[i], out=outside), out=outside)
+            near = first[i] + np.flatnonzero(squared_norms(outside) <= reach[band])
+            for some in filter(len, (near[precise[near]], near[~precise[near]])):
+                part = self.patches[i].sums(vectors[some], coefs[some], cutoffs[some].max())
+                sums[self.rows[i]] += part
         return sums
 
 
@@ -268,6 +280,18 @@ def decay(exponents: np.ndarray, cutoff: float) -> np.ndarray:
     return np.multiply(np.exp(values, out=values), within, out=values)
 
 
+def _single_sums(right: np.ndarray, left: np.ndarray, coefs: np.ndarray) -> np.ndarray:
+    """``coefs @ exp(right @ left)``. Only the product, which cancels, needs double precision."""
+    width, left, coefs = left.shape[1], left / np.log(2), coefs.astype(np.float32)
+    step, sums = min(_PIECE // width + 1, len(right)), np.zeros(width)
+    floor = np.full((step, width), -4 * _SINGLE, np.float32)
+    for start in range(0, len(right), step):
+        values = (right[start : start + step] @ left).astype(np.float32)
+        np.maximum(values, floor[: len(values)], out=values)
+        sums += coefs[start : start + step] @ np.exp2(values, out=values)
+    return sums
+
+
 def _rough_exp(exponents: np.ndarray, cutoff: float) -> np.ndarray:
     """``exp(exponents)`` to within ``exp(-cutoff)``, in place, for exponents up to zero.
 

@@ -43,7 +43,7 @@ class LargeBlock(DualBlock):
         if len(self._vectors) <= _WORKING_SET:
             return super().solve(tolerance)
         while (gap := self._gap()) >= tolerance:
-            self._improve(self._awake(gap / 3), max(tolerance / 2, gap / 100))
+            self._improve(self._awake(gap / 3), max(tolerance * 0.9, gap / 20))
         return self._coef[:-1]
 
     def _gap(self) -> float:
@@ -93,8 +93,12 @@ class LargeBlock(DualBlock):
         rows, moves = rows[moves != 0], moves[moves != 0]
         if not len(rows):
             return np.zeros(len(self._vectors))
-        cutoff = max(np.log(np.abs(moves).max() / self._unfelt), 1)
-        return self._patchwork.sums(sort_support(self._vectors[rows], moves, self._gamma), cutoff)
+        support = sort_support(self._vectors[rows], moves, self._gamma)
+        return self._patchwork.sums(support, self._cutoffs(support[1]))
+
+    def _cutoffs(self, moves: np.ndarray) -> np.ndarray:
+        """The exponent beyond which each move is unfelt. Most are far smaller than the largest."""
+        return np.log(np.maximum(np.abs(moves) / self._unfelt, np.e))
 
 
 class _Draft(LargeBlock):
@@ -115,7 +119,7 @@ class _Draft(LargeBlock):
             if len(awake) <= 0.7 * count:
                 self._coef[awake] = self._draft(awake, tolerance)
                 break
-            goal = max(tolerance / 2, gap / 8)
+            goal = max(tolerance * 0.7, gap / 8)
             if local:
                 self._shift_loners()
                 for rows in compact_parts(self._vectors, _WORKING_SET, awake, draws):

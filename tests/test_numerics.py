@@ -170,6 +170,28 @@ def test_rough_kernel_sums_keep_their_bound_without_calling_exp(monkeypatch, cut
     assert np.abs(sums - exact).max() < np.exp(-cutoff)
 
 
+def test_one_large_move_does_not_widen_the_reach_of_the_small_ones(measured_pairs):
+    rng = np.random.default_rng(8)
+    points, rows, ones = rng.uniform(0, 40, (12_000, 2)), np.arange(600), np.ones(12_000)
+    block, small = LargeBlock(points, 1 / 12, ones, 0 * ones, ones), np.full(len(rows), 1e-11)
+    block._effects(rows, small)
+    alone, moves = sum(measured_pairs), np.append(10.0, small[1:])
+    effects = block._effects(rows, moves)
+    exact = np.exp(-distances(points, points[rows]) / 12) @ moves
+    assert effects == pytest.approx(exact, rel=0, abs=1e-10)
+    assert sum(measured_pairs) - alone < 1.1 * alone
+
+
+def test_faint_moves_are_followed_in_single_precision_within_their_bound(monkeypatch):
+    monkeypatch.delattr(geometry, "_rough_exp")
+    rng = np.random.default_rng(9)
+    points = rng.uniform(0, 9, (900, 3)) + rng.choice([0, 0, 500, 2.0**47], (900, 1))
+    patch = geometry.Patch(points, 1 / 12)
+    for other in np.split(points[:20], 20):
+        exact = np.exp(-distances(points, other)[:, 0] / 12)
+        assert np.abs(patch.sums(other, np.ones(1), 15) - exact).max() < np.exp(-15)
+
+
 def test_a_dense_fit_follows_few_moves_through_all_rows(monkeypatch):
     rng, sums, followed = np.random.default_rng(5), geometry.Patchwork.sums, []
 
