@@ -54,7 +54,8 @@ class DualBlock:
         self._residual = np.append(residual, 0.0)
         self._diagonal = np.append(np.ones(len(bound)), 0.0)
         self._vectors, self._gamma = np.ascontiguousarray(vectors), gamma
-        self._rows: OrderedDict[int, tuple[np.ndarray, np.ndarray]] = OrderedDict()
+        self._rows: OrderedDict[int, np.ndarray] = OrderedDict()
+        self._leverages: dict[int, np.ndarray] = {}
 
     def trade_at(self, intercept: float) -> None:
         """Let the sum of the coefficients change, as if the group had this intercept."""
@@ -72,10 +73,10 @@ class DualBlock:
                 gaps = (residual[i] + at_top[i]) - (residual + at_bottom)
                 if not gaps[gaps.argmax()] >= tolerance:
                     return coef[:-1]
-                kernel, leverage = self._kernel_row(i)
+                kernel, leverage = self._kernel_row(i), self._leverage(i)
                 j = int((gaps * leverage).argmax())
                 step = min(gaps[j] * leverage[j] ** 2, high[i] - coef[i], coef[j] - low[j])
-                residual -= step * (kernel - self._kernel_row(j)[0])
+                residual -= step * (kernel - self._kernel_row(j))
                 for k, move, limit in ((i, step, high[i]), (j, -step, low[j])):
                     coef[k] = limit if move == limit - coef[k] else coef[k] + move
                     at_top[k] = 0 if coef[k] < top[k] else -np.inf
@@ -96,22 +97,29 @@ class DualBlock:
     def _patch(self) -> Patch:
         return Patch(self._vectors, self._gamma)
 
-    def _kernel_row(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """Variable ``i``'s kernel values, and one over the root of each pair's curvature."""
+    def _kernel_row(self, i: int) -> np.ndarray:
+        """Variable ``i``'s kernel values."""
         if i not in self._rows:
             while len(self._rows) * len(self._coef) > _CACHED_VALUES:
-                self._rows.popitem(last=False)
-            kernel = np.zeros(len(self._coef))
+                self._leverages.pop(self._rows.popitem(last=False)[0], None)
+            self._rows[i] = np.zeros(len(self._coef))
             if i < len(self._vectors):
-                kernel[:-1] = self._patch.kernel_row(i, _NEGLIGIBLE)
-            curvatures = np.maximum(self._diagonal + self._diagonal[i] - 2 * kernel, 1e-12)
-            self._rows[i] = kernel, 1 / np.sqrt(curvatures)
+                self._rows[i][:-1] = self._patch.kernel_row(i, _NEGLIGIBLE)
         self._rows.move_to_end(i)
         return self._rows[i]
 
+    def _leverage(self, i: int) -> np.ndarray:
+        """One over the root of the curvature of each pair with variable ``i``."""
+        if i not in self._leverages:
+            curvatures = self._diagonal + self._diagonal[i]
+            curvatures -= 2 * self._kernel_row(i)
+            curvatures[curvatures < 1e-12] = 1e-12
+            self._leverages[i] = np.divide(1, np.sqrt(curvatures, out=curvatures), out=curvatures)
+        return self._leverages[i]
+
     def _polish(self, centre: int) -> None:
         """Solve exactly for the free coefficients nearest to ``centre``."""
-        closeness, _ = self._kernel_row(centre)
+        closeness = self._kernel_row(centre)
         reached = closeness > 2 * np.exp(-_NEGLIGIBLE)
         near = np.flatnonzero(np.logical_and(*self._movable()) & reached)
         near = near[np.argsort(-closeness[near], kind="stable")[:_POLISH_SIZE]]
@@ -120,8 +128,12 @@ class DualBlock:
             among = decay(self._gamma * squared_distances(vectors, vectors, np.inf), _NEGLIGIBLE)
             start, low, high = self._coef[near], self._low[near], self._high[near]
             self._coef[near] = _newton_walk(among, self._residual[near], start, low, high)
-            for i, move in zip(near.tolist(), self._coef[near] - start, strict=True):
-                self._residual -= move * self._kernel_row(i)[0]
+            self._follow(near, self._coef[near] - start)
+
+    def _follow(self, rows: np.ndarray, moves: np.ndarray) -> None:
+        """Bring the residuals up to date with the moves of a polished neighbourhood."""
+        for i, move in zip(rows.tolist(), moves, strict=True):
+            self._residual -= move * self._kernel_row(i)
 
 
 def _newton_walk(

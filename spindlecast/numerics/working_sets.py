@@ -105,12 +105,12 @@ class _Draft(LargeBlock):
     """Proposes coefficients for a block. Its residuals are of no use afterwards."""
 
     def solve(self, tolerance: float = TOLERANCE) -> np.ndarray:
-        count = len(self._vectors)
+        count, self._unfelt = len(self._vectors), _UNFELT_IN_DRAFT * tolerance
         if count <= _WORKING_SET:
             return super().solve(tolerance)
         some = self._vectors[:: count // 256 + 1]
         local = _crowding(Patch(some, self._gamma)).mean() < 1 + _LOCAL * len(some)
-        draws, self._unfelt = np.random.default_rng(count), _UNFELT_IN_DRAFT * tolerance
+        draws = np.random.default_rng(count)
         if not local and count > 16 * _WORKING_SET and not self._coef.any():
             # Here every move reaches every row. A fit of some has few moves, and puts most to rest.
             self._improve(np.sort(draws.permutation(count)[: count // 4]), _FIRST_GUESS)
@@ -132,6 +132,11 @@ class _Draft(LargeBlock):
             self._improve(self._worst(), goal)
         return self._coef[:-1]
 
+    def _follow(self, rows: np.ndarray, moves: np.ndarray) -> None:
+        """All moves in one product, which also keeps their kernel rows out of the cache."""
+        cutoff = self._cutoffs(moves).max()
+        self._residual[:-1] -= self._patch.sums(self._vectors[rows], moves, cutoff)
+
     def _worst(self) -> np.ndarray:
         """The rows that are furthest from their optimum. Solving them always makes progress."""
         (rising, falling), half = self._slopes(), _WORKING_SET // 2

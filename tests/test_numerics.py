@@ -209,6 +209,25 @@ def test_a_dense_fit_follows_few_moves_through_all_rows(monkeypatch):
     assert sum(followed) < 3.2 * np.count_nonzero(coefs)
 
 
+def test_drafts_polish_without_a_kernel_row_for_every_neighbour(monkeypatch):
+    rng, fetched, per_polish = np.random.default_rng(10), [], []
+    kernel_row, polish = DualBlock._kernel_row, DualBlock._polish
+
+    def counted(block, centre):
+        fetched.clear()
+        polish(block, centre)
+        per_polish.append(len(fetched))
+
+    monkeypatch.setattr("spindlecast.numerics.working_sets._WORKING_SET", 256)
+    monkeypatch.setattr(DualBlock, "_kernel_row", lambda *a: fetched.append(1) or kernel_row(*a))
+    monkeypatch.setattr(DualBlock, "_polish", counted)
+    points = np.floor(rng.exponential([9, 4, 2], (1200, 3)))
+    bound = rng.choice([10.0, -10.0, -1e6], len(points))
+    coefs = LargeBlock(points, 1 / 6, bound, np.zeros(len(points)), np.sign(bound)).solve()
+    assert_optimal(points, bound, 1 / 6, coefs)
+    assert max(per_polish) == 1
+
+
 def test_bounds_give_the_same_nearest_centres_as_far_as_they_reach():
     rng = np.random.default_rng(7)
     lattice = rng.integers(0, 12, (5000, 3)) + rng.choice([0, 0, 0, 2.0**47], (5000, 3))
