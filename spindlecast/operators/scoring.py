@@ -18,7 +18,13 @@ from pyspark.sql.types import DoubleType, StructType
 
 from spindlecast.functions.vectors import bounding_box
 from spindlecast.numerics.arrays import distinct_rows, rows_by_key, to_matrix
-from spindlecast.numerics.geometry import UNDERFLOW, Support, kernel_sums, sort_support
+from spindlecast.numerics.geometry import (
+    UNDERFLOW,
+    Support,
+    compact_parts,
+    kernel_sums,
+    sort_support,
+)
 from spindlecast.operators.cells import assign_cells, group_key, pack_cells, pair_nearby
 from spindlecast.operators.joins import LookupTable, lookup
 from spindlecast.operators.partitioning import one_task_each, spread_in_order
@@ -28,6 +34,9 @@ from spindlecast.workspace import broadcast_value, materialize, with_row_ids
 # Up to this many rows per distinct vector, scoring them all is cheaper than looking them up.
 _FEW_REPEATS = 8
 
+# So many neighbouring rows are scored at once, which bounds the memory that their copies take.
+_ROWS_AT_ONCE = 20_000
+
 
 def score_svm(rows: DataFrame, classifiers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the ``decision`` and ``prediction`` for each row's ``features``.
@@ -111,9 +120,12 @@ def _cutoff(coefs: np.ndarray, intercept: float) -> float:
 
 
 def _decisions(features: pa.Array, terms: Sequence[Support], intercept: float) -> np.ndarray:
-    points, places = distinct_rows(to_matrix(features))
-    sums = (kernel_sums(points, term, _cutoff(term[1], intercept)) for term in terms)
-    return intercept + sum(sums, np.zeros(len(points)))[places]
+    matrix, decisions = to_matrix(features), np.empty(len(features))
+    for rows in compact_parts(matrix, _ROWS_AT_ONCE, np.arange(len(matrix))):
+        points, places = distinct_rows(matrix[rows])
+        sums = (kernel_sums(points, term, _cutoff(term[1], intercept)) for term in terms)
+        decisions[rows] = intercept + sum(sums, np.zeros(len(points)))[places]
+    return decisions
 
 
 def _load(blocks: DataFrame) -> tuple[dict, dict]:
