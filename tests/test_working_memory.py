@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from spindlecast.numerics.arrays import to_vectors
+from spindlecast.numerics.boxes import nearest_within
 from spindlecast.numerics.geometry import sort_support
 from spindlecast.operators import scoring
 from tests.brute_force import distances
@@ -28,3 +29,11 @@ def test_scoring_a_large_lot_takes_less_memory_than_its_vectors():
     exact = np.exp(-distances(points[::97], points[:100]) / 12) @ coefs - 0.5
     assert decisions[::97] == pytest.approx(exact, rel=0, abs=1e-12)
     assert peak < points.nbytes
+
+
+def test_loose_bounds_do_not_copy_the_vectors_for_every_centre():
+    rng = np.random.default_rng(1)
+    points, centres = rng.normal(size=(2000, 12)), rng.normal(size=(256, 12))
+    (owner, _), peak = with_peak_bytes(nearest_within, points, centres, np.full(2000, 1e6))
+    assert owner.tolist() == distances(points, centres).argmin(axis=1).tolist()
+    assert peak < 20e6
