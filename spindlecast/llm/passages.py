@@ -341,7 +341,7 @@ def _similar_stretches(
     here, there = here[order], there[order]
     runs = np.flatnonzero((np.diff(here, prepend=-2) != 1) | (np.diff(there, prepend=-2) != 1))
     done = 0
-    for run in runs:
+    for run in runs[here[-1] - here[runs] + 1 >= rule.min_tokens]:
         if run < done:
             continue
         lows, highs = np.minimum.accumulate(there[run:]), np.maximum.accumulate(there[run:]) + 1
@@ -358,9 +358,11 @@ def _similar_stretches(
 
 def _numbered(tokens: np.ndarray) -> np.ndarray:
     """Tokens made distinct by how often they came before, so that repeats align in order."""
-    order = np.argsort(tokens, kind="stable")
+    ordered = np.sort(tokens)
+    if not (ordered[1:] == ordered[:-1]).any():
+        return tokens
     numbered = tokens.copy()
-    numbered[order] += rank_in_run(tokens[order]).view(np.uint64)
+    numbered[np.argsort(tokens, kind="stable")] += rank_in_run(ordered).view(np.uint64)
     return numbered
 
 
@@ -494,9 +496,7 @@ def _extended(
 
 def _shared_tokens(parcels: DataFrame, rule: _Rule) -> DataFrame:
     """The tokens that recur in the windows, with their number of ``holders`` and the first."""
-    windows = parcels.selectExpr("doc_id", "inline(windows)").select("doc_id", "start", "stop")
-    regions = _overlapping(windows).agg(F.max("stop").alias("stop"))
-    excerpts = _excerpts(regions.join(parcels.select("doc_id", "bytes"), "doc_id"))
+    excerpts = _region_excerpts(parcels)
     with workbench(parcels.sparkSession) as keep:
         tokens = with_key_summary(
             materialize(excerpts.withColumn("wording", F.xxhash64("excerpt"))),
@@ -508,6 +508,22 @@ def _shared_tokens(parcels: DataFrame, rule: _Rule) -> DataFrame:
         return keep(tokens.where("holders > 1"))
 
 
+def _region_excerpts(parcels: DataFrame) -> DataFrame:
+    """The text under each run of overlapping windows, cut out where its parcel lies."""
+    regions = F.expr(
+        """aggregate(
+               sort_array(arrays_zip(windows.start, windows.stop)),
+               CAST(array() AS array<struct<start: int, stop: int>>),
+               (runs, next) -> IF(
+                   next.start <= get(runs, 0).stop,
+                   array_prepend(
+                       slice(runs, 2, size(runs)),
+                       (runs[0].start AS start, greatest(runs[0].stop, next.stop) AS stop)),
+                   array_prepend(runs, next)))"""
+    )
+    return _excerpts(parcels.select("doc_id", "bytes", F.inline(regions)))
+
+
 @releasing_memory
 def _tokens(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:

@@ -178,3 +178,20 @@ def test_each_long_subsequence_lies_in_one_window_that_has_its_min_hash(texts, l
             for stop in range(start + least, end + 1):
                 (centre,) = (c for left, c, right in nodes if left <= start <= c < stop <= right)
                 assert hashes[centre] == hashes[start:stop].min()
+
+
+def test_regions_are_cut_from_their_texts_without_a_shuffle(spark, capsys):
+    windows = [(20, 24), (2, 9), (3, 5), (9, 12), (13, 15), (2, 4), (20, 24)]
+    parcels = spark.createDataFrame(
+        [(1, b"abcdefghijklmnopqrstuvwxyz", windows), (2, b"xyz", [(0, 3)])],
+        "doc_id long, bytes binary, windows array<struct<start: int, stop: int>>",
+    )
+    excerpts = passages._region_excerpts(parcels)
+    assert sorted(excerpts.collect()) == [
+        (1, 2, 12, b"cdefghijkl"),
+        (1, 13, 15, b"no"),
+        (1, 20, 24, b"uvwx"),
+        (2, 0, 3, b"xyz"),
+    ]
+    excerpts.explain()
+    assert "Exchange" not in capsys.readouterr().out
